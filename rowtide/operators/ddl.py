@@ -1,0 +1,164 @@
+"""What schema changes and truncations do to a table's rows.
+
+Only the statements that change which columns or rows a table has are understood. Others, such as
+index and option changes, leave a mirror as it is.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+
+from rowtide.catalog import SourceColumn, SourceTable
+from rowtide.functions.images import parsed, without_misfits
+from rowtide.functions.sql import case, ident, literal
+from rowtide.functions.temporal import wall_clock_as_utc
+from rowtide.operators.rows import extend
+
+TRUNCATE_OP = "t"
+
+_QUOTED = r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`(?:[^`]|``)*`"""
+_COMMENT = re.compile(rf"({_QUOTED})|/\*.*?\*/|(?:--\s|#)[^\n]*", re.DOTALL)
+_NAME = r"`(?:[^`]|``)+`|[\w$]+"
+_NOT_A_COLUMN = r"(?!(?:COLUMN|INDEX|KEY|UNIQUE|PRIMARY|FOREIGN|CONSTRAINT|CHECK|FULLTEXT|SPATIAL|PARTITION)\b)"
+_COLUMN = r"(?:\s+COLUMN\b)?(?:\s+IF(?:\s+NOT)?\s+EXISTS)?\s*"
+
+
+def _pattern(text: str) -> re.Pattern:
+    return re.compile(text, re.IGNORECASE | re.DOTALL)
+
+
+_TABLE = rf"(?:(?:{_NAME})\.)?(?:{_NAME})"
+_ALTER = _pattern(rf"ALTER\s+TABLE\s+{_TABLE}\s*(.*)")
+_CREATE = _pattern(rf"CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?{_TABLE}\s*\((.*)")
+_EMPTY = _pattern(r"(TRUNCATE|DROP\s+TABLE)\b")
+_ADD = _pattern(rf"ADD\b{_COLUMN}\(?(.*)")
+_DROP = _pattern(rf"DROP\b{_COLUMN}{_NOT_A_COLUMN}({_NAME})")
+_RENAME = _pattern(rf"RENAME\s+COLUMN\s+({_NAME})\s+TO\s+({_NAME})")
+_CHANGE = _pattern(rf"(?:CHANGE\b{_COLUMN}({_NAME})\s+|MODIFY\b{_COLUMN})(.*)")
+_DEFINITION = _pattern(rf"{_NOT_A_COLUMN}({_NAME})\s+(\w+)\s*(?:\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\))?\s*(UNSIGNED)?(.*)")
+_DEFAULT = _pattern(rf"""(?:{_QUOTED}|[^'"`])*?\bDEFAULT\s+({_QUOTED}|[-+]?[\d.]+|TRUE|FALSE)""")
+
+
+@dataclass(frozen=True)
+class _Field:
+    """A column as one layout has it. ``origin`` identifies it through renames and changes of type."""
+
+    column: SourceColumn
+    origin: tuple[int | None, str]
+    default: str | None = None
+    """What the rows that existed when it was added were given."""
+
+
+class TableTimeline:
+    """The column layouts that a table has had since its snapshot, and when it was last emptied."""
+
+    def __init__(self, table: SourceTable, events: Iterable[tuple[int, str]]):
+        """``events`` are the table's statements with their log positions."""
+        self._table = table
+        self._layouts = [(None, [_Field(column, (None, column.name)) for column in table.columns])]
+        self._emptied_at: int | None = None
+        dropped = False
+        for seq, statement in sorted(events):
+            statement = _COMMENT.sub(lambda found: found[1] or " ", statement).strip()
+            fields = self._layouts[-1][1]
+            if emptied := _EMPTY.match(statement):
+                self._emptied_at, dropped = seq, dropped or emptied[1].upper() != "TRUNCATE"
+            elif dropped and (created := _CREATE.match(statement)):
+                fields, dropped = _defined(created[1], seq), False
+            elif altered := _ALTER.match(statement):
+                for clause in _comma_separated(altered[1]):
+                    fields = _altered(fields, clause, seq)
+            if fields != self._layouts[-1][1]:
+                if not set(table.keys) <= {field.column.name for field in fields}:
+                    raise ValueError(f"the statement at seq {seq} takes away the key of {table.path}")
+                self._layouts.append((seq, fields))
+
+    @property
+    def column_names(self) -> list[str]:
+        return [field.column.name for field in self._layouts[-1][1]]
+
+    def survives(self, seq: str) -> str:
+        """The condition that a row written at ``seq`` has not been truncated away."""
+        return "TRUE" if self._emptied_at is None else f"{seq} > {self._emptied_at}"
+
+    def validation_rules(self) -> list[tuple[str, SourceTable]]:
+        """Rules for ``reason_for`` that hold each change to the layout of its time."""
+        return [
+            (f"{self._table.condition} AND {period}", replace(self._table, columns=tuple(field.column for field in fields)))
+            for period, fields in self._periods("seq")
+        ]
+
+    def with_columns(self, images: DataFrame) -> DataFrame:
+        """Add today's columns to rows of ``_image`` and ``_seq``, reading each image by the layout of its time."""
+        records, branches = {}, {field: [] for field in self._layouts[-1][1]}
+        for number, (period, fields) in enumerate(self._periods("_seq")):
+            record, forms = f"_layout_{number}", {field.column.name: field.column.form for field in fields}
+            records[record] = f"if({period}, {parsed(without_misfits('_image', forms), forms)}, NULL)"
+            then = {field.origin: field.column for field in fields}
+            for field, choices in branches.items():
+                old = then.get(field.origin)
+                value = old.form.decode(f"{record}.{ident(old.name)}") if old else _default_value(field)
+                choices.append((period, f"try_cast({value} AS {field.column.form.lake_type})"))
+        return extend(extend(images, **records), **{field.column.name: case(choices) for field, choices in branches.items()})
+
+    def _periods(self, seq: str) -> list[tuple[str, list[_Field]]]:
+        starts = [since for since, _ in self._layouts[1:]]
+        after, before = ["TRUE", *(f"{seq} > {at}" for at in starts)], [*(f"{seq} <= {at}" for at in starts), "TRUE"]
+        return [(f"{low} AND {high}", fields) for low, high, (_, fields) in zip(after, before, self._layouts)]
+
+
+def _altered(fields: list[_Field], clause: str, seq: int) -> list[_Field]:
+    """The layout after one clause of an ``ALTER TABLE``. Column names ignore case, as they do at the source."""
+
+    def is_named(field: _Field, name: str) -> bool:
+        return field.column.name.lower() == _unquoted(name).lower()
+
+    if found := _ADD.match(clause):
+        taken = {field.column.name.lower() for field in fields}
+        return fields + [new for new in _defined(found[1], seq) if new.column.name.lower() not in taken]
+    if found := _DROP.match(clause):
+        return [field for field in fields if not is_named(field, found[1])]
+    if found := _RENAME.match(clause):
+        renamed = (replace(field, column=replace(field.column, name=_unquoted(found[2]))) for field in fields)
+        return [new if is_named(old, found[1]) else old for old, new in zip(fields, renamed)]
+    if (found := _CHANGE.match(clause)) and (defined := _defined(found[2], seq)):
+        column = defined[0].column
+        return [replace(field, column=column) if is_named(field, found[1] or column.name) else field for field in fields]
+    return fields
+
+
+def _defined(definitions: str, seq: int) -> list[_Field]:
+    fields = []
+    for found in filter(None, map(_DEFINITION.match, _comma_separated(definitions))):
+        name, type_name, size, scale, unsigned, options = found.groups()
+        column = SourceColumn(_unquoted(name), f"{type_name} {unsigned or ''}".strip().upper(), size and int(size), int(scale or 0))
+        default = _DEFAULT.match(options)
+        fields.append(_Field(column, (seq, column.name), default and _unquoted(default[1])))
+    return fields
+
+
+def _comma_separated(text: str) -> list[str]:
+    """Split at the commas outside quotes and parentheses, up to a parenthesis that closes the list."""
+    items, start, depth, end = [], 0, 0, len(text)
+    for token in re.finditer(rf"{_QUOTED}|[(),]", text):
+        depth += {"(": 1, ")": -1}.get(token[0], 0)
+        if depth < 0:
+            end = token.start()
+            break
+        if token[0] == "," and depth == 0:
+            items.append(text[start : token.start()].strip())
+            start = token.end()
+    return [*items, text[start:end].strip()]
+
+
+def _unquoted(text: str) -> str:
+    return text[1:-1].replace(text[0] * 2, text[0]) if text[0] in "`'\"" else text
+
+
+def _default_value(field: _Field) -> str:
+    text = literal(field.default)
+    return wall_clock_as_utc(f"try_cast({text} AS timestamp_ntz)") if field.column.form.lake_type == "timestamp" else text

@@ -1,0 +1,157 @@
+"""Mirrors whose columns follow the source's, as told by its images or by its DDL."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from rowtide.catalog import SourceTable
+from rowtide.functions.images import parsed
+from rowtide.functions.json_text import member, members, text_value
+from rowtide.functions.sql import ident, let, literal
+from rowtide.operators.capture import row_changes
+from rowtide.operators.changelog import BEFORE, IS_AFTER, SNAPSHOT, to_changelog
+from rowtide.operators.ddl import TRUNCATE_OP, TableTimeline
+from rowtide.operators.rows import aggregate, extend, pick, union
+from rowtide.operators.validation import reason_for
+from rowtide.sinks.append_table import AppendTable
+from rowtide.sinks.keyed_table import BOOKKEEPING, DELETED, POSITION, KeyedTable, upserts
+from rowtide.sources.snapshots import Mark, SnapshotSource, above_marks, read_envelopes
+from rowtide.streaming.changes import LOG_POSITION, ChangeBatch, follow_changes, load_snapshots, replayed, snapshot_upserts
+from rowtide.streaming.mirror import open_mirror
+from rowtide.streaming.progress import Progress
+from rowtide.workspace import cached, in_parallel
+
+# MySQL allows no more columns than this in a table, so more new fields mean that the feed is not rows.
+_MOST_COLUMNS = 4096
+_MOST_STATEMENTS = 100_000
+
+_SOURCE_FIELD = "source_field"
+
+
+def gained_columns(mirror: KeyedTable) -> dict[str, str]:
+    """For each image field that ``sync_with_new_fields`` has added to a mirror, the name of its column."""
+    return {field.metadata[_SOURCE_FIELD]: field.name for field in mirror.schema if _SOURCE_FIELD in field.metadata}
+
+
+def sync_with_new_fields(
+    feed: DataFrame, source: SnapshotSource, table: SourceTable, mirror: KeyedTable, progress: Progress
+) -> StreamingQuery:
+    """Mirror a table, deletes applied, adding a text column for each field that the catalog lacks.
+
+    The column holds strings unquoted and other values as their JSON text. It is named after the field,
+    with a suffix where Spark could not tell that name from an existing one. No stored row is rewritten.
+    """
+
+    def load(table: SourceTable, rows: DataFrame, mark: Mark) -> None:
+        mirror.upsert(snapshot_upserts(rows, table, mark), unique=table.keys_are_unique)
+
+    def apply(batch: ChangeBatch) -> None:
+        gained = gained_columns(mirror)
+        for field in _unlisted_fields(batch.changes, [*table.column_names, *gained]):
+            gained[field] = _free_name(field, [*table.column_names, *gained.values(), *BOOKKEEPING])
+        images = extend(batch.images(table), _members=f"if({IS_AFTER}, {members('_image')}, NULL)")
+        texts = {name: let("_token", member("_members", field), text_value("_token")) for field, name in gained.items()}
+        rows = replayed(images, {name: ident(name) for name in table.column_names} | texts)
+        for field, name in gained.items():
+            rows = rows.withMetadata(name, {_SOURCE_FIELD: field})
+        mirror.upsert(rows, batch.label)
+
+    marks = load_snapshots(source, [table], progress, load, again=[] if mirror.exists() else [table])
+    return follow_changes(above_marks(row_changes(feed), marks), [table], progress, apply)
+
+
+def _unlisted_fields(valid: DataFrame, known: Iterable[str]) -> list[str]:
+    unlisted = f"explode(array_except(json_object_keys(after_image), array({', '.join(map(literal, known))})))"
+    found = pick(valid.where("op != 'd'"), name=unlisted).distinct().take(_MOST_COLUMNS + 1)
+    if len(found) > _MOST_COLUMNS:
+        raise ValueError(f"the images bring over {_MOST_COLUMNS} new fields")
+    return sorted(row.name for row in found)
+
+
+def _free_name(field: str, taken: Iterable[str]) -> str:
+    if field and field.lower() not in {name.lower() for name in taken}:
+        return field
+    return f"{field}_{hashlib.sha256(field.encode()).hexdigest()[:8]}"
+
+
+def sync_applying_ddl(
+    feed: DataFrame,
+    source: SnapshotSource,
+    database: str,
+    target: str,
+    progress: Progress,
+    *,
+    tables: str | Sequence[str] | None = None,
+) -> StreamingQuery | None:
+    """Mirror a database with deletes, truncations and added, dropped, renamed or retyped columns applied.
+
+    Each row's last image is kept beside the mirror and read by the layout that the table had at its log
+    position. A batch with a schema event rebuilds that table's mirror from those images, so the event takes
+    effect at its place in the log even if it arrives after later changes. Other batches are plain upserts.
+    """
+    captured = source.catalog.tables(database, tables)
+    if not captured:
+        return None
+    spark = progress.spark
+    last_images = {table: KeyedTable(spark, progress.state_path(table.path), table.keys) for table in captured}
+    mirrors = {table: open_mirror(progress, target, table) for table in captured}
+    events = AppendTable(spark, progress.state_path("schema_events"), ["seq"])
+    is_event = f"(ddl IS NOT NULL OR op <=> '{TRUNCATE_OP}')"
+
+    def remember(table: SourceTable, changelog: DataFrame, label: str | None = None) -> DataFrame:
+        keys = {key: f"{parsed('image', table.forms(table.keys))}.{ident(key)}" for key in table.keys}
+        position = {name: name for name in LOG_POSITION}
+        rows = upserts(changelog, keys | {"_image": "image"}, position, f"sub_seq = {BEFORE}")
+        return last_images[table].upsert(rows, label, unique=label is None and table.keys_are_unique)
+
+    def typed(timeline: TableTimeline, versions: DataFrame) -> DataFrame:
+        images = pick(versions, "_image", POSITION, DELETED, _seq=f"{POSITION}.seq").where(timeline.survives("_seq"))
+        return pick(timeline.with_columns(images), *timeline.column_names, POSITION, DELETED)
+
+    def load(table: SourceTable, rows: DataFrame, mark: Mark) -> None:
+        remember(table, extend(read_envelopes(rows, table, mark), sub_seq=str(SNAPSHOT), image="after_image"))
+        mirrors[table].replace(snapshot_upserts(rows, table, mark), unique=table.keys_are_unique)
+
+    def on_batch(rows: DataFrame, label: str) -> None:
+        with cached(rows):
+            altered = set(map(tuple, pick(rows.where(is_event), "db_name", "table_name").distinct().collect()))
+            if altered:
+                events.insert(pick(rows.where(is_event), "seq", "db_name", "table_name", "ddl"))
+            timelines = _timelines(captured, events)
+            rules = [rule for timeline in timelines.values() for rule in timeline.validation_rules()]
+            changes = rows.where(f"op != '{TRUNCATE_OP}'")
+
+            def merge(table: SourceTable) -> None:
+                own = extend(changes.where(table.condition), reason=reason_for(timelines[table].validation_rules()))
+                written = remember(table, to_changelog(own.where("reason IS NULL")), label)
+                if (table.database, table.name) in altered:
+                    mirrors[table].replace(typed(timelines[table], last_images[table].versions()), label, unique=True)
+                else:
+                    mirrors[table].upsert(typed(timelines[table], written), label, unique=True)
+
+            rejected = extend(changes, reason=reason_for(rules)).where("reason IS NOT NULL")
+            in_parallel(spark, [*(partial(merge, table) for table in captured), partial(progress.quarantine().insert, rejected)])
+
+    return progress.follow(above_marks(feed, load_snapshots(source, captured, progress, load)), on_batch)
+
+
+def _timelines(tables: Sequence[SourceTable], events: AppendTable) -> dict[SourceTable, TableTimeline]:
+    """Replay the statements seen so far. Of a table's truncations only the last matters."""
+    statements = []
+    if events.exists():
+        stored = events.read()
+        truncations = aggregate(stored.where("ddl IS NULL"), ["db_name", "table_name"], seq="max(seq)", ddl="'TRUNCATE'")
+        statements = union([stored.where("ddl IS NOT NULL"), truncations]).take(_MOST_STATEMENTS + 1)
+    if len(statements) > _MOST_STATEMENTS:
+        raise ValueError(f"over {_MOST_STATEMENTS} schema changes since the snapshots; start again from new ones")
+    return {
+        table: TableTimeline(
+            table, [(row.seq, row.ddl) for row in statements if (row.db_name, row.table_name) == (table.database, table.name)]
+        )
+        for table in tables
+    }

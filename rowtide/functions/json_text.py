@@ -44,17 +44,20 @@ def is_object(text: str) -> str:
 
 
 def members(text: str) -> str:
-    """The top-level fields of a JSON object: a struct of ``names`` and their ``values`` as JSON text.
-
-    Values are spelled as in the original, unless the object nests more than eight levels deep.
-    """
+    """The top-level fields of a JSON object: a struct of ``names`` and their ``values`` as JSON text."""
     cut = f"named_struct('names', json_object_keys({text}), 'values', regexp_extract_all({text}, {_MEMBER}, 1))"
-    respelled = let(
-        "_parsed",
-        f"try_cast(try_parse_json({text}) AS map<string, variant>)",
-        "named_struct('names', map_keys(_parsed), 'values', transform(map_values(_parsed), _v -> to_json(_v)))",
-    )
-    return let("_cut", cut, f"if(size(_cut.names) = size(_cut.values), _cut, {respelled})")
+    return let("_cut", cut, f"if(size(_cut.names) = size(_cut.values), _cut, {_deep_members(text)})")
+
+
+def _deep_members(text: str) -> str:
+    """``members`` of an object that nests too deeply to be cut. Numbers pass the parser as tagged strings."""
+    tag = r'"\\u0000number:'
+    next_number, tagged_number = rf'\G((?:{STRING}|[^"\d-]++)*+)({NUMBER})', f'{tag}([^"]*)"'
+    tagging = literal(f'$1{tag}$2"')
+    parsed = f"try_parse_json(regexp_replace({text}, {literal(next_number)}, {tagging}))"
+    values = f"transform(map_values(_parsed), _v -> regexp_replace(to_json(_v), {literal(tagged_number)}, '$1'))"
+    fields = f"named_struct('names', map_keys(_parsed), 'values', {values})"
+    return let("_parsed", f"try_cast({parsed} AS map<string, variant>)", fields)
 
 
 def member(fields: str, name: str) -> str:

@@ -137,7 +137,8 @@ def fill_defaults(
     def rule(value: str, data_type: T.DataType, path: str) -> str | None:
         if path not in defaults or isinstance(data_type, T.ArrayType | T.MapType):
             return None
-        return f"coalesce({value}, cast({literal(defaults[path])} AS {data_type.simpleString()}))"
+        # Unlike coalesce, this leaves the field nullable, as Arrow needs it to be inside a null struct.
+        return f"if({value} IS NULL, cast({literal(defaults[path])} AS {data_type.simpleString()}), {value})"
 
     needed = {path for path in required if defaults.get(path) is None}
     gaps = [gap for field in rows.schema for gap in _null_tests(ident(field.name), field.dataType, field.name)]

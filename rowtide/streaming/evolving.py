@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import SourceTable
@@ -57,9 +58,8 @@ def sync_with_new_fields(
         images = extend(batch.images(table), _members=f"if({IS_AFTER}, {members('_image')}, NULL)")
         texts = {name: let("_token", member("_members", field), text_value("_token")) for field, name in gained.items()}
         rows = replayed(images, {name: ident(name) for name in table.column_names} | texts)
-        for field, name in gained.items():
-            rows = rows.withMetadata(name, {_SOURCE_FIELD: field})
-        mirror.upsert(rows, batch.label)
+        tagged = (F.col(ident(name)).alias(name, metadata={_SOURCE_FIELD: field}) for field, name in gained.items())
+        mirror.upsert(rows.select(*map(ident, table.column_names), *tagged, POSITION, DELETED), batch.label)
 
     marks = load_snapshots(source, [table], progress, load, again=[] if mirror.exists() else [table])
     return follow_changes(above_marks(row_changes(feed), marks), [table], progress, apply)

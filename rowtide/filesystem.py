@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import re
 from functools import cached_property
 from urllib.parse import quote
@@ -38,9 +39,15 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The entries that match ``pattern``, as sorted paths relative to this folder."""
-        found = self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        found = self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
+        if not found:
+            return []
+        # The paths cross from the JVM as one text, since a call for each would dominate a long listing.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1].split(",")
+        tails = ("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listing)
+        return sorted(fnmatch.filter(tails, pattern))
 
     def size_of(self, name: str) -> int:
         """Bytes stored under one entry."""

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.catalog import DEFAULT_KEYS
@@ -57,6 +58,11 @@ class KeyedTable(BatchTable):
         super().__init__(spark, path, self._winners)
         self.keys = list(keys)
 
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> KeyedTable:
+        """An existing table, with the keys that it was written with."""
+        return KeyedTable(spark, path, BatchTable(spark, path).stored().schema[WRITE_NO].metadata["keys"])
+
     @property
     def schema(self) -> StructType:
         stored = self._schema_of(self._existing_parts()[-1])
@@ -124,17 +130,21 @@ class KeyedTable(BatchTable):
         return self._schema_of(parts[-1]) if parts else StructType()
 
     def _versions(self, rows: DataFrame, number: int, unique: bool, stored: StructType) -> DataFrame:
+        if stored.names and stored[WRITE_NO].metadata["keys"] != self.keys:
+            raise ValueError(f"{self.folder.path} is keyed on {stored[WRITE_NO].metadata['keys']}, not on {self.keys}")
         columns = conformed(rows, stored)
         columns |= {name: ident(name) for name in rows.columns if name not in columns}
         if DELETED not in rows.columns:
             columns[DELETED] = "FALSE"
-        columns[WRITE_NO] = f"{number}L"
+        columns.pop(WRITE_NO, None)
         for key in self.keys:
             if key not in rows.columns:
                 raise LookupError(f"the rows lack the key column {key}")
             columns[key] = f"coalesce({columns[key]}, raise_error({literal(f'key column {key} is null')}))"
         versions = pick(rows, **columns)
-        return versions if unique else self._winners(versions)
+        if not unique:
+            versions = self._winners(versions) if POSITION in rows.columns else versions.dropDuplicates(self.keys)
+        return versions.select("*", F.expr(f"{number}L").alias(WRITE_NO, metadata={"keys": self.keys}))
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         return latest(versions, self.keys, [name for name in (POSITION, WRITE_NO) if name in versions.columns])

@@ -4,16 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rowtide.operators.rows import Screened, pick
+from rowtide.operators.rows import Screened, extend, pick
 
 # A line needs something other than commas after its first comma.
 _WELL_FORMED = r"line_text RLIKE '\\A[^,]*+,++[^,]'"
 
 
+def arriving_lines(text: DataFrame) -> DataFrame:
+    """Stamp a plain stream of ``value`` lines, from a socket or text files, with the time of their batch.
+
+    Spark saves that time with the progress, so a repeated batch gets the same one. It is only as fine as
+    the batch interval, which should therefore be well below the session gap.
+    """
+    return pick(text, arrived_at="current_timestamp()", line_text="value")
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Give a batch of ``arriving_lines`` a ``line_no`` that rises within the batch and from batch to batch."""
+    if "line_no" in lines.columns:
+        return lines
+    batch = f"cast(unix_millis(arrived_at) AS decimal(15, 0)) * {10**19}BD"
+    return extend(lines, line_no=f"{batch} + monotonically_increasing_id()")
+
+
 def both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     """Put two frames of ``line_no``, ``arrived_at`` and ``line_text`` together, told apart by ``side``."""
-    columns = ("line_no", "arrived_at", "line_text")
-    return left.selectExpr("'left' AS side", *columns).union(right.selectExpr("'right' AS side", *columns))
+    return extend(left, side="'left'").unionByName(extend(right, side="'right'"))
 
 
 def parse_lines(lines: DataFrame, *, strict: bool = False) -> Screened:

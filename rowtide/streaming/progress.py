@@ -13,6 +13,13 @@ from rowtide.filesystem import Folder, folder_name
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sources.snapshots import Mark
 
+# These are set on the query's own copy of the session. A cached batch is mostly JSON text, which the
+# cache's encodings cannot shrink, and unlike Spark's default type for timestamps this one has statistics.
+_BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -31,6 +38,8 @@ class Progress:
         """Call ``apply`` with each batch and its label. After a failure the last batch comes again, so labelled."""
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
+            for name, value in _BATCH_SETTINGS.items():
+                rows.sparkSession.conf.set(name, value)
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             apply(rows, f"{query_id}-{batch_id}")
 

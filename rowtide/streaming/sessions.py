@@ -18,7 +18,7 @@ from rowtide.operators.sessions import LAST, START, SessionSummary
 from rowtide.operators.skew import KeySet, lookup
 from rowtide.sinks.append_table import Journal
 from rowtide.sinks.keyed_table import BOOKKEEPING, DELETED, KeyedTable
-from rowtide.sources.lines import both_sides, parse_lines
+from rowtide.sources.lines import both_sides, numbered, parse_lines
 from rowtide.streaming.changes import ChangeBatch, follow_changes
 from rowtide.streaming.progress import Progress
 from rowtide.workspace import cached, checkpointed, in_parallel, measured
@@ -68,8 +68,8 @@ def follow_lines(
     """Parse two line streams and ``apply`` each batch. Malformed lines are quarantined, or fail a ``strict`` job."""
     quarantine = progress.quarantine(["line_no", "side"])
 
-    def on_batch(lines: DataFrame, label: str) -> None:
-        with cached(lines):
+    def on_batch(rows: DataFrame, label: str) -> None:
+        with cached(numbered(rows)) as lines:
             parsed, malformed = parse_lines(lines, strict=strict)
             in_parallel(progress.spark, [partial(apply, parsed, label), partial(quarantine.insert, malformed)])
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from rowtide.functions import wire
-from rowtide.functions.sql import literal
+from rowtide.functions.sql import any_of, literal
 
 # Databases that belong to the server itself and are never captured.
 SYSTEM_DATABASES = frozenset({"information_schema", "performance_schema", "mysql", "innodb", "sys"})
@@ -74,6 +74,14 @@ class SourceTable:
         return replace(self, keys=self.primary_key or self.keys)
 
 
+def by_layout(rules: Iterable[tuple[str, SourceTable]]) -> list[tuple[str, SourceTable]]:
+    """Merge ``(condition, table)`` rules whose tables have the same columns and keys, as shards do."""
+    alike = defaultdict(list)
+    for condition, table in rules:
+        alike[table.columns, table.keys].append((condition, table))
+    return [(any_of(condition for condition, _ in group), group[0][1]) for group in alike.values()]
+
+
 class Catalog:
     """The tables of one source server. Names are compared exactly."""
 

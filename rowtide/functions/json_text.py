@@ -9,8 +9,8 @@ from __future__ import annotations
 from rowtide.functions.sql import let, literal
 
 # Regular expressions for the tokens of RFC 8259.
-STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+"'
-NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+STRING = r'"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*)*+"'
+NUMBER = r"-?+(?:0|[1-9]\d*)(?:\.\d+)?+(?:[eE][+-]?+\d+)?+"
 SCALAR = rf"(?:{STRING}|{NUMBER}|null|true|false)"
 MEMBER_END = r'(?:, ?+(?=")|(?=\}))'
 
@@ -23,8 +23,8 @@ def _object_pattern(value: str) -> str:
 
 def _member_pattern() -> str:
     """Matches the next top-level member of well-formed JSON and captures its value."""
-    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-    flat = rf'{string}|[^"\[\]{{}}]++'
+    string = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+    flat = rf'{string}|[^"\[\]{{}}]+'
     nested = rf"[\[{{](?:{flat})*+[\]}}]"
     for _ in range(_CUT_DEPTH - 1):
         nested = rf"[\[{{](?:{flat}|{nested})*+[\]}}]"

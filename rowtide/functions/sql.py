@@ -40,6 +40,11 @@ def literal(value: object) -> str:
     raise TypeError(f"no SQL literal for a {type(value).__name__}")
 
 
+def array(values: Iterable[object]) -> str:
+    """Write Python values as a SQL array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def is_in(value: str, choices: Iterable[object]) -> str:
     """Test membership in a list of Python values, which may be empty."""
     listed = ", ".join(map(literal, choices))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from rowtide.catalog import SourceTable
 from rowtide.functions.temporal import floor_to
-from rowtide.operators.audit import field_changes
+from rowtide.operators.audit import with_differences
 from rowtide.operators.capture import of_tables, once
-from rowtide.operators.rows import aggregate, extend, pick, union
+from rowtide.operators.rows import aggregate, extend, pick
+from rowtide.operators.validation import with_reason
 
 _TABLE = ["db_name", "table_name"]
 _HOUR = f"{floor_to('unix_seconds(committed_at)', 3600)} div 3600"
@@ -28,15 +29,14 @@ def unusual_hours(feed: DataFrame, tables: Sequence[SourceTable], threshold: flo
     signal's score is its excess in standard deviations, and each hour is reported with its highest. Medians
     keep the unusual hours themselves from shaping what counts as normal.
     """
-    changes = once(pick(of_tables(feed, tables), "seq", *_TABLE, "op", hour=_HOUR))
-    events = union(
-        [
-            pick(changes, *_TABLE, "hour", signal="explode(array('volume', concat('op:', op)))"),
-            pick(field_changes(feed, tables), *_TABLE, hour=_HOUR, signal="concat('column:', col_name)"),
-        ]
-    )
+    changes = with_differences(with_reason(of_tables(feed, tables), tables), tables, "op = 'u' AND reason IS NULL")
+    distinct = once(pick(changes, "seq", *_TABLE, "op", hour=_HOUR, columns="coalesce(differences.col_name, array())"))
+    # Changes are counted by kind before they are expanded into signals.
+    kinds = aggregate(distinct, [*_TABLE, "hour", "op", "columns"], n="count(*)")
+    signals = "concat(array('volume', concat('op:', op)), transform(columns, name -> concat('column:', name)))"
+    events = extend(kinds, signal=f"explode({signals})")
     # From here on a table has one row per hour and signal, however many changes there were.
-    counts = aggregate(events, [*_TABLE, "hour", "signal"], observed="count(*)").repartition(*_TABLE)
+    counts = aggregate(events, [*_TABLE, "hour", "signal"], observed="sum(n)").repartition(*_TABLE)
 
     def over(*within: str) -> str:
         return f"OVER (PARTITION BY {', '.join([*_TABLE, *within])})"
@@ -58,7 +58,9 @@ def unusual_hours(feed: DataFrame, tables: Sequence[SourceTable], threshold: flo
     expected = extend(based, expected=f"if(signal = 'volume', typical * {weekday_level}, base * {share})")
     # The Anscombe transform gives counts of any size a standard deviation of about one.
     excess = extend(expected, excess="2 * (sqrt(observed + 0.375) - sqrt(expected + 0.375))")
-    scored = extend(excess, score=f"excess / greatest(1, {_MAD_TO_SIGMA} * median(abs(excess)) {over('substring(signal, 1, 2)')})")
+    scored = extend(
+        excess, score=f"excess / greatest(1, {_MAD_TO_SIGMA} * median(abs(excess)) {over('substring(signal, 1, 2)')})"
+    )
     hours = aggregate(scored, [*_TABLE, "hour", "n_changes"], top="max(struct(score, signal, observed, expected))")
     return hours.selectExpr(
         *_TABLE,

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from rowtide.catalog import SourceTable
+from rowtide.catalog import SourceTable, by_layout
 from rowtide.functions import wire
 from rowtide.functions.binary import base64_text
 from rowtide.functions.images import parsed
-from rowtide.functions.json_encode import json_object
-from rowtide.functions.sql import case, ident, idents, literal
+from rowtide.functions.sql import array, case, ident, idents, let, literal, struct
 from rowtide.functions.temporal import SECOND_MICROS, utc_date
 from rowtide.operators.capture import once, row_changes
 from rowtide.operators.changelog import AFTER, BEFORE, IS_AFTER, IS_BEFORE, LOG_ORDER, to_changelog
@@ -22,32 +21,36 @@ from rowtide.sources.snapshots import Mark
 
 
 def field_changes(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
-    """One row per valid update and catalog column that it changed, with the old and new value as text."""
-    changed = once(union(_changed_fields(feed, table) for table in tables))
-    return changed.selectExpr("* EXCEPT (fields)", "inline(fields)")
+    """One row per valid update and catalog column that it changed, with the old and new value as text.
+
+    The tables must have keys of the same names and types.
+    """
+    updates = with_differences(valid_changes(feed.where("op = 'u'"), *tables), tables, with_key=True)
+    distinct = once(pick(updates, "seq", "db_name", "table_name", "committed_at", "key", "differences"))
+    return distinct.selectExpr("* EXCEPT (key, differences)", "key.*", "inline(differences)")
 
 
-def _changed_fields(feed: DataFrame, table: SourceTable) -> DataFrame:
-    forms = table.forms()
+def with_differences(
+    changes: DataFrame, tables: Sequence[SourceTable], is_valid_update: str = "TRUE", *, with_key: bool = False
+) -> DataFrame:
+    """Add ``differences``: each changed column's name and values. All tables are handled in one pass."""
 
     def difference(name: str, form: wire.WireForm) -> str:
-        old, new = f"_old.{ident(name)}", f"_new.{ident(name)}"
+        old, new = f"_images.old.{ident(name)}", f"_images.new.{ident(name)}"
         text = base64_text if form is wire.BINARY else "try_cast({} AS string)".format
-        return f"if({old} <=> {new}, NULL, struct({literal(name)} AS col_name, {text(old)} AS old_value, {text(new)} AS new_value))"
+        entry = struct({"col_name": literal(name), "old_value": text(old), "new_value": text(new)})
+        return f"if({old} <=> {new}, NULL, {entry})"
 
-    updates = unpack(
-        valid_changes(feed.where("op = 'u'"), table),
-        f"struct({parsed('before_image', forms)} AS _old, {parsed('after_image', forms)} AS _new)",
-    )
-    return pick(
-        updates,
-        "seq",
-        "db_name",
-        "table_name",
-        "committed_at",
-        **{key: f"_new.{ident(key)}" for key in table.keys if key in forms},
-        fields=f"array_compact(array({', '.join(difference(name, form) for name, form in forms.items())}))",
-    )
+    def compared(table: SourceTable) -> str:
+        forms = table.forms()
+        listed = ", ".join(difference(name, form) for name, form in forms.items())
+        fields = {"differences": f"array_compact(array({listed}))"}
+        if with_key:
+            fields["key"] = struct({key: f"_images.new.{ident(key)}" for key in table.keys})
+        both = struct({"old": parsed("before_image", forms), "new": parsed("after_image", forms)})
+        return let("_images", both, struct(fields))
+
+    return unpack(changes, f"if({is_valid_update}, {_per_table(tables, compared)}, NULL)")
 
 
 def chain_breaks(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
@@ -56,14 +59,13 @@ def chain_breaks(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
     The ``problem`` names the change that the log must have lost in between.
     """
 
-    def images(table: SourceTable) -> DataFrame:
+    def respelled(table: SourceTable) -> str:
         (key,) = table.keys
-        rows = unpack(to_changelog(valid_changes(feed, table)), f"struct({parsed('image', table.forms())} AS row)")
-        content = json_object(rows.schema["row"].dataType, "row.")
-        return pick(rows, "seq", "sub_seq", "table_name", id=f"row.{ident(key)}", is_read="op = 'r'", content=content)
+        return let("_row", parsed("image", table.forms()), f"struct(_row.{ident(key)} AS id, to_json(_row) AS content)")
 
-    distinct = union(map(images, tables)).dropDuplicates(["seq", "sub_seq"])
-    in_order = KeyOrder.of(distinct, ["id", "table_name"], ["seq", "sub_seq"])
+    images = unpack(to_changelog(valid_changes(feed, *tables)), _per_table(tables, respelled))
+    images = pick(images, "seq", "sub_seq", "table_name", "id", "content", is_read="op = 'r'")
+    in_order = KeyOrder.of(images, ["id", "table_name"], ["seq", "sub_seq"], once_per=["seq", "sub_seq"])
     problem = case(
         [
             (f"sub_seq = {BEFORE} AND previous.sub_seq = {BEFORE}", "'lost_insert'"),
@@ -79,8 +81,8 @@ def chain_breaks(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
 def overtaken_changes(feed: DataFrame) -> DataFrame:
     """The changes that arrived strictly after a newer change of the same row."""
     key = ["row_id", "db_name", "table_name"]
-    changes = once(pick(row_changes(feed).where("row_id IS NOT NULL"), "seq", *key, at="unix_micros(arrived_at)"))
-    by_position = KeyOrder.of(changes, key, ["seq"]).later(first_newer_at=lowest("at"))
+    changes = pick(row_changes(feed).where("row_id IS NOT NULL"), "seq", *key, at="unix_micros(arrived_at)")
+    by_position = KeyOrder.of(changes, key, ["seq"], once_per=["seq"]).later(first_newer_at=lowest("at"))
     # Among equal arrivals the lower positions come first, so they never count as overtaking.
     compared = by_position.reordered(["at", "seq"]).earlier(newest_seq=highest("seq")).rows
     return pick(
@@ -109,7 +111,8 @@ def reconcile_with_snapshot(
         last_seq="max(_seq)",
         _logged=f"max_by(if({IS_AFTER}, {row}, NULL), struct({idents(LOG_ORDER)}))",
     )
-    both = logged.where(f"last_seq <= {mark.seq}").join(pick(snapshot, *table.keys, _seen=row), list(table.keys), "left")
+    settled = logged.where(f"last_seq <= {mark.seq}")
+    both = settled.join(pick(snapshot, *table.keys, _seen=row), list(table.keys), "left")
     finding = case(
         [("_logged <=> _seen", "'match'"), ("_logged IS NULL", "'not_deleted'"), ("_seen IS NULL", "'missing'")],
         "'differs'",
@@ -119,21 +122,24 @@ def reconcile_with_snapshot(
 
 def schema_drift(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
     """The fields that valid after images have ``added`` to the catalog's columns, or are ``absent`` from them."""
-    listed = case(
-        ((table.condition, f"array({', '.join(map(literal, table.column_names))})") for table in tables), "array('')"
-    )
-    names = unpack(
-        valid_changes(feed.where("op != 'd'"), *tables), f"struct(json_object_keys(after_image) AS found, {listed} AS listed)"
-    )
+    listed = _per_table(tables, lambda table: array(table.column_names))
+    found = f"struct(json_object_keys(after_image) AS found, {listed} AS listed)"
     differences = pick(
-        names, "seq", "db_name", "table_name", added="array_except(found, listed)", absent="array_except(listed, found)"
+        unpack(valid_changes(feed.where("op != 'd'"), *tables), found),
+        "seq",
+        "db_name",
+        "table_name",
+        added="array_except(found, listed)",
+        absent="array_except(listed, found)",
     )
     drifting = once(differences.where("size(added) + size(absent) > 0"))
-    fields = extend(
-        extend(drifting, drift="explode(array('added', 'absent'))"), field_name="explode(if(drift = 'added', added, absent))"
-    )
+    by_kind = extend(drifting, drift="explode(array('added', 'absent'))")
     return aggregate(
-        fields, ["db_name", "table_name", "field_name", "drift"], n_images="count(*)", first_seq="min(seq)", last_seq="max(seq)"
+        extend(by_kind, field_name="explode(if(drift = 'added', added, absent))"),
+        ["db_name", "table_name", "field_name", "drift"],
+        n_images="count(*)",
+        first_seq="min(seq)",
+        last_seq="max(seq)",
     )
 
 
@@ -141,7 +147,7 @@ def control_totals(histories: Mapping[SourceTable, DataFrame], money_columns: Ma
     """Per table and UTC day of commit, the change in row count and money total, and their closing values.
 
     Effects come from the replayed rows, not from before images, so the totals match the mirror even
-    where the log has gaps. The histories must be free of repeats.
+    where the log has gaps.
     """
     states = union(
         pick(
@@ -155,9 +161,9 @@ def control_totals(histories: Mapping[SourceTable, DataFrame], money_columns: Ma
         )
         for table, images in histories.items()
     )
-    effects = KeyOrder.of(states, ["id", "table_name"], LOG_ORDER).earlier(previous=nearest("struct(state)")).rows
+    in_order = KeyOrder.of(states, ["id", "table_name"], LOG_ORDER, once_per=LOG_ORDER)
     days = aggregate(
-        effects,
+        in_order.earlier(previous=nearest("struct(state)")).rows,
         ["table_name", "booked_on"],
         n_entries="count_if(is_entry)",
         row_change="count(state) - count(previous.state)",
@@ -165,3 +171,7 @@ def control_totals(histories: Mapping[SourceTable, DataFrame], money_columns: Ma
     )
     to_date = "OVER (PARTITION BY table_name ORDER BY booked_on)"
     return extend(days, closing_rows=f"sum(row_change) {to_date}", closing_money=f"sum(money_change) {to_date}")
+
+
+def _per_table(tables: Sequence[SourceTable], value: Callable[[SourceTable], str]) -> str:
+    return case((condition, value(table)) for condition, table in by_layout((each.condition, each) for each in tables))

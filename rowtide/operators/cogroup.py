@@ -57,7 +57,9 @@ class LineCogroup:
 
         whole = pick(sessions, "line_key", START, **_VALUES, tallies=f"concat({tallies('left')}, {tallies('right')})")
         chunks = extend(whole, chunk=f"explode(sequence(1, size(tallies), {_LINES_PER_CHUNK}))")
-        chunks = pick(chunks, "line_key", START, "chunk", *_VALUES, tallies=f"slice(tallies, chunk, {_LINES_PER_CHUNK})")
+        chunks = pick(
+            chunks, "line_key", START, "chunk", *_VALUES, tallies=f"slice(tallies, chunk, {_LINES_PER_CHUNK})"
+        )
         return pick(
             chunks.repartition("line_key", START, "chunk").selectExpr("*", "inline_outer(tallies)"),
             "side",
@@ -82,7 +84,9 @@ class ValueBalance:
 
     def pieces(self, lines: DataFrame) -> DataFrame:
         counts = {f"n_{side}": f"if(side = '{side}', 1L, 0L)" for side in ("left", "right")}
-        return self.summary.pieces(lines, "arrived_at", _LINE_ID, line_key="line_key", line_value="line_value", **counts)
+        return self.summary.pieces(
+            lines, "arrived_at", _LINE_ID, line_key="line_key", line_value="line_value", **counts
+        )
 
     def unmatched(self, sessions: DataFrame) -> DataFrame:
         """The values that one side sent more often than the other."""

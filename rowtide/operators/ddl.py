@@ -88,7 +88,10 @@ class TableTimeline:
     def validation_rules(self) -> list[tuple[str, SourceTable]]:
         """Rules for ``reason_for`` that hold each change to the layout of its time."""
         return [
-            (f"{self._table.condition} AND {period}", replace(self._table, columns=tuple(field.column for field in fields)))
+            (
+                f"{self._table.condition} AND {period}",
+                replace(self._table, columns=tuple(field.column for field in fields)),
+            )
             for period, fields in self._periods("seq")
         ]
 
@@ -103,7 +106,9 @@ class TableTimeline:
                 old = then.get(field.origin)
                 value = old.form.decode(f"{record}.{ident(old.name)}") if old else _default_value(field)
                 choices.append((period, f"try_cast({value} AS {field.column.form.lake_type})"))
-        return extend(extend(images, **records), **{field.column.name: case(choices) for field, choices in branches.items()})
+        return extend(
+            extend(images, **records), **{field.column.name: case(choices) for field, choices in branches.items()}
+        )
 
     def _periods(self, seq: str) -> list[tuple[str, list[_Field]]]:
         starts = [since for since, _ in self._layouts[1:]]
@@ -127,7 +132,9 @@ def _altered(fields: list[_Field], clause: str, seq: int) -> list[_Field]:
         return [new if is_named(old, found[1]) else old for old, new in zip(fields, renamed)]
     if (found := _CHANGE.match(clause)) and (defined := _defined(found[2], seq)):
         column = defined[0].column
-        return [replace(field, column=column) if is_named(field, found[1] or column.name) else field for field in fields]
+        return [
+            replace(field, column=column) if is_named(field, found[1] or column.name) else field for field in fields
+        ]
     return fields
 
 
@@ -135,7 +142,9 @@ def _defined(definitions: str, seq: int) -> list[_Field]:
     fields = []
     for found in filter(None, map(_DEFINITION.match, _comma_separated(definitions))):
         name, type_name, size, scale, unsigned, options = found.groups()
-        column = SourceColumn(_unquoted(name), f"{type_name} {unsigned or ''}".strip().upper(), size and int(size), int(scale or 0))
+        column = SourceColumn(
+            _unquoted(name), f"{type_name} {unsigned or ''}".strip().upper(), size and int(size), int(scale or 0)
+        )
         default = _DEFAULT.match(options)
         fields.append(_Field(column, (seq, column.name), default and _unquoted(default[1])))
     return fields
@@ -161,4 +170,6 @@ def _unquoted(text: str) -> str:
 
 def _default_value(field: _Field) -> str:
     text = literal(field.default)
-    return wall_clock_as_utc(f"try_cast({text} AS timestamp_ntz)") if field.column.form.lake_type == "timestamp" else text
+    return wall_clock_as_utc(
+        f"try_cast({text} AS timestamp_ntz)"
+    ) if field.column.form.lake_type == "timestamp" else text

@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.operators.rows import aggregate, pick, union
 from rowtide.operators.skew import find_hot_keys, salted_join
+from rowtide.settings import broadcast_keys
 from rowtide.workspace import measured, written
 
 
@@ -18,13 +20,12 @@ def chain_ends(links: DataFrame) -> DataFrame:
     have no end and are left out. Every pass doubles the distance covered.
     """
     state, seen = measured(written, pick(links, "node", "target", steps="1L", done="FALSE"), n_open="count(*)")
-    finished = []
+    n_links, finished = seen["n_open"], []
     while True:
         open_chains, n_open = state.where("NOT done"), seen["n_open"]
         onward = pick(union([open_chains, *finished]), target="node", onward="struct(target, steps, done)")
-        hot = find_hot_keys(open_chains, ["target"], n_rows=n_open)
         extended = pick(
-            salted_join(open_chains, onward, ["target"], "left", hot),
+            _attach(open_chains, onward, "target", n_links),
             "node",
             target="coalesce(onward.target, target)",
             steps="steps + coalesce(onward.steps, 0)",
@@ -50,30 +51,40 @@ def components(edges: DataFrame) -> DataFrame:
         edges, seen = measured(written, between, n="count(*)")
         if not seen["n"]:
             break
-        merged = _merge_into_neighbours(edges, seen["n"], seed)
-        merges.append((merged, 2 * seen["n"]))
-        hot = {end: find_hot_keys(edges, [end], n_rows=seen["n"]) for end in "ab"}
-        for end, other in ("ab", "ba"):
-            edges = salted_join(edges, pick(merged, "label", **{end: "node"}), [end], "inner", hot[end])
-            edges = pick(edges, other, **{end: "label"})
+        most_nodes = 2 * seen["n"]
+        merged = _merge_into_neighbours(edges, most_nodes, seed)
+        merges.append((merged, most_nodes))
+        half_moved = _attach(edges, pick(merged, a="node", new_a="label"), "a", most_nodes)
+        moved = _attach(half_moved, pick(merged, b="node", new_b="label"), "b", most_nodes, sampled=edges)
+        edges = pick(moved, a="new_a", b="new_b")
     if not merges:
         return pick(edges, node="a", label="b")
-    labels = merges.pop()[0]
-    for merged, most_rows in reversed(merges):
-        labels = _relabel(merged, labels, most_rows)
+    labels, most_labels = merges.pop()
+    for merged, most_nodes in reversed(merges):
+        labels, most_labels = _relabel(merged, labels, most_labels), most_nodes
     return labels
 
 
-def _merge_into_neighbours(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
+def _merge_into_neighbours(edges: DataFrame, most_nodes: int, seed: int) -> DataFrame:
     """Each node picks the lowest-ranked of itself and its neighbours, and then takes that node's pick."""
-    lower = f"least(struct(xxhash64({seed}, a) AS rank, a AS node), struct(xxhash64({seed}, b) AS rank, b AS node))"
-    offers = pick(edges, offer=lower, node="explode(array(a, b))")
-    picks = written(aggregate(offers, ["node"], label="min_by(offer.node, offer.rank)"))
-    return written(_relabel(picks, picks, 2 * n_edges))
+    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab")
+    offers = pick(edges, offer=f"least({ends})", node="explode(array(a, b))")
+    picks = aggregate(offers, ["node"], label="min_by(offer.node, offer.rank)")
+    if most_nodes > broadcast_keys(edges.sparkSession):
+        picks = written(picks)
+    return written(_relabel(picks, picks, most_nodes))
 
 
-def _relabel(labels: DataFrame, onward: DataFrame, most_rows: int) -> DataFrame:
+def _relabel(labels: DataFrame, onward: DataFrame, most_onward: int) -> DataFrame:
     """Replace each label by the label that it has, as a node, in ``onward``."""
-    hot = find_hot_keys(labels, ["label"], n_rows=most_rows)
-    joined = salted_join(labels, pick(onward, label="node", onward="label"), ["label"], "left", hot)
+    joined = _attach(labels, pick(onward, label="node", onward="label"), "label", most_onward)
     return pick(joined, "node", label="coalesce(onward, label)")
+
+
+def _attach(
+    rows: DataFrame, nodes: DataFrame, key: str, most_nodes: int, sampled: DataFrame | None = None
+) -> DataFrame:
+    """Left-join a table of nodes: broadcast if its counted size allows, else salted by a sample of the rows."""
+    if most_nodes <= broadcast_keys(rows.sparkSession):
+        return rows.join(F.broadcast(nodes), key, "left")
+    return salted_join(rows, nodes, [key], "left", find_hot_keys(rows if sampled is None else sampled, [key]))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.json_text import overlay
 from rowtide.functions.sql import case, ident, idents, literal
-from rowtide.operators.changelog import AFTER, IS_AFTER, IS_SNAPSHOT, LOG_ORDER
+from rowtide.operators.changelog import AFTER, IS_AFTER, LOG_ORDER
 from rowtide.operators.columns import conformed
 from rowtide.operators.master_detail import MasterDetail
 from rowtide.operators.ordered import KeyOrder, nearest
@@ -46,17 +46,18 @@ def drift(expected: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
 def with_master_as_of(
     pair: MasterDetail, master_history: DataFrame, detail_images: DataFrame, master_columns: Sequence[str]
 ) -> DataFrame:
-    """The details' logged after images with ``_master``: their master as it stood at that log position.
+    """The details' after images with ``_master``: their master as it stood at that log position.
 
     ``_master`` is a struct of ``_seq`` and the named columns, and null where the master did not exist.
     """
     version = f"if({IS_AFTER}, struct({idents(['_seq', *master_columns])}), NULL)"
     masters = pick(master_history, *LOG_ORDER, _key=ident(pair.master_key), _state=f"struct({version} AS version)")
+    columns = [name for name in pair.detail.column_names if name in detail_images.columns]
+    details = pick(detail_images.where(IS_AFTER), *LOG_ORDER, *columns, _key=ident(pair.foreign_key))
     # A snapshot row at the very position of a change is not earlier than it, and sorts after it.
-    details = detail_images.where(f"{IS_AFTER} AND NOT {IS_SNAPSHOT}")
-    details = pick(details, *details.columns, _key=ident(pair.foreign_key))
-    timeline = KeyOrder.of(union([details, masters]), ["_key"], LOG_ORDER).earlier(_held=nearest("_state")).rows
-    return pick(timeline.where("_state IS NULL"), *detail_images.columns, _master="_held.version")
+    in_order = KeyOrder.of(union([details, masters]), ["_key"], LOG_ORDER, once_per=LOG_ORDER)
+    timeline = in_order.earlier(_held=nearest("_state")).rows
+    return pick(timeline.where("_state IS NULL"), "_seq", *columns, _master="_held.version")
 
 
 def overlay_on_latest_master(pair: MasterDetail, valid: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 
 from rowtide.catalog import SourceTable
 from rowtide.functions.images import parsed
-from rowtide.functions.sql import ident, literal
+from rowtide.functions.sql import case, ident, literal, struct
 from rowtide.operators.capture import row_changes
 from rowtide.operators.graph import chain_ends, components
 from rowtide.operators.ordered import KeyOrder, nearest, total
 from rowtide.operators.rows import aggregate, pick, union, unpack
 from rowtide.operators.skew import lookup, salted_join, settle
-from rowtide.workspace import checkpointed
+from rowtide.workspace import checkpointed, written
 
 _ROW = ["row_id", "db_name", "table_name"]
 
@@ -34,27 +34,42 @@ class ChildRows:
 def orphans(tables: Sequence[ChildRows]) -> DataFrame:
     """The rows whose parents lead, at any ``depth``, to a row that does not exist.
 
-    A row whose parents lead to a null or into a ring is no orphan. Every parent table must be listed.
+    A row whose parents lead to a null or into a ring is no orphan. A table's parent table must be the
+    table itself or be listed before it.
     """
-    numbers = {child.table: number for number, child in enumerate(tables)}
+    faults: dict[str, DataFrame] = {}
+    for child in tables:
+        links = pick(child.rows, node=ident(child.key), target=ident(child.foreign_key))
+        if child.parent_table == child.table:
+            faults[child.table] = _faults_in_hierarchy(links, child.table)
+        else:
+            faults[child.table] = _inherited_faults(links, child.parent_table, faults[child.parent_table])
+    return union(
+        rows.where("fault IS NOT NULL").selectExpr(f"{literal(table)} AS table_name", "node AS id", "fault.*")
+        for table, rows in faults.items()
+    )
 
-    def links(child: ChildRows) -> DataFrame:
-        # A null parent becomes a node of its own that has no link, so every chain outside a ring has an end.
-        return pick(
-            child.rows,
-            node=f"struct({numbers[child.table]} AS table_no, bigint({ident(child.key)}) AS id)",
-            target=f"struct({numbers[child.parent_table]} AS table_no, bigint({ident(child.foreign_key)}) AS id)",
-        )
 
-    names = f"array({', '.join(map(literal, numbers))})"
-    return pick(
-        chain_ends(union(map(links, tables))).where("target.id IS NOT NULL"),
-        table_name=f"{names}[node.table_no]",
-        id="node.id",
-        missing_table=f"{names}[target.table_no]",
-        missing_id="target.id",
-        depth="int(steps)",
-    )
+def _fault(table: str, row_id: str, depth: str) -> str:
+    return struct({"missing_table": table, "missing_id": row_id, "depth": depth})
+
+
+def _faults_in_hierarchy(links: DataFrame, table: str) -> DataFrame:
+    """Every ``node`` of a table that points into itself, with its ``fault`` if it is an orphan."""
+    links = written(links)
+    tops = chain_ends(links.where("target IS NOT NULL"))
+    dangling = lookup(tops, pick(links, target="node"), ["target"], "anti", stored=True)
+    found = pick(dangling, "node", fault=_fault(literal(table), "target", "int(steps)"))
+    return written(pick(links, "node").join(found, "node", "left"))
+
+
+def _inherited_faults(links: DataFrame, parent_table: str, parents: DataFrame) -> DataFrame:
+    """Every ``node`` of a table, with a ``fault`` if its parent is missing or has one."""
+    joined = lookup(links, pick(parents, target="node", parent="struct(fault)"), ["target"], "left")
+    inherited = _fault("parent.fault.missing_table", "parent.fault.missing_id", "parent.fault.depth + 1")
+    own = _fault(literal(parent_table), "target", "1")
+    fault = case([("parent.fault IS NOT NULL", inherited), ("target IS NOT NULL AND parent IS NULL", own)])
+    return pick(joined, "node", fault=fault)
 
 
 def key_moves(valid: DataFrame, table: SourceTable) -> DataFrame:
@@ -62,11 +77,15 @@ def key_moves(valid: DataFrame, table: SourceTable) -> DataFrame:
     (key,) = table.keys
     old, new = (f"{parsed(image, table.forms([key]))}.{ident(key)}" for image in ("before_image", "after_image"))
     changes = unpack(
-        valid.where(f"{table.condition} AND op IN ('u', 'd')"), f"struct({old} AS old_id, if(op = 'u', {new}, NULL) AS new_id)"
+        valid.where(
+            f"{table.condition} AND op IN ('u', 'd')"
+        ), f"struct({old} AS old_id, if(op = 'u', {new}, NULL) AS new_id)"
     )
     departures = pick(changes.where("NOT old_id <=> new_id"), "seq", "old_id", "new_id").distinct()
     # Each move or delete leaves one key; a move also arrives at another, and its successor next leaves that.
-    visits = departures.selectExpr("*", "inline(array(struct(old_id AS at, TRUE AS leaves), struct(new_id AS at, FALSE AS leaves)))")
+    visits = departures.selectExpr(
+        "*", "inline(array(struct(old_id AS at, TRUE AS leaves), struct(new_id AS at, FALSE AS leaves)))"
+    )
     timeline = KeyOrder.of(visits.where("at IS NOT NULL"), ["at"], ["seq"])
     followed = timeline.later(successor=nearest("if(leaves, struct(seq, new_id IS NULL AS is_delete), NULL)")).rows
     moves = checkpointed(followed.where("NOT leaves"))
@@ -89,13 +108,17 @@ def key_moves(valid: DataFrame, table: SourceTable) -> DataFrame:
 def replay_groups(feed: DataFrame) -> DataFrame:
     """Split transactions into groups that share no row: ``group_id``, ``group_size`` and ``replay_no``."""
     changes = row_changes(feed).where("txn_id IS NOT NULL AND row_id IS NOT NULL")
-    touches, hot_rows = settle(aggregate(changes, [*_ROW, "txn_id"], seq="min(seq)"), _ROW, stored=False)
-    # Tying each transaction to just one other that touched the row connects the same groups as all pairs.
-    hubs = aggregate(touches, _ROW, hub="min(txn_id)", n="count(*)").where("n > 1")
-    labels = components(pick(salted_join(touches, hubs, _ROW, "inner", hot_rows), a="txn_id", b="hub"))
-
-    transactions = aggregate(touches, ["txn_id"], seq="min(seq)").join(pick(labels, "label", txn_id="node"), "txn_id", "left")
-    members, hot_groups = settle(pick(transactions, "txn_id", "seq", label="coalesce(label, txn_id)"), ["label"], stored=False)
+    touches, hot_rows = settle(aggregate(changes, [*_ROW, "txn_id"], seq="min(seq)"), _ROW)
+    # A row goes by its lowest transaction, its hub. Each transaction ties its rows' hubs to the lowest of
+    # them, its anchor, which connects the same groups as all pairs would.
+    hubs = aggregate(touches, _ROW, hub="min(txn_id)")
+    ties = written(pick(salted_join(touches, hubs, _ROW, "inner", hot_rows), "txn_id", "hub", "seq"))
+    transactions = written(aggregate(ties, ["txn_id"], anchor="min(hub)", seq="min(seq)"))
+    edges = lookup(ties.drop("seq"), transactions.drop("seq"), ["txn_id"], "inner", stored=True)
+    labels = pick(components(pick(edges, a="hub", b="anchor")), "label", anchor="node")
+
+    labelled = lookup(transactions, labels, ["anchor"], "left", stored=True)
+    members, hot_groups = settle(pick(labelled, "txn_id", "seq", label="coalesce(label, anchor)"), ["label"])
     groups = aggregate(members, ["label"], group_id="min(txn_id)", group_size="count(*)")
     ranked = KeyOrder.of(members, ["label"], ["seq"], stored=True).earlier(n_earlier=total("1L")).rows
     return pick(

@@ -96,9 +96,11 @@ class MasterDetail:
             _at="unix_micros(_arrived_at)",
         )
         master_at = "if(_seq IS NULL, _at, NULL)"
-        timeline = KeyOrder.of(union([masters, details]).distinct(), ["_join_key"], ["_at", "_seq"])
+        timeline = KeyOrder.of(union([masters, details]), ["_join_key"], ["_at", "_seq"], once_per=["_at", "_seq"])
         around = timeline.earlier(_previous=highest(master_at)).later(_next=lowest(master_at)).rows
-        own, previous, following = (floor_to(at, self.window_seconds * SECOND_MICROS) for at in ("_at", "_previous", "_next"))
+        own, previous, following = (
+            floor_to(at, self.window_seconds * SECOND_MICROS) for at in ("_at", "_previous", "_next")
+        )
         return pick(
             around.where(f"_seq IS NOT NULL AND NOT {own} <=> {previous} AND NOT {own} <=> {following}"),
             seq="_seq",
@@ -114,8 +116,12 @@ class MasterDetail:
         """
         sizes = f"explode(array({', '.join(map(str, dict.fromkeys(window_seconds)))}))"
         finest = window_micros("arrived_at", math.gcd(*window_seconds))
-        images = pick(self.split(valid), "seq", "sub_seq", "join_key", is_master="side = 'master'", at=finest).distinct()
-        in_windows = extend(extend(images, window_seconds=sizes), start=floor_to("at", f"window_seconds * {SECOND_MICROS}L"))
+        images = pick(
+            self.split(valid), "seq", "sub_seq", "join_key", is_master="side = 'master'", at=finest
+        ).distinct()
+        in_windows = extend(
+            extend(images, window_seconds=sizes), start=floor_to("at", f"window_seconds * {SECOND_MICROS}L")
+        )
         cells = aggregate(
             in_windows, ["window_seconds", "join_key", "start"], m="count_if(is_master)", n="count_if(NOT is_master)"
         )

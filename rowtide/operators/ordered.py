@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from rowtide.functions.sql import ident, idents
 from rowtide.operators.rows import aggregate, extend, pick, update
 from rowtide.operators.skew import settle
+from rowtide.settings import shuffle_partitions
 from rowtide.workspace import checkpointed
 
+# A slice is one key's rows in one range. The key is a struct so that a null in it still joins.
+_SLICE = ["_range", "_hot_key"]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -67,18 +71,37 @@ class KeyOrder:
     order: Sequence[str]
     _ordinary: DataFrame
     _sliced: DataFrame | None
+    _once_per: Sequence[str] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, stored: bool = False) -> KeyOrder:
-        """Arrange rows. They are checkpointed first, unless ``stored`` says they are cheap to read again."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        stored: bool = False,
+        once_per: Sequence[str] = (),
+    ) -> KeyOrder:
+        """Arrange rows. They are checkpointed first, unless ``stored`` says they are cheap to read again.
+
+        ``once_per`` names leading columns of the order. Of a key's rows that agree in them, the first scan
+        keeps only the one that it meets first, which removes copies without a shuffle of its own.
+        """
+        if once_per:
+            # Numbering the copies lets a large group of them be cut into slices too.
+            rows, order, stored = extend(rows, _copy="monotonically_increasing_id()"), [*order, "_copy"], False
         rows, hot = settle(rows, keys, stored)
         if not hot:
-            return cls(keys, order, rows, None)
-        return cls(keys, order, rows.where(f"NOT {hot.hold(keys)}"), _slice(rows.where(hot.hold(keys)), keys, order))
+            return cls(keys, order, rows, None, once_per)
+        ordinary, sliced = rows.where(f"NOT {hot.hold(keys)}"), _slice(rows.where(hot.hold(keys)), keys, order)
+        return cls(keys, order, ordinary, sliced, once_per)
 
     @property
     def rows(self) -> DataFrame:
-        return self._ordinary if self._sliced is None else self._ordinary.unionByName(self._sliced.drop("_slice"))
+        if self._sliced is None:
+            return self._ordinary.drop("_copy")
+        return self._ordinary.unionByName(self._sliced.drop(*_SLICE)).drop("_copy")
 
     def earlier(self, **aggregates: Running) -> KeyOrder:
         """Add aggregates over the key's rows before each row; null where there are none."""
@@ -90,31 +113,46 @@ class KeyOrder:
 
     def reordered(self, order: Sequence[str]) -> KeyOrder:
         """The same rows in another order. Ordinary keys are not shuffled again."""
-        sliced = None if self._sliced is None else _slice(self._sliced.drop("_slice"), self.keys, order)
+        sliced = None if self._sliced is None else _slice(self._sliced.drop(*_SLICE), self.keys, order)
         return replace(self, order=order, _sliced=sliced)
 
     def _scan(self, direction: str, aggregates: Mapping[str, Running]) -> KeyOrder:
+        if self._once_per:
+            return self._scan_dropping_copies(direction, aggregates)
         ordinary = extend(self._ordinary, **_windowed(aggregates, self.keys, self.order, direction))
-        if self._sliced is None:
-            return replace(self, _ordinary=ordinary)
-        own = extend(self._sliced, **_windowed(aggregates, ["_slice"], self.order, direction))
-        carried = {f"_carried_{name}": running for name, running in aggregates.items()}
-        summaries = aggregate(
-            self._sliced,
-            [*self.keys, "_slice"],
-            **{name: running.of_slice(self.order, direction) for name, running in carried.items()},
-        )
-        across = {name: replace(running, value=ident(name)) for name, running in carried.items()}
-        # There is one row per slice: at most the number of hot keys plus the number of range partitions.
-        carry = F.broadcast(pick(summaries, "_slice", **_windowed(across, self.keys, ["_slice"], direction)))
-        whole = {name: running.combined(ident(name), ident(f"_carried_{name}")) for name, running in aggregates.items()}
-        return replace(self, _ordinary=ordinary, _sliced=update(own.join(carry, "_slice"), **whole).drop(*carried))
+        sliced = None if self._sliced is None else self._scan_slices(direction, aggregates)
+        return replace(self, _ordinary=ordinary, _sliced=sliced)
+
+    def _scan_dropping_copies(self, direction: str, aggregates: Mapping[str, Running]) -> KeyOrder:
+        if any(running.function == "sum" for running in aggregates.values()):
+            raise ValueError("the scan that drops copies would still count them in a total")
+        place = f"struct({idents(self._once_per)})"
+        scanned = replace(self, _once_per=())._scan(direction, {**aggregates, "_last_place": nearest(place)})
+
+        def firsts(rows: DataFrame | None) -> DataFrame | None:
+            return None if rows is None else rows.where(f"NOT _last_place <=> {place}").drop("_last_place")
+
+        return replace(scanned, _ordinary=firsts(scanned._ordinary), _sliced=firsts(scanned._sliced))
+
+    def _scan_slices(self, direction: str, aggregates: Mapping[str, Running]) -> DataFrame:
+        one_range_per_task = self._sliced.repartitionById(shuffle_partitions(self._sliced.sparkSession), "_range")
+        own = extend(one_range_per_task, **_windowed(aggregates, _SLICE, self.order, direction))
+        summaries, across, whole = {}, {}, {}
+        for name, running in aggregates.items():
+            carried = f"_carried_{name}"
+            summaries[carried] = running.of_slice(self.order, direction)
+            across[carried] = replace(running, value=ident(carried))
+            whole[name] = running.combined(ident(name), ident(carried))
+        per_slice = aggregate(self._sliced, _SLICE, **summaries)
+        # There is one row per slice: at most the number of hot keys plus the number of ranges.
+        carry = F.broadcast(pick(per_slice, *_SLICE, **_windowed(across, ["_hot_key"], ["_range"], direction)))
+        return update(own.join(carry, _SLICE), **whole).drop(*summaries)
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number consecutive runs of each key's rows. The checkpoint fixes the sampled range bounds."""
-    ranges = rows.repartitionByRange(*map(ident, [*keys, *order]))
-    return checkpointed(extend(ranges, _slice=f"struct(spark_partition_id() AS _range, {idents(keys)})"))
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *map(ident, [*keys, *order]))
+    return checkpointed(extend(ranges, _range="spark_partition_id()", _hot_key=f"struct({idents(keys)})"))
 
 
 def _windowed(

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide import settings
@@ -54,11 +54,11 @@ def find_hot_keys(
     if not heaviest:
         return HotKeys()
     # Parts are made smaller than the limit, because several may hash to the same task.
-    ways = min(math.ceil(4 * heaviest[0].n / (limit * fraction)), 4 * _shuffle_partitions(rows.sparkSession))
+    ways = 4 * min(math.ceil(heaviest[0].n / (limit * fraction)), settings.shuffle_partitions(rows.sparkSession))
     return HotKeys(tuple(row.key for row in heaviest), ways)
 
 
-def settle(rows: DataFrame, keys: Sequence[str], stored: bool) -> tuple[DataFrame, HotKeys]:
+def settle(rows: DataFrame, keys: Sequence[str], stored: bool = False) -> tuple[DataFrame, HotKeys]:
     """Rows that are cheap to read again, and their hot keys. Unless ``stored``, they are checkpointed."""
     if stored:
         return rows, find_hot_keys(rows, keys)
@@ -135,7 +135,3 @@ def _scatter(
         extend(rows, **{salt: f"pmod(hash(spark_partition_id(), {idents(rows.columns)}), {ways})"}),
         extend(partners, **{salt: f"explode(sequence(0, {ways} - 1))"}),
     )
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -30,7 +30,9 @@ class Rollup:
 
     def of(self, changes: DataFrame) -> DataFrame:
         computed = {name: value for name, value in self.keys.items() if value != name}
-        return aggregate(extend(changes, **computed), list(self.keys), **{name: pair[0] for name, pair in self.measures.items()})
+        return aggregate(
+            extend(changes, **computed), list(self.keys), **{name: pair[0] for name, pair in self.measures.items()}
+        )
 
     def merge(self, partial: DataFrame) -> DataFrame:
         return aggregate(partial, list(self.keys), **{name: pair[1] for name, pair in self.measures.items()})
@@ -53,7 +55,9 @@ LAG_SKETCHES = Rollup(
 
 def lag_quantiles(sketches: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
     """The result of ``LAG_SKETCHES`` with each sketch replaced by quantiles, which are lags that occurred."""
-    quantiles = {f"p{percent}_micros": f"kll_sketch_get_quantile_bigint(lags, {percent / 100}D)" for percent in percents}
+    quantiles = {
+        f"p{percent}_micros": f"kll_sketch_get_quantile_bigint(lags, {percent / 100}D)" for percent in percents
+    }
     return extend(sketches, **quantiles).drop("lags")
 
 
@@ -112,11 +116,15 @@ def changed_keys(feed: DataFrame) -> DataFrame:
 
 def most_changed_rows(feed: DataFrame, top: int = 10) -> DataFrame:
     """Each table's most often changed rows, by ``place``, with their ``row_changes`` and the table's total."""
-    per_row = aggregate(pick(_keyed(feed), "seq", *_TABLE, "row_id").distinct(), [*_TABLE, "row_id"], row_changes="count(*)")
-    # Spark keeps only the top rows of each task before it shuffles by table.
-    place = "row_number() OVER (PARTITION BY db_name, table_name ORDER BY row_changes DESC, row_id)"
-    leaders = extend(per_row, place=place).where(f"place <= {top}")
-    return leaders.join(aggregate(per_row, _TABLE, n_changes="sum(row_changes)"), _TABLE)
+    changes = pick(_keyed(feed), "seq", *_TABLE, "row_id").distinct()
+    # A null row stands for the whole table. It has the highest count, so it comes out at place 0.
+    with_total = pick(changes, *_TABLE, row_id="explode(array(row_id, NULL))")
+    counts = aggregate(with_total, [*_TABLE, "row_id"], row_changes="count(*)")
+    # Spark keeps only the top rows of each task before it shuffles them by table.
+    same_table = "PARTITION BY db_name, table_name"
+    ranked = extend(counts, rank=f"row_number() OVER ({same_table} ORDER BY row_changes DESC, row_id NULLS FIRST)")
+    leaders = extend(ranked.where(f"rank <= {top + 1}"), n_changes=f"max(row_changes) OVER ({same_table})")
+    return pick(leaders.where("rank > 1"), *_TABLE, "row_id", "row_changes", "n_changes", place="rank - 1")
 
 
 def _keyed(feed: DataFrame) -> DataFrame:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from rowtide.catalog import SourceTable
+from rowtide.catalog import SourceTable, by_layout
 from rowtide.functions import wire
 from rowtide.functions.images import members_fit, plainly_fits
 from rowtide.functions.json_text import is_object, members
-from rowtide.functions.sql import any_of, case, is_in, let, literal
+from rowtide.functions.sql import array, case, is_in, let
 from rowtide.operators.capture import of_tables
 from rowtide.operators.rows import Screened, extend
 
@@ -32,18 +31,15 @@ def reason_for(rules: Iterable[tuple[str, SourceTable]]) -> str:
     checked. The reason is the first that holds of ``unknown_op``, ``missing_image``, ``bad_json``,
     ``bad_key`` and ``bad_value``. Absent and unlisted fields are no fault.
     """
-    conditions = defaultdict(list)
-    for condition, table in rules:
-        conditions[SourceTable("", "", table.columns, table.keys)].append(condition)
-    layouts = [(any_of(alike), table) for table, alike in conditions.items()]
+    layouts = by_layout(rules)
     quick = case(((when, _passes_quickly(table)) for when, table in layouts), _passes_quickly(_UNLISTED_TABLE))
     exact = case(((when, _field_fault(table)) for when, table in layouts), _field_fault(_UNLISTED_TABLE))
     fault = case(
         [("_image IS NULL", _MISSING_IMAGE), (quick, "NULL"), (f"NOT {is_object('_image')}", _BAD_JSON)],
         let("_fields", members("_image"), exact),
     )
-    images = "CASE op WHEN 'u' THEN array(before_image, after_image) ELSE array(if(op = 'd', before_image, after_image)) END"
-    worst = f"get(array({', '.join(map(literal, _FAULTS))}), array_min(transform({images}, _image -> {fault})))"
+    images = "if(op = 'u', array(before_image, after_image), array(if(op = 'd', before_image, after_image)))"
+    worst = f"get({array(_FAULTS)}, array_min(transform({images}, _image -> {fault})))"
     return f"if({is_in('op', KNOWN_OPS)}, {worst}, 'unknown_op')"
 
 

@@ -52,7 +52,7 @@ def daily_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Give daily row counts and money totals per table, against which mirrors and source can be balanced."""
     run = BillingRun(spark, folder)
     money = {run.table(name): column for name, column in _MONEY_COLUMNS.items()}
-    histories = {table: run.history(table.name, ["id", column], distinct=True) for table, column in money.items()}
+    histories = {table: run.history(table.name, ["id", column]) for table, column in money.items()}
     return audit.control_totals(histories, money)
 
 
@@ -60,7 +60,9 @@ def mirror_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every column of every billing table's current rows by nulls and approximate distinct values."""
     run = BillingRun(spark, folder)
     return union(
-        column_profile(run.current_rows(table.name), table.column_names).selectExpr(f"{literal(table.name)} AS table_name", "*")
+        column_profile(
+            run.current_rows(table.name), table.column_names
+        ).selectExpr(f"{literal(table.name)} AS table_name", "*")
         for table in run.tables
     )
 

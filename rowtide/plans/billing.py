@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +19,7 @@ from rowtide.sources.files import CaptureFolder
 from rowtide.sources.snapshots import history
 from rowtide.streaming.mirror import mirror_name
 from rowtide.streaming.progress import Progress
-from rowtide.workspace import scratch_path
+from rowtide.workspace import in_parallel, scratch_path
 
 DATABASE = "billing"
 CONTRACTS, BILLS, ACCOUNTS = "data", "data_detail", "account"
@@ -77,12 +77,16 @@ class BillingRun(CaptureFolder):
         return self.keyed_table(f"lake/{mirror_name(self.table(name))}")
 
     def read_mirrors(
-        self, names: Sequence[str] = (CONTRACTS, BILLS, ACCOUNTS), read: Callable[[KeyedTable], DataFrame] = KeyedTable.read
+        self,
+        names: Sequence[str] = (CONTRACTS, BILLS, ACCOUNTS),
+        read: Callable[[KeyedTable], DataFrame] = KeyedTable.read,
     ) -> DataFrame:
         """Written mirrors stacked under their name in ``mirror``. A column that one lacks is null in its rows."""
-        return union(
-            read(self.mirror(name)).selectExpr(f"{literal(mirror_name(self.table(name)))} AS mirror", "*") for name in names
-        )
+
+        def named(name: str) -> DataFrame:
+            return read(self.mirror(name)).selectExpr(f"{literal(mirror_name(self.table(name)))} AS mirror", "*")
+
+        return union(in_parallel(self.spark, (partial(named, name) for name in names)))
 
     def quarantine(self, keys: Sequence[str] = ("seq",)) -> AppendTable:
         return self.progress().quarantine(keys)

@@ -38,7 +38,9 @@ def instant_text(millis: str) -> str:
 
 def json_text(**fields: str) -> str:
     """A compact JSON object from expressions that give each field's JSON text."""
-    members = " || ',' || ".join(f"""'"{name}":' || coalesce(({text})::VARCHAR, 'null')""" for name, text in fields.items())
+    members = " || ',' || ".join(
+        f"""'"{name}":' || coalesce(({text})::VARCHAR, 'null')""" for name, text in fields.items()
+    )
     return f"'{{' || {members} || '}}'"
 
 

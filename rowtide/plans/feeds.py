@@ -21,7 +21,9 @@ from rowtide.streaming import landing
 from rowtide.workspace import checkpointed
 
 
-def database_snapshot(spark: SparkSession, folder: str, database: str = DATABASE, tables: str | None = None) -> DataFrame:
+def database_snapshot(
+    spark: SparkSession, folder: str, database: str = DATABASE, tables: str | None = None
+) -> DataFrame:
     """Read every table of a database into one feed of snapshot envelopes, in the wire form of its log."""
     return snapshot_envelopes(BillingRun(spark, folder), database, tables)
 
@@ -30,7 +32,9 @@ def snapshot_then_log(spark: SparkSession, folder: str) -> DataFrame:
     """One feed for the accounts: their snapshot, then every later change but the deletes."""
     run = BillingRun(spark, folder)
     images = run.history(ACCOUNTS, distinct=True).where(changelog.IS_AFTER)
-    return images.selectExpr("_seq AS seq", "_op AS op", "_committed_at AS committed_at", *run.table(ACCOUNTS).column_names)
+    return images.selectExpr(
+        "_seq AS seq", "_op AS op", "_committed_at AS committed_at", *run.table(ACCOUNTS).column_names
+    )
 
 
 def capture_filter(
@@ -84,7 +88,9 @@ def conform_source_types(spark: SparkSession, folder: str) -> DataFrame:
     changes = capture.skip_operations(envelopes_of(run.read("wire_messages")).where(table.condition))
     valid, rejected = screen(checkpointed(changes.drop("payload")), [table])
     run.quarantine(["msg_no"]).insert(rejected)
-    return changelog.typed_changelog(valid, table).where(changelog.IS_AFTER).selectExpr("_msg_no AS msg_no", *table.column_names)
+    return changelog.typed_changelog(valid, table).where(changelog.IS_AFTER).selectExpr(
+        "_msg_no AS msg_no", *table.column_names
+    )
 
 
 def conform_to_target(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,9 @@ def ddl_applying_sync(spark: SparkSession, folder: str) -> DataFrame:
 def soft_delete_mirror(spark: SparkSession, folder: str) -> DataFrame:
     """Mirror the bills, keeping those that the source has dropped and flagging them."""
     run = BillingRun(spark, folder)
-    sync_database(run.log_stream, run, DATABASE, run.lake, run.progress(), tables=[BILLS], skipped_ops=(), wide_decimals=False)
+    sync_database(
+        run.log_stream, run, DATABASE, run.lake, run.progress(), tables=[BILLS], skipped_ops=(), wide_decimals=False
+    )
     return with_deleted_rows(run.mirror(BILLS))
 
 

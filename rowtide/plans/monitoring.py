@@ -26,7 +26,9 @@ def replication_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_assembly(spark: SparkSession, folder: str) -> DataFrame:
     """Regroup the change stream into source transactions, and show which ones the 10-second windows tear apart."""
-    return traffic.transactions(_rolled_up(BillingRun(spark, folder), traffic.transaction_parts(), "txn_id IS NOT NULL"))
+    return traffic.transactions(
+        _rolled_up(BillingRun(spark, folder), traffic.transaction_parts(), "txn_id IS NOT NULL")
+    )
 
 
 def replication_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,10 +44,14 @@ def approx_changed_keys(spark: SparkSession, folder: str) -> DataFrame:
 def hot_row_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find each table's ten most often changed rows, which skew joins and upserts."""
     leaders = traffic.most_changed_rows(BillingRun(spark, folder).log)
-    return pick(leaders, "db_name", "table_name", "place", "row_id", approx_changes="row_changes", n_changes="n_changes")
+    return pick(
+        leaders, "db_name", "table_name", "place", "row_id", approx_changes="row_changes", n_changes="n_changes"
+    )
 
 
-def change_volume_forecast(spark: SparkSession, folder: str, start: datetime = datetime(2024, 3, 4, tzinfo=UTC)) -> DataFrame:
+def change_volume_forecast(
+    spark: SparkSession, folder: str, start: datetime = datetime(2024, 3, 4, tzinfo=UTC)
+) -> DataFrame:
     """Learn each billing table's hourly change volume over three weeks and forecast the fourth."""
     run = BillingRun(spark, folder)
     return forecast_volume(run.log, run.tables, start)

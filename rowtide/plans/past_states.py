@@ -13,7 +13,9 @@ from rowtide.sinks.exports import export_parquet, replace_days
 
 
 def table_as_of_time(
-    spark: SparkSession, folder: str, moment: datetime = datetime(2024, 3, 21, 12, tzinfo=UTC), target: str | None = None
+    spark: SparkSession, folder: str, moment: datetime = datetime(
+        2024, 3, 21, 12, tzinfo=UTC
+    ), target: str | None = None
 ) -> DataFrame:
     """Restore the bills as they stood at a past moment, into a new location."""
     run = BillingRun(spark, folder)

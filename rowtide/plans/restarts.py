@@ -46,7 +46,9 @@ def resync_existing_mirror(spark: SparkSession, folder: str) -> DataFrame:
     mirror.upsert(widen_decimals(replayed(earlier.where(IS_AFTER), table.column_names)))
 
     sync_database(run.log_stream, run, DATABASE, run.lake, run.progress(), tables=[ACCOUNTS])
-    origin = case([(f"{POSITION}.sub_seq = {SNAPSHOT}", "'snapshot'"), (f"{POSITION}.seq > {mark}", "'log'")], "'earlier'")
+    origin = case(
+        [(f"{POSITION}.sub_seq = {SNAPSHOT}", "'snapshot'"), (f"{POSITION}.seq > {mark}", "'log'")], "'earlier'"
+    )
     return pick(mirror.live_versions(), *table.column_names, origin=origin)
 
 

@@ -1,6 +1,13 @@
 """Expected results of the plans that stop and start a job."""
 
-from rowtide.plans.billing_sql import ACCOUNT_COLUMNS, BILL_COLUMNS, CONTRACT_COLUMNS, LAST_IMAGE_PER_ID, WITH_TABLES, window_of
+from rowtide.plans.billing_sql import (
+    ACCOUNT_COLUMNS,
+    BILL_COLUMNS,
+    CONTRACT_COLUMNS,
+    LAST_IMAGE_PER_ID,
+    WITH_TABLES,
+    window_of,
+)
 
 RESUMABLE_SYNC = f"""{WITH_TABLES}
 SELECT 'stopped' AS stage, {BILL_COLUMNS}, seq AS last_seq FROM bill_history

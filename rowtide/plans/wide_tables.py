@@ -16,17 +16,22 @@ from rowtide.sinks.batch_table import BatchTable
 from rowtide.sinks.exports import export_json
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sources.envelopes import envelopes_of
+from rowtide.sources.snapshots import above_marks
 from rowtide.streaming.views import Link, maintain_join, maintain_totals
 from rowtide.streaming.wide_table import join_in_windows, sync_wide_table
 
 _WIDE_TABLE = "dwd_contract_bills"
 
 
-def master_detail_wide_table(spark: SparkSession, folder: str, skipped_ops: Collection[str] = SKIP_DELETES) -> DataFrame:
+def master_detail_wide_table(
+    spark: SparkSession, folder: str, skipped_ops: Collection[str] = SKIP_DELETES
+) -> DataFrame:
     """Keep a copy of the wide table current with the contract and bill changes that share a 10-second window."""
     run = BillingRun(spark, folder)
     target = _copy_of_wide_table(run)
-    sync_wide_table(run.log_stream, run.contracts_and_bills, target, run.progress(), snapshots=run, skipped_ops=skipped_ops)
+    sync_wide_table(
+        run.log_stream, run.contracts_and_bills, target, run.progress(), snapshots=run, skipped_ops=skipped_ops
+    )
     return target.read()
 
 
@@ -102,7 +107,9 @@ def master_as_of_detail_change(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich every bill change with its contract as it stood at that log position."""
     run = BillingRun(spark, folder)
     contracts = run.history(CONTRACTS, ["id", "status", "amount"])
-    bills = run.history(BILLS, ["id", "data_id", "due"], distinct=True)
+    table = run.table(BILLS)
+    changes = above_marks(run.valid_changes(BILLS), {table: run.mark(table)})
+    bills = typed_changelog(changes, table, ["id", "data_id", "due"])
     enriched = joins.with_master_as_of(run.contracts_and_bills, contracts, bills, ["status", "amount"])
     return enriched.selectExpr(
         "_seq AS seq", "id", "data_id", "due", "_master._seq AS master_seq", "_master.status AS master_status", "_master.amount"
@@ -125,7 +132,9 @@ def nested_contract_documents(spark: SparkSession, folder: str) -> DataFrame:
     fields = ["id", "period_no", "status", "due"]
     contracts = run.current_rows(CONTRACTS, ["id", "contract_no", "status", "amount"])
     bills = run.current_rows(BILLS, [*fields, "data_id"])
-    documents = joins.nest_details(run.contracts_and_bills, contracts, bills, "bills", fields, order=["period_no", "id"])
+    documents = joins.nest_details(
+        run.contracts_and_bills, contracts, bills, "bills", fields, order=["period_no", "id"]
+    )
     return export_json(documents, run.output("documents"))
 
 

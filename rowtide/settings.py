@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """A key with more rows than this is split among tasks."""
     return int(spark.conf.get("spark.rowtide.hotKeyRows", "50000"))

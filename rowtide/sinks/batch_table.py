@@ -77,8 +77,9 @@ class BatchTable:
 
     def stored_before(self, label: str) -> DataFrame | None:
         """``stored`` as it was before the labelled batch, whether that has been written or not."""
-        parts = [part for part in self.parts() if part.label != label]
-        return self._scan(parts) if parts else None
+        parts = self.parts()
+        earlier = [part for part in parts if part.label != label]
+        return self._scan(earlier, self._schema_of(parts[-1])) if earlier else None
 
     def batch(self, label: str) -> DataFrame | None:
         """The rows of a recent batch, if it has been written."""
@@ -145,10 +146,10 @@ class BatchTable:
         rows = self._scan(parts)
         return self._fold(rows) if len(parts) > 1 else rows
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[Part], schema: StructType | None = None) -> DataFrame:
         """Read parts with the schema of the newest. Columns that it added are null in the older ones."""
         paths = [escape_glob(self._path(part)) for part in parts]
-        return self.spark.read.load(paths, self._format, self._schema_of(parts[-1]))
+        return self.spark.read.load(paths, self._format, schema or self._schema_of(parts[-1]))
 
     def _schema_of(self, part: Part) -> StructType:
         known = self._newest_schema

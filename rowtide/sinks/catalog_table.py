@@ -65,7 +65,9 @@ class CatalogTable:
             writer.create()
             return
         session = rows.sparkSession
-        if lacking := [rows.schema[name] for name in (POSITION, DELETED) if name not in session.table(self.name).columns]:
+        if lacking := [
+            rows.schema[name] for name in (POSITION, DELETED) if name not in session.table(self.name).columns
+        ]:
             added = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in lacking)
             session.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added})")
         incoming = pick(winners, **conformed(winners, session.table(self.name).schema))

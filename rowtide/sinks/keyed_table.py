@@ -102,7 +102,9 @@ class KeyedTable(BatchTable):
             both.where("NOT _expected <=> _stored"),
             *self.keys,
             **{name: f"_expected.{ident(name)}" for name in expected.columns if name not in self.keys},
-            **{name: ident(name) if name == POSITION else f"if(_stored IS NULL, NULL, {ident(name)})" for name in other},
+            **{
+                name: ident(name) if name == POSITION else f"if(_stored IS NULL, NULL, {ident(name)})" for name in other
+            },
             **{DELETED: "_expected IS NULL"},
         )
         return self.upsert(repairs, unique=True)

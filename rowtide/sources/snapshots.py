@@ -76,7 +76,10 @@ def snapshot_images(rows: DataFrame, table: SourceTable, mark: Mark, columns: It
         _op="'r'",
         _committed_at=moment,
         _arrived_at=moment,
-        **{name: lake_value(ident(name), rows.schema[name].dataType, form) for name, form in table.forms(columns).items()},
+        **{
+            name: lake_value(ident(name), rows.schema[name].dataType, form)
+            for name, form in table.forms(columns).items()
+        },
     )
 
 

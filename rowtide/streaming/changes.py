@@ -27,7 +27,9 @@ def replayed(images: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> D
     return upserts(images, columns, LOG_POSITION, IS_BEFORE)
 
 
-def snapshot_upserts(rows: DataFrame, table: SourceTable, mark: Mark, columns: Sequence[str] | None = None) -> DataFrame:
+def snapshot_upserts(
+    rows: DataFrame, table: SourceTable, mark: Mark, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Snapshot rows as upserts that beat every change up to the mark and lose to every later one."""
     return replayed(snapshot_images(rows, table, mark, columns), columns or table.column_names)
 

@@ -22,7 +22,14 @@ from rowtide.operators.validation import reason_for
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.keyed_table import BOOKKEEPING, DELETED, POSITION, KeyedTable, upserts
 from rowtide.sources.snapshots import Mark, SnapshotSource, above_marks, read_envelopes
-from rowtide.streaming.changes import LOG_POSITION, ChangeBatch, follow_changes, load_snapshots, replayed, snapshot_upserts
+from rowtide.streaming.changes import (
+    LOG_POSITION,
+    ChangeBatch,
+    follow_changes,
+    load_snapshots,
+    replayed,
+    snapshot_upserts,
+)
 from rowtide.streaming.mirror import open_mirror
 from rowtide.streaming.progress import Progress
 from rowtide.workspace import cached, in_parallel
@@ -135,7 +142,9 @@ def sync_applying_ddl(
                     mirrors[table].upsert(typed(timelines[table], written), label, unique=True)
 
             rejected = extend(changes, reason=reason_for(rules)).where("reason IS NOT NULL")
-            in_parallel(spark, [*(partial(merge, table) for table in captured), partial(progress.quarantine().insert, rejected)])
+            in_parallel(
+                spark, [*(partial(merge, table) for table in captured), partial(progress.quarantine().insert, rejected)]
+            )
 
     return progress.follow(above_marks(feed, load_snapshots(source, captured, progress, load)), on_batch)
 
@@ -145,13 +154,19 @@ def _timelines(tables: Sequence[SourceTable], events: AppendTable) -> dict[Sourc
     statements = []
     if events.exists():
         stored = events.read()
-        truncations = aggregate(stored.where("ddl IS NULL"), ["db_name", "table_name"], seq="max(seq)", ddl="'TRUNCATE'")
+        truncations = aggregate(
+            stored.where("ddl IS NULL"), ["db_name", "table_name"], seq="max(seq)", ddl="'TRUNCATE'"
+        )
         statements = union([stored.where("ddl IS NOT NULL"), truncations]).take(_MOST_STATEMENTS + 1)
     if len(statements) > _MOST_STATEMENTS:
         raise ValueError(f"over {_MOST_STATEMENTS} schema changes since the snapshots; start again from new ones")
     return {
         table: TableTimeline(
-            table, [(row.seq, row.ddl) for row in statements if (row.db_name, row.table_name) == (table.database, table.name)]
+            table, [
+                (row.seq, row.ddl)
+                for row in statements
+                if (row.db_name, row.table_name) == (table.database, table.name)
+            ]
         )
         for table in tables
     }

@@ -40,7 +40,9 @@ def routes_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, ["seq", "sub_seq"], stamp="arrived_micros", partition_by=["route"])
 
 
-def route_by_table(feed: DataFrame, tables: Sequence[SourceTable], routes: AppendTable, progress: Progress) -> StreamingQuery:
+def route_by_table(
+    feed: DataFrame, tables: Sequence[SourceTable], routes: AppendTable, progress: Progress
+) -> StreamingQuery:
     """Fan one feed out into a changelog folder per table. Other tables are dropped; images are not checked."""
     images = to_changelog(of_tables(feed, tables))
     routed = pick(images, "seq", "sub_seq", "row_kind", "image", **_ARRIVAL, route="concat(db_name, '.', table_name)")
@@ -88,7 +90,9 @@ def land_envelopes(
         with cached(rows):
             envelopes = pick(rows.where("is_envelope"), *columns)
             rejected = pick(rows.where("NOT is_envelope"), "msg_no", "arrived_at", "payload", reason="'no_envelope'")
-            in_parallel(progress.spark, [partial(target.append, envelopes, label), partial(quarantine.insert, rejected)])
+            in_parallel(
+                progress.spark, [partial(target.append, envelopes, label), partial(quarantine.insert, rejected)]
+            )
 
     return progress.follow(parse_messages(messages).where(f"NOT is_envelope OR ({wanted})"), on_batch)
 
@@ -109,7 +113,9 @@ class Deliveries:
     def follow(self, messages: DataFrame) -> StreamingQuery:
         def on_batch(rows: DataFrame, label: str) -> None:
             with cached(rows):
-                each = pick(rows, "seq", "digest", first="struct(msg_no, arrived_at)", n_deliveries="1L", last_msg_no="msg_no")
+                each = pick(
+                    rows, "seq", "digest", first="struct(msg_no, arrived_at)", n_deliveries="1L", last_msg_no="msg_no"
+                )
                 in_parallel(
                     self._progress.spark,
                     [
@@ -118,7 +124,9 @@ class Deliveries:
                     ],
                 )
 
-        digested = pick(envelopes_of(messages), "msg_no", "arrived_at", "seq", "payload", digest="unhex(sha2(payload, 256))")
+        digested = pick(
+            envelopes_of(messages), "msg_no", "arrived_at", "seq", "payload", digest="unhex(sha2(payload, 256))"
+        )
         return self._progress.follow(digested, on_batch)
 
     def read(self) -> DataFrame:

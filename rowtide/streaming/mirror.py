@@ -118,7 +118,9 @@ def sync_shards(
     return follow_changes(changes, shards, progress, apply)
 
 
-def sync_from_messages(messages: DataFrame, table: SourceTable, target: UpsertTarget, progress: Progress) -> StreamingQuery:
+def sync_from_messages(
+    messages: DataFrame, table: SourceTable, target: UpsertTarget, progress: Progress
+) -> StreamingQuery:
     """Keep a mirror, deletes applied, from raw envelope text that has both snapshot reads and changes."""
     position = {"seq": "_seq", "msg_no": "_msg_no", "sub_seq": "_sub_seq", "committed_at": "_committed_at"}
     quarantine = progress.quarantine(["msg_no"])

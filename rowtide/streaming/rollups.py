@@ -35,4 +35,6 @@ class RollupTable(BatchTable):
             )
 
         headers = ("seq", "txn_id", "db_name", "table_name", "committed_at", "arrived_at")
-        return self._progress.follow(pick(row_changes(feed), *headers, arrived_micros="unix_micros(arrived_at)"), on_batch)
+        return self._progress.follow(
+            pick(row_changes(feed), *headers, arrived_micros="unix_micros(arrived_at)"), on_batch
+        )

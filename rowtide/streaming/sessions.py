@@ -155,7 +155,9 @@ class EditSessions:
             "n_details": "sum(if(is_master, 0, n_changes))",
             "n_detail_rows": "count_if(NOT is_master)",
         }
-        sessions = aggregate(self._sessions.read(), ["master_id", START], **{LAST: f"max({LAST})"}, **counts, master="max(master)")
+        sessions = aggregate(
+            self._sessions.read(), ["master_id", START], **{LAST: f"max({LAST})"}, **counts, master="max(master)"
+        )
         return pick(
             sessions,
             **{self._pair.foreign_key: "master_id"},

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.catalog import SourceTable
 from rowtide.functions.sql import ident
 from rowtide.operators.capture import row_changes
-from rowtide.operators.changelog import IS_BEFORE
+from rowtide.operators.changelog import IS_AFTER
 from rowtide.operators.ordered import KeyOrder, nearest
-from rowtide.operators.rows import aggregate, extend, latest, pick, union
-from rowtide.operators.skew import KeySet, lookup
+from rowtide.operators.rows import extend, pick, union
+from rowtide.operators.skew import KeySet
 from rowtide.sinks.keyed_table import DELETED, KeyedTable, upserts
 from rowtide.sources.snapshots import Mark, SnapshotSource, above_marks, snapshot_images
 from rowtide.streaming.changes import ChangeBatch, follow_changes, load_snapshots
 from rowtide.streaming.progress import Progress
-from rowtide.workspace import checkpointed
+from rowtide.workspace import checkpointed, measured
 
 
 class VersionTable(KeyedTable):
@@ -30,14 +30,13 @@ class VersionTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, table: SourceTable):
         super().__init__(spark, path, [*table.keys, "from_seq"])
         self._table = table
-        self._entry_columns = [*table.column_names, "from_seq", "valid_from", DELETED]
 
     def follow(self, feed: DataFrame, source: SnapshotSource, progress: Progress) -> StreamingQuery:
         marks = load_snapshots(source, [self._table], progress, self._load)
         return follow_changes(above_marks(row_changes(feed), marks), [self._table], progress, self._apply)
 
     def _load(self, table: SourceTable, rows: DataFrame, mark: Mark) -> None:
-        entries = self._entries(snapshot_images(rows, table, mark)).drop("_sub_seq")
+        entries = self._entries(snapshot_images(rows, table, mark))
         if self.exists():
             self._slot_in(entries, label=None)
         else:
@@ -46,26 +45,31 @@ class VersionTable(KeyedTable):
 
     def _apply(self, batch: ChangeBatch) -> None:
         if batch.has(self._table):
-            entries = latest(self._entries(batch.images(self._table)), self.keys, ["_sub_seq"])
-            self._slot_in(entries.drop("_sub_seq"), batch.label)
+            self._slot_in(self._entries(batch.images(self._table)), batch.label)
 
     def _slot_in(self, entries: DataFrame, label: str | None) -> None:
-        """Slot new entries in among the stored versions that they may cut short."""
+        """Write new entries, and those stored versions that they cut short."""
         row_key = list(self._table.keys)
-        entries = checkpointed(entries)
-        spans = aggregate(entries, row_key, _first="min(from_seq)")
-        first_of_all = entries.selectExpr("coalesce(min(from_seq), 0)").first()[0]
-        recent = self.stored().where(f"to_seq IS NULL OR to_seq >= {first_of_all}")
-        neighbours = lookup(KeySet(pick(entries, *row_key)).select(recent), spans, row_key, "inner")
-        neighbours = pick(neighbours.where("to_seq IS NULL OR to_seq >= _first"), *self._entry_columns)
-        in_order = KeyOrder.of(union([entries, neighbours]).dropDuplicates(self.keys), row_key, ["from_seq"])
+        entries, seen = measured(checkpointed, entries, first="coalesce(min(from_seq), 0)")
+        recent = self.stored().where(f"to_seq IS NULL OR to_seq >= {seen['first']}")
+        neighbours = pick(
+            KeySet(pick(entries, *row_key)).select(recent),
+            *self._table.column_names,
+            "from_seq",
+            "valid_from",
+            _opens=f"NOT {DELETED}",
+            _stored="struct(to_seq)",
+        )
+        in_order = KeyOrder.of(union([entries, neighbours]), row_key, ["from_seq", "_opens"], once_per=["from_seq"])
         ended = in_order.later(_end=nearest("struct(from_seq AS seq, valid_from AS at)")).rows
-        self.upsert(self._versions_of(ended), label, unique=True)
+        is_news = "_stored IS NULL OR NOT _stored.to_seq <=> least(_stored.to_seq, _end.seq)"
+        self.upsert(self._versions_of(ended.where(is_news)), label, unique=True)
 
     def _entries(self, images: DataFrame) -> DataFrame:
-        return pick(
-            images, *self._table.column_names, "_sub_seq", from_seq="_seq", valid_from="_committed_at", **{DELETED: IS_BEFORE}
-        )
+        """Of a before image only the key is kept."""
+        keys = self._table.keys
+        values = {name: f"if({IS_AFTER}, {ident(name)}, NULL)" for name in self._table.column_names if name not in keys}
+        return pick(images, *keys, **values, from_seq="_seq", valid_from="_committed_at", _opens=IS_AFTER)
 
     def _versions_of(self, ended: DataFrame) -> DataFrame:
         interval = {
@@ -76,4 +80,4 @@ class VersionTable(KeyedTable):
             "is_current": "_end IS NULL",
         }
         values = {name: ident(name) for name in self._table.column_names}
-        return upserts(ended, values | interval, {"ends_first": "~_end.seq"}, DELETED)
+        return upserts(ended, values | interval, {"ends_first": "~_end.seq"}, "NOT _opens")

@@ -85,7 +85,9 @@ def maintain_join(
             affected = union([own_changes, copies[link.table].keys_ever_with(KeySet(affected.toDF(link.foreign_key)))])
         publish(KeySet(affected), batch.label)
 
-    marks = load_snapshots(source, list(copies), progress, lambda table, rows, mark: copies[table].load(rows, mark), finish=publish)
+    marks = load_snapshots(
+        source, list(copies), progress, lambda table, rows, mark: copies[table].load(rows, mark), finish=publish
+    )
     return follow_changes(above_marks(row_changes(feed), marks), copies, progress, apply)
 
 

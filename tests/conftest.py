@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from rowtide.streaming.progress import Progress
 from tests import odd_capture
+from tests.shop import Inbox
 from tests.support import STRAINED, settings
 
 
@@ -59,3 +60,8 @@ def folder(request):
 @pytest.fixture
 def progress(spark, tmp_path):
     return Progress(spark, str(tmp_path / "progress"), drain=True)
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox")

@@ -118,7 +118,9 @@ class _Maker:
         return int(self.one_of(*_TOKENS["BIGINT"][0]))
 
     def moment(self):
-        start = datetime(1969, 12, 31, 23, 59, tzinfo=UTC) if self.rarely() else datetime(2024, *self.one_of(*_MOMENTS), tzinfo=UTC)
+        start = datetime(1969, 12, 31, 23, 59, tzinfo=UTC) if self.rarely() else datetime(
+            2024, *self.one_of(*_MOMENTS), tzinfo=UTC
+        )
         return start + timedelta(microseconds=self.one_of(*_OFFSETS))
 
     def token(self, type_name):
@@ -156,7 +158,9 @@ class _Maker:
         last_images = {}
         for seq in sorted({*self.random.sample(range(-100, 10_000), n_events), *at_marks}):
             path = at_marks.get(seq) or self.one_of(*paths)
-            op, row_id, before, after = self.change(path, last_images, self.random.randrange(30, 60) * self.rarely(0.15))
+            op, row_id, before, after = self.change(
+                path, last_images, self.random.randrange(30, 60) * self.rarely(0.15)
+            )
             database, table = path.split(".")
             ddl = self.one_of("", "ALTER TABLE t COMMENT 'x'") if op is None or self.rarely(0.01) else None
             transaction = None if self.rarely() else self.random.randrange(3 * n_events)
@@ -168,17 +172,32 @@ class _Maker:
         last_images = {}
         for _ in range(n_messages):
             op, _, before, after = self.change("pay.payment", last_images)
-            database, table = self.one_of(*[("pay", "payment")] * 9, ("pay", "Payment"), ("pay_test", "payment"), ("pay", 7))
-            source = {"version": "x", "db": database, "table": table, "pos": "9" if self.rarely() else self.random.randrange(60)}
-            header = {"source": source, "op": op, "ts_ms": self.one_of(2**62, 1.5) if self.rarely() else self.one_of(-1, 1710000000120)}
+            database, table = self.one_of(
+                *[("pay", "payment")] * 9, ("pay", "Payment"), ("pay_test", "payment"), ("pay", 7)
+            )
+            source = {
+                "version": "x",
+                "db": database,
+                "table": table,
+                "pos": "9" if self.rarely() else self.random.randrange(60),
+            }
+            header = {
+                "source": source,
+                "op": op,
+                "ts_ms": self.one_of(2**62, 1.5) if self.rarely() else self.one_of(-1, 1710000000120),
+            }
             header |= {"ddl": "ALTER TABLE\n`payment`"} if op is None else {}
-            text = f'{{"before":{before or "null"},"after":{after or "null"},{json.dumps(header)[1:]}'.replace(":junk", ":null")
+            text = f'{{"before":{before or "null"},"after":{after or "null"},{json.dumps(header)[1:]}'.replace(
+                ":junk", ":null"
+            )
             junk = None, "", "[]", '{"ts_ms":1}', '{"source":[],"op":"c"}', "connection reset", text[:40], f"{text}}}"
             yield from [self.one_of(*junk) if self.rarely(0.08) else text] * self.one_of(1, 1, 1, 2, 3)
 
     def lines(self, n_lines):
         for line_no in range(n_lines):
-            key, value = self.one_of("hot", "hot", "Hot", "hot ", "", "😀"), self.one_of("x", "y", "X", ",z", "a=>b\n", "v,w")
+            key, value = self.one_of(
+                "hot", "hot", "Hot", "hot ", "", "😀"
+            ), self.one_of("x", "y", "X", ",z", "a=>b\n", "v,w")
             text = self.one_of("", key, f"{key},", f"{key},,") if self.rarely(0.1) else f"{key},{value}"
             yield line_no, self.moment(), text
 
@@ -216,7 +235,9 @@ class _Maker:
         text, link, small = (TEXT, [None, *TEXTS]), (LONG, [None] * 5 + [1] * 20 + _IDS), (INT, [None, 1, 2])
         money = MONEY, [None, Decimal("1.50"), Decimal("0.00"), Decimal("-9999999999999999.99")]
         day = pa.date32(), [None, date(1, 1, 1), date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 31)]
-        instant = INSTANT, [None, datetime(1, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), self.moment()]
+        instant = INSTANT, [
+            None, datetime(1, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), self.moment()
+        ]
         wide_money = pa.decimal128(20, 4), money[1]
         columns = [
             (*path.split("."), name, number, type_name, *_PLACES.get(type_name, (None, None)), name == "id")
@@ -235,9 +256,15 @@ class _Maker:
                 type_scale=INT,
                 is_primary=pa.bool_(),
             ),
-            "snapshot_marks": _table([(name, *mark) for name, mark in _MARKS.items()], table_name=TEXT, mark_seq=LONG, marked_at=INSTANT),
-            "snap_data": self.rows(50, account_id=link, contract_no=(TEXT, TEXTS), status=text, amount=money, signed_on=day, note=text),
-            "snap_data_detail": self.rows(120, data_id=link, period_no=small, status=text, due=money, updated_at=instant, note=text),
+            "snapshot_marks": _table(
+                [(name, *mark) for name, mark in _MARKS.items()], table_name=TEXT, mark_seq=LONG, marked_at=INSTANT
+            ),
+            "snap_data": self.rows(
+                50, account_id=link, contract_no=(TEXT, TEXTS), status=text, amount=money, signed_on=day, note=text
+            ),
+            "snap_data_detail": self.rows(
+                120, data_id=link, period_no=small, status=text, due=money, updated_at=instant, note=text
+            ),
             "snap_account": self.rows(50, parent_id=link, holder=text, tier=small, balance=money, updated_at=instant),
             "dwd_contract_bills": self.rows(
                 80,
@@ -258,8 +285,12 @@ class _Maker:
 
     def schedules(self):
         days = INT, [None, 0, -1, -141_430, -719_163, -719_162, 2_932_896, 2_932_897, 2**31 - 1, -(2**31)]
-        limits = [2**63 - 1, -(2**63), -62_135_596_800_001, -62_135_596_800_000, 253_402_300_799_999, 253_402_300_800_000]
-        count = LONG, [None, 0, -1, -1000, -1_000_000, 10_000, 90_000_000_000, 1_654_718_396_120, 1_710_037_800_000, *limits]
+        limits = [
+            2**63 - 1, -(2**63), -62_135_596_800_001, -62_135_596_800_000, 253_402_300_799_999, 253_402_300_800_000
+        ]
+        count = LONG, [
+            None, 0, -1, -1000, -1_000_000, 10_000, 90_000_000_000, 1_654_718_396_120, 1_710_037_800_000, *limits
+        ]
         retry = pa.struct([("day_no", INT), ("stamp_ms", LONG)])
         retries = pa.list_(retry), [None, [], [None, (None, None), (19_152, -1), (2**31 - 1, 100)]]
         counts = dict.fromkeys(["stamp_ms", "stamp_us", "stamp_ns", "time_us", "time_ns", "plain_seconds"], count)
@@ -287,7 +318,15 @@ class _Maker:
             seen_at=instant,
             server_clock=(pa.timestamp("us"), [None, datetime(1969, 12, 31, 23, 59, 59, 999_999), *clocks]),
             tag_list=(pa.list_(TEXT), [None, [], [None, *TEXTS]]),
-            attrs=(entries(TEXT, TEXT), [None, [], [None], [("b", None), None, (None, "x"), ('"', "\n"), ("b", "again"), ("B", "")]]),
-            caps=(entries(INT, pa.decimal128(12, 2)), [None, [], [(30, None), None, (7, Decimal("-1.28")), (7, Decimal(0)), (None, None)]]),
-            issuer=(pa.struct([("town", TEXT), ("since_on", pa.date32())]), [None, (None, None), ("", date(1969, 1, 1))]),
+            attrs=(
+                entries(TEXT, TEXT),
+                [None, [], [None], [("b", None), None, (None, "x"), ('"', "\n"), ("b", "again"), ("B", "")]],
+            ),
+            caps=(
+                entries(INT, pa.decimal128(12, 2)),
+                [None, [], [(30, None), None, (7, Decimal("-1.28")), (7, Decimal(0)), (None, None)]],
+            ),
+            issuer=(
+                pa.struct([("town", TEXT), ("since_on", pa.date32())]), [None, (None, None), ("", date(1969, 1, 1))]
+            ),
         )

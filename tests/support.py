@@ -1,7 +1,8 @@
 """Helpers that the tests share."""
 
+import io
 import json
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
@@ -68,3 +69,17 @@ def assert_matches_sql(frame, folder, sql):
     assert query(folder, "FROM actual EXCEPT ALL FROM wanted") == []
     assert query(folder, "FROM wanted EXCEPT ALL FROM actual") == []
     assert query(folder, "FROM wanted LIMIT 1"), "an empty result proves nothing"
+
+
+def crash_before_saving(progress):
+    """Leave the progress as a job leaves it that dies after writing its last batch but before recording that."""
+    commits = Path(progress.path, "stream", "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

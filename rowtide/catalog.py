@@ -39,6 +39,10 @@ class SourceTable:
     keys: tuple[str, ...] = DEFAULT_KEYS
     """The columns that identify a row. Every image must have them."""
 
+    @property
+    def identity(self) -> tuple[str, str]:
+        return self.database, self.name
+
     @property
     def path(self) -> str:
         return f"{self.database}.{self.name}"
@@ -86,7 +90,7 @@ class Catalog:
     """The tables of one source server. Names are compared exactly."""
 
     def __init__(self, tables: Iterable[SourceTable]):
-        self._tables = {(table.database, table.name): table for table in tables}
+        self._tables = {table.identity: table for table in tables}
 
     @classmethod
     def from_columns(cls, columns: DataFrame) -> Catalog:

@@ -100,7 +100,8 @@ def with_report(cogroups: DataFrame) -> DataFrame:
     item_start = f"concat(line_key, {literal(ARROW)})"
 
     def section(header: str, values: str, item_end: str) -> str:
-        items = f"concat({item_start}, array_join({values}, concat({literal(item_end)}, {item_start})), {literal(item_end)})"
+        end = literal(item_end)
+        items = f"concat({item_start}, array_join({values}, concat({end}, {item_start})), {end})"
         return f"{literal(header)}, if(size({values}) = 0, '', {items})"
 
     left, right = section(LEFT_HEADER, "left_values", "\n"), section(RIGHT_HEADER, "right_values", "")

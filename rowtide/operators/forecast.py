@@ -55,9 +55,10 @@ def forecast_volume(feed: DataFrame, tables: Sequence[SourceTable], start: datet
     def average(value: str, *within: str) -> str:
         return f"avg({value}) OVER (PARTITION BY {', '.join(['table_name', *within])})"
 
+    weekday_level, hour_level = average("mean", "slot div 24"), average("mean", "slot % 24")
     shaped = extend(
         moments,
-        smooth=f"coalesce(try_divide({average('mean', 'slot div 24')} * {average('mean', 'slot % 24')}, {average('mean')}), 0)",
+        smooth=f"coalesce(try_divide({weekday_level} * {hour_level}, {average('mean')}), 0)",
         growth=f"coalesce(try_divide({average('slope')}, {average('mean')}), 0)",
         growth_noise=f"1 / greatest({average('mean')} * {_WEEK_HOURS * week_spread}, 1)",
     )

@@ -35,11 +35,12 @@ def drift(expected: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
         pick(stored, *keys, _stored=f"struct({idents(columns)})"), list(keys), "full"
     )
     differing = (f"if(_expected.{ident(name)} <=> _stored.{ident(name)}, NULL, {literal(name)})" for name in columns)
+    stale_columns = f"array_compact(array({', '.join(differing)}))"
     return pick(
         both.where("NOT _expected <=> _stored"),
         *keys,
         finding=case([("_stored IS NULL", "'missing'"), ("_expected IS NULL", "'extra'")], "'stale'"),
-        stale_columns=f"if(_stored IS NULL OR _expected IS NULL, array(), array_compact(array({', '.join(differing)})))",
+        stale_columns=f"if(_stored IS NULL OR _expected IS NULL, array(), {stale_columns})",
     )
 
 
@@ -79,7 +80,8 @@ def nest_details(
     Lists are never cut short, so the largest must fit into one row.
     """
     sort_key = ", ".join(f"{ident(column)} IS NULL, {ident(column)}" for column in order)
-    entries = f"sort_array(collect_list(struct(struct({sort_key}) AS sort_key, struct({idents(fields)}) AS entry))).entry"
+    sortable = f"struct(struct({sort_key}) AS sort_key, struct({idents(fields)}) AS entry)"
+    entries = f"sort_array(collect_list({sortable})).entry"
     lists = aggregate(details.where(f"{ident(pair.foreign_key)} IS NOT NULL"), [pair.foreign_key], _entries=entries)
     lists = pick(lists, "_entries", **{pair.master_key: ident(pair.foreign_key)})
     return pick(masters.join(lists, pair.master_key, "left"), *masters.columns, **{name: "coalesce(_entries, array())"})

@@ -21,7 +21,7 @@ from rowtide.operators.changelog import IS_AFTER, to_changelog, typed_changelog
 from rowtide.operators.ordered import KeyOrder, highest, lowest
 from rowtide.operators.rows import aggregate, extend, pick, union, unpack
 
-CELL = ("_join_key", "_window")
+CELL = ("_window", "_join_key")
 MASTER_ORDER = ("_master_seq", "_master_sub_seq")
 DETAIL_ORDER = ("_detail_seq", "_detail_sub_seq")
 
@@ -69,7 +69,7 @@ class MasterDetail:
         return [name for name in table.column_names if name in supplied or name == self.master_key]
 
     def in_cells(self, images: DataFrame, table: SourceTable, wanted: Collection[str]) -> DataFrame:
-        """One table's typed images by ``CELL``, their key and window. Joined on it, the sides are merged rows."""
+        """One table's typed images by ``CELL``, their window and key. Joined on it, the sides are merged rows."""
         side, key = ("detail", self.foreign_key) if table == self.detail else ("master", self.master_key)
         shadowed = self.detail.column_names if side == "master" else ()
         return pick(

@@ -37,7 +37,7 @@ class SessionSummary:
 
     @property
     def row_key(self) -> list[str]:
-        return [self.key, START, *self.grain]
+        return [START, self.key, *self.grain]
 
     @property
     def bounds(self) -> dict[str, str]:

@@ -29,6 +29,7 @@ class HotKeys:
     """Keys with too many rows for one task, known by their hash."""
 
     hashes: tuple[int, ...] = ()
+    key_types: tuple[str, ...] = ()
     ways: int = 1
     """How many parts each of them is split into."""
 
@@ -36,8 +37,9 @@ class HotKeys:
         return bool(self.hashes)
 
     def hold(self, keys: Sequence[str]) -> str:
-        """The condition that a row has a hot key."""
-        return is_in(f"xxhash64({idents(keys)})", self.hashes)
+        """The condition that a row has a hot key, also where its key columns are of other types."""
+        alike = ", ".join(f"try_cast({ident(key)} AS {key_type})" for key, key_type in zip(keys, self.key_types))
+        return is_in(f"xxhash64({alike})", self.hashes)
 
 
 def find_hot_keys(
@@ -55,7 +57,8 @@ def find_hot_keys(
         return HotKeys()
     # Parts are made smaller than the limit, because several may hash to the same task.
     ways = 4 * min(math.ceil(heaviest[0].n / (limit * fraction)), settings.shuffle_partitions(rows.sparkSession))
-    return HotKeys(tuple(row.key for row in heaviest), ways)
+    key_types = tuple(rows.schema[key].dataType.simpleString() for key in keys)
+    return HotKeys(tuple(row.key for row in heaviest), key_types, ways)
 
 
 def settle(rows: DataFrame, keys: Sequence[str], stored: bool = False) -> tuple[DataFrame, HotKeys]:
@@ -104,14 +107,17 @@ class KeySet:
         """``range_of`` names an integer column among them whose range lets scans skip whole files."""
         self.columns = wanted.columns
         bounds = {"low": f"min({ident(range_of)})", "high": f"max({ident(range_of)})"} if range_of else {}
-        self.values, seen = measured(checkpointed, wanted.distinct(), n="count(*)", **bounds)
-        self.size = seen["n"]
+        # Long text counts as several keys, so that the limit on broadcasts bounds their bytes too.
+        texts = [ident(name) for name, kind in wanted.dtypes if kind in ("string", "binary")]
+        weight = " + ".join(["1", *(f"coalesce(octet_length({text}), 0) div 32" for text in texts)])
+        self.values, seen = measured(checkpointed, wanted.distinct(), weight=f"coalesce(sum({weight}), 0)", **bounds)
+        self._is_small = seen["weight"] <= settings.broadcast_keys(wanted.sparkSession)
         self._in_range = within(range_of, seen["low"], seen["high"]) if range_of else "TRUE"
 
     def select(self, stored: DataFrame) -> DataFrame:
         """The rows with one of these values. A set of checked size is broadcast, a larger one shuffled."""
         stored = stored.where(self._in_range)
-        if self.size <= settings.broadcast_keys(stored.sparkSession):
+        if self._is_small:
             return stored.join(F.broadcast(self.values), self.columns, "semi")
         return lookup(stored, self.values, self.columns, "semi", stored=True)
 

@@ -17,7 +17,7 @@ from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sources.files import CaptureFolder
 from rowtide.sources.snapshots import history
-from rowtide.streaming.mirror import mirror_name
+from rowtide.streaming.mirror import mirror_name, mirror_path
 from rowtide.streaming.progress import Progress
 from rowtide.workspace import in_parallel, scratch_path
 
@@ -39,7 +39,8 @@ class BillingRun(CaptureFolder):
 
     @property
     def tables(self) -> list[SourceTable]:
-        return self.catalog.tables(DATABASE)
+        """All billing tables that the catalog lists: contracts and bills first, then the rest."""
+        return sorted(self.catalog.tables(DATABASE), key=lambda table: table.name not in (CONTRACTS, BILLS))
 
     @property
     def payments(self) -> SourceTable:
@@ -74,11 +75,11 @@ class BillingRun(CaptureFolder):
         return self.output("lake")
 
     def mirror(self, name: str) -> KeyedTable:
-        return self.keyed_table(f"lake/{mirror_name(self.table(name))}")
+        return KeyedTable(self.spark, mirror_path(self.lake, self.table(name)))
 
     def read_mirrors(
         self,
-        names: Sequence[str] = (CONTRACTS, BILLS, ACCOUNTS),
+        names: Sequence[str] | None = None,
         read: Callable[[KeyedTable], DataFrame] = KeyedTable.read,
     ) -> DataFrame:
         """Written mirrors stacked under their name in ``mirror``. A column that one lacks is null in its rows."""
@@ -86,7 +87,8 @@ class BillingRun(CaptureFolder):
         def named(name: str) -> DataFrame:
             return read(self.mirror(name)).selectExpr(f"{literal(mirror_name(self.table(name)))} AS mirror", "*")
 
-        return union(in_parallel(self.spark, (partial(named, name) for name in names)))
+        tables = self.tables if names is None else map(self.table, names)
+        return union(in_parallel(self.spark, (partial(named, table.name) for table in tables)))
 
     def quarantine(self, keys: Sequence[str] = ("seq",)) -> AppendTable:
         return self.progress().quarantine(keys)

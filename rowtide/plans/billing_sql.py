@@ -29,7 +29,8 @@ def clock_text(millis: str) -> str:
 
 
 def date_text(days: str) -> str:
-    return f"CASE WHEN {days} BETWEEN -719162 AND 2932896 THEN strftime(DATE '1970-01-01' + ({days})::INT, '%Y-%m-%d') END"
+    text = f"strftime(DATE '1970-01-01' + ({days})::INT, '%Y-%m-%d')"
+    return f"CASE WHEN {days} BETWEEN -719162 AND 2932896 THEN {text} END"
 
 
 def instant_text(millis: str) -> str:

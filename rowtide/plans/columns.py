@@ -68,7 +68,7 @@ def encode_decimal_binary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_defaults(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Fill the wallets' nulls with defaults. Rows without a required value are quarantined, or fail a ``strict`` run."""
+    """Fill the wallets' nulls with defaults. Rows that lack a required value are quarantined, unless ``strict``."""
     run = BillingRun(spark, folder)
     filled, rejected = columns.fill_defaults(run.read("wallet_rows"), _WALLET_DEFAULTS, _WALLET_REQUIRED, strict=strict)
     run.quarantine(["id"]).insert(rejected)

@@ -10,7 +10,7 @@ from rowtide.operators.rows import pick
 from rowtide.plans.billing import BILLS, CONTRACTS, DATABASE, BillingRun
 from rowtide.sources.snapshots import above_marks
 from rowtide.streaming.changes import replayed, snapshot_upserts
-from rowtide.streaming.evolving import gained_columns, sync_applying_ddl, sync_with_new_fields
+from rowtide.streaming.ddl_sync import sync_applying_ddl
 from rowtide.streaming.mirror import (
     mirror_name,
     sync_database,
@@ -19,6 +19,7 @@ from rowtide.streaming.mirror import (
     with_deleted_rows,
     with_last_seq,
 )
+from rowtide.streaming.new_fields import gained_columns, sync_with_new_fields
 from rowtide.streaming.versions import VersionTable
 
 

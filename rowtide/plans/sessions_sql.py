@@ -5,10 +5,11 @@ from rowtide.plans.billing_sql import WITH_TABLES
 
 def _in_sessions(events: str, key: str) -> str:
     """The events with ``session_start``: the latest arrival so far that followed a pause of over 30 seconds."""
+    in_order = f"PARTITION BY {key} ORDER BY arrived_at"
     return f"""
-    SELECT *, max(if(pause <= 30000000, NULL, arrived_at)) OVER (PARTITION BY {key} ORDER BY arrived_at) AS session_start
+    SELECT *, max(if(pause <= 30000000, NULL, arrived_at)) OVER ({in_order}) AS session_start
     FROM (
-        SELECT *, epoch_us(arrived_at) - epoch_us(lag(arrived_at) OVER (PARTITION BY {key} ORDER BY arrived_at)) AS pause
+        SELECT *, epoch_us(arrived_at) - epoch_us(lag(arrived_at) OVER ({in_order})) AS pause
         FROM {events}
     )"""
 

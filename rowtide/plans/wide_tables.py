@@ -111,9 +111,8 @@ def master_as_of_detail_change(spark: SparkSession, folder: str) -> DataFrame:
     changes = above_marks(run.valid_changes(BILLS), {table: run.mark(table)})
     bills = typed_changelog(changes, table, ["id", "data_id", "due"])
     enriched = joins.with_master_as_of(run.contracts_and_bills, contracts, bills, ["status", "amount"])
-    return enriched.selectExpr(
-        "_seq AS seq", "id", "data_id", "due", "_master._seq AS master_seq", "_master.status AS master_status", "_master.amount"
-    )
+    contract = ["_master._seq AS master_seq", "_master.status AS master_status", "_master.amount"]
+    return enriched.selectExpr("_seq AS seq", "id", "data_id", "due", *contract)
 
 
 def json_overlay(spark: SparkSession, folder: str) -> DataFrame:

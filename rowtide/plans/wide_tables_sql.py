@@ -4,7 +4,8 @@ from rowtide.plans.billing_sql import WITH_PAYMENTS, WITH_TABLES, window_of
 
 _SAME_KEY_AND_WINDOW = f"m.id = d.data_id AND {window_of('m.arrived_at')} = {window_of('d.arrived_at')}"
 _MERGED = "d.id, d.data_id, m.contract_no, d.period_no, d.status, m.amount, d.due, m.signed_on, d.updated_at, d.note"
-_WITH_EXPECTED = f"{WITH_TABLES}, expected AS (SELECT {_MERGED} FROM bill_now d JOIN contract_now m ON m.id = d.data_id)"
+_WITH_EXPECTED = f"""{WITH_TABLES},
+expected AS (SELECT {_MERGED} FROM bill_now d JOIN contract_now m ON m.id = d.data_id)"""
 
 
 def _wide_table(pair_counts: str) -> str:
@@ -51,7 +52,8 @@ details AS (
     SELECT window_seconds, data_id, {window_of("arrived_at", "window_seconds")} AS start, count(*) AS n
     FROM bill_log, sizes WHERE op <> 'd' AND data_id IS NOT NULL GROUP BY ALL
 )
-SELECT window_seconds, coalesce(sum(n), 0)::BIGINT AS n_details, coalesce(sum(n) FILTER (m > 0), 0)::BIGINT AS n_matched,
+SELECT window_seconds, coalesce(sum(n), 0)::BIGINT AS n_details,
+       coalesce(sum(n) FILTER (m > 0), 0)::BIGINT AS n_matched,
        coalesce(sum(m * n), 0)::BIGINT AS n_pairs, coalesce(max(m * n), 0) AS max_pairs
 FROM sizes LEFT JOIN details USING (window_seconds) LEFT JOIN masters USING (window_seconds, data_id, start)
 GROUP BY window_seconds

@@ -29,7 +29,6 @@ def retention_seconds(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.rowtide.retentionSeconds", "21600"))
 
 
-def files_per_batch(spark: SparkSession) -> int | None:
-    """The most input files in one micro-batch. By default a batch takes all that are waiting."""
-    value = spark.conf.get("spark.rowtide.filesPerBatch", None)
-    return int(value) if value else None
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much of a backlog of input files one micro-batch takes; by default 128 MB per shuffle partition."""
+    return int(spark.conf.get("spark.rowtide.bytesPerBatch", None) or 2**27 * shuffle_partitions(spark))

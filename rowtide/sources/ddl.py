@@ -1,0 +1,133 @@
+"""Recognizing the MySQL statements that change which columns or rows a table has.
+
+Everything else, such as index and option changes, is passed over.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass, replace
+
+from rowtide.catalog import SourceColumn, SourceTable
+from rowtide.functions.sql import ident
+
+_QUOTED = r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`(?:[^`]|``)*`"""
+_NAME = r"`(?:[^`]|``)+`|[\w$]+"
+_TABLE = rf"(?:(?:{_NAME})\.)?(?:{_NAME})"
+_COLUMN_WORDS = r"(?:\s+COLUMN\b)?(?:\s+IF(?:\s+NOT)?\s+EXISTS)?\s*"
+_NOT_A_COLUMN = r"(?!(?:COLUMN|INDEX|KEY|UNIQUE|PRIMARY|FOREIGN|CONSTRAINT|CHECK|FULLTEXT|SPATIAL|PARTITION)\b)"
+_TYPE = r"(\w+)\s*(?:\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\))?\s*(UNSIGNED)?"
+
+
+def _pattern(text: str) -> re.Pattern:
+    return re.compile(text, re.IGNORECASE | re.DOTALL)
+
+
+_COMMENT = _pattern(rf"({_QUOTED})|/\*.*?\*/|(?:--\s|#)[^\n]*")
+_TRUNCATE_TABLE = _pattern(r"TRUNCATE\b")
+_DROP_TABLE = _pattern(r"DROP\s+TABLE\b")
+_CREATE_TABLE = _pattern(rf"CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?{_TABLE}\s*\((.*)")
+_ALTER_TABLE = _pattern(rf"ALTER\s+TABLE\s+{_TABLE}\s*(.*)")
+_ADD = _pattern(rf"ADD\b{_COLUMN_WORDS}\(?(.*)")
+_DROP = _pattern(rf"DROP\b{_COLUMN_WORDS}{_NOT_A_COLUMN}({_NAME})")
+_RENAME = _pattern(rf"RENAME\s+COLUMN\s+({_NAME})\s+TO\s+({_NAME})")
+_CHANGE = _pattern(rf"(?:CHANGE\b{_COLUMN_WORDS}({_NAME})\s+|MODIFY\b{_COLUMN_WORDS})(.*)")
+_DEFINITION = _pattern(rf"{_NOT_A_COLUMN}({_NAME})\s+{_TYPE}(.*)")
+_DEFAULT = _pattern(rf"""(?:{_QUOTED}|[^'"`])*?\bDEFAULT\s+({_QUOTED}|[-+]?[\d.]+|TRUE|FALSE)""")
+
+
+@dataclass(frozen=True)
+class TrackedColumn:
+    """A column that can be followed through renames and changes of type."""
+
+    column: SourceColumn
+    origin: tuple[int | None, str]
+    """The log position at which it was added, and its name then."""
+    default: str | None = None
+    """What the rows that existed at that time were given."""
+
+
+Layout = tuple[TrackedColumn, ...]
+
+
+class Statement:
+    """One DDL statement on a table, at a log position."""
+
+    def __init__(self, seq: int, text: str):
+        self.seq = seq
+        self._text = _COMMENT.sub(lambda found: found[1] or " ", text).strip()
+
+    @property
+    def drops_table(self) -> bool:
+        return bool(_DROP_TABLE.match(self._text))
+
+    @property
+    def empties_table(self) -> bool:
+        return self.drops_table or bool(_TRUNCATE_TABLE.match(self._text))
+
+    def created_layout(self) -> Layout:
+        """The columns that a ``CREATE TABLE`` lists; none for other statements."""
+        found = _CREATE_TABLE.match(self._text)
+        return self._defined(found[1]) if found else ()
+
+    def altered(self, layout: Layout) -> Layout:
+        """The layout after an ``ALTER TABLE``; the same one after other statements."""
+        found = _ALTER_TABLE.match(self._text)
+        for clause in _comma_separated(found[1]) if found else ():
+            layout = self._after_clause(layout, clause)
+        return layout
+
+    def _after_clause(self, layout: Layout, clause: str) -> Layout:
+        by_name = {tracked.column.name.lower(): tracked for tracked in layout}
+        if found := _ADD.match(clause):
+            for added in self._defined(found[1]):
+                by_name.setdefault(added.column.name.lower(), added)
+        elif found := _DROP.match(clause):
+            by_name.pop(_unquoted(found[1]).lower(), None)
+        elif found := _RENAME.match(clause):
+            if old := by_name.get(name := _unquoted(found[1]).lower()):
+                by_name[name] = replace(old, column=replace(old.column, name=_unquoted(found[2])))
+        elif found := _CHANGE.match(clause):
+            for new in self._defined(found[2]):
+                if old := by_name.get(name := (_unquoted(found[1]) if found[1] else new.column.name).lower()):
+                    by_name[name] = replace(old, column=new.column)
+        return tuple(by_name.values())
+
+    def _defined(self, definitions: str) -> Layout:
+        layout = []
+        for found in filter(None, map(_DEFINITION.match, _comma_separated(definitions))):
+            name, base_type, size, scale, unsigned, options = found.groups()
+            type_name = base_type.upper() + (" UNSIGNED" if unsigned else "")
+            column = SourceColumn(_unquoted(name), type_name, size and int(size), int(scale or 0))
+            default = _DEFAULT.match(options)
+            layout.append(TrackedColumn(column, (self.seq, column.name), default and _unquoted(default[1])))
+        return tuple(layout)
+
+
+def create_statement(table: SourceTable) -> str:
+    """A statement whose ``created_layout`` has the table's columns."""
+
+    def definition(column: SourceColumn) -> str:
+        base_type, *modifiers = re.findall(r"[A-Za-z_]+", column.type_name) or ["UNKNOWN"]
+        size = f"({column.size},{column.scale})" if column.size and column.scale is not None else ""
+        return " ".join([ident(column.name), base_type + size, *modifiers])
+
+    return f"CREATE TABLE {ident(table.name)} ({', '.join(map(definition, table.columns))})"
+
+
+def _comma_separated(text: str) -> list[str]:
+    """Split at the commas outside quotes and parentheses, up to a parenthesis that closes the list."""
+    items, start, depth, end = [], 0, 0, len(text)
+    for token in re.finditer(rf"{_QUOTED}|[(),]", text):
+        depth += {"(": 1, ")": -1}.get(token[0], 0)
+        if depth < 0:
+            end = token.start()
+            break
+        if token[0] == "," and depth == 0:
+            items.append(text[start : token.start()].strip())
+            start = token.end()
+    return [*items, text[start:end].strip()]
+
+
+def _unquoted(text: str) -> str:
+    return text[1:-1].replace(text[0] * 2, text[0]) if text[0] in "`'\"" else text

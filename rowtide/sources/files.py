@@ -35,9 +35,7 @@ _SCHEMAS = {
 
 def parquet_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Follow a Parquet folder as files are added to it, or read a single file as a stream."""
-    reader = spark.readStream.schema(schema)
-    if limit := settings.files_per_batch(spark):
-        reader = reader.option("maxFilesPerTrigger", limit)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", settings.bytes_per_batch(spark))
     # A streaming source takes a plain path for a folder; written as a pattern it may also be a file.
     parent, separator, name = escape_glob(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")

@@ -43,7 +43,7 @@ class ChangeBatch:
     _tables: Collection[tuple[str, str]]
 
     def has(self, table: SourceTable) -> bool:
-        return (table.database, table.name) in self._tables
+        return table.identity in self._tables
 
     def images(self, table: SourceTable, columns: Iterable[str] | None = None) -> DataFrame:
         return typed_changelog(self.changes, table, columns)
@@ -56,7 +56,7 @@ def load_snapshots(
     load: Callable[[SourceTable, DataFrame, Mark], object],
     *,
     again: Collection[SourceTable] = (),
-    finish: Callable[[], object] | None = None,
+    finish: Callable[[Mapping[SourceTable, Mark]], object] | None = None,
 ) -> dict[SourceTable, Mark]:
     """Pass to ``load`` each snapshot that this job has not loaded yet, and return all tables' marks.
 
@@ -74,7 +74,7 @@ def load_snapshots(
 
     in_parallel(progress.spark, (partial(load_one, table) for table in pending))
     if pending and finish is not None:
-        finish()
+        finish(marks)
         for table in pending:
             progress.save_mark(table, marks[table])
     return marks

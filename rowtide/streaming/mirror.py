@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import Catalog, SourceTable
@@ -33,11 +33,8 @@ def mirror_name(table: SourceTable) -> str:
     return MIRROR_PREFIX + table.name
 
 
-def open_mirror(progress: Progress, target: str | OpenTable, table: SourceTable) -> UpsertTarget:
-    """The mirror of a table, in the ``target`` folder or wherever a ``target`` function puts it."""
-    if callable(target):
-        return target(mirror_name(table), table.keys)
-    return KeyedTable(progress.spark, f"{target}/{folder_name(mirror_name(table))}", table.keys)
+def mirror_path(folder: str, table: SourceTable) -> str:
+    return f"{folder}/{folder_name(mirror_name(table))}"
 
 
 def sync_database(
@@ -61,8 +58,8 @@ def sync_database(
     captured = source.catalog.tables(database, tables)
     if not captured:
         return None
-    _check_mirrorable(captured)
-    mirrors = {table: open_mirror(progress, target, table) for table in captured}
+    check_mirrorable(captured)
+    mirrors = {table: _open_mirror(progress.spark, target, table) for table in captured}
     in_mirror_types = widen_decimals if wide_decimals else lambda rows: rows
 
     def load(table: SourceTable, rows: DataFrame, mark: Mark) -> None:
@@ -139,10 +136,16 @@ def sync_from_messages(
     return progress.follow(extend(relevant, reason=reason), on_batch)
 
 
-def _check_mirrorable(tables: Sequence[SourceTable]) -> None:
+def check_mirrorable(tables: Sequence[SourceTable]) -> None:
     """Fail before anything is written, not after some of the tables have been."""
     owners: dict[str, SourceTable] = {}
     for table in tables:
         table.forms(table.keys)
         if (owner := owners.setdefault(mirror_name(table), table)) != table:
             raise ValueError(f"{owner.path} and {table.path} would share the mirror {mirror_name(table)}")
+
+
+def _open_mirror(spark: SparkSession, target: str | OpenTable, table: SourceTable) -> UpsertTarget:
+    if callable(target):
+        return target(mirror_name(table), table.keys)
+    return KeyedTable(spark, mirror_path(target, table), table.keys)

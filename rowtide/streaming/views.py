@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -68,25 +69,31 @@ def maintain_join(
     copies = {link.table: _Copy(progress, link.table, link.columns) for link in chain}
     root = chain[0]
 
-    def publish(affected: KeySet | None = None, label: str | None = None) -> None:
+    def joined(affected: KeySet | None) -> DataFrame:
         rows = pick(copies[root.table].versions(affected), *root.columns, DELETED)
-        for child, parent in zip(chain, chain[1:]):
+        for child, parent in pairwise(chain):
             rows = checkpointed(rows)
             named = affected and KeySet(pick(rows, **{parent.key: ident(child.foreign_key)}))
             parents = copies[parent.table].versions(named).where(f"NOT {DELETED}")
             parents = pick(parents, *parent.columns, **{child.foreign_key: ident(parent.key)})
             rows = lookup(rows, parents, [child.foreign_key], "left", stored=True)
-        target.upsert(pick(rows, *(name for link in chain for name in link.columns), DELETED), label, unique=True)
+        return pick(rows, *(name for link in chain for name in link.columns), DELETED)
 
     def apply(batch: ChangeBatch) -> None:
         changed = in_parallel(progress.spark, (partial(copies[link.table].apply, batch) for link in chain))
-        affected = changed[-1]
-        for link, own_changes in zip(chain[-2::-1], changed[-2::-1]):
-            affected = union([own_changes, copies[link.table].keys_ever_with(KeySet(affected.toDF(link.foreign_key)))])
-        publish(KeySet(affected), batch.label)
+        # From the last table to the first, a row is affected if it changed or names an affected row.
+        affected = changed.pop()
+        for link in reversed(chain[:-1]):
+            naming = copies[link.table].keys_ever_with(KeySet(affected.toDF(link.foreign_key)))
+            affected = union([changed.pop(), naming])
+        target.upsert(joined(KeySet(affected)), batch.label, unique=True)
 
     marks = load_snapshots(
-        source, list(copies), progress, lambda table, rows, mark: copies[table].load(rows, mark), finish=publish
+        source,
+        list(copies),
+        progress,
+        lambda table, rows, mark: copies[table].load(rows, mark),
+        finish=lambda marks: target.replace(joined(None), unique=True),
     )
     return follow_changes(above_marks(row_changes(feed), marks), copies, progress, apply)
 
@@ -123,7 +130,7 @@ def maintain_totals(
         source,
         [table],
         progress,
-        lambda _, rows, mark: copy.load(rows, mark),
-        finish=lambda: target.replace(totals(copy.versions()), unique=True),
+        lambda table, rows, mark: copy.load(rows, mark),
+        finish=lambda marks: target.replace(totals(copy.versions()), unique=True),
     )
     return follow_changes(above_marks(row_changes(feed), marks), [table], progress, apply)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import SourceTable
 from rowtide.functions.sql import ident
+from rowtide.functions.temporal import SECOND_MICROS
 from rowtide.operators.capture import SKIP_DELETES, of_tables, skip_operations
 from rowtide.operators.columns import conformed
 from rowtide.operators.master_detail import CELL, DETAIL_ORDER, MASTER_ORDER, MasterDetail
@@ -63,16 +64,15 @@ def sync_wide_table(
     def load(table: SourceTable, rows: DataFrame, mark: Mark) -> None:
         remember(table, snapshot_images(rows, table, mark, pair.columns_for(table, schema.names)))
 
-    def join_snapshots() -> None:
-        masters, details = (seen[table].stored() for table in pair.tables)
-        publish(lookup(details.where(range_covering(masters, "_window")), masters, CELL, "inner", stored=True))
+    def join_snapshots(marks: Mapping[SourceTable, Mark]) -> None:
+        if len({mark.micros // (pair.window_seconds * SECOND_MICROS) for mark in marks.values()}) == 1:
+            publish(lookup(seen[pair.detail].stored(), seen[pair.master].stored(), CELL, "inner", stored=True))
 
     def apply(batch: ChangeBatch) -> None:
         def arrivals(table: SourceTable) -> DataFrame:
             return remember(table, batch.images(table, pair.columns_for(table, schema.names)), batch.label)
 
-        new = in_parallel(progress.spark, (partial(arrivals, table) for table in pair.tables))
-        masters, details = _candidates(new, list(seen.values()), batch.label)
+        masters, details = _candidates(seen, arrivals, batch)
         publish(lookup(details, masters, CELL, "inner", stored=True).where(_EITHER_IS_NEW), batch.label)
 
     changes = of_tables(skip_operations(feed, skipped_ops), pair.tables)
@@ -100,20 +100,31 @@ def join_in_windows(
             images = batch.images(table, pair.columns_for(table, columns))
             return seen[table].record(pair.in_cells(images, table, columns), batch.label)
 
-        new = in_parallel(progress.spark, (partial(arrivals, table) for table in pair.tables))
-        masters, details = _candidates(new, list(seen.values()), batch.label)
+        masters, details = _candidates(seen, arrivals, batch)
         target.append(pick(join_in_blocks(masters, details, CELL).where(_EITHER_IS_NEW), **output), batch.label)
 
     return follow_changes(of_tables(feed, pair.tables), pair.tables, progress, apply)
 
 
-def _candidates(new: Sequence[DataFrame], seen: Sequence[BatchTable], label: str) -> list[DataFrame]:
+def _candidates(
+    seen: Mapping[SourceTable, BatchTable], arrivals: Callable[[SourceTable], DataFrame], batch: ChangeBatch
+) -> tuple[DataFrame, DataFrame]:
     """For masters and for details: the batch's images, and earlier ones in the other side's new windows."""
-    sides = []
-    for side, own, other, table in zip(("master", "detail"), new, reversed(new), seen):
-        flag = f"_{side}_is_new"
-        parts = [extend(own, **{flag: "TRUE"})]
-        if (earlier := table.stored_before(label)) is not None:
-            parts.append(extend(earlier.where(range_covering(other, "_window")), **{flag: "FALSE"}))
-        sides.append(union(parts))
-    return sides
+
+    def store(table: SourceTable) -> tuple[DataFrame, str]:
+        new = arrivals(table)
+        return new, range_covering(new, "_window")
+
+    def side(flag: str, new: DataFrame, table: BatchTable, windows: str) -> DataFrame:
+        parts = [extend(new, **{flag: "TRUE"})]
+        if (earlier := table.stored_before(batch.label)) is not None:
+            parts.append(extend(earlier.where(windows), **{flag: "FALSE"}))
+        return union(parts)
+
+    stored = in_parallel(batch.changes.sparkSession, (partial(store, table) for table in seen))
+    (new_masters, master_windows), (new_details, detail_windows) = stored
+    seen_masters, seen_details = seen.values()
+    return (
+        side("_master_is_new", new_masters, seen_masters, detail_windows),
+        side("_detail_is_new", new_details, seen_details, master_windows),
+    )

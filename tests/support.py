@@ -12,7 +12,7 @@ import duckdb
 # Small limits, so that small inputs come in several batches and get salted, sliced and compacted;
 # and a session zone with summer time, on which no result may depend.
 STRAINED = {
-    "spark.rowtide.filesPerBatch": "1",
+    "spark.rowtide.bytesPerBatch": "1",
     "spark.rowtide.hotKeyRows": "25",
     "spark.rowtide.broadcastKeys": "20",
     "spark.rowtide.partsBeforeCompaction": "2",

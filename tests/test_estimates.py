@@ -31,8 +31,8 @@ def test_changed_keys_are_estimated_within_five_percent(spark, folder):
         folder,
         f"""{WITH_CHANGES}
         SELECT db_name, table_name, span, count(*) AS n, count(DISTINCT row_id) AS n_keys
-        FROM (SELECT *, unnest([{utc_day("committed_at")}::VARCHAR, 'all']) AS span FROM changes WHERE row_id IS NOT NULL)
-        GROUP BY ALL ORDER BY ALL""",
+        FROM (SELECT *, unnest([{utc_day("committed_at")}::VARCHAR, 'all']) AS span FROM changes)
+        WHERE row_id IS NOT NULL GROUP BY ALL ORDER BY ALL""",
     )
     found = tuples(monitoring.approx_changed_keys(spark, folder))
     assert [row[:4] for row in found] == [tuple(row.values())[:4] for row in exact]
@@ -77,7 +77,8 @@ def test_lag_quantiles_are_lags_of_the_right_rank(spark, folder):
 
 
 def test_merged_sketches_stay_accurate_beyond_their_size(spark):
-    columns = "'db' AS db_name", "'t' AS table_name", "timestamp_micros(0) AS committed_at", "timestamp_micros(id) AS arrived_at"
+    clocks = ["timestamp_micros(0) AS committed_at", "timestamp_micros(id) AS arrived_at"]
+    columns = ["'shop' AS db_name", "'orders' AS table_name", *clocks]
     batches = [traffic.LAG_SKETCHES.of(spark.range(start, 900_000, 3).selectExpr(*columns)) for start in range(3)]
     (row,) = dicts(traffic.lag_quantiles(traffic.LAG_SKETCHES.merge(union(batches))))
     assert_quantiles(row, range(900_000))
@@ -109,7 +110,8 @@ def test_the_forecast_beats_the_same_hour_mean_on_the_held_out_week(spark, sampl
     hour = "(epoch_us(committed_at) - epoch_us(TIMESTAMP '2024-03-04')) // 3600000000"
     counted = query(
         sample_folder,
-        f"{WITH_CHANGES} SELECT table_name, {hour} AS h, count(*) AS n FROM changes WHERE db_name = 'billing' GROUP BY ALL",
+        f"""{WITH_CHANGES}
+        SELECT table_name, {hour} AS h, count(*) AS n FROM changes WHERE db_name = 'billing' GROUP BY ALL""",
     )
     counts = {(row["table_name"], row["h"]): row["n"] for row in counted}
     weeks = np.array(

@@ -58,7 +58,8 @@ def test_overlay_is_a_shallow_merge_that_the_right_side_wins(spark, left, right)
 def test_bills_are_laid_over_their_newest_contract(spark, folder):
     images = query(
         folder,
-        f"{WITH_IMAGES} SELECT seq, table_name, image FROM images WHERE db_name = 'billing' AND sub_seq = 1 ORDER BY seq",
+        f"""{WITH_IMAGES}
+        SELECT seq, table_name, image FROM images WHERE db_name = 'billing' AND sub_seq = 1 ORDER BY seq""",
     )
     parsed = [(row["seq"], row["table_name"], exact_json(row["image"])) for row in images]
     contracts = {image["id"]: image for _, table, image in parsed if table == "data"}

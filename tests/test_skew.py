@@ -61,7 +61,7 @@ def test_a_large_group_of_copies_is_spread_and_kept_once(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, rows, how):
-    table = spark.range(400).selectExpr("id AS key", "-id AS found")
+    table = spark.range(400).selectExpr("int(id) AS key", "-id AS found")
     joined = lookup(rows, table, ["key"], how)
     assert tuples(joined) == tuples(rows.join(table, "key", how))
     assert largest_task_share(joined) < 0.25

@@ -6,13 +6,15 @@ from functools import partial
 
 import pytest
 
-from rowtide.operators.ddl import TableTimeline
+from rowtide.operators.timeline import TableTimeline
 from rowtide.plans.billing_sql import WITH_TABLES
 from rowtide.plans.mirrors import ddl_applying_sync
 from rowtide.plans.mirrors_sql import MIRROR_WITH_NEW_FIELDS
 from rowtide.sinks.keyed_table import KeyedTable
-from rowtide.streaming.evolving import gained_columns, sync_applying_ddl, sync_with_new_fields
+from rowtide.sources.ddl import create_statement
+from rowtide.streaming.ddl_sync import sync_applying_ddl
 from rowtide.streaming.mirror import sync_database
+from rowtide.streaming.new_fields import gained_columns, sync_with_new_fields
 from tests.shop import ITEMS, ORDERS, Snapshots, event, table
 from tests.support import assert_matches_sql, crash_before_saving, tuples
 
@@ -96,6 +98,10 @@ def test_new_fields_widen_the_mirror_across_restarts(inbox, source, progress, or
     ]
 
 
+def orders_after(statement):
+    return TableTimeline(ORDERS, [(0, create_statement(ORDERS)), (1, statement)])
+
+
 @pytest.mark.parametrize(
     ("statement", "columns"),
     [
@@ -113,12 +119,12 @@ def test_new_fields_widen_the_mirror_across_restarts(inbox, source, progress, or
     ],
 )
 def test_statements_change_the_columns(statement, columns):
-    assert TableTimeline(ORDERS, [(1, statement)]).column_names == columns.split(",")
+    assert orders_after(statement).column_names == columns.split(",")
 
 
 def test_losing_the_key_stops_the_sync():
     with pytest.raises(ValueError, match="takes away the key"):
-        TableTimeline(ORDERS, [(1, "ALTER TABLE orders DROP id")])
+        orders_after("ALTER TABLE orders DROP id")
 
 
 EVOLUTION = [
@@ -168,7 +174,9 @@ def test_a_change_that_overtook_its_ddl_is_applied_once_that_arrives(spark, inbo
 def test_the_sample_mirrors_gain_and_lose_the_columns_that_their_ddl_names(spark, sample_folder):
     expected = f"""
         SELECT 'ods_sync_data' AS mirror, * REPLACE (branch_no::INT AS branch_no) FROM ({MIRROR_WITH_NEW_FIELDS})
-        UNION ALL BY NAME ({WITH_TABLES} SELECT 'ods_sync_data_detail' AS mirror, * EXCLUDE last_seq FROM bill_now)
-        UNION ALL BY NAME ({WITH_TABLES} SELECT 'ods_sync_account' AS mirror, * EXCLUDE (last_seq, tier) FROM account_now)
+        UNION ALL BY NAME
+        ({WITH_TABLES} SELECT 'ods_sync_data_detail' AS mirror, * EXCLUDE last_seq FROM bill_now)
+        UNION ALL BY NAME
+        ({WITH_TABLES} SELECT 'ods_sync_account' AS mirror, * EXCLUDE (last_seq, tier) FROM account_now)
     """
     assert_matches_sql(ddl_applying_sync(spark, sample_folder), sample_folder, expected)

@@ -9,15 +9,24 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from rowtide.functions.json_text import MEMBER_END, SCALAR, member, members
-from rowtide.functions.sql import all_of, ident, let, literal
+from rowtide.functions.sql import case, ident, let, literal
 from rowtide.functions.wire import WireForm
 
 Forms = Mapping[str, WireForm]
 
 
+class Expected(NamedTuple):
+    """A field that an image is held to. Unless it is required, it may also be null or absent."""
+
+    name: str
+    form: WireForm
+    required: bool = False
+
+
 def plainly_fits(image: str, forms: Forms, required: Collection[str] = ()) -> str:
     """A quick test that the image is a JSON object whose fields fit. False proves nothing."""
     names = {name: re.escape(_json_name(name)) for name in forms}
@@ -31,20 +40,42 @@ def plainly_fits(image: str, forms: Forms, required: Collection[str] = ()) -> st
     return f"{image} RLIKE {literal(pattern)}"
 
 
-def members_fit(fields: str, forms: Forms, *, required: bool = False) -> str:
-    """The exact test that an image's ``members`` fit. Unless ``required``, null and absent ones do."""
-    return all_of(
-        let("_token", member(fields, name), f"if(_token = 'null', {literal(not required)}, {_fits(form)})")
-        for name, form in forms.items()
-    )
+def misfits(fields: str, layouts: Iterable[tuple[str, Iterable[Expected]]]) -> str:
+    """The exact test of an image's ``members``: the ``name`` and ``required`` of each field that does not fit.
+
+    The fields expected are those of the first layout whose condition holds. They are passed as data, so
+    the expression grows with the number of different types and not with the number of columns.
+    """
+    tests: dict[str, int] = {}
+
+    def as_data(expected: Iterable[Expected]) -> str:
+        listed = [
+            {"name": name, "required": required, "test": tests.setdefault(_fits(form), len(tests))}
+            for name, form, required in expected
+        ]
+        return f"from_json({literal(json.dumps(listed))}, 'array<struct<name: string, required: boolean, test: int>>')"
+
+    expected = case([(condition, as_data(layout)) for condition, layout in layouts])
+    by_type = [(f"_field.test = {number}", test) for test, number in tests.items()]
+    fits = let("_token", member(fields, "_field.name"), case([("_token = 'null'", "NOT _field.required"), *by_type]))
+    return f"filter({expected}, _field -> NOT {fits})"
+
+
+def start_alike(first: str, second: str, integer_fields: Sequence[str]) -> str:
+    """A quick test that two images open with these fields and agree in them. False proves nothing."""
+    opening, other_opening = (f"substring_index({image}, ',', {len(integer_fields)})" for image in (first, second))
+    pattern = r"\A\{" + ",".join(rf"{re.escape(_json_name(name))}:(?:-?\d+|null)" for name in integer_fields) + r"\z"
+    return f"({opening} = {other_opening} AND {opening} RLIKE {literal(pattern)})"
 
 
 def without_misfits(image: str, forms: Forms) -> str:
     """A JSON object less the fields that do not fit their form, so that those parse as null."""
-    kept = ", ".join(
-        let("_token", member("_fields", name), f"if({_fits(form)}, {literal(_json_name(name) + ':')} || _token, NULL)")
-        for name, form in forms.items()
-    )
+
+    def if_fitting(name: str, form: WireForm) -> str:
+        text = f"concat({literal(_json_name(name) + ':')}, _token)"
+        return let("_token", member("_fields", literal(name)), f"if({_fits(form)}, {text}, NULL)")
+
+    kept = ", ".join(if_fitting(name, form) for name, form in forms.items())
     rebuilt = let("_fields", members(image), f"concat('{{', concat_ws(',', {kept}), '}}')")
     return f"if({plainly_fits(image, forms)}, {image}, {rebuilt})"
 

@@ -61,8 +61,8 @@ def _deep_members(text: str) -> str:
 
 
 def member(fields: str, name: str) -> str:
-    """The JSON text of one of the ``members``; the text ``null`` if it is absent."""
-    return f"coalesce(get({fields}.values, int(array_position({fields}.names, {literal(name)})) - 1), 'null')"
+    """The JSON text of the one of the ``members`` that ``name`` evaluates to; the text ``null`` if it is absent."""
+    return f"coalesce(get({fields}.values, int(array_position({fields}.names, {name})) - 1), 'null')"
 
 
 def string_value(token: str) -> str:

@@ -55,10 +55,6 @@ def any_of(conditions: Iterable[str]) -> str:
     return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "FALSE") + ")"
 
 
-def all_of(conditions: Iterable[str]) -> str:
-    return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "TRUE") + ")"
-
-
 def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The value of the first ``(condition, value)`` branch whose condition holds."""
     whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)

@@ -6,16 +6,16 @@ image's fields are columns, and all other columns start with ``_`` so that they
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rowtide.catalog import SourceTable
-from rowtide.functions.images import Forms, parsed, without_misfits
+from rowtide.functions.images import Forms, parsed, start_alike, without_misfits
 from rowtide.functions.json_encode import json_object
 from rowtide.functions.sql import case, ident, is_in
-from rowtide.functions.wire import form_of_lake_type
+from rowtide.functions.wire import form_of_lake_type, is_integer
 from rowtide.operators.columns import normalize_temporals
 from rowtide.operators.rows import extend, pick, unpack, update
 from rowtide.operators.validation import KNOWN_OPS
@@ -29,11 +29,11 @@ IS_SNAPSHOT = f"_sub_seq = {SNAPSHOT}"
 LOG_ORDER = ("_seq", "_sub_seq")
 
 
-def to_changelog(changes: DataFrame) -> DataFrame:
+def to_changelog(changes: DataFrame, omit_before: str = "FALSE") -> DataFrame:
     """Replace each change by its images, with ``sub_seq``, ``row_kind`` and ``image``.
 
     Reads and inserts give an ``INSERT``, deletes a ``DELETE``, and updates an ``UPDATE_BEFORE`` and an
-    ``UPDATE_AFTER``. Other operations give nothing. The text of the images is not looked at.
+    ``UPDATE_AFTER``. Other operations give nothing. Updates that meet ``omit_before`` give only the latter.
     """
 
     def image(sub_seq: int, row_kind: str) -> str:
@@ -42,6 +42,7 @@ def to_changelog(changes: DataFrame) -> DataFrame:
 
     images = case(
         [
+            (f"op = 'u' AND {omit_before}", f"array({image(AFTER, 'UPDATE_AFTER')})"),
             ("op = 'u'", f"array({image(BEFORE, 'UPDATE_BEFORE')}, {image(AFTER, 'UPDATE_AFTER')})"),
             ("op IN ('r', 'c')", f"array({image(AFTER, 'INSERT')})"),
             ("op = 'd'", f"array({image(BEFORE, 'DELETE')})"),
@@ -61,6 +62,23 @@ def typed_changelog(valid: DataFrame, table: SourceTable, columns: Iterable[str]
     return decode(_parse(to_changelog(valid.where(table.condition)), "_image", forms), forms)
 
 
+def deciding_images(
+    valid: DataFrame, table: SourceTable, columns: Iterable[str] | None = None, also_by: Collection[str] = ()
+) -> DataFrame:
+    """``typed_changelog`` for uses in which only the last image per key, and per ``also_by``, counts.
+
+    An update that leaves those columns alone overrules its own before image at once. Where the text shows
+    that at a glance, the before image is left out, which spares nearly half of all parsing.
+    """
+    wanted = {*table.keys, *also_by}
+    leading = table.columns[: max(place for place, name in enumerate(table.column_names, 1) if name in wanted)]
+    overruled = "FALSE"
+    if all(is_integer(column.type_name) for column in leading):
+        overruled = start_alike("before_image", "after_image", [column.name for column in leading])
+    forms = table.forms(columns)
+    return decode(_parse(to_changelog(valid.where(table.condition), overruled), "_image", forms), forms)
+
+
 def conform_images(changelog: DataFrame, forms: Forms) -> DataFrame:
     """Parse images into columns that they were not validated against. What does not fit becomes null."""
     return decode(_parse(changelog, without_misfits("_image", forms), forms), forms)

@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rowtide.catalog import SourceTable
-from rowtide.functions.images import parsed
+from rowtide.functions.images import parsed, start_alike
 from rowtide.functions.sql import case, ident, literal, struct
 from rowtide.operators.capture import row_changes
 from rowtide.operators.graph import chain_ends, components
 from rowtide.operators.ordered import KeyOrder, nearest, total
-from rowtide.operators.rows import aggregate, pick, union, unpack
+from rowtide.operators.rows import aggregate, extend, pick, union, unpack
 from rowtide.operators.skew import lookup, salted_join, settle
+from rowtide.operators.validation import valid_changes
 from rowtide.workspace import checkpointed, written
 
 _ROW = ["row_id", "db_name", "table_name"]
@@ -72,20 +73,16 @@ def _inherited_faults(links: DataFrame, parent_table: str, parents: DataFrame) -
     return pick(joined, "node", fault=fault)
 
 
-def key_moves(valid: DataFrame, table: SourceTable) -> DataFrame:
-    """For every update that changed a row's key, the key that the row ended with and whether it was deleted."""
+def key_moves(feed: DataFrame, table: SourceTable) -> DataFrame:
+    """For every valid update that changed a row's key, the key that the row ended with and whether it was deleted."""
     (key,) = table.keys
+    may_leave_key = f"op = 'd' OR (op = 'u' AND NOT {start_alike('before_image', 'after_image', [key])})"
     old, new = (f"{parsed(image, table.forms([key]))}.{ident(key)}" for image in ("before_image", "after_image"))
-    changes = unpack(
-        valid.where(
-            f"{table.condition} AND op IN ('u', 'd')"
-        ), f"struct({old} AS old_id, if(op = 'u', {new}, NULL) AS new_id)"
-    )
+    keys = struct({"old_id": old, "new_id": f"if(op = 'u', {new}, NULL)"})
+    changes = unpack(valid_changes(feed.where(may_leave_key), table), keys)
     departures = pick(changes.where("NOT old_id <=> new_id"), "seq", "old_id", "new_id").distinct()
     # Each move or delete leaves one key; a move also arrives at another, and its successor next leaves that.
-    visits = departures.selectExpr(
-        "*", "inline(array(struct(old_id AS at, TRUE AS leaves), struct(new_id AS at, FALSE AS leaves)))"
-    )
+    visits = extend(extend(departures, leaves="explode(array(TRUE, FALSE))"), at="if(leaves, old_id, new_id)")
     timeline = KeyOrder.of(visits.where("at IS NOT NULL"), ["at"], ["seq"])
     followed = timeline.later(successor=nearest("if(leaves, struct(seq, new_id IS NULL AS is_delete), NULL)")).rows
     moves = checkpointed(followed.where("NOT leaves"))

@@ -17,7 +17,7 @@ from rowtide.functions.images import parsed
 from rowtide.functions.sql import ident
 from rowtide.functions.temporal import SECOND_MICROS, floor_to, window_micros
 from rowtide.operators.capture import of_tables
-from rowtide.operators.changelog import IS_AFTER, to_changelog, typed_changelog
+from rowtide.operators.changelog import IS_AFTER, deciding_images, to_changelog
 from rowtide.operators.ordered import KeyOrder, highest, lowest
 from rowtide.operators.rows import aggregate, extend, pick, union, unpack
 
@@ -47,14 +47,18 @@ class MasterDetail:
     def master_key(self) -> str:
         return self.master.keys[0]
 
+    def join_column(self, table: SourceTable) -> str:
+        return self.foreign_key if table == self.detail else self.master_key
+
     def split(self, valid: DataFrame) -> DataFrame:
         """The changelog of both tables with ``side`` and ``join_key``, less details that name no master."""
 
-        def key_in(table: SourceTable, name: str) -> str:
+        def key_in(table: SourceTable) -> str:
+            name = self.join_column(table)
             return self._as_key(f"{parsed('image', table.forms([name]))}.{ident(name)}")
 
-        master = f"struct('master' AS side, {key_in(self.master, self.master_key)} AS join_key)"
-        detail = f"struct('detail' AS side, {key_in(self.detail, self.foreign_key)} AS join_key)"
+        master = f"struct('master' AS side, {key_in(self.master)} AS join_key)"
+        detail = f"struct('detail' AS side, {key_in(self.detail)} AS join_key)"
         images = to_changelog(of_tables(valid, self.tables))
         return unpack(images, f"if({self.master.condition}, {master}, {detail})").where("join_key IS NOT NULL")
 
@@ -70,7 +74,7 @@ class MasterDetail:
 
     def in_cells(self, images: DataFrame, table: SourceTable, wanted: Collection[str]) -> DataFrame:
         """One table's typed images by ``CELL``, their window and key. Joined on it, the sides are merged rows."""
-        side, key = ("detail", self.foreign_key) if table == self.detail else ("master", self.master_key)
+        side, key = "detail" if table == self.detail else "master", self.join_column(table)
         shadowed = self.detail.column_names if side == "master" else ()
         return pick(
             images.where(f"{ident(key)} IS NOT NULL"),
@@ -84,12 +88,12 @@ class MasterDetail:
         """The detail changes that meet no master, with ``nearest_micros`` to their master's closest change."""
         columns = list(dict.fromkeys([*self.detail.keys, self.foreign_key]))
         masters = pick(
-            typed_changelog(valid, self.master, [self.master_key]),
+            deciding_images(valid, self.master, [self.master_key]),
             _join_key=self._as_key(ident(self.master_key)),
             _at="unix_micros(_arrived_at)",
         )
         details = pick(
-            typed_changelog(valid, self.detail, columns).where(f"{IS_AFTER} AND {ident(self.foreign_key)} IS NOT NULL"),
+            deciding_images(valid, self.detail, columns).where(f"{IS_AFTER} AND {ident(self.foreign_key)} IS NOT NULL"),
             "_seq",
             *columns,
             _join_key=self._as_key(ident(self.foreign_key)),

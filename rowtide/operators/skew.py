@@ -111,13 +111,13 @@ class KeySet:
         texts = [ident(name) for name, kind in wanted.dtypes if kind in ("string", "binary")]
         weight = " + ".join(["1", *(f"coalesce(octet_length({text}), 0) div 32" for text in texts)])
         self.values, seen = measured(checkpointed, wanted.distinct(), weight=f"coalesce(sum({weight}), 0)", **bounds)
-        self._is_small = seen["weight"] <= settings.broadcast_keys(wanted.sparkSession)
+        self.is_small = seen["weight"] <= settings.broadcast_keys(wanted.sparkSession)
         self._in_range = within(range_of, seen["low"], seen["high"]) if range_of else "TRUE"
 
     def select(self, stored: DataFrame) -> DataFrame:
         """The rows with one of these values. A set of checked size is broadcast, a larger one shuffled."""
         stored = stored.where(self._in_range)
-        if self._is_small:
+        if self.is_small:
             return stored.join(F.broadcast(self.values), self.columns, "semi")
         return lookup(stored, self.values, self.columns, "semi", stored=True)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rowtide.catalog import SourceTable, by_layout
 from rowtide.functions import wire
-from rowtide.functions.images import members_fit, plainly_fits
+from rowtide.functions.images import Expected, misfits, plainly_fits
 from rowtide.functions.json_text import is_object, members
 from rowtide.functions.sql import array, case, is_in, let
 from rowtide.operators.capture import of_tables
@@ -31,9 +31,10 @@ def reason_for(rules: Iterable[tuple[str, SourceTable]]) -> str:
     checked. The reason is the first that holds of ``unknown_op``, ``missing_image``, ``bad_json``,
     ``bad_key`` and ``bad_value``. Absent and unlisted fields are no fault.
     """
-    layouts = by_layout(rules)
-    quick = case(((when, _passes_quickly(table)) for when, table in layouts), _passes_quickly(_UNLISTED_TABLE))
-    exact = case(((when, _field_fault(table)) for when, table in layouts), _field_fault(_UNLISTED_TABLE))
+    layouts = [*by_layout(rules), ("TRUE", _UNLISTED_TABLE)]
+    quick = case((condition, _passes_quickly(table)) for condition, table in layouts)
+    unfit = misfits("_fields", ((condition, _expected_fields(table)) for condition, table in layouts))
+    exact = f"array_min(transform({unfit}, _misfit -> if(_misfit.required, {_BAD_KEY}, {_BAD_VALUE})))"
     fault = case(
         [("_image IS NULL", _MISSING_IMAGE), (quick, "NULL"), (f"NOT {is_object('_image')}", _BAD_JSON)],
         let("_fields", members("_image"), exact),
@@ -76,10 +77,6 @@ def _passes_quickly(table: SourceTable) -> str:
     return plainly_fits("_image", forms, required=table.keys)
 
 
-def _field_fault(table: SourceTable) -> str:
-    return case(
-        [
-            (f"NOT {members_fit('_fields', _key_forms(table), required=True)}", _BAD_KEY),
-            (f"NOT {members_fit('_fields', table.forms())}", _BAD_VALUE),
-        ]
-    )
+def _expected_fields(table: SourceTable) -> list[Expected]:
+    keys = [Expected(name, form, required=True) for name, form in _key_forms(table).items()]
+    return keys + [Expected(name, form) for name, form in table.forms().items()]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.sql import literal
 from rowtide.operators import audit, lineage
-from rowtide.operators.changelog import typed_changelog
+from rowtide.operators.changelog import deciding_images
 from rowtide.operators.profile import column_profile
 from rowtide.operators.rows import union
 from rowtide.plans.billing import ACCOUNTS, BILLS, CONTRACTS, BillingRun
@@ -38,7 +38,7 @@ def snapshot_log_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Check the accounts' log against their later snapshot, to find rows whose changes were lost."""
     run = BillingRun(spark, folder)
     table = run.table(ACCOUNTS)
-    images = typed_changelog(run.valid_changes(ACCOUNTS), table)
+    images = deciding_images(run.valid_changes(ACCOUNTS), table)
     return audit.reconcile_with_snapshot(images, run.snapshot(table), table, run.mark(table))
 
 
@@ -70,7 +70,7 @@ def mirror_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def key_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the updates that change a bill's id to the id that the bill ended with."""
     run = BillingRun(spark, folder)
-    return lineage.key_moves(run.valid_changes(BILLS), run.table(BILLS))
+    return lineage.key_moves(run.log, run.table(BILLS))
 
 
 def cascade_delete_closure(spark: SparkSession, folder: str) -> DataFrame:

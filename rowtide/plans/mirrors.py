@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.sql import ident
-from rowtide.operators.changelog import typed_changelog
+from rowtide.operators.changelog import deciding_images
 from rowtide.operators.rows import pick
 from rowtide.plans.billing import BILLS, CONTRACTS, DATABASE, BillingRun
 from rowtide.sources.snapshots import above_marks
@@ -87,7 +87,7 @@ def changelog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     mark = run.mark(table)
     target.upsert(snapshot_upserts(run.snapshot(table), table, mark), unique=True)
     changes = above_marks(run.valid_changes(CONTRACTS), {table: mark})
-    target.upsert(replayed(typed_changelog(changes, table), table.column_names))
+    target.upsert(replayed(deciding_images(changes, table), table.column_names))
     return with_last_seq(target)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import joins
 from rowtide.operators.capture import SKIP_DELETES, skip_operations
-from rowtide.operators.changelog import IS_AFTER, conform_images, typed_changelog
+from rowtide.operators.changelog import IS_AFTER, conform_images, deciding_images
 from rowtide.operators.rows import aggregate, extend, latest, pick
 from rowtide.operators.validation import valid_changes
 from rowtide.plans.billing import ACCOUNTS, BILLS, CONTRACTS, BillingRun
@@ -109,7 +109,7 @@ def master_as_of_detail_change(spark: SparkSession, folder: str) -> DataFrame:
     contracts = run.history(CONTRACTS, ["id", "status", "amount"])
     table = run.table(BILLS)
     changes = above_marks(run.valid_changes(BILLS), {table: run.mark(table)})
-    bills = typed_changelog(changes, table, ["id", "data_id", "due"])
+    bills = deciding_images(changes, table, ["id", "data_id", "due"])
     enriched = joins.with_master_as_of(run.contracts_and_bills, contracts, bills, ["status", "amount"])
     contract = ["_master._seq AS master_seq", "_master.status AS master_status", "_master.amount"]
     return enriched.selectExpr("_seq AS seq", "id", "data_id", "due", *contract)
@@ -142,7 +142,7 @@ def bill_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     run = BillingRun(spark, folder)
     changes = valid_changes(envelopes_of(run.read("wire_messages")), run.payments)
     columns, order = ["id", "detail_id", "amount", "settled"], ["_seq", "_msg_no", "_sub_seq"]
-    payments = latest(pick(typed_changelog(changes, run.payments, columns), *columns, *order), ["id"], order)
+    payments = latest(pick(deciding_images(changes, run.payments, columns), *columns, *order), ["id"], order)
     settled = payments.where(f"{IS_AFTER} AND settled AND detail_id IS NOT NULL")
     paid = aggregate(settled, ["detail_id"], n="count(*)", total="sum(cast(amount AS decimal(38, 2)))")
     bills = pick(run.current_rows(BILLS, ["id", "due"]), "due", detail_id="id", is_bill="TRUE")

@@ -14,11 +14,13 @@ from rowtide.functions.sql import ident, idents, literal, struct
 from rowtide.operators.columns import conformed
 from rowtide.operators.rows import latest, pick
 from rowtide.operators.skew import KeySet
-from rowtide.sinks.batch_table import BatchTable
+from rowtide.sinks.batch_table import BatchTable, Part
 
 POSITION, DELETED, WRITE_NO = "_position", "_deleted", "_write_no"
 BOOKKEEPING = (POSITION, DELETED, WRITE_NO)
 
+_LARGE_BASE_RATIO = 10
+
 
 def upserts(
     rows: DataFrame,
@@ -119,14 +121,26 @@ class KeyedTable(BatchTable):
 
     def versions(self, keys: KeySet | None = None) -> DataFrame:
         """The winning version, deleted or not, of every key or only of those with values in ``keys``."""
+        parts = self._existing_parts()
         if keys is None:
-            return super().read()
+            return self._all_versions(parts)
         if not set(keys.columns) <= set(self.keys):
             raise ValueError(f"{keys.columns} are not among the key columns {self.keys}")
-        parts = self._existing_parts()
         wanted = keys.select(self._scan(parts))
         return self._winners(wanted) if len(parts) > 1 else wanted
 
+    def _all_versions(self, parts: Sequence[Part]) -> DataFrame:
+        """Where few keys have changed since a large first part, its other rows are read without a shuffle."""
+        base_size, *later_sizes = (self.folder.size_of(part.name) for part in parts)
+        if later_sizes and base_size > _LARGE_BASE_RATIO * sum(later_sizes):
+            recent = self._scan(parts[1:])
+            changed = KeySet(pick(recent, *self.keys))
+            if changed.is_small:
+                base = self._scan(parts[:1], recent.schema)
+                untouched = base.join(F.broadcast(changed.values), self.keys, "anti")
+                return self._winners(recent.unionByName(changed.select(base))).unionByName(untouched)
+        return self._folded(parts)
+
     def _stored_schema(self) -> StructType:
         parts = self.parts()
         return self._schema_of(parts[-1]) if parts else StructType()

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rowtide.functions.json_text import is_object, member, members, string_value
-from rowtide.functions.sql import let, struct
+from rowtide.functions.sql import let, literal, struct
 from rowtide.functions.temporal import FIRST_MILLI, LAST_MILLI
 from rowtide.operators.rows import extend, unpack
 
+# Readings of a field's JSON text, each null if the value is of another kind.
+_STRING = string_value("_text")
+_INTEGER = "try_cast(_text AS bigint)"
+_INSTANT = f"if({_INTEGER} >= {FIRST_MILLI} AND {_INTEGER} <= {LAST_MILLI}, timestamp_millis({_INTEGER}), NULL)"
+_OBJECT = f"if(startswith(_text, '{{'), {members('_text')}, NULL)"
+_JSON_TEXT = "if(_text = 'null', NULL, _text)"
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Give messages (``msg_no``, ``arrived_at``, ``payload``) the columns of a feed, and ``is_envelope``.
@@ -17,29 +24,19 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``op`` or ``ddl``. Its images are cut out of the payload as they stand. Null payloads, which follow
     deletes, are dropped. Snapshot reads share one position, so here ``seq`` does not identify an event.
     """
-
-    def field(name: str) -> str:
-        return member("_envelope", name)
-
-    def image(name: str) -> str:
-        return let("_text", field(name), "if(_text = 'null', NULL, _text)")
-
-    in_range = f"_millis >= {FIRST_MILLI} AND _millis <= {LAST_MILLI}"
     columns = struct(
         {
-            "seq": f"try_cast({member('_source', 'pos')} AS bigint)",
-            "db_name": let("_text", member("_source", "db"), string_value("_text")),
-            "table_name": let("_text", member("_source", "table"), string_value("_text")),
-            "op": let("_text", field("op"), string_value("_text")),
-            "before_image": image("before"),
-            "after_image": image("after"),
-            "ddl": let("_text", field("ddl"), string_value("_text")),
-            "committed_at": let(
-                "_millis", f"try_cast({field('ts_ms')} AS bigint)", f"if({in_range}, timestamp_millis(_millis), NULL)"
-            ),
+            "seq": _field("_source", "pos", _INTEGER),
+            "db_name": _field("_source", "db", _STRING),
+            "table_name": _field("_source", "table", _STRING),
+            "op": _field("_envelope", "op", _STRING),
+            "before_image": _field("_envelope", "before", _JSON_TEXT),
+            "after_image": _field("_envelope", "after", _JSON_TEXT),
+            "ddl": _field("_envelope", "ddl", _STRING),
+            "committed_at": _field("_envelope", "ts_ms", _INSTANT),
         }
     )
-    source = let("_text", field("source"), f"if(startswith(_text, '{{'), {members('_text')}, NULL)")
+    source = _field("_envelope", "source", _OBJECT)
     envelope = f"if({is_object('payload')}, {members('payload')}, NULL)"
     parsed = unpack(messages.where("payload IS NOT NULL"), let("_envelope", envelope, let("_source", source, columns)))
     needed = ("seq", "db_name", "table_name", "committed_at", "coalesce(op, ddl)")
@@ -49,3 +46,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def envelopes_of(messages: DataFrame) -> DataFrame:
     """The messages that are envelopes, as a feed."""
     return parse_messages(messages).where("is_envelope").drop("is_envelope")
+
+
+def _field(fields: str, name: str, reading: str) -> str:
+    return let("_text", member(fields, literal(name)), reading)

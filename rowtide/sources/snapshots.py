@@ -12,7 +12,7 @@ from rowtide.catalog import Catalog, SourceTable
 from rowtide.functions.json_encode import json_object
 from rowtide.functions.sql import any_of, ident, literal
 from rowtide.functions.wire import is_integer, lake_value, wire_value
-from rowtide.operators.changelog import SNAPSHOT, distinct_images, typed_changelog
+from rowtide.operators.changelog import SNAPSHOT, deciding_images, distinct_images
 from rowtide.operators.rows import pick, union
 from rowtide.operators.validation import valid_changes
 
@@ -96,12 +96,12 @@ def history(
     *,
     distinct: bool = False,
 ) -> DataFrame:
-    """A table's snapshot and then its valid changes above the mark, as one typed changelog.
+    """One typed changelog: a table's snapshot, then the ``deciding_images`` of its valid changes above the mark.
 
     Repeated changes stay unless ``distinct`` is set, since a replay is not affected by them.
     """
     mark = source.mark(table)
     snapshot = snapshot_images(source.snapshot(table), table, mark, columns)
-    logged = typed_changelog(valid_changes(above_marks(feed, {table: mark}), table), table, columns)
+    logged = deciding_images(valid_changes(above_marks(feed, {table: mark}), table), table, columns)
     logged = pick(logged, *snapshot.columns)
     return snapshot.union(distinct_images(logged) if distinct else logged)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import SourceTable
-from rowtide.operators.changelog import IS_BEFORE, typed_changelog
+from rowtide.operators.changelog import IS_BEFORE, deciding_images
 from rowtide.operators.rows import pick
 from rowtide.operators.validation import with_reason
 from rowtide.sinks.keyed_table import upserts
@@ -45,8 +45,11 @@ class ChangeBatch:
     def has(self, table: SourceTable) -> bool:
         return table.identity in self._tables
 
-    def images(self, table: SourceTable, columns: Iterable[str] | None = None) -> DataFrame:
-        return typed_changelog(self.changes, table, columns)
+    def images(
+        self, table: SourceTable, columns: Iterable[str] | None = None, also_by: Collection[str] = ()
+    ) -> DataFrame:
+        """One table's ``deciding_images``."""
+        return deciding_images(self.changes, table, columns, also_by)
 
 
 def load_snapshots(

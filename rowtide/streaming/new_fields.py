@@ -5,13 +5,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import SourceTable
 from rowtide.functions.json_text import member, members, text_value
-from rowtide.functions.sql import array, ident, let
+from rowtide.functions.sql import array, ident, let, literal
 from rowtide.operators.capture import row_changes
 from rowtide.operators.changelog import IS_AFTER
 from rowtide.operators.rows import extend, pick
@@ -49,13 +49,7 @@ def sync_with_new_fields(
         for field in _unlisted_fields(batch.changes, [*table.column_names, *gained]):
             gained[field] = _free_name(field, [*table.column_names, *gained.values(), *BOOKKEEPING])
         images = extend(batch.images(table), _members=f"if({IS_AFTER}, {members('_image')}, NULL)")
-        texts = (
-            F.expr(let("_token", member("_members", field), text_value("_token"))).alias(
-                name, metadata={_SOURCE_FIELD: field}
-            )
-            for field, name in gained.items()
-            if name not in table.column_names
-        )
+        texts = (_text_column(field, name) for field, name in gained.items() if name not in table.column_names)
         rows = replayed(images, [*table.column_names, "_members"])
         mirror.upsert(rows.select(*map(ident, table.column_names), *texts, POSITION, DELETED), batch.label)
 
@@ -63,6 +57,11 @@ def sync_with_new_fields(
     return follow_changes(above_marks(row_changes(feed), marks), [table], progress, apply)
 
 
+def _text_column(field: str, name: str) -> Column:
+    text = let("_token", member("_members", literal(field)), text_value("_token"))
+    return F.expr(text).alias(name, metadata={_SOURCE_FIELD: field})
+
+
 def _unlisted_fields(valid: DataFrame, known: Iterable[str]) -> list[str]:
     unlisted = f"explode(array_except(json_object_keys(after_image), {array(known)}))"
     found = pick(valid.where("op != 'd'"), name=unlisted).distinct().take(_MOST_COLUMNS + 1)

@@ -12,6 +12,7 @@ from rowtide.catalog import SourceTable
 from rowtide.functions.sql import ident
 from rowtide.functions.temporal import SECOND_MICROS
 from rowtide.operators.capture import SKIP_DELETES, of_tables, skip_operations
+from rowtide.operators.changelog import typed_changelog
 from rowtide.operators.columns import conformed
 from rowtide.operators.master_detail import CELL, DETAIL_ORDER, MASTER_ORDER, MasterDetail
 from rowtide.operators.rows import extend, latest, pick, union
@@ -70,7 +71,8 @@ def sync_wide_table(
 
     def apply(batch: ChangeBatch) -> None:
         def arrivals(table: SourceTable) -> DataFrame:
-            return remember(table, batch.images(table, pair.columns_for(table, schema.names)), batch.label)
+            images = batch.images(table, pair.columns_for(table, schema.names), also_by=[pair.join_column(table)])
+            return remember(table, images, batch.label)
 
         masters, details = _candidates(seen, arrivals, batch)
         publish(lookup(details, masters, CELL, "inner", stored=True).where(_EITHER_IS_NEW), batch.label)
@@ -97,7 +99,7 @@ def join_in_windows(
 
     def apply(batch: ChangeBatch) -> None:
         def arrivals(table: SourceTable) -> DataFrame:
-            images = batch.images(table, pair.columns_for(table, columns))
+            images = typed_changelog(batch.changes, table, pair.columns_for(table, columns))
             return seen[table].record(pair.in_cells(images, table, columns), batch.label)
 
         masters, details = _candidates(seen, arrivals, batch)

@@ -11,7 +11,7 @@ from rowtide.sinks.catalog_table import CatalogTable
 from rowtide.sinks.exports import export_parquet, replace_days
 from rowtide.sinks.keyed_table import KeyedTable, upserts
 from tests.shop import frame
-from tests.support import settings, tuples
+from tests.support import physical_plan, settings, tuples
 
 
 def changes(spark, *rows):
@@ -42,6 +42,15 @@ def test_upserts_equal_a_replay_however_changes_are_shuffled_repeated_and_split(
     assert tuples(KeyedTable.open(spark, table.folder.path).read()) == expected
 
 
+def test_a_large_table_with_few_changes_is_read_around_the_shuffle(spark, table):
+    rows = spark.range(50_000).selectExpr("id", "string(id) AS value", "5L AS seq")
+    table.upsert(upserts(rows, ["id", "value"], {"seq": "seq"}), unique=True)
+    table.upsert(changes(spark, (-1, "new", 6), (0, "newer", 6), (1, "older", 4), (2, None, 6)))
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(table.read())
+    assert table.read().count() == 50_000
+    assert tuples(table.read().where("id < 4")) == [(-1, "new"), (0, "newer"), (1, "1"), (3, "3")]
+
+
 def test_a_labelled_batch_is_written_once(spark, tmp_path):
     for _ in range(2):
         written = BatchTable(spark, str(tmp_path)).append(spark.range(3), "batch-0")

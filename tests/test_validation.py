@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from rowtide.functions import wire
-from rowtide.functions.images import members_fit, plainly_fits
+from rowtide.functions.images import Expected, misfits, plainly_fits
 from rowtide.functions.json_text import members
 from rowtide.operators.changelog import conform_to_target, typed_changelog
 from rowtide.operators.validation import screen, valid_changes, with_reason
@@ -47,7 +47,8 @@ def test_the_worst_fault_is_the_reason(spark, ansi):
 
 def fit_tests(spark, form, tokens):
     images = frame(spark, [(f'{{"v":{token}}}',) for token in tokens], "image string")
-    return images.selectExpr(plainly_fits("image", {"v": form}), members_fit(members("image"), {"v": form})).collect()
+    unfit = misfits(members("image"), [("TRUE", [Expected("v", form)])])
+    return images.selectExpr(plainly_fits("image", {"v": form}), f"size({unfit}) = 0").collect()
 
 
 @pytest.mark.parametrize(
@@ -65,9 +66,9 @@ def test_integer_ranges_are_exact_and_the_quick_test_never_oversteps(spark, low,
 
 def test_a_decimal_fits_by_value_in_any_spelling(spark):
     fitting = ["0", "-0.0", "999.99", "1.5000000000000000000000000000000000000000000", "12e-2", "1E+2"]
-    misfits = ["1000", "0.001", "1.50000000000000000000000000000000000000001", "1e3", "1e-30", '"1"', "true"]
-    results = fit_tests(spark, wire.decimal_form(5, 2), fitting + misfits)
-    assert [exact for _, exact in results] == [True] * len(fitting) + [False] * len(misfits)
+    others = ["1000", "0.001", "1.50000000000000000000000000000000000000001", "1e3", "1e-30", '"1"', "true"]
+    results = fit_tests(spark, wire.decimal_form(5, 2), fitting + others)
+    assert [exact for _, exact in results] == [True] * len(fitting) + [False] * len(others)
     assert not any(quick and not exact for quick, exact in results)
 
 

@@ -1,4 +1,4 @@
-"""Descriptions of source tables, read once when a job starts."""
+"""Descriptions of source tables and their snapshots, read once when a job starts."""
 
 from __future__ import annotations
 
@@ -78,6 +78,18 @@ class SourceTable:
         return replace(self, keys=self.primary_key or self.keys)
 
 
+@dataclass(frozen=True)
+class Mark:
+    """Where the log stood just before a snapshot was read.
+
+    The snapshot holds every change up to ``seq``. It may show later ones too, which does no harm:
+    replaying them sets the same rows again.
+    """
+
+    seq: int
+    micros: int
+
+
 def by_layout(rules: Iterable[tuple[str, SourceTable]]) -> list[tuple[str, SourceTable]]:
     """Merge ``(condition, table)`` rules whose tables have the same columns and keys, as shards do."""
     alike = defaultdict(list)

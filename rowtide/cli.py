@@ -14,7 +14,8 @@ from rowtide.operators.master_detail import MasterDetail
 from rowtide.plans.index import all_plans
 from rowtide.sinks.catalog_table import CatalogTable
 from rowtide.sinks.keyed_table import KeyedTable
-from rowtide.sources.files import FEED_SCHEMA, LINES_SCHEMA, CaptureFolder, parquet_stream
+from rowtide.sources.envelopes import envelopes_of
+from rowtide.sources.files import FEED_SCHEMA, LINES_SCHEMA, MESSAGES_SCHEMA, CaptureFolder, parquet_stream
 from rowtide.sources.jdbc import JdbcSource
 from rowtide.sources.lines import arriving_lines
 from rowtide.sources.snapshots import SnapshotSource
@@ -45,7 +46,7 @@ def sync(spark: SparkSession, arguments: Arguments) -> StreamingQuery | None:
         return CatalogTable(spark, f"{arguments.target}.{ident(name)}", keys, arguments.table_format)
 
     return sync_database(
-        parquet_stream(spark, arguments.feed, FEED_SCHEMA),
+        _feed(spark, arguments),
         _snapshot_source(spark, arguments),
         arguments.database,
         in_namespace if arguments.table_format else arguments.target,
@@ -60,12 +61,13 @@ def wide_table(spark: SparkSession, arguments: Arguments) -> StreamingQuery:
     source = _snapshot_source(spark, arguments)
     master, detail = (source.catalog.table(arguments.database, name) for name in (arguments.master, arguments.detail))
     return sync_wide_table(
-        parquet_stream(spark, arguments.feed, FEED_SCHEMA),
+        _feed(spark, arguments),
         MasterDetail(master, detail, arguments.foreign_key, arguments.window_seconds),
         (CatalogTable if arguments.table_format else KeyedTable)(spark, arguments.target, detail.keys),
         _progress(spark, arguments),
         snapshots=source,
         skipped_ops=arguments.skip,
+        echo=arguments.echo,
     )
 
 
@@ -110,8 +112,17 @@ def plan(spark: SparkSession, arguments: Arguments) -> None:
         result.show(truncate=40)
 
 
+def _feed(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    if arguments.feed_format == "events":
+        return parquet_stream(spark, arguments.feed, FEED_SCHEMA)
+    messages = parquet_stream(spark, arguments.feed, MESSAGES_SCHEMA)
+    return envelopes_of(messages, binlog_positions=arguments.feed_format == "binlog-messages").drop("payload")
+
+
 def _progress(spark: SparkSession, arguments: Arguments) -> Progress:
-    return Progress(spark, arguments.progress, arguments.interval, arguments.drain, arguments.quarantine)
+    return Progress(
+        spark, arguments.progress, arguments.interval, arguments.drain, arguments.quarantine, arguments.memory_seconds
+    )
 
 
 def _snapshot_source(spark: SparkSession, arguments: Arguments) -> SnapshotSource:
@@ -152,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--detail", default="data_detail")
     add("--foreign-key", default="data_id", help="the detail's column that holds the master's key")
     add("--window-seconds", type=int, default=10)
+    add("--echo", action="store_true", help="also print the first merged rows of each batch")
 
     add = command(session_reports, _stream_options())
     add("--left", required=True, help="folder, or host:port of a socket")
@@ -183,6 +195,12 @@ def _capture_options() -> argparse.ArgumentParser:
     add = options.add_argument
     add("--database", required=True)
     add("--feed", required=True, help="Parquet folder in which the change feed lands")
+    add(
+        "--feed-format",
+        choices=("events", "messages", "binlog-messages"),
+        default="events",
+        help="parsed events, or raw envelope text that is ordered by source.pos or by binlog file, pos and row",
+    )
     snapshots = options.add_mutually_exclusive_group(required=True)
     snapshots.add_argument("--capture", help="capture folder with the catalog, snapshots and marks")
     snapshots.add_argument("--jdbc-url", help="live database from which to read the catalog and snapshots")
@@ -202,4 +220,5 @@ def _stream_options() -> argparse.ArgumentParser:
     add("--interval", default="60 seconds", help="time between batches")
     add("--drain", action="store_true", help="process the waiting input and stop")
     add("--quarantine", help="folder of rejected rows (default: under --progress)")
+    add("--memory-seconds", type=int, help="forget join windows after this much arrival time (default: never)")
     return options

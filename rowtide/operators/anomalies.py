@@ -15,6 +15,7 @@ from rowtide.operators.validation import with_reason
 
 _TABLE = ["db_name", "table_name"]
 _HOUR = f"{floor_to('unix_seconds(committed_at)', 3600)} div 3600"
+_HOUR_OF_DAY, _WEEKDAY = "pmod(hour, 24)", "pmod(hour, 168) div 24"
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -29,38 +30,11 @@ def unusual_hours(feed: DataFrame, tables: Sequence[SourceTable], threshold: flo
     signal's score is its excess in standard deviations, and each hour is reported with its highest. Medians
     keep the unusual hours themselves from shaping what counts as normal.
     """
-    changes = with_differences(with_reason(of_tables(feed, tables), tables), tables, "op = 'u' AND reason IS NULL")
-    distinct = once(pick(changes, "seq", *_TABLE, "op", hour=_HOUR, columns="coalesce(differences.col_name, array())"))
-    # Changes are counted by kind before they are expanded into signals.
-    kinds = aggregate(distinct, [*_TABLE, "hour", "op", "columns"], n="count(*)")
-    signals = "concat(array('volume', concat('op:', op)), transform(columns, name -> concat('column:', name)))"
-    events = extend(kinds, signal=f"explode({signals})")
-    # From here on a table has one row per hour and signal, however many changes there were.
-    counts = aggregate(events, [*_TABLE, "hour", "signal"], observed="sum(n)").repartition(*_TABLE)
-
-    def over(*within: str) -> str:
-        return f"OVER (PARTITION BY {', '.join([*_TABLE, *within])})"
-
-    def count_of(signal: str, *within: str) -> str:
-        return f"sum(if(signal = '{signal}', observed, 0)) {over(*within)}"
-
-    is_column = "startswith(signal, 'column:')"
-    based = extend(
-        counts,
-        n_changes=count_of("volume", "hour"),
-        base=f"if({is_column}, {count_of('op:u', 'hour')}, {count_of('volume', 'hour')})",
-        overall_share=f"sum(observed) {over('signal')} / if({is_column}, {count_of('op:u')}, {count_of('volume')})",
-        typical=f"median(observed) {over('signal', 'pmod(hour, 24)')}",
-    )
-    weekday_level = f"median(observed / typical) {over('signal', 'pmod(hour, 168) div 24')}"
-    # The median share is over the hours that have the signal, so for a rare one the overall share is lower.
-    share = f"least(median(observed / base) {over('signal')}, 2 * overall_share)"
-    expected = extend(based, expected=f"if(signal = 'volume', typical * {weekday_level}, base * {share})")
+    # A table has one row per hour and signal from here on, however many changes there were.
+    signals = _with_expected(_signal_counts(feed, tables).repartition(*_TABLE))
     # The Anscombe transform gives counts of any size a standard deviation of about one.
-    excess = extend(expected, excess="2 * (sqrt(observed + 0.375) - sqrt(expected + 0.375))")
-    scored = extend(
-        excess, score=f"excess / greatest(1, {_MAD_TO_SIGMA} * median(abs(excess)) {over('substring(signal, 1, 2)')})"
-    )
+    excess = extend(signals, excess="2 * (sqrt(observed + 0.375) - sqrt(expected + 0.375))")
+    scored = extend(excess, score=f"excess / greatest(1, {_MAD_TO_SIGMA} * median(abs(excess)) {_over('kind')})")
     hours = aggregate(scored, [*_TABLE, "hour", "n_changes"], top="max(struct(score, signal, observed, expected))")
     return hours.selectExpr(
         *_TABLE,
@@ -72,3 +46,37 @@ def unusual_hours(feed: DataFrame, tables: Sequence[SourceTable], threshold: flo
         "top.score",
         f"top.score > {threshold} AS is_unusual",
     )
+
+
+def _signal_counts(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    changes = with_differences(with_reason(of_tables(feed, tables), tables), tables, "op = 'u' AND reason IS NULL")
+    distinct = once(pick(changes, "seq", *_TABLE, "op", hour=_HOUR, columns="coalesce(differences.col_name, array())"))
+    alike = aggregate(distinct, [*_TABLE, "hour", "op", "columns"], n="count(*)")
+    signals = "concat(array('volume', concat('op:', op)), transform(columns, name -> concat('column:', name)))"
+    counts = aggregate(extend(alike, signal=f"explode({signals})"), [*_TABLE, "hour", "signal"], observed="sum(n)")
+    return extend(counts, kind="substring_index(signal, ':', 1)")
+
+
+def _with_expected(counts: DataFrame) -> DataFrame:
+    def count_of(signal: str, *within: str) -> str:
+        return f"sum(if(signal = '{signal}', observed, 0)) {_over(*within)}"
+
+    def base(*within: str) -> str:
+        """What a signal is a share of: the updates for a column, and otherwise all changes."""
+        return f"if(kind = 'column', {count_of('op:u', *within)}, {count_of('volume', *within)})"
+
+    based = extend(
+        counts,
+        n_changes=count_of("volume", "hour"),
+        base=base("hour"),
+        overall_share=f"sum(observed) {_over('signal')} / {base()}",
+        typical=f"median(observed) {_over('signal', _HOUR_OF_DAY)}",
+    )
+    weekday_level = f"median(observed / typical) {_over('signal', _WEEKDAY)}"
+    # The median share is over the hours that have the signal, so for a rare one the overall share is lower.
+    share = f"least(median(observed / base) {_over('signal')}, 2 * overall_share)"
+    return extend(based, expected=f"if(kind = 'volume', typical * {weekday_level}, base * {share})")
+
+
+def _over(*within: str) -> str:
+    return f"OVER (PARTITION BY {', '.join([*_TABLE, *within])})"

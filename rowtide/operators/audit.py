@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from rowtide.catalog import SourceTable, by_layout
+from rowtide.catalog import Mark, SourceTable, by_layout
 from rowtide.functions import wire
 from rowtide.functions.binary import base64_text
 from rowtide.functions.images import parsed
@@ -17,7 +17,6 @@ from rowtide.operators.changelog import AFTER, BEFORE, IS_AFTER, IS_BEFORE, LOG_
 from rowtide.operators.ordered import KeyOrder, highest, lowest, nearest
 from rowtide.operators.rows import aggregate, extend, pick, union, unpack
 from rowtide.operators.validation import valid_changes
-from rowtide.sources.snapshots import Mark
 
 
 def field_changes(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:

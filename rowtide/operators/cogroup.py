@@ -36,7 +36,7 @@ class LineCogroup:
 
     def sessions(self, lines: DataFrame) -> DataFrame:
         """The sessions of stored, parsed lines, as input for ``final`` and ``running``."""
-        return self.summary.merge(self.pieces(lines), stored=True)
+        return self.summary.merge(self.pieces(lines))
 
     def final(self, sessions: DataFrame) -> DataFrame:
         """One row per session with its bounds, ``left_values`` and ``right_values``. Either may be empty."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from rowtide.catalog import SourceTable
 from rowtide.functions.images import parsed
-from rowtide.functions.sql import ident
+from rowtide.functions.sql import array, ident
 from rowtide.functions.temporal import SECOND_MICROS, floor_to, window_micros
 from rowtide.operators.capture import of_tables
 from rowtide.operators.changelog import IS_AFTER, deciding_images, to_changelog
@@ -118,16 +118,15 @@ class MasterDetail:
 
         Pairs are counted from the two sides' counts per key and window; none is built.
         """
-        sizes = f"explode(array({', '.join(map(str, dict.fromkeys(window_seconds)))}))"
+        sizes = f"explode({array(dict.fromkeys(window_seconds))})"
         finest = window_micros("arrived_at", math.gcd(*window_seconds))
-        images = pick(
-            self.split(valid), "seq", "sub_seq", "join_key", is_master="side = 'master'", at=finest
-        ).distinct()
-        in_windows = extend(
-            extend(images, window_seconds=sizes), start=floor_to("at", f"window_seconds * {SECOND_MICROS}L")
-        )
+        images = pick(self.split(valid), "seq", "sub_seq", "join_key", is_master="side = 'master'", at=finest)
+        per_size = extend(images.distinct(), window_seconds=sizes)
         cells = aggregate(
-            in_windows, ["window_seconds", "join_key", "start"], m="count_if(is_master)", n="count_if(NOT is_master)"
+            extend(per_size, start=floor_to("at", f"window_seconds * {SECOND_MICROS}L")),
+            ["window_seconds", "join_key", "start"],
+            m="count_if(is_master)",
+            n="count_if(NOT is_master)",
         )
         # An empty cell per size, so that every size is reported even when the log has no images.
         empty_cells = pick(valid.sparkSession.range(1, numPartitions=1), window_seconds=sizes, m="0L", n="0L")

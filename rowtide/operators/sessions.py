@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rowtide.functions.sql import ident, idents
+from rowtide.functions.sql import ident
 from rowtide.functions.temporal import SECOND_MICROS
 from rowtide.operators.ordered import KeyOrder, highest
 from rowtide.operators.rows import aggregate, pick, update
@@ -52,11 +52,17 @@ class SessionSummary:
         micros = f"unix_micros({ident(arrived_at)})"
         return pick(events, **values, **{START: micros, LAST: micros}, event_id=event_id)
 
-    def merge(self, pieces: DataFrame, *, stored: bool = False) -> DataFrame:
-        """One row per session and grain. Pieces exactly one gap apart still share a session."""
-        tie_break = f"xxhash64({idents(['event_id', *self.grain])})"
-        in_order = KeyOrder.of(update(pieces, event_id=tie_break), [self.key], [START, "event_id"], stored=stored)
+    def merge(self, pieces: DataFrame) -> DataFrame:
+        """Stored or cached pieces as one row per session and grain."""
+        return self.combine(self.place(pieces))
+
+    def place(self, pieces: DataFrame) -> DataFrame:
+        """Move each stored or cached piece's start to its session's. Pieces exactly one gap apart share a session."""
+        in_order = KeyOrder.of(pieces, [self.key], [START, "event_id"], stored=True)
         opening = f"if(_reach + {self.gap_micros} >= {START}, NULL, {START})"
-        placed = in_order.earlier(_reach=highest(LAST)).earlier(_opened=highest(opening)).rows
-        in_sessions = update(placed, **{START: f"coalesce({opening}, _opened)"})
-        return aggregate(in_sessions, self.row_key, **{LAST: f"max({LAST})"}, **self.measures)
+        scanned = in_order.earlier(_reach=highest(LAST)).earlier(_opened=highest(opening)).rows
+        return update(scanned, **{START: f"coalesce({opening}, _opened)"}).drop("_reach", "_opened")
+
+    def combine(self, placed: DataFrame) -> DataFrame:
+        """Merge the pieces that have the same start, key and grain."""
+        return aggregate(placed, self.row_key, **{LAST: f"max({LAST})"}, **self.measures)

@@ -8,14 +8,16 @@ decides only where rows are processed, never which rows come out.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide import settings
-from rowtide.functions.sql import ident, idents, is_in
+from rowtide.functions.sql import case, ident, idents, is_in
 from rowtide.operators.rows import aggregate, extend, pick
 from rowtide.workspace import checkpointed, measured
 
@@ -28,18 +30,25 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 class HotKeys:
     """Keys with too many rows for one task, known by their hash."""
 
-    hashes: tuple[int, ...] = ()
-    key_types: tuple[str, ...] = ()
-    ways: int = 1
-    """How many parts each of them is split into."""
+    hashes_by_ways: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    """For each number of parts, the keys that are split into that many."""
+    key_types: Sequence[str] = ()
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.hashes_by_ways)
 
     def hold(self, keys: Sequence[str]) -> str:
-        """The condition that a row has a hot key, also where its key columns are of other types."""
-        alike = ", ".join(f"try_cast({ident(key)} AS {key_type})" for key, key_type in zip(keys, self.key_types))
-        return is_in(f"xxhash64({alike})", self.hashes)
+        """The condition that a row has a hot key."""
+        return is_in(self._hash(keys), chain.from_iterable(self.hashes_by_ways.values()))
+
+    def ways(self, keys: Sequence[str]) -> str:
+        """The number of parts that a row's key is split into."""
+        return case(((is_in(self._hash(keys), hashes), str(ways)) for ways, hashes in self.hashes_by_ways.items()), "1")
+
+    def _hash(self, keys: Sequence[str]) -> str:
+        """The other side of a join may have the keys in other types, which would hash differently."""
+        alike = (f"try_cast({ident(key)} AS {key_type})" for key, key_type in zip(keys, self.key_types))
+        return f"xxhash64({', '.join(alike)})"
 
 
 def find_hot_keys(
@@ -52,13 +61,13 @@ def find_hot_keys(
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sample = pick(rows.sample(fraction, seed=0), key=f"xxhash64({idents(keys)})")
     counts = aggregate(sample, ["key"], n="count(*)").where(f"n > {limit * fraction}")
-    heaviest = counts.orderBy(F.desc("n")).limit(_MOST_HOT_KEYS).collect()
-    if not heaviest:
-        return HotKeys()
-    # Parts are made smaller than the limit, because several may hash to the same task.
-    ways = 4 * min(math.ceil(heaviest[0].n / (limit * fraction)), settings.shuffle_partitions(rows.sparkSession))
-    key_types = tuple(rows.schema[key].dataType.simpleString() for key in keys)
-    return HotKeys(tuple(row.key for row in heaviest), key_types, ways)
+    most_ways = 4 * settings.shuffle_partitions(rows.sparkSession)
+    hashes_by_ways = defaultdict(list)
+    for key_hash, n_sampled in counts.orderBy(F.desc("n")).limit(_MOST_HOT_KEYS).collect():
+        # Parts are made at most a quarter of the limit, because several may hash to the same task.
+        ways = 2 ** math.ceil(math.log2(4 * n_sampled / (limit * fraction)))
+        hashes_by_ways[min(ways, most_ways)].append(key_hash)
+    return HotKeys(hashes_by_ways, [rows.schema[key].dataType.simpleString() for key in keys])
 
 
 def settle(rows: DataFrame, keys: Sequence[str], stored: bool = False) -> tuple[DataFrame, HotKeys]:
@@ -136,7 +145,7 @@ def _scatter(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each hot row one salt and its partners all of them. A retried task picks the same salts."""
-    ways = f"if({hot.hold(keys)}, {hot.ways}, 1)"
+    ways = hot.ways(keys)
     return (
         extend(rows, **{salt: f"pmod(hash(spark_partition_id(), {idents(rows.columns)}), {ways})"}),
         extend(partners, **{salt: f"explode(sequence(0, {ways} - 1))"}),

@@ -8,11 +8,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from rowtide.catalog import SourceTable
+from rowtide.ddl import Layout, Statement, TrackedColumn
 from rowtide.functions.images import parsed, without_misfits
 from rowtide.functions.sql import case, ident, literal
 from rowtide.functions.temporal import wall_clock_as_utc
 from rowtide.operators.rows import extend
-from rowtide.sources.ddl import Layout, Statement, TrackedColumn
 
 
 class TableTimeline:

@@ -10,7 +10,7 @@ from rowtide.operators import capture, changelog
 from rowtide.operators.columns import widen_decimals
 from rowtide.operators.replay import compact_log
 from rowtide.operators.rows import extend, pick
-from rowtide.operators.validation import screen
+from rowtide.operators.validation import screen, with_reason
 from rowtide.plans.billing import ACCOUNTS, BILLS, CONTRACTS, DATABASE, BillingRun
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.batch_table import BatchTable
@@ -86,11 +86,10 @@ def conform_source_types(spark: SparkSession, folder: str) -> DataFrame:
     run = BillingRun(spark, folder)
     table = run.payments
     changes = capture.skip_operations(envelopes_of(run.read("wire_messages")).where(table.condition))
-    valid, rejected = screen(checkpointed(changes.drop("payload")), [table])
-    run.quarantine(["msg_no"]).insert(rejected)
-    return changelog.typed_changelog(valid, table).where(changelog.IS_AFTER).selectExpr(
-        "_msg_no AS msg_no", *table.column_names
-    )
+    judged = checkpointed(with_reason(changes.drop("payload"), [table]))
+    run.quarantine(["msg_no"]).insert(judged.where("reason IS NOT NULL"))
+    rows = changelog.typed_changelog(judged.where("reason IS NULL"), table).where(changelog.IS_AFTER)
+    return rows.selectExpr("_msg_no AS msg_no", *table.column_names)
 
 
 def conform_to_target(spark: SparkSession, folder: str) -> DataFrame:

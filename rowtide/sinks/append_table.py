@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from rowtide.filesystem import Folder, escape_glob
 from rowtide.operators.rows import pick
 from rowtide.operators.skew import range_covering
-from rowtide.sinks.batch_table import BatchTable
+from rowtide.sinks.batch_table import BatchTable, Fold
 
 
 def unseen(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], stamp: str) -> DataFrame:
@@ -22,7 +22,7 @@ def unseen(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], stamp
     distinct = rows.dropDuplicates(list(keys))
     if stored is None:
         return distinct
-    known = pick(stored.where(range_covering(rows, stamp)), *keys)
+    known = pick(stored.where(range_covering(rows, stamp)), *keys).distinct()
     return pick(distinct.join(known, list(keys), "anti"), *rows.columns)
 
 
@@ -62,8 +62,8 @@ class AppendTable:
 class Journal(BatchTable):
     """Remembers which rows each batch brought for the first time, for jobs that must not count twice."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], stamp: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], stamp: str, fold: Fold = lambda rows: rows):
+        super().__init__(spark, path, fold)
         self._keys = keys
         self._stamp = stamp
 

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from rowtide import settings
 from rowtide.filesystem import Folder, escape_glob
 
+Fold = Callable[[DataFrame], DataFrame]
+
 _PART_NAME = re.compile(r"(part-(\d+)-(\d+)-[0-9a-f]+-(.*))/_SUCCESS")
 
 # Compaction takes in an older part only if it is at most this many times the size of the newer ones.
@@ -36,13 +38,7 @@ class BatchTable:
     overwritten. A batch is known by its label: written again after a failure, it is found and skipped.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        file_format: str = "parquet",
-    ):
+    def __init__(self, spark: SparkSession, path: str, fold: Fold = lambda rows: rows, file_format: str = "parquet"):
         """``fold`` combines the rows of several parts; it must give the same result when done in stages."""
         self.spark = spark
         self.folder = Folder(spark, path)

@@ -17,16 +17,19 @@ _OBJECT = f"if(startswith(_text, '{{'), {members('_text')}, NULL)"
 _JSON_TEXT = "if(_text = 'null', NULL, _text)"
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, *, binlog_positions: bool = False) -> DataFrame:
     """Give messages (``msg_no``, ``arrived_at``, ``payload``) the columns of a feed, and ``is_envelope``.
 
     An envelope is a JSON object with ``source.db``, ``source.table``, ``source.pos``, ``ts_ms`` and an
     ``op`` or ``ddl``. Its images are cut out of the payload as they stand. Null payloads, which follow
     deletes, are dropped. Snapshot reads share one position, so here ``seq`` does not identify an event.
+
+    ``seq`` is ``source.pos``. With ``binlog_positions`` it is put together from MySQL's three-part position
+    instead, as the number of ``source.file`` times 2^44, plus ``source.pos`` times 2^12, plus ``source.row``.
     """
     columns = struct(
         {
-            "seq": _field("_source", "pos", _INTEGER),
+            "seq": _binlog_position() if binlog_positions else _field("_source", "pos", _INTEGER),
             "db_name": _field("_source", "db", _STRING),
             "table_name": _field("_source", "table", _STRING),
             "op": _field("_envelope", "op", _STRING),
@@ -43,9 +46,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return extend(parsed, is_envelope=" AND ".join(f"{value} IS NOT NULL" for value in needed))
 
 
-def envelopes_of(messages: DataFrame) -> DataFrame:
+def envelopes_of(messages: DataFrame, *, binlog_positions: bool = False) -> DataFrame:
     """The messages that are envelopes, as a feed."""
-    return parse_messages(messages).where("is_envelope").drop("is_envelope")
+    return parse_messages(messages, binlog_positions=binlog_positions).where("is_envelope").drop("is_envelope")
+
+
+def _binlog_position() -> str:
+    file_number = _field("_source", "file", f"try_cast(substring_index({_STRING}, '.', -1) AS bigint)")
+    offset, row = (_field("_source", name, _INTEGER) for name in ("pos", "row"))
+    return f"{file_number} * {2**44} + {offset} * {2**12} + coalesce({row}, 0)"
 
 
 def _field(fields: str, name: str, reading: str) -> str:

@@ -7,9 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide import settings
-from rowtide.catalog import Catalog, SourceTable
+from rowtide.catalog import Catalog, Mark, SourceTable
 from rowtide.filesystem import escape_glob
-from rowtide.sources.snapshots import Mark
 
 FEED_SCHEMA = (
     "seq bigint, txn_id bigint, db_name string, table_name string, op string, row_id bigint, before_image string, "

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from rowtide.catalog import Catalog, SourceTable
+from rowtide.catalog import Catalog, Mark, SourceTable
 from rowtide.functions.json_encode import json_object
 from rowtide.functions.sql import any_of, ident, literal
 from rowtide.functions.wire import is_integer, lake_value, wire_value
@@ -17,18 +16,6 @@ from rowtide.operators.rows import pick, union
 from rowtide.operators.validation import valid_changes
 
 
-@dataclass(frozen=True)
-class Mark:
-    """Where the log stood just before a snapshot was read.
-
-    The snapshot holds every change up to ``seq``. It may show later ones too, which does no harm:
-    replaying them sets the same rows again.
-    """
-
-    seq: int
-    micros: int
-
-
 class SnapshotSource(Protocol):
     """A database whose tables can be read in bulk."""
 

@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.catalog import SourceTable
+from rowtide.catalog import Mark, SourceTable
 from rowtide.operators.changelog import IS_BEFORE, deciding_images
 from rowtide.operators.rows import pick
 from rowtide.operators.validation import with_reason
 from rowtide.sinks.keyed_table import upserts
-from rowtide.sources.snapshots import Mark, SnapshotSource, snapshot_images
+from rowtide.sources.snapshots import SnapshotSource, snapshot_images
 from rowtide.streaming.progress import Progress
 from rowtide.workspace import cached, in_parallel
 

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.catalog import SourceTable
+from rowtide.catalog import Mark, SourceTable
+from rowtide.ddl import create_statement
 from rowtide.functions.images import parsed
 from rowtide.functions.sql import ident, literal
 from rowtide.operators.changelog import BEFORE, SNAPSHOT, to_changelog
@@ -17,8 +18,7 @@ from rowtide.operators.timeline import TableTimeline
 from rowtide.operators.validation import reason_for
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.keyed_table import DELETED, POSITION, KeyedTable, upserts
-from rowtide.sources.ddl import create_statement
-from rowtide.sources.snapshots import Mark, SnapshotSource, above_marks, read_envelopes
+from rowtide.sources.snapshots import SnapshotSource, above_marks, read_envelopes
 from rowtide.streaming.changes import load_snapshots, snapshot_upserts
 from rowtide.streaming.mirror import check_mirrorable, mirror_path
 from rowtide.streaming.progress import Progress

@@ -14,7 +14,7 @@ from rowtide.operators.capture import SKIP_DELETES, of_tables, row_changes, sche
 from rowtide.operators.changelog import iso_changelog, to_changelog
 from rowtide.operators.rows import aggregate, extend, pick, union
 from rowtide.operators.validation import screen
-from rowtide.sinks.append_table import AppendTable, Journal
+from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.batch_table import BatchTable
 from rowtide.sources.envelopes import envelopes_of, parse_messages
 from rowtide.streaming.changes import ChangeBatch, follow_changes
@@ -57,19 +57,15 @@ def export_iso_changelog(
     skipped_ops: Collection[str] = SKIP_DELETES,
 ) -> StreamingQuery:
     """Publish the tables' valid changes as a changelog whose images spell dates and times as ISO text."""
-    journal = Journal(progress.spark, progress.state_path("seen"), ["seq"], "arrived_micros")
+    journal = progress.journal("seen", ["seq"], "arrived_micros")
 
     def apply(batch: ChangeBatch) -> None:
         changes = extend(batch.changes, **_ARRIVAL)
-        fresh = {table: journal.unseen(changes.where(table.condition), batch.label) for table in tables}
-        exported = union(iso_changelog(rows, table) for table, rows in fresh.items())
-        in_parallel(
-            progress.spark,
-            [
-                partial(target.append, exported, batch.label),
-                partial(journal.append, pick(changes, "seq", *_ARRIVAL), batch.label),
-            ],
-        )
+        present = [table for table in tables if batch.has(table)] or tables[:1]
+        parts = (iso_changelog(journal.unseen(changes.where(table.condition), batch.label), table) for table in present)
+        export = partial(target.append, union(parts), batch.label)
+        note = partial(journal.append, pick(changes, "seq", *_ARRIVAL), batch.label)
+        in_parallel(progress.spark, [export, note])
 
     return follow_changes(of_tables(skip_operations(feed, skipped_ops), tables), tables, progress, apply)
 
@@ -88,11 +84,9 @@ def land_envelopes(
 
     def on_batch(rows: DataFrame, label: str) -> None:
         with cached(rows):
-            envelopes = pick(rows.where("is_envelope"), *columns)
+            land = partial(target.append, pick(rows.where("is_envelope"), *columns), label)
             rejected = pick(rows.where("NOT is_envelope"), "msg_no", "arrived_at", "payload", reason="'no_envelope'")
-            in_parallel(
-                progress.spark, [partial(target.append, envelopes, label), partial(quarantine.insert, rejected)]
-            )
+            in_parallel(progress.spark, [land, partial(quarantine.insert, rejected)])
 
     return progress.follow(parse_messages(messages).where(f"NOT is_envelope OR ({wanted})"), on_batch)
 
@@ -103,35 +97,25 @@ class Deliveries:
     Two messages are the same if their text is, which is told by its SHA-256 digest. There is no time limit.
     """
 
-    _MERGES = {"first": "min(first)", "n_deliveries": "sum(n_deliveries)", "last_msg_no": "max(last_msg_no)"}
-
     def __init__(self, path: str, progress: Progress):
         self.envelopes = AppendTable(progress.spark, path, ["seq", "digest"])
         self._counts = BatchTable(progress.spark, progress.state_path("deliveries"), self._merged)
         self._progress = progress
 
     def follow(self, messages: DataFrame) -> StreamingQuery:
-        def on_batch(rows: DataFrame, label: str) -> None:
-            with cached(rows):
-                each = pick(
-                    rows, "seq", "digest", first="struct(msg_no, arrived_at)", n_deliveries="1L", last_msg_no="msg_no"
-                )
-                in_parallel(
-                    self._progress.spark,
-                    [
-                        partial(self.envelopes.insert, pick(rows, "seq", "digest", "payload")),
-                        partial(self._counts.append, self._merged(each), label),
-                    ],
-                )
-
-        digested = pick(
-            envelopes_of(messages), "msg_no", "arrived_at", "seq", "payload", digest="unhex(sha2(payload, 256))"
-        )
-        return self._progress.follow(digested, on_batch)
+        envelopes = pick(envelopes_of(messages), "msg_no", "arrived_at", "seq", "payload")
+        return self._progress.follow(extend(envelopes, digest="unhex(sha2(payload, 256))"), self._on_batch)
 
     def read(self) -> DataFrame:
         """Per envelope: its first delivery, its ``seq``, ``n_deliveries`` and ``last_msg_no``."""
-        return self._counts.read().selectExpr("first.*", "seq", "n_deliveries", "last_msg_no")
+        return self._counts.read().selectExpr("first.*", "seq", "n AS n_deliveries", "last AS last_msg_no")
+
+    def _on_batch(self, rows: DataFrame, label: str) -> None:
+        with cached(rows):
+            store = partial(self.envelopes.insert, pick(rows, "seq", "digest", "payload"))
+            each = pick(rows, "seq", "digest", first="struct(msg_no, arrived_at)", n="1L", last="msg_no")
+            in_parallel(self._progress.spark, [store, partial(self._counts.append, self._merged(each), label)])
 
-    def _merged(self, deliveries: DataFrame) -> DataFrame:
-        return aggregate(deliveries, ["seq", "digest"], **self._MERGES)
+    @staticmethod
+    def _merged(deliveries: DataFrame) -> DataFrame:
+        return aggregate(deliveries, ["seq", "digest"], first="min(first)", n="sum(n)", last="max(last)")

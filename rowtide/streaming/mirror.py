@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.catalog import Catalog, SourceTable
+from rowtide.catalog import Catalog, Mark, SourceTable
 from rowtide.filesystem import folder_name
 from rowtide.functions.sql import ident, literal
 from rowtide.operators.capture import SKIP_DELETES, matches_whole, row_changes, skip_operations
@@ -18,7 +18,7 @@ from rowtide.operators.rows import extend, pick
 from rowtide.operators.validation import reason_for
 from rowtide.sinks.keyed_table import BOOKKEEPING, DELETED, POSITION, KeyedTable, UpsertTarget, upserts
 from rowtide.sources.envelopes import parse_messages
-from rowtide.sources.snapshots import Mark, SnapshotSource, above_marks
+from rowtide.sources.snapshots import SnapshotSource, above_marks
 from rowtide.streaming.changes import ChangeBatch, follow_changes, load_snapshots, replayed, snapshot_upserts
 from rowtide.streaming.progress import Progress
 from rowtide.workspace import cached, in_parallel

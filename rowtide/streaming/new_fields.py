@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.catalog import SourceTable
+from rowtide.catalog import Mark, SourceTable
 from rowtide.functions.json_text import member, members, text_value
 from rowtide.functions.sql import array, ident, let, literal
 from rowtide.operators.capture import row_changes
 from rowtide.operators.changelog import IS_AFTER
 from rowtide.operators.rows import extend, pick
 from rowtide.sinks.keyed_table import BOOKKEEPING, DELETED, POSITION, KeyedTable
-from rowtide.sources.snapshots import Mark, SnapshotSource, above_marks
+from rowtide.sources.snapshots import SnapshotSource, above_marks
 from rowtide.streaming.changes import ChangeBatch, follow_changes, load_snapshots, replayed, snapshot_upserts
 from rowtide.streaming.progress import Progress
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators.capture import row_changes
-from rowtide.operators.rows import pick
+from rowtide.operators.rows import extend, pick
 from rowtide.operators.traffic import Rollup
-from rowtide.sinks.append_table import Journal
 from rowtide.sinks.batch_table import BatchTable
 from rowtide.streaming.progress import Progress
 from rowtide.workspace import in_parallel
@@ -22,19 +23,12 @@ class RollupTable(BatchTable):
         self._progress, self._rollup = progress, rollup
 
     def follow(self, feed: DataFrame) -> StreamingQuery:
-        journal = Journal(self.spark, self._progress.state_path("seen"), ["seq"], "arrived_micros")
+        journal = self._progress.journal("seen", ["seq"], "arrived_micros")
 
         def on_batch(changes: DataFrame, label: str) -> None:
-            partial_result = self._rollup.of(journal.unseen(changes, label))
-            in_parallel(
-                self.spark,
-                [
-                    lambda: self.append(partial_result, label),
-                    lambda: journal.append(pick(changes, "seq", "arrived_micros"), label),
-                ],
-            )
-
-        headers = ("seq", "txn_id", "db_name", "table_name", "committed_at", "arrived_at")
-        return self._progress.follow(
-            pick(row_changes(feed), *headers, arrived_micros="unix_micros(arrived_at)"), on_batch
-        )
+            add = partial(self.append, self._rollup.of(journal.unseen(changes, label)), label)
+            note = partial(journal.append, pick(changes, "seq", "arrived_micros"), label)
+            in_parallel(self.spark, [add, note])
+
+        headers = row_changes(feed).drop("before_image", "after_image", "ddl")
+        return self._progress.follow(extend(headers, arrived_micros="unix_micros(arrived_at)"), on_batch)

@@ -13,10 +13,9 @@ from rowtide.operators.capture import SKIP_DELETES, of_tables, skip_operations
 from rowtide.operators.changelog import IS_AFTER
 from rowtide.operators.cogroup import LineCogroup, ValueBalance, with_report
 from rowtide.operators.master_detail import MasterDetail
-from rowtide.operators.rows import aggregate, extend, latest, pick, union
+from rowtide.operators.rows import aggregate, extend, pick, union, update
 from rowtide.operators.sessions import LAST, START, SessionSummary
-from rowtide.operators.skew import KeySet, lookup
-from rowtide.sinks.append_table import Journal
+from rowtide.operators.skew import KeySet, lookup, salted_join, settle
 from rowtide.sinks.keyed_table import BOOKKEEPING, DELETED, KeyedTable
 from rowtide.sources.lines import both_sides, numbered, parse_lines
 from rowtide.streaming.changes import ChangeBatch, follow_changes
@@ -34,27 +33,42 @@ class SessionTable(KeyedTable):
         self._summary = summary
 
     def absorb(self, pieces: DataFrame, label: str) -> DataFrame:
-        """Merge a stored or cached batch of new pieces into the sessions, and return those that may have changed."""
+        """Merge a stored or cached batch of new pieces into the sessions, and return the rows that changed."""
         written = self.batch(label)
         if written is None:
-            revision = self._revision(pieces) if self.exists() else self._summary.merge(pieces, stored=True)
+            revision = self._revision(pieces) if self.exists() else self._summary.merge(pieces)
             written = self.upsert(revision, label, unique=True)
-        return written.where(f"NOT {DELETED}").drop(*BOOKKEEPING)
+        return _live(written)
 
     def _revision(self, pieces: DataFrame) -> DataFrame:
-        """The sessions near the new pieces merged with them, and deletes for those that now start earlier."""
-        nearby = checkpointed(self.versions(self._sessions_near(pieces)).where(f"NOT {DELETED}").drop(*BOOKKEEPING))
-        merged = extend(self._summary.merge(union([pieces, nearby]), stored=True), _is_live="TRUE")
-        revision = latest(union([merged, pick(nearby, *self.keys, _is_live="FALSE")]), self.keys, ["_is_live"])
-        return extend(revision, **{DELETED: "NOT _is_live"}).drop("_is_live")
-
-    def _sessions_near(self, pieces: DataFrame) -> KeySet:
+        """The rows that new pieces add to, and the move of those whose session now starts earlier.
+
+        A session's other rows are left alone, so one that never ends is not rewritten by every batch.
+        """
+        summary, session = self._summary, [START, self._summary.key]
+        placed = checkpointed(summary.place(union([pieces, extend(self._bounds_near(pieces), _old_start=START)])))
+        moves = pick(placed.where(f"_old_start != {START}"), summary.key, _new_start=START, **{START: "_old_start"})
+        leaving, hot = settle(self._rows_with(pick(moves, *session)), session)
+        moved = update(salted_join(leaving, moves, session, "inner", hot), **{START: "_new_start"})
+        additions = union([placed.where("_old_start IS NULL"), moved])
+        revised = summary.combine(union([additions, self._rows_with(pick(additions, *self.keys))]))
+        return union([extend(revised, **{DELETED: "FALSE"}), pick(leaving, *self.keys, **{DELETED: "TRUE"})])
+
+    def _bounds_near(self, pieces: DataFrame) -> DataFrame:
+        """The first and last arrival of each stored session that the pieces of its key may reach."""
         key, gap = self._summary.key, self._summary.gap_micros
         reach = aggregate(pieces, [key], _low=f"min({START}) - {gap}", _high=f"max({LAST}) + {gap}")
         reach, span = measured(checkpointed, reach, low="coalesce(min(_low), 0)", high="coalesce(max(_high), 0)")
         recent = pick(self.stored(), key, START, LAST).where(f"{LAST} >= {span['low']} AND {START} <= {span['high']}")
         near = lookup(recent, reach, [key], "inner", stored=True).where(f"{LAST} >= _low AND {START} <= _high")
-        return KeySet(pick(near, key, START), range_of=START)
+        return checkpointed(aggregate(near, [START, key], **{LAST: f"max({LAST})"}))
+
+    def _rows_with(self, values: DataFrame) -> DataFrame:
+        return _live(self.versions(KeySet(values, range_of=START)))
+
+
+def _live(versions: DataFrame) -> DataFrame:
+    return versions.where(f"NOT {DELETED}").drop(*BOOKKEEPING)
 
 
 def follow_lines(
@@ -124,7 +138,7 @@ class EditSessions:
     def follow(self, feed: DataFrame, skipped_ops: Collection[str] = SKIP_DELETES) -> StreamingQuery:
         pair, progress = self._pair, self._progress
         (detail_key,) = pair.detail.keys
-        journal = Journal(progress.spark, progress.state_path("seen"), ["event_id"], START)
+        journal = progress.journal("seen", ["event_id"], START)
 
         def pieces(images: DataFrame, **values: str) -> DataFrame:
             return self._summary.pieces(images.where(IS_AFTER), "_arrived_at", "_seq", n_changes="1L", **values)

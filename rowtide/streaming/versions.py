@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.catalog import SourceTable
+from rowtide.catalog import Mark, SourceTable
 from rowtide.functions.sql import ident
 from rowtide.operators.capture import row_changes
 from rowtide.operators.changelog import IS_AFTER
@@ -13,7 +13,7 @@ from rowtide.operators.ordered import KeyOrder, nearest
 from rowtide.operators.rows import extend, pick, union
 from rowtide.operators.skew import KeySet
 from rowtide.sinks.keyed_table import DELETED, KeyedTable, upserts
-from rowtide.sources.snapshots import Mark, SnapshotSource, above_marks, snapshot_images
+from rowtide.sources.snapshots import SnapshotSource, above_marks, snapshot_images
 from rowtide.streaming.changes import ChangeBatch, follow_changes, load_snapshots
 from rowtide.streaming.progress import Progress
 from rowtide.workspace import checkpointed, measured

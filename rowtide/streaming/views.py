@@ -10,16 +10,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.catalog import SourceTable
+from rowtide.catalog import Mark, SourceTable
 from rowtide.functions.sql import ident
 from rowtide.operators.capture import row_changes
 from rowtide.operators.rows import aggregate, extend, pick, union
-from rowtide.operators.skew import KeySet, lookup
+from rowtide.operators.skew import KeySet, salted_join, settle
 from rowtide.sinks.keyed_table import DELETED, KeyedTable, upserts
-from rowtide.sources.snapshots import Mark, SnapshotSource, above_marks
+from rowtide.sources.snapshots import SnapshotSource, above_marks
 from rowtide.streaming.changes import ChangeBatch, follow_changes, load_snapshots, replayed, snapshot_upserts
 from rowtide.streaming.progress import Progress
-from rowtide.workspace import checkpointed, in_parallel
+from rowtide.workspace import in_parallel
 
 
 @dataclass(frozen=True)
@@ -72,11 +72,11 @@ def maintain_join(
     def joined(affected: KeySet | None) -> DataFrame:
         rows = pick(copies[root.table].versions(affected), *root.columns, DELETED)
         for child, parent in pairwise(chain):
-            rows = checkpointed(rows)
+            rows, hot = settle(rows, [child.foreign_key])
             named = affected and KeySet(pick(rows, **{parent.key: ident(child.foreign_key)}))
             parents = copies[parent.table].versions(named).where(f"NOT {DELETED}")
             parents = pick(parents, *parent.columns, **{child.foreign_key: ident(parent.key)})
-            rows = lookup(rows, parents, [child.foreign_key], "left", stored=True)
+            rows = salted_join(rows, parents, [child.foreign_key], "left", hot)
         return pick(rows, *(name for link in chain for name in link.columns), DELETED)
 
     def apply(batch: ChangeBatch) -> None:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.catalog import SourceTable
+from rowtide.catalog import Mark, SourceTable
 from rowtide.functions.sql import ident
 from rowtide.functions.temporal import SECOND_MICROS
 from rowtide.operators.capture import SKIP_DELETES, of_tables, skip_operations
@@ -17,10 +17,9 @@ from rowtide.operators.columns import conformed
 from rowtide.operators.master_detail import CELL, DETAIL_ORDER, MASTER_ORDER, MasterDetail
 from rowtide.operators.rows import extend, latest, pick, union
 from rowtide.operators.skew import join_in_blocks, lookup, range_covering
-from rowtide.sinks.append_table import Journal
 from rowtide.sinks.batch_table import BatchTable
 from rowtide.sinks.keyed_table import UpsertTarget, upserts
-from rowtide.sources.snapshots import Mark, SnapshotSource, above_marks, snapshot_images
+from rowtide.sources.snapshots import SnapshotSource, above_marks, snapshot_images
 from rowtide.streaming.changes import ChangeBatch, follow_changes, load_snapshots
 from rowtide.streaming.progress import Progress
 from rowtide.workspace import in_parallel
@@ -39,31 +38,31 @@ def sync_wide_table(
     *,
     snapshots: SnapshotSource | None = None,
     skipped_ops: Collection[str] = SKIP_DELETES,
+    echo: bool = False,
 ) -> StreamingQuery:
     """Upsert into an existing table the merged rows of master and detail images that share a window.
 
     The target dictates the columns, and a paired row is replaced whole. If deletes are let through, a
     pair with a deleted side removes the row. Without ``snapshots`` the whole log is followed. A window
-    never closes: an image that comes late, or after a restart, still meets its partners.
+    never closes: an image that comes late, or after a restart, still meets its partners. ``echo`` also
+    prints the first merged rows of each batch.
     """
     schema = target.schema
-    latest_per_cell = partial(latest, keys=CELL, order=MASTER_ORDER)
+    forget = partial(progress.without_forgotten, arrival_micros="_window")
     seen = {
-        pair.master: BatchTable(progress.spark, progress.state_path("masters"), latest_per_cell),
-        pair.detail: BatchTable(progress.spark, progress.state_path("details")),
+        pair.master: BatchTable(progress.spark, progress.state_path("masters"), lambda rows: _deciding(forget(rows))),
+        pair.detail: BatchTable(progress.spark, progress.state_path("details"), forget),
     }
 
-    def remember(table: SourceTable, images: DataFrame, label: str | None = None) -> DataFrame:
-        cells = pair.in_cells(images, table, schema.names)
-        # Only a cell's latest master can win a row, so all pairs are never formed.
-        return seen[table].append(latest_per_cell(cells) if table == pair.master and label else cells, label)
-
     def publish(pairs: DataFrame, label: str | None = None) -> None:
-        deleted = "_master_deleted OR _detail_deleted"
-        target.upsert(upserts(pairs, conformed(pairs, schema), PAIR_POSITION, deleted), label)
+        rows = upserts(pairs, conformed(pairs, schema), PAIR_POSITION, deleted="_master_deleted OR _detail_deleted")
+        target.upsert(rows, label)
+        if echo:
+            rows.show()
 
     def load(table: SourceTable, rows: DataFrame, mark: Mark) -> None:
-        remember(table, snapshot_images(rows, table, mark, pair.columns_for(table, schema.names)))
+        images = snapshot_images(rows, table, mark, pair.columns_for(table, schema.names))
+        seen[table].append(pair.in_cells(images, table, schema.names))
 
     def join_snapshots(marks: Mapping[SourceTable, Mark]) -> None:
         if len({mark.micros // (pair.window_seconds * SECOND_MICROS) for mark in marks.values()}) == 1:
@@ -72,7 +71,8 @@ def sync_wide_table(
     def apply(batch: ChangeBatch) -> None:
         def arrivals(table: SourceTable) -> DataFrame:
             images = batch.images(table, pair.columns_for(table, schema.names), also_by=[pair.join_column(table)])
-            return remember(table, images, batch.label)
+            cells = pair.in_cells(images, table, schema.names)
+            return seen[table].append(_deciding(cells) if table == pair.master else cells, batch.label)
 
         masters, details = _candidates(seen, arrivals, batch)
         publish(lookup(details, masters, CELL, "inner", stored=True).where(_EITHER_IS_NEW), batch.label)
@@ -91,8 +91,8 @@ def join_in_windows(
     Each pair is written once, with both positions, ``window_start`` and the merged row's ``columns``.
     """
     seen = {
-        pair.master: Journal(progress.spark, progress.state_path("masters"), MASTER_ORDER, "_window"),
-        pair.detail: Journal(progress.spark, progress.state_path("details"), DETAIL_ORDER, "_window"),
+        pair.master: progress.journal("masters", MASTER_ORDER, "_window"),
+        pair.detail: progress.journal("details", DETAIL_ORDER, "_window"),
     }
     output = {name.lstrip("_"): name for name in (*MASTER_ORDER, *DETAIL_ORDER)}
     output |= {"window_start": "timestamp_micros(_window)"} | {name: ident(name) for name in columns}
@@ -108,6 +108,11 @@ def join_in_windows(
     return follow_changes(of_tables(feed, pair.tables), pair.tables, progress, apply)
 
 
+def _deciding(masters: DataFrame) -> DataFrame:
+    """Only a cell's latest master can win a wide row, so that job never has to form all pairs."""
+    return latest(masters, CELL, MASTER_ORDER)
+
+
 def _candidates(
     seen: Mapping[SourceTable, BatchTable], arrivals: Callable[[SourceTable], DataFrame], batch: ChangeBatch
 ) -> tuple[DataFrame, DataFrame]:

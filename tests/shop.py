@@ -8,9 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowtide.catalog import Catalog, SourceColumn, SourceTable
+from rowtide.catalog import Catalog, Mark, SourceColumn, SourceTable
 from rowtide.sources.files import FEED_SCHEMA, parquet_stream
-from rowtide.sources.snapshots import Mark
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from rowtide.operators import columns
-from rowtide.plans import columns as plans
+from rowtide.plans import columns
+from rowtide.plans.columns import encode_decimal_binary, rows_to_json, server_time_to_utc
 from tests.support import dicts, query, settings, tuples
 
 
@@ -55,7 +56,7 @@ def test_decimals_and_bytes_are_encoded_exactly(spark, folder, ansi):
         for row in query(folder, "FROM wallet_rows")
     ]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        assert by_id(dicts(plans.encode_decimal_binary(spark, folder))) == by_id(expected)
+        assert by_id(dicts(encode_decimal_binary(spark, folder))) == by_id(expected)
 
 
 def test_rows_become_compact_json_in_wire_form(spark, folder):
@@ -70,7 +71,7 @@ def test_rows_become_compact_json_in_wire_form(spark, folder):
         attrs = None if row["attrs"] is None else as_map(row["attrs"])
         return wire_json(row | {"attrs": attrs, "caps": row["caps"] and list(as_map(row["caps"]).items())})
 
-    assert tuples(plans.rows_to_json(spark, folder)) == sorted(
+    assert tuples(rows_to_json(spark, folder)) == sorted(
         (row["id"], image(row)) for row in query(folder, "FROM wallet_rows")
     )
 
@@ -85,7 +86,7 @@ def test_wall_clocks_take_the_offset_before_a_clock_change(spark, folder, zone):
         }
         for row in query(folder, "FROM wallet_rows")
     ]
-    assert by_id(dicts(plans.server_time_to_utc(spark, folder, zone))) == by_id(expected)
+    assert by_id(dicts(server_time_to_utc(spark, folder, zone))) == by_id(expected)
 
 
 @pytest.mark.parametrize(

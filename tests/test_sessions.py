@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from rowtide.operators.cogroup import LineCogroup
+from rowtide.operators.cogroup import LineCogroup, ValueBalance
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sources.files import LINES_SCHEMA
 from rowtide.sources.lines import both_sides, parse_lines
@@ -69,6 +69,17 @@ def test_a_late_line_bridges_two_sessions_once_and_leaves_others_alone(sides, pr
     ) == [("k", False), ("k", True)]
 
 
+def test_a_session_that_goes_on_rewrites_only_the_values_that_came_again(sides, progress):
+    left, right = sides
+    balance = ValueBalance()
+    for side, lines in ((left, [line(0, "k,a"), line(20, "k,b"), line(40, "k,c")]), (right, [line(60, "k,a")])):
+        side.deliver(*lines)
+        track_line_sessions(left.stream, right.stream, balance, progress)
+    sessions = SessionTable(progress, balance.summary)
+    assert tuples(balance.unmatched(sessions.read()).select("line_value")) == [("b",), ("c",)]
+    assert tuples(sessions.batch(sessions.parts()[-1].label).select("line_value", "n_left", "n_right")) == [("a", 1, 1)]
+
+
 def test_running_results_of_a_session_that_spans_several_chunks(spark):
     sides = ["left" if number % 3 else "right" for number in range(700)]
     rows = [(side, number, at(number), "k", str(number)) for number, side in enumerate(sides)]

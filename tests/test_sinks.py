@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from datetime import date
 
 import duckdb
@@ -113,6 +114,14 @@ def test_a_journal_gives_a_repeated_batch_the_same_answer(spark, tmp_path):
         assert tuples(journal.unseen(spark.range(2, 6), "second")) == [(4,), (5,)]
 
 
+def test_a_job_with_limited_memory_forgets_only_what_is_older(spark, progress):
+    journal = replace(progress, memory_seconds=10).journal("seen", ["micros"], "micros")
+    for second in (0, 5, 15):
+        journal.record(spark.sql(f"SELECT {second * 1_000_000}L AS micros"), f"batch-{second}")
+    journal.compact()
+    assert tuples(journal.stored()) == [(5_000_000,), (15_000_000,)]
+
+
 def test_running_days_again_replaces_only_their_folders(spark, tmp_path):
     first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
     path, schema = str(tmp_path / "daily"), "value string, day date"

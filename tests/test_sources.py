@@ -1,3 +1,4 @@
+import json
 import uuid
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -12,6 +13,7 @@ from rowtide.operators.validation import valid_changes
 from rowtide.plans.billing_sql import WITH_ENVELOPES
 from rowtide.plans.feeds import raw_envelope_feed
 from rowtide.sinks.keyed_table import KeyedTable
+from rowtide.sources.envelopes import envelopes_of
 from rowtide.sources.jdbc import JdbcSource, connect
 from rowtide.sources.snapshots import snapshot_envelopes
 from rowtide.streaming.mirror import sync_database
@@ -66,6 +68,15 @@ def test_raw_envelopes_are_landed_with_every_digit(spark, folder):
             assert exact_json(row[f"{side}_image"]) == exact_json(row["payload"]).get(side)
 
 
+def test_binlog_positions_rise_by_file_then_offset_then_row(spark):
+    positions = [("bin.000009", 4, 0), ("bin.000009", 4, 1), ("bin.000009", 2**32 - 1, 0), ("bin.000010", 4, None)]
+    sources = [{"db": "shop", "table": "orders", "file": file, "pos": pos, "row": row} for file, pos, row in positions]
+    payloads = [(json.dumps({"source": source, "op": "c", "ts_ms": 0}),) for source in sources]
+    seqs = [row.seq for row in envelopes_of(frame(spark, payloads, "payload string"), binlog_positions=True).collect()]
+    assert seqs == sorted(set(seqs))
+    assert len(seqs) == len(positions)
+
+
 @pytest.fixture(scope="module")
 def live_source(spark):
     """A made-up database in embedded Derby, which runs inside the session's JVM."""

@@ -6,12 +6,12 @@ from functools import partial
 
 import pytest
 
+from rowtide.ddl import create_statement
 from rowtide.operators.timeline import TableTimeline
 from rowtide.plans.billing_sql import WITH_TABLES
 from rowtide.plans.mirrors import ddl_applying_sync
 from rowtide.plans.mirrors_sql import MIRROR_WITH_NEW_FIELDS
 from rowtide.sinks.keyed_table import KeyedTable
-from rowtide.sources.ddl import create_statement
 from rowtide.streaming.ddl_sync import sync_applying_ddl
 from rowtide.streaming.mirror import sync_database
 from rowtide.streaming.new_fields import gained_columns, sync_with_new_fields

@@ -42,7 +42,7 @@ def components(edges: DataFrame) -> DataFrame:
     """Label the connected groups of an undirected graph of ``(a, b)`` edges.
 
     Returns ``node`` and ``label``, which is some member of its group, for every node with an edge to
-    another. Each pass merges nodes into neighbours of lower random rank and drops the edges inside the
+    another. Each pass merges nodes into nearby ones of lower random rank and drops the edges inside the
     merged nodes, so the graph shrinks by a constant factor whatever its shape.
     """
     merges = []
@@ -61,24 +61,26 @@ def components(edges: DataFrame) -> DataFrame:
         return pick(edges, node="a", label="b")
     labels, most_labels = merges.pop()
     for merged, most_nodes in reversed(merges):
-        labels, most_labels = _relabel(merged, labels, most_labels), most_nodes
+        joined = _attach(merged, pick(labels, label="node", onward="label"), "label", most_labels)
+        labels, most_labels = pick(joined, "node", label="coalesce(onward, label)"), most_nodes
     return labels
 
 
 def _merge_into_neighbours(edges: DataFrame, most_nodes: int, seed: int) -> DataFrame:
-    """Each node picks the lowest-ranked of itself and its neighbours, and then takes that node's pick."""
-    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab")
-    offers = pick(edges, offer=f"least({ends})", node="explode(array(a, b))")
-    picks = aggregate(offers, ["node"], label="min_by(offer.node, offer.rank)")
-    if most_nodes > broadcast_keys(edges.sparkSession):
-        picks = written(picks)
-    return written(_relabel(picks, picks, most_nodes))
+    """Each node picks its lowest-ranked neighbour, and is labelled with the lower of that and its pick.
+
+    Looking two steps ahead folds a star in one pass, whatever the rank of its centre.
+    """
 
+    def rank(node: str) -> str:
+        return f"struct(xxhash64({seed}, {node}) AS rank, {node} AS node)"
 
-def _relabel(labels: DataFrame, onward: DataFrame, most_onward: int) -> DataFrame:
-    """Replace each label by the label that it has, as a node, in ``onward``."""
-    joined = _attach(labels, pick(onward, label="node", onward="label"), "label", most_onward)
-    return pick(joined, "node", label="coalesce(onward, label)")
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    picks = aggregate(both_ways, ["node"], label=f"min_by(neighbour, xxhash64({seed}, neighbour))")
+    if most_nodes > broadcast_keys(edges.sparkSession):
+        picks = written(picks)
+    two_steps = _attach(picks, pick(picks, label="node", onward="label"), "label", most_nodes)
+    return written(pick(two_steps, "node", label=f"least({rank('label')}, {rank('onward')}).node"))
 
 
 def _attach(

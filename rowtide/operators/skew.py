@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide import settings
-from rowtide.functions.sql import case, ident, idents, is_in
+from rowtide.functions.sql import case, ident, idents, is_in, literal
 from rowtide.operators.rows import aggregate, extend, pick
 from rowtide.workspace import checkpointed, measured
 
@@ -51,31 +51,36 @@ class HotKeys:
         return f"xxhash64({', '.join(alike)})"
 
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], *, n_rows: int | None = None, limit: int | None = None
-) -> HotKeys:
-    """Estimate which keys have over ``limit`` rows. A known, small ``n_rows`` saves the scan."""
-    limit = limit or settings.hot_key_rows(rows.sparkSession)
-    if n_rows is not None and n_rows <= limit:
-        return HotKeys()
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sample = pick(rows.sample(fraction, seed=0), key=f"xxhash64({idents(keys)})")
-    counts = aggregate(sample, ["key"], n="count(*)").where(f"n > {limit * fraction}")
-    most_ways = 4 * settings.shuffle_partitions(rows.sparkSession)
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys:
+    """Estimate which keys have over ``limit`` rows.
+
+    By default that is the session's setting, or the rows that a shuffle partition gets anyway if these are more.
+    """
+    n_partitions = settings.shuffle_partitions(rows.sparkSession)
+    least_limit = limit or settings.hot_key_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / least_limit)
+    # Every row is counted twice: under its key's hash, and under null for the total.
+    sample = pick(rows.sample(fraction, seed=0), key=f"explode(array(xxhash64({idents(keys)}), NULL))")
+    sizes = aggregate(sample, ["key"], n=f"count(*) / {literal(fraction)}").where(f"n > {least_limit}")
+    heaviest = dict(sizes.orderBy(F.desc("n")).take(_MOST_HOT_KEYS))
+    limit = limit or max(least_limit, heaviest.get(None, 0) / n_partitions)
+
     hashes_by_ways = defaultdict(list)
-    for key_hash, n_sampled in counts.orderBy(F.desc("n")).limit(_MOST_HOT_KEYS).collect():
-        # Parts are made at most a quarter of the limit, because several may hash to the same task.
-        ways = 2 ** math.ceil(math.log2(4 * n_sampled / (limit * fraction)))
-        hashes_by_ways[min(ways, most_ways)].append(key_hash)
+    for key_hash, size in heaviest.items():
+        if key_hash is not None and size > limit:
+            # Parts are made at most a quarter of the limit, because several may hash to the same task.
+            ways = 2 ** math.ceil(math.log2(4 * size / limit))
+            hashes_by_ways[min(ways, 4 * n_partitions)].append(key_hash)
     return HotKeys(hashes_by_ways, [rows.schema[key].dataType.simpleString() for key in keys])
 
 
 def settle(rows: DataFrame, keys: Sequence[str], stored: bool = False) -> tuple[DataFrame, HotKeys]:
     """Rows that are cheap to read again, and their hot keys. Unless ``stored``, they are checkpointed."""
-    if stored:
-        return rows, find_hot_keys(rows, keys)
-    rows, seen = measured(checkpointed, rows, n="count(*)")
-    return rows, find_hot_keys(rows, keys, n_rows=seen["n"])
+    if not stored:
+        rows, seen = measured(checkpointed, rows, n="count(*)")
+        if seen["n"] <= settings.hot_key_rows(rows.sparkSession):
+            return rows, HotKeys()
+    return rows, find_hot_keys(rows, keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, stored: bool = False) -> DataFrame:

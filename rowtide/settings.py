@@ -10,7 +10,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """A key with more rows than this is split among tasks."""
+    """A key is split among tasks if it has more rows than this, and more than an even shuffle partition."""
     return int(spark.conf.get("spark.rowtide.hotKeyRows", "50000"))
 
 

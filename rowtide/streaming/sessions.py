@@ -24,6 +24,8 @@ from rowtide.workspace import cached, checkpointed, in_parallel, measured
 
 REPORT_KEYS = ("side", "line_no")
 
+_NEWEST_MASTER = {"master_value": "max_by(master_value, master_seq)", "master_seq": "max(master_seq)"}
+
 
 class SessionTable(KeyedTable):
     """The summaries of all sessions so far, open ones included. It belongs to one job's progress."""
@@ -131,7 +133,7 @@ class EditSessions:
     def __init__(self, pair: MasterDetail, master_column: str, progress: Progress, gap_seconds: int = 30):
         """``master_column`` is reported as the session's newest master change left it."""
         self._pair, self._master_column, self._progress = pair, master_column, progress
-        measures = {"n_changes": "sum(n_changes)", "master": "max(master)"}
+        measures = {"n_changes": "sum(n_changes)", **_NEWEST_MASTER}
         self._summary = SessionSummary("master_id", measures, ("is_master", "row_id"), gap_seconds)
         self._sessions = SessionTable(progress, self._summary)
 
@@ -149,7 +151,8 @@ class EditSessions:
                 master_id=ident(pair.master_key),
                 is_master="TRUE",
                 row_id=ident(pair.master_key),
-                master=f"struct(_seq AS seq, {ident(self._master_column)} AS value)",
+                master_seq="_seq",
+                master_value=ident(self._master_column),
             )
             details = pieces(
                 batch.images(pair.detail, [detail_key, pair.foreign_key]),
@@ -170,12 +173,12 @@ class EditSessions:
             "n_detail_rows": "count_if(NOT is_master)",
         }
         sessions = aggregate(
-            self._sessions.read(), ["master_id", START], **{LAST: f"max({LAST})"}, **counts, master="max(master)"
+            self._sessions.read(), ["master_id", START], **{LAST: f"max({LAST})"}, **counts, **_NEWEST_MASTER
         )
         return pick(
             sessions,
             **{self._pair.foreign_key: "master_id"},
             **self._summary.bounds,
             **{name: name for name in counts},
-            **{self._master_column: "master.value"},
+            **{self._master_column: "master_value"},
         )

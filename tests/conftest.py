@@ -9,6 +9,18 @@ from tests import odd_capture
 from tests.shop import Inbox
 from tests.support import STRAINED, settings
 
+# These only cut Spark's fixed cost per action, which is nearly all that these tests spend.
+QUICK_ON_SMALL_DATA = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +33,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch} -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config(map=QUICK_ON_SMALL_DATA)
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .getOrCreate()

@@ -8,6 +8,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import DataFrame
 
 # Small limits, so that small inputs come in several batches and get salted, sliced and compacted;
 # and a session zone with summer time, on which no result may depend.
@@ -61,11 +62,13 @@ def exact_json(text):
     return None if text is None else json.loads(text, parse_float=Decimal)
 
 
-def assert_matches_sql(frame, folder, sql):
+def assert_matches_sql(result, folder, sql):
+    """Compare a DataFrame or an Arrow table with a query, as bags of rows."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     connection = duck(folder)
-    connection.register("actual", frame.toArrow())
+    connection.register("actual", actual)
     connection.execute(f"CREATE OR REPLACE TEMP TABLE wanted AS {sql}")
-    assert frame.columns == connection.table("wanted").columns
+    assert actual.column_names == connection.table("wanted").columns
     assert query(folder, "FROM actual EXCEPT ALL FROM wanted") == []
     assert query(folder, "FROM wanted EXCEPT ALL FROM actual") == []
     assert query(folder, "FROM wanted LIMIT 1"), "an empty result proves nothing"

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from rowtide.operators import columns
-from rowtide.plans import columns
 from rowtide.plans.columns import encode_decimal_binary, rows_to_json, server_time_to_utc
 from tests.support import dicts, query, settings, tuples
 

@@ -1,19 +1,36 @@
 """Every plan that SQL can state gives exactly what DuckDB computes from the same files."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from rowtide.plans.index import all_plans
-from tests.support import assert_matches_sql
+from tests.support import STRAINED, assert_matches_sql, settings
 
-CASES = [
-    pytest.param(plan, sql, id=name)
-    for name, plan in all_plans().items()
+PLANS = all_plans()
+EXPECTED = {
+    name: sql
+    for name, plan in PLANS.items()
     if (sql := getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize(("plan", "sql"), CASES)
-def test_plan_matches_its_sql(spark, folder, plan, sql):
-    assert_matches_sql(plan(spark, folder), folder, sql)
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def results(request, spark):
+    """A capture folder and the selected plans' results. Small plans mostly wait, so they run side by side."""
+    folder = request.getfixturevalue(f"{request.param}_folder")
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["results"] == request.param]
+
+    def run(name):
+        return PLANS[name](spark, folder).toArrow()
+
+    with settings(spark, STRAINED if request.param == "odd" else {}), ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(run, name) for name in names}
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_plan_matches_its_sql(results, name):
+    folder, by_name = results
+    assert_matches_sql(by_name[name].result(), folder, EXPECTED[name])

@@ -1,5 +1,6 @@
 """The images here are made up, and many are damaged on purpose."""
 
+import json
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -119,3 +120,12 @@ def test_conforming_to_a_target_nulls_only_what_does_not_fit(spark):
         (7, Decimal("1.5"), datetime(1969, 12, 31, 23, 59, 59, 999_000), None, None),
         (None, None, None, None, True),
     ]
+
+
+@pytest.mark.parametrize("indent", [None, 1], ids=["usual spelling", "other spelling"])
+def test_wide_rows_and_long_text_come_through_whole(spark, indent):
+    row = {"id": 1, "备注 (long)": '"\\\n😀' * 250_000} | {f"c{number}": number for number in range(600)}
+    wide = table("wide", **{name: "TEXT" if isinstance(value, str) else "BIGINT" for name, value in row.items()})
+    feed = frame(spark, [event(1, "wide", "c", None, json.dumps(row, indent=indent, ensure_ascii=False))])
+    (parsed,) = dicts(typed_changelog(valid_changes(feed, wide), wide))
+    assert {name: parsed[name] for name in row} == row

@@ -53,6 +53,7 @@ def sync(spark: SparkSession, arguments: Arguments) -> StreamingQuery | None:
         _progress(spark, arguments),
         tables=arguments.tables,
         skipped_ops=arguments.skip,
+        primary_keys=arguments.primary_keys,
     )
 
 
@@ -156,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(sync, _capture_options(), _stream_options())
     add("--target", required=True, help="folder of the mirrors, or with --table-format their namespace")
     add("--tables", help="comma-separated db.table list (default: all tables of the database)")
+    add("--primary-keys", action="store_true", help="key mirrors on primary keys, not on id (always so over JDBC)")
 
     add = command(wide_table, _capture_options(), _stream_options())
     add("--target", required=True, help="folder of the wide table, or with --table-format its name")

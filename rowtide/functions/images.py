@@ -29,6 +29,8 @@ class Expected(NamedTuple):
 
 def plainly_fits(image: str, forms: Forms, required: Collection[str] = ()) -> str:
     """A quick test that the image is a JSON object whose fields fit. False proves nothing."""
+    # The pattern loops over: each listed field in turn if it comes next, then one unlisted scalar field.
+    # So any order passes, and the listed order takes a single turn of the loop.
     names = {name: re.escape(_json_name(name)) for name in forms}
     present = "".join(f"(?=.*?[{{, ]{names[name]}:)" for name in required)
     listed = "".join(

@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from rowtide.catalog import DEFAULT_KEYS
 from rowtide.functions.sql import ident, idents, literal, struct
@@ -19,6 +19,7 @@ from rowtide.sinks.batch_table import BatchTable, Part
 POSITION, DELETED, WRITE_NO = "_position", "_deleted", "_write_no"
 BOOKKEEPING = (POSITION, DELETED, WRITE_NO)
 
+# A first part that is this many times the size of all later ones is worth keeping out of the shuffle.
 _LARGE_BASE_RATIO = 10
 
 
@@ -100,15 +101,10 @@ class KeyedTable(BatchTable):
         both = pick(expected, *self.keys, _expected=compared).join(
             pick(stored, *self.keys, *other, _stored=f"if({DELETED}, NULL, {compared})"), self.keys, "full"
         )
-        repairs = pick(
-            both.where("NOT _expected <=> _stored"),
-            *self.keys,
-            **{name: f"_expected.{ident(name)}" for name in expected.columns if name not in self.keys},
-            **{
-                name: ident(name) if name == POSITION else f"if(_stored IS NULL, NULL, {ident(name)})" for name in other
-            },
-            **{DELETED: "_expected IS NULL"},
-        )
+        values = {name: f"_expected.{ident(name)}" for name in expected.columns if name not in self.keys}
+        for name in other:
+            values[name] = POSITION if name == POSITION else f"if(_stored IS NULL, NULL, {ident(name)})"
+        repairs = pick(both.where("NOT _expected <=> _stored"), *self.keys, **values, **{DELETED: "_expected IS NULL"})
         return self.upsert(repairs, unique=True)
 
     def read(self) -> DataFrame:
@@ -156,7 +152,7 @@ class KeyedTable(BatchTable):
         for key in self.keys:
             if key not in rows.columns:
                 raise LookupError(f"the rows lack the key column {key}")
-            columns[key] = f"coalesce({columns[key]}, raise_error({literal(f'key column {key} is null')}))"
+            columns[key] = _required(key, columns[key], (stored if key in stored.names else rows.schema)[key].dataType)
         versions = pick(rows, **columns)
         if not unique:
             versions = self._winners(versions) if POSITION in rows.columns else versions.dropDuplicates(self.keys)
@@ -164,3 +160,9 @@ class KeyedTable(BatchTable):
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         return latest(versions, self.keys, [name for name in (POSITION, WRITE_NO) if name in versions.columns])
+
+
+def _required(key: str, value: str, data_type: DataType) -> str:
+    """Fails on a null. The last choice is never reached, but has the column declared required in the files."""
+    never_null = {"bigint": "0L", "int": "0", "string": "''"}.get(data_type.simpleString(), "NULL")
+    return f"coalesce({value}, raise_error({literal(f'key column {key} is null')}), {never_null})"

@@ -12,7 +12,7 @@ from rowtide.catalog import Catalog, Mark, SourceTable
 from rowtide.filesystem import folder_name
 from rowtide.functions.sql import ident, literal
 from rowtide.operators.capture import SKIP_DELETES, matches_whole, row_changes, skip_operations
-from rowtide.operators.changelog import IS_AFTER, IS_BEFORE, conform_images, to_changelog, typed_changelog
+from rowtide.operators.changelog import IS_AFTER, IS_BEFORE, conform_images, deciding_images, to_changelog
 from rowtide.operators.columns import widen_decimals
 from rowtide.operators.rows import extend, pick
 from rowtide.operators.validation import reason_for
@@ -46,16 +46,22 @@ def sync_database(
     *,
     tables: str | Sequence[str] | None = None,
     skipped_ops: Collection[str] = SKIP_DELETES,
+    primary_keys: bool = False,
     wide_decimals: bool = True,
 ) -> StreamingQuery | None:
     """Keep one ``ods_sync_<table>`` per table of a database, from its snapshots and one change stream.
 
     A table's snapshot is loaded when the progress has no mark for it or its mirror is missing. So a table
-    added to the list is backfilled while the others carry on, and a sync that lost its progress upserts
-    new snapshots into the existing mirrors. While deletes are skipped no row ever leaves a mirror, not even
-    when an update changes its key. Returns None, having done nothing, if the database has no tables.
+    added to the list is backfilled while the others carry on, from a snapshot that must not be older than
+    the input already read. A sync that lost its progress upserts new snapshots into the existing mirrors.
+
+    While deletes are skipped no row ever leaves a mirror, not even when an update changes its key. With
+    ``primary_keys``, mirrors are keyed on their table's primary key and not on ``id``. Returns None, having
+    done nothing, if the database has no tables.
     """
     captured = source.catalog.tables(database, tables)
+    if primary_keys:
+        captured = [table.with_primary_key() for table in captured]
     if not captured:
         return None
     check_mirrorable(captured)
@@ -124,7 +130,7 @@ def sync_from_messages(
 
     def on_batch(rows: DataFrame, label: str) -> None:
         def merge() -> None:
-            images = typed_changelog(rows.where("reason IS NULL"), table)
+            images = deciding_images(rows.where("reason IS NULL"), table)
             target.upsert(upserts(images, table.column_names, position, IS_BEFORE), label)
 
         with cached(rows):

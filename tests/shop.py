@@ -39,7 +39,8 @@ class Snapshots:
         self.catalog = Catalog(rows_by_table)
         self.seq = seq
         self.reads = []
-        self._spark, self._rows = spark, rows_by_table
+        self._spark = spark
+        self._rows = {table.name: rows for table, rows in rows_by_table.items()}
 
     def mark(self, table):
         return Mark(self.seq, int(START.timestamp()) * 1_000_000)
@@ -48,7 +49,7 @@ class Snapshots:
         self.reads.append(table.name)
         return frame(
             self._spark,
-            self._rows[table],
+            self._rows[table.name],
             ", ".join(f"`{name}` {form.lake_type}" for name, form in table.forms().items()),
         )
 

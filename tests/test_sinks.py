@@ -1,8 +1,10 @@
 import random
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -52,6 +54,12 @@ def test_a_large_table_with_few_changes_is_read_around_the_shuffle(spark, table)
     assert tuples(table.read().where("id < 4")) == [(-1, "new"), (0, "newer"), (1, "1"), (3, "3")]
 
 
+def test_the_key_is_a_required_column_of_the_files(spark, table):
+    table.upsert(changes(spark, (1, "a", 1)))
+    schema = pq.read_schema(next(Path(table.folder.path).glob("*/*.parquet")))
+    assert (schema.field("id").nullable, schema.field("value").nullable) == (False, True)
+
+
 def test_a_labelled_batch_is_written_once(spark, tmp_path):
     for _ in range(2):
         written = BatchTable(spark, str(tmp_path)).append(spark.range(3), "batch-0")

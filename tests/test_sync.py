@@ -1,11 +1,13 @@
 """Mirror jobs across stops, crashes and schema changes."""
 
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 from functools import partial
 
 import pytest
 
+from rowtide.catalog import SourceColumn, SourceTable
 from rowtide.ddl import create_statement
 from rowtide.operators.timeline import TableTimeline
 from rowtide.plans.billing_sql import WITH_TABLES
@@ -84,6 +86,16 @@ def test_nothing_is_written_without_tables_or_with_a_table_that_has_no_key(spark
     assert list(tmp_path.iterdir()) == [inbox.path]
 
 
+def test_a_mirror_can_be_keyed_on_a_composite_primary_key(spark, inbox, progress, tmp_path):
+    key = [SourceColumn("site", "CHAR", is_primary=True), SourceColumn("day", "DATE", is_primary=True)]
+    visits = SourceTable("shop", "visits", (*key, SourceColumn("n", "INT")))
+    source = Snapshots(spark, {visits: [("a", date(1970, 1, 1), 1), ("a", date(1970, 1, 2), 1)]})
+    inbox.deliver(event(1, "visits", "u", {"site": "a", "day": 1}, {"site": "b", "day": 1, "n": 2}))
+    sync_database(inbox.stream, source, "shop", str(tmp_path), progress, skipped_ops=(), primary_keys=True)
+    mirror = KeyedTable.open(spark, str(tmp_path / "ods_sync_visits"))
+    assert tuples(mirror.read()) == [("a", date(1970, 1, 1), 1), ("b", date(1970, 1, 2), 2)]
+
+
 def test_new_fields_widen_the_mirror_across_restarts(inbox, source, progress, orders):
     for seq, image in ((11, '{"id":3,"rate":1.50}'), (12, '{"id":4,"Name":"other","rate":{"b":1, "a":2}}')):
         inbox.deliver(event(seq, "orders", "c", None, image))

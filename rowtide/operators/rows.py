@@ -56,6 +56,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.selectExpr(*(ident(name) if name in keys else f"_latest.{ident(name)}" for name in rows.columns))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out by size if it has far fewer partitions than there are cores, ahead of costly parsing."""
+    is_narrow = 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if is_narrow else scan
+
+
 def union(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)

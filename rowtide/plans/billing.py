@@ -11,10 +11,11 @@ from rowtide.catalog import DEFAULT_KEYS, SourceTable
 from rowtide.functions.sql import literal
 from rowtide.operators.master_detail import MasterDetail
 from rowtide.operators.replay import current_rows
-from rowtide.operators.rows import union
+from rowtide.operators.rows import spread, union
 from rowtide.operators.validation import valid_changes
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.keyed_table import KeyedTable
+from rowtide.sources.envelopes import envelopes_of
 from rowtide.sources.files import CaptureFolder
 from rowtide.sources.snapshots import history
 from rowtide.streaming.mirror import mirror_name, mirror_path
@@ -47,6 +48,11 @@ class BillingRun(CaptureFolder):
         """The table of the second server, whose feed is raw text."""
         return self.catalog.table("pay", "payment")
 
+    @property
+    def envelopes(self) -> DataFrame:
+        """The second server's feed."""
+        return envelopes_of(spread(self.read("wire_messages")))
+
     @property
     def contracts_and_bills(self) -> MasterDetail:
         return MasterDetail(self.table(CONTRACTS), self.table(BILLS))

@@ -15,7 +15,6 @@ from rowtide.plans.billing import ACCOUNTS, BILLS, CONTRACTS, DATABASE, BillingR
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.batch_table import BatchTable
 from rowtide.sinks.exports import export_parquet
-from rowtide.sources.envelopes import envelopes_of
 from rowtide.sources.snapshots import snapshot_envelopes
 from rowtide.streaming import landing
 from rowtide.workspace import checkpointed
@@ -85,7 +84,7 @@ def conform_source_types(spark: SparkSession, folder: str) -> DataFrame:
     """Land each payment message's row in the lake types that its declared source types call for."""
     run = BillingRun(spark, folder)
     table = run.payments
-    changes = capture.skip_operations(envelopes_of(run.read("wire_messages")).where(table.condition))
+    changes = capture.skip_operations(run.envelopes.where(table.condition))
     judged = checkpointed(with_reason(changes.drop("payload"), [table]))
     run.quarantine(["msg_no"]).insert(judged.where("reason IS NOT NULL"))
     rows = changelog.typed_changelog(judged.where("reason IS NULL"), table).where(changelog.IS_AFTER)

@@ -15,7 +15,6 @@ from rowtide.plans.billing import ACCOUNTS, BILLS, CONTRACTS, BillingRun
 from rowtide.sinks.batch_table import BatchTable
 from rowtide.sinks.exports import export_json
 from rowtide.sinks.keyed_table import KeyedTable
-from rowtide.sources.envelopes import envelopes_of
 from rowtide.sources.snapshots import above_marks
 from rowtide.streaming.views import Link, maintain_join, maintain_totals
 from rowtide.streaming.wide_table import join_in_windows, sync_wide_table
@@ -140,7 +139,7 @@ def nested_contract_documents(spark: SparkSession, folder: str) -> DataFrame:
 def bill_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     """Set each bill, from the first server's log, against the settled payments in the second server's feed."""
     run = BillingRun(spark, folder)
-    changes = valid_changes(envelopes_of(run.read("wire_messages")), run.payments)
+    changes = valid_changes(run.envelopes, run.payments)
     columns, order = ["id", "detail_id", "amount", "settled"], ["_seq", "_msg_no", "_sub_seq"]
     payments = latest(pick(deciding_images(changes, run.payments, columns), *columns, *order), ["id"], order)
     settled = payments.where(f"{IS_AFTER} AND settled AND detail_id IS NOT NULL")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import Mark, SourceTable
 from rowtide.operators.changelog import IS_BEFORE, deciding_images
-from rowtide.operators.rows import pick
+from rowtide.operators.rows import pick, spread
 from rowtide.operators.validation import with_reason
 from rowtide.sinks.keyed_table import upserts
 from rowtide.sources.snapshots import SnapshotSource, snapshot_images
@@ -84,12 +84,12 @@ def load_snapshots(
 
 
 def follow_changes(
-    changes: DataFrame, tables: Iterable[SourceTable], progress: Progress, apply: Callable[[ChangeBatch], object]
+    changes: DataFrame, tables: Collection[SourceTable], progress: Progress, apply: Callable[[ChangeBatch], object]
 ) -> StreamingQuery:
     """Validate a stream of changes against the tables, quarantine the invalid ones and ``apply`` the rest."""
 
-    def on_batch(rows: DataFrame, label: str) -> None:
-        with cached(rows):
+    def on_batch(arrived: DataFrame, label: str) -> None:
+        with cached(with_reason(spread(arrived), tables)) as rows:
             per_table = pick(rows, "db_name", "table_name", valid="reason IS NULL").distinct().collect()
             present = {(row.db_name, row.table_name) for row in per_table if row.valid}
             steps = [partial(apply, ChangeBatch(rows.where("reason IS NULL").drop("reason"), label, present))]
@@ -97,4 +97,4 @@ def follow_changes(
                 steps.append(partial(progress.quarantine().insert, rows.where("reason IS NOT NULL")))
             in_parallel(rows.sparkSession, steps)
 
-    return progress.follow(with_reason(changes, tables), on_batch)
+    return progress.follow(changes, on_batch)

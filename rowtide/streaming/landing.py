@@ -12,7 +12,7 @@ from rowtide.catalog import Catalog, SourceTable
 from rowtide.functions.sql import is_in, literal
 from rowtide.operators.capture import SKIP_DELETES, of_tables, row_changes, schema_changes, skip_operations
 from rowtide.operators.changelog import iso_changelog, to_changelog
-from rowtide.operators.rows import aggregate, extend, pick, union
+from rowtide.operators.rows import aggregate, extend, pick, spread, union
 from rowtide.operators.validation import screen
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.batch_table import BatchTable
@@ -82,13 +82,13 @@ def land_envelopes(
     columns = ("msg_no", "table_name", "seq", "committed_at", "op", "ddl", "before_image", "after_image", "payload")
     quarantine = progress.quarantine(["msg_no"])
 
-    def on_batch(rows: DataFrame, label: str) -> None:
-        with cached(rows):
+    def on_batch(arrived: DataFrame, label: str) -> None:
+        with cached(parse_messages(spread(arrived)).where(f"NOT is_envelope OR ({wanted})")) as rows:
             land = partial(target.append, pick(rows.where("is_envelope"), *columns), label)
             rejected = pick(rows.where("NOT is_envelope"), "msg_no", "arrived_at", "payload", reason="'no_envelope'")
             in_parallel(progress.spark, [land, partial(quarantine.insert, rejected)])
 
-    return progress.follow(parse_messages(messages).where(f"NOT is_envelope OR ({wanted})"), on_batch)
+    return progress.follow(messages, on_batch)
 
 
 class Deliveries:
@@ -103,15 +103,15 @@ class Deliveries:
         self._progress = progress
 
     def follow(self, messages: DataFrame) -> StreamingQuery:
-        envelopes = pick(envelopes_of(messages), "msg_no", "arrived_at", "seq", "payload")
-        return self._progress.follow(extend(envelopes, digest="unhex(sha2(payload, 256))"), self._on_batch)
+        return self._progress.follow(messages, self._on_batch)
 
     def read(self) -> DataFrame:
         """Per envelope: its first delivery, its ``seq``, ``n_deliveries`` and ``last_msg_no``."""
         return self._counts.read().selectExpr("first.*", "seq", "n AS n_deliveries", "last AS last_msg_no")
 
-    def _on_batch(self, rows: DataFrame, label: str) -> None:
-        with cached(rows):
+    def _on_batch(self, arrived: DataFrame, label: str) -> None:
+        envelopes = pick(envelopes_of(spread(arrived)), "msg_no", "arrived_at", "seq", "payload")
+        with cached(extend(envelopes, digest="unhex(sha2(payload, 256))")) as rows:
             store = partial(self.envelopes.insert, pick(rows, "seq", "digest", "payload"))
             each = pick(rows, "seq", "digest", first="struct(msg_no, arrived_at)", n="1L", last="msg_no")
             in_parallel(self._progress.spark, [store, partial(self._counts.append, self._merged(each), label)])

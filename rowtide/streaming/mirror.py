@@ -14,7 +14,7 @@ from rowtide.functions.sql import ident, literal
 from rowtide.operators.capture import SKIP_DELETES, matches_whole, row_changes, skip_operations
 from rowtide.operators.changelog import IS_AFTER, IS_BEFORE, conform_images, deciding_images, to_changelog
 from rowtide.operators.columns import widen_decimals
-from rowtide.operators.rows import extend, pick
+from rowtide.operators.rows import extend, pick, spread
 from rowtide.operators.validation import reason_for
 from rowtide.sinks.keyed_table import BOOKKEEPING, DELETED, POSITION, KeyedTable, UpsertTarget, upserts
 from rowtide.sources.envelopes import parse_messages
@@ -128,18 +128,18 @@ def sync_from_messages(
     position = {"seq": "_seq", "msg_no": "_msg_no", "sub_seq": "_sub_seq", "committed_at": "_committed_at"}
     quarantine = progress.quarantine(["msg_no"])
 
-    def on_batch(rows: DataFrame, label: str) -> None:
-        def merge() -> None:
-            images = deciding_images(rows.where("reason IS NULL"), table)
-            target.upsert(upserts(images, table.column_names, position, IS_BEFORE), label)
+    def merge(valid: DataFrame, label: str) -> None:
+        target.upsert(upserts(deciding_images(valid, table), table.column_names, position, IS_BEFORE), label)
 
-        with cached(rows):
+    def on_batch(arrived: DataFrame, label: str) -> None:
+        relevant = parse_messages(spread(arrived)).where(f"NOT is_envelope OR ({table.condition} AND op IS NOT NULL)")
+        reason = f"if(is_envelope, {reason_for([('TRUE', table)])}, 'no_envelope')"
+        with cached(extend(relevant, reason=reason)) as rows:
             rejected = pick(rows.where("reason IS NOT NULL"), "msg_no", "arrived_at", "payload", "reason")
-            in_parallel(progress.spark, [merge, partial(quarantine.insert, rejected)])
+            steps = [partial(merge, rows.where("reason IS NULL"), label), partial(quarantine.insert, rejected)]
+            in_parallel(progress.spark, steps)
 
-    relevant = parse_messages(messages).where(f"NOT is_envelope OR ({table.condition} AND op IS NOT NULL)")
-    reason = f"if(is_envelope, {reason_for([('TRUE', table)])}, 'no_envelope')"
-    return progress.follow(extend(relevant, reason=reason), on_batch)
+    return progress.follow(messages, on_batch)
 
 
 def check_mirrorable(tables: Sequence[SourceTable]) -> None:

@@ -71,9 +71,11 @@ def measured(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand for the actions of one block. Lost blocks are recomputed."""
+    """Keep rows at hand for the actions of one block. Lost partitions are recomputed."""
     rows.persist()
     try:
+        # Actions that run side by side would each set out to fill the cache.
+        rows.selectExpr("1").write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rowtide.functions.sql import literal
-from rowtide.operators.rows import extend, pick
+from rowtide.operators.rows import extend, pick, update
 from rowtide.operators.sessions import START, SessionSummary
 
 # The text of a report: a header per side, and the mark between a key and its value.
@@ -47,19 +47,9 @@ class LineCogroup:
 
         The output grows with the square of a session's length, so long sessions are spread over tasks.
         """
-
-        def tallies(side: str) -> str:
-            placed = "transform(lines, (_line, _place) -> struct(_line.side, _line.line_no, _place AS place))"
-            own, other = "_rank + 1", "_line.place - _rank"
-            n_left, n_right = (own, other) if side == "left" else (other, own)
-            tally = f"struct(_line.side, _line.line_no, {n_left} AS n_left, {n_right} AS n_right)"
-            return f"transform(filter({placed}, _line -> _line.side = '{side}'), (_line, _rank) -> {tally})"
-
-        whole = pick(sessions, "line_key", START, **_VALUES, tallies=f"concat({tallies('left')}, {tallies('right')})")
-        chunks = extend(whole, chunk=f"explode(sequence(1, size(tallies), {_LINES_PER_CHUNK}))")
-        chunks = pick(
-            chunks, "line_key", START, "chunk", *_VALUES, tallies=f"slice(tallies, chunk, {_LINES_PER_CHUNK})"
-        )
+        whole = pick(sessions, "line_key", START, **_VALUES, tallies=f"concat({_tallies('left')}, {_tallies('right')})")
+        starts = extend(whole, chunk=f"explode(sequence(1, size(tallies), {_LINES_PER_CHUNK}))")
+        chunks = update(starts, tallies=f"slice(tallies, chunk, {_LINES_PER_CHUNK})")
         return pick(
             chunks.repartition("line_key", START, "chunk").selectExpr("*", "inline_outer(tallies)"),
             "side",
@@ -106,3 +96,12 @@ def with_report(cogroups: DataFrame) -> DataFrame:
 
     left, right = section(LEFT_HEADER, "left_values", "\n"), section(RIGHT_HEADER, "right_values", "")
     return extend(cogroups, report=f"concat({left}, {right})")
+
+
+def _tallies(side: str) -> str:
+    """For each of a session's lines on one side, how many lines each side had sent up to it."""
+    placed = "transform(lines, (_line, _place) -> struct(_line.side, _line.line_no, _place AS place))"
+    own, other = "_rank + 1", "_line.place - _rank"
+    n_left, n_right = (own, other) if side == "left" else (other, own)
+    tally = f"struct(_line.side, _line.line_no, {n_left} AS n_left, {n_right} AS n_right)"
+    return f"transform(filter({placed}, _line -> _line.side = '{side}'), (_line, _rank) -> {tally})"

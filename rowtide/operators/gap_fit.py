@@ -29,21 +29,21 @@ def fit_session_gap(lines: DataFrame) -> DataFrame:
 
     gap = span["longest"] if span["low"] == span["high"] else _best_split(pauses, span["low"], span["high"])
     short = f"pause <= {literal(gap)}"
-    spreads = (
-        f"coalesce(var_pop(x) FILTER (WHERE {group}) * count_if({group}), 0)" for group in (short, f"NOT {short}")
-    )
-    return pick(
-        pauses, n_pauses="count(*)", gap_seconds=literal(gap), n_short=f"count_if({short})", cost=" + ".join(spreads)
-    )
+    cost = f"{_squared_error(short)} + {_squared_error(f'NOT {short}')}"
+    return pick(pauses, n_pauses="count(*)", gap_seconds=literal(gap), n_short=f"count_if({short})", cost=cost)
+
+
+def _squared_error(group: str) -> str:
+    return f"coalesce(var_pop(x) FILTER (WHERE {group}) * count_if({group}), 0)"
 
 
 def _best_split(pauses: DataFrame, low: float, high: float) -> float:
-    """The longest pause on the short side of the split that leaves the most variance between the groups."""
+    """The threshold, halfway between two pauses, that leaves the most variance between the groups."""
     scaled = extend(pauses, place=f"(x - {literal(low)}) / {literal(high - low)}")
-    histogram = aggregate(
-        extend(scaled, bin=f"floor(place * {_BINS})"), ["bin"], n="count(*)", total="sum(place)", longest="max(pause)"
-    )
-    _, counts, totals, longest = np.array(sorted(histogram.collect()), dtype=float).T
+    binned = extend(scaled, bin=f"floor(place * {_BINS})")
+    bins = aggregate(binned, ["bin"], n="count(*)", total="sum(place)", shortest="min(pause)", longest="max(pause)")
+    _, counts, totals, shortest, longest = np.array(sorted(bins.collect()), dtype=float).T
     n_short, short_total = counts.cumsum()[:-1], totals.cumsum()[:-1]
     n_long, long_total = counts.sum() - n_short, totals.sum() - short_total
-    return float(longest[np.argmax(n_short * n_long * (short_total / n_short - long_total / n_long) ** 2)])
+    last_short = np.argmax(n_short * n_long * (short_total / n_short - long_total / n_long) ** 2)
+    return float(longest[last_short] + shortest[last_short + 1]) / 2

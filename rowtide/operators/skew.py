@@ -21,7 +21,7 @@ from rowtide.functions.sql import case, ident, idents, is_in, literal
 from rowtide.operators.rows import aggregate, extend, pick
 from rowtide.workspace import checkpointed, measured
 
-# A key that is not among this many heaviest ones has under 1/4096 of the rows and needs no splitting.
+# A key that is not among this many heaviest ones has at most about 1/4096 of the rows, and is joined whole.
 _MOST_HOT_KEYS = 4096
 _SAMPLED_ROWS_AT_LIMIT = 100
 

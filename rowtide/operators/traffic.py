@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,44 +21,44 @@ HLL_PRECISION = 14
 _KLL_SIZE = 16384
 
 
+class Measure(NamedTuple):
+    name: str
+    of_changes: str
+    merged: str
+    """The aggregate that merges results of ``of_changes``."""
+
+
 @dataclass(frozen=True)
 class Rollup:
     """A grouped aggregate whose results over separate batches can be merged."""
 
     keys: Mapping[str, str]
-    measures: Mapping[str, tuple[str, str]]
-    """Per measure, its aggregate over changes and the aggregate that merges such results."""
+    measures: Sequence[Measure]
 
     def of(self, changes: DataFrame) -> DataFrame:
-        computed = {name: value for name, value in self.keys.items() if value != name}
-        return aggregate(
-            extend(changes, **computed), list(self.keys), **{name: pair[0] for name, pair in self.measures.items()}
-        )
+        keyed = extend(changes, **{name: value for name, value in self.keys.items() if value != name})
+        return aggregate(keyed, list(self.keys), **{measure.name: measure.of_changes for measure in self.measures})
 
-    def merge(self, partial: DataFrame) -> DataFrame:
-        return aggregate(partial, list(self.keys), **{name: pair[1] for name, pair in self.measures.items()})
+    def merge(self, results: DataFrame) -> DataFrame:
+        return aggregate(results, list(self.keys), **{measure.name: measure.merged for measure in self.measures})
 
 
 _BY_TABLE = {name: name for name in _TABLE}
-_COUNT = {"n_changes": ("count(*)", "sum(n_changes)")}
-_SPAN = {"first_seq": ("min(seq)", "min(first_seq)"), "last_seq": ("max(seq)", "max(last_seq)")}
-_LAG = "unix_micros(arrived_at) - unix_micros(committed_at)"
-
-LAG_SKETCHES = Rollup(
-    _BY_TABLE | {"arrival_day": utc_date("arrived_at")},
-    _COUNT
-    | {
-        "max_micros": (f"max({_LAG})", "max(max_micros)"),
-        "lags": (f"kll_sketch_agg_bigint({_LAG}, {_KLL_SIZE})", f"kll_merge_agg_bigint(lags, {_KLL_SIZE})"),
-    },
-)
-
-
-def lag_quantiles(sketches: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
-    """The result of ``LAG_SKETCHES`` with each sketch replaced by quantiles, which are lags that occurred."""
-    quantiles = {
-        f"p{percent}_micros": f"kll_sketch_get_quantile_bigint(lags, {percent / 100}D)" for percent in percents
-    }
+_COUNT = Measure("n_changes", "count(*)", "sum(n_changes)")
+_SPAN = [Measure("first_seq", "min(seq)", "min(first_seq)"), Measure("last_seq", "max(seq)", "max(last_seq)")]
+
+
+def lag_sketches() -> Rollup:
+    """Each table's delays from commit to arrival per UTC day of arrival, as input for ``lag_quantiles``."""
+    lag = "unix_micros(arrived_at) - unix_micros(committed_at)"
+    longest = Measure("max_micros", f"max({lag})", "max(max_micros)")
+    sketch = Measure("lags", f"kll_sketch_agg_bigint({lag}, {_KLL_SIZE})", f"kll_merge_agg_bigint(lags, {_KLL_SIZE})")
+    return Rollup(_BY_TABLE | {"arrival_day": utc_date("arrived_at")}, [_COUNT, longest, sketch])
+
+
+def lag_quantiles(sketches: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Replace each sketch by quantiles, which are delays that occurred."""
+    quantiles = {f"p{rank}_micros": f"kll_sketch_get_quantile_bigint(lags, {rank / 100}D)" for rank in percents}
     return extend(sketches, **quantiles).drop("lags")
 
 
@@ -65,13 +66,13 @@ def window_traffic(window_seconds: int = 10) -> Rollup:
     """Each table's changes per window of arrival time."""
     start = window_start("arrived_at", window_seconds)
     end = f"timestamp_seconds(unix_seconds({start}) + {window_seconds})"
-    return Rollup({"window_start": start, "window_end": end} | _BY_TABLE, _COUNT | _SPAN)
+    return Rollup({"window_start": start, "window_end": end} | _BY_TABLE, [_COUNT, *_SPAN])
 
 
 def transaction_parts(window_seconds: int = 10) -> Rollup:
     """Each transaction's changes per table and window of arrival time, as input for ``transactions``."""
     keys = {"txn_id": "txn_id", "window_start": window_start("arrived_at", window_seconds)} | _BY_TABLE
-    return Rollup(keys, _COUNT | _SPAN | {"complete_at": ("max(arrived_at)", "max(complete_at)")})
+    return Rollup(keys, [_COUNT, *_SPAN, Measure("complete_at", "max(arrived_at)", "max(complete_at)")])
 
 
 def transactions(parts: DataFrame) -> DataFrame:

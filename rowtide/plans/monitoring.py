@@ -21,7 +21,7 @@ def arrival_time_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def replication_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the median and tail delay between commit and arrival, per table and day."""
-    return traffic.lag_quantiles(_rolled_up(BillingRun(spark, folder), traffic.LAG_SKETCHES))
+    return traffic.lag_quantiles(_rolled_up(BillingRun(spark, folder), traffic.lag_sketches()))
 
 
 def transaction_assembly(spark: SparkSession, folder: str) -> DataFrame:

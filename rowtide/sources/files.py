@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide import settings
 from rowtide.catalog import Catalog, Mark, SourceTable
-from rowtide.filesystem import escape_glob
+from rowtide.filesystem import Folder, escape_glob
 
 FEED_SCHEMA = (
     "seq bigint, txn_id bigint, db_name string, table_name string, op string, row_id bigint, before_image string, "
@@ -33,8 +33,10 @@ _SCHEMAS = {
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Follow a Parquet folder as files are added to it, or read a single file as a stream."""
+    """Follow a Parquet folder, partitioned or not, as files are added to it, or read a single file as a stream."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", settings.bytes_per_batch(spark))
+    if Folder(spark, path).exists():
+        return reader.option("basePath", path).parquet(escape_glob(path))
     # A streaming source takes a plain path for a folder; written as a pattern it may also be a file.
     parent, separator, name = escape_glob(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")

@@ -79,8 +79,8 @@ def test_lag_quantiles_are_lags_of_the_right_rank(spark, folder):
 def test_merged_sketches_stay_accurate_beyond_their_size(spark):
     clocks = ["timestamp_micros(0) AS committed_at", "timestamp_micros(id) AS arrived_at"]
     columns = ["'shop' AS db_name", "'orders' AS table_name", *clocks]
-    batches = [traffic.LAG_SKETCHES.of(spark.range(start, 900_000, 3).selectExpr(*columns)) for start in range(3)]
-    (row,) = dicts(traffic.lag_quantiles(traffic.LAG_SKETCHES.merge(union(batches))))
+    batches = [traffic.lag_sketches().of(spark.range(start, 900_000, 3).selectExpr(*columns)) for start in range(3)]
+    (row,) = dicts(traffic.lag_quantiles(traffic.lag_sketches().merge(union(batches))))
     assert_quantiles(row, range(900_000))
 
 

@@ -5,10 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from rowtide.operators.capture import of_tables
 from rowtide.plans import audits, columns, feeds, monitoring, sessions, wide_tables
 from rowtide.plans.billing import BILLS, BillingRun
+from rowtide.sources.files import FEED_SCHEMA, parquet_stream
 from rowtide.workspace import scratch_path, shared_folder
-from tests.support import physical_plan
+from tests.shop import ITEMS, event, frame
+from tests.support import physical_plan, tuples
 
 
 def operators(frame):
@@ -45,6 +48,16 @@ def test_a_replay_filters_in_the_scan_parses_once_and_reduces_before_its_one_shu
     assert operators(rows).count("Exchange") == 1
 
 
+def test_a_feed_that_is_partitioned_by_table_streams_too(spark, progress, tmp_path):
+    feed, seen = str(tmp_path / "feed"), []
+    frame(
+        spark, [event(1, "orders", "c"), event(2, "items", "c")]
+    ).write.parquet(feed, partitionBy=["db_name", "table_name"])
+    stream = of_tables(parquet_stream(spark, feed, FEED_SCHEMA), [ITEMS]).select("seq", "table_name")
+    progress.follow(stream, lambda rows, label: seen.extend(tuples(rows)))
+    assert seen == [(2, "items")]
+
+
 def test_monitors_do_not_read_images(spark, sample_folder):
     assert "_image" not in physical_plan(monitoring.approx_changed_keys(spark, sample_folder))
 

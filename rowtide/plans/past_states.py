@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import replay
 from rowtide.operators.rows import pick
 from rowtide.plans.billing import ACCOUNTS, BILLS, CONTRACTS, SERVER_ZONE, BillingRun
-from rowtide.sinks.exports import export_parquet, replace_days
+from rowtide.sinks.daily_table import DailyTable
+from rowtide.sinks.exports import export_parquet
 
 
 def table_as_of_time(
@@ -30,11 +31,12 @@ def daily_table_partitions(
     last_day: date = date(2024, 3, 31),
     target: str | None = None,
 ) -> DataFrame:
-    """Publish a full end-of-day copy of the accounts per business day. A day run again replaces only its folder."""
+    """Publish a full end-of-day copy of the accounts per business day. Running a day again replaces only that day."""
     run = BillingRun(spark, folder)
     copies = replay.end_of_day_rows(run.history(ACCOUNTS), run.table(ACCOUNTS), first_day, last_day, SERVER_ZONE)
-    days = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
-    return replace_days(copies, target or run.output("daily_accounts"), "business_day", days)
+    daily = DailyTable(spark, target or run.output("daily_accounts"), "business_day")
+    daily.publish(copies, first_day, last_day)
+    return daily.read(first_day, last_day)
 
 
 def net_changes(

@@ -89,7 +89,7 @@ def follow_changes(
     """Validate a stream of changes against the tables, quarantine the invalid ones and ``apply`` the rest."""
 
     def on_batch(arrived: DataFrame, label: str) -> None:
-        with cached(with_reason(spread(arrived), tables)) as rows:
+        with cached(with_reason(spread(arrived), tables), fill=False) as rows:
             per_table = pick(rows, "db_name", "table_name", valid="reason IS NULL").distinct().collect()
             present = {(row.db_name, row.table_name) for row in per_table if row.valid}
             steps = [partial(apply, ChangeBatch(rows.where("reason IS NULL").drop("reason"), label, present))]

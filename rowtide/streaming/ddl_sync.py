@@ -13,7 +13,7 @@ from rowtide.ddl import create_statement
 from rowtide.functions.images import parsed
 from rowtide.functions.sql import ident, literal
 from rowtide.operators.changelog import BEFORE, SNAPSHOT, to_changelog
-from rowtide.operators.rows import extend, pick, union
+from rowtide.operators.rows import extend, pick, spread, union
 from rowtide.operators.timeline import TableTimeline
 from rowtide.operators.validation import reason_for
 from rowtide.sinks.append_table import AppendTable
@@ -52,8 +52,8 @@ def sync_applying_ddl(
     check_mirrorable(captured)
     mirrors = {table: _FollowingMirror(table, target, progress) for table in captured}
 
-    def on_batch(rows: DataFrame, label: str) -> None:
-        with cached(rows):
+    def on_batch(arrived: DataFrame, label: str) -> None:
+        with cached(spread(arrived), fill=False) as rows:
             kinds = set(pick(rows, "db_name", "table_name", is_event=_IS_SCHEMA_EVENT).distinct().collect())
             present = [mirror for table, mirror in mirrors.items() if table.identity in {kind[:2] for kind in kinds}]
             altered = [mirror for mirror in present if (*mirror.table.identity, True) in kinds]

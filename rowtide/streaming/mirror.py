@@ -23,6 +23,7 @@ from rowtide.streaming.changes import ChangeBatch, follow_changes, load_snapshot
 from rowtide.streaming.progress import Progress
 from rowtide.workspace import cached, in_parallel
 
+# A mirror is named after its source table, with this in front.
 MIRROR_PREFIX = "ods_sync_"
 
 # Opens the table of a given name and keys.

@@ -70,12 +70,16 @@ def measured(
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand for the actions of one block. Lost partitions are recomputed."""
+def cached(rows: DataFrame, *, fill: bool = True) -> Iterator[DataFrame]:
+    """Keep rows at hand for the actions of one block. Lost partitions are recomputed.
+
+    Actions that run side by side would each set out to fill the cache, so it is filled first. A block that
+    opens with a single action over all rows can do without ``fill``.
+    """
     rows.persist()
     try:
-        # Actions that run side by side would each set out to fill the cache.
-        rows.selectExpr("1").write.save(format="noop", mode="append")
+        if fill:
+            rows.selectExpr("1").write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()

@@ -1,6 +1,7 @@
 import random
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,8 @@ from pyspark.errors import AnalysisException
 from rowtide.sinks.append_table import AppendTable, Journal
 from rowtide.sinks.batch_table import BatchTable
 from rowtide.sinks.catalog_table import CatalogTable
-from rowtide.sinks.exports import export_parquet, replace_days
+from rowtide.sinks.daily_table import DailyTable
+from rowtide.sinks.exports import export_parquet
 from rowtide.sinks.keyed_table import KeyedTable, upserts
 from tests.shop import frame
 from tests.support import physical_plan, settings, tuples
@@ -130,18 +132,15 @@ def test_a_job_with_limited_memory_forgets_only_what_is_older(spark, progress):
     assert tuples(journal.stored()) == [(5_000_000,), (15_000_000,)]
 
 
-def test_running_days_again_replaces_only_their_folders(spark, tmp_path):
-    first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
-    path, schema = str(tmp_path / "daily"), "value string, day date"
-    replace_days(
-        frame(spark, [("old", day) for day in (first, second, third)], schema), path, "day", [first, second, third]
-    )
-    untouched = sorted((tmp_path / "daily" / f"day={first}").iterdir())
-    assert tuples(
-        replace_days(frame(spark, [("new", second)], schema), path, "day", [second, third])
-    ) == [("new", second)]
-    assert tuples(spark.read.parquet(path)) == [("new", second), ("old", first)]
-    assert sorted((tmp_path / "daily" / f"day={first}").iterdir()) == untouched
+def test_publishing_days_again_replaces_only_those_days(spark, tmp_path):
+    first, second, third = days = [date(2024, 3, day) for day in (1, 2, 3)]
+    daily = partial(DailyTable, spark, str(tmp_path), "day")
+    daily().publish(frame(spark, [(day, "old") for day in days], "day date, value string"), first, third)
+    untouched = sorted((tmp_path / f"day={first}").rglob("*"))
+    daily().publish(frame(spark, [(second, "new")], "day date, value string"), second, third)
+    assert tuples(daily().read()) == [(first, "old"), (second, "new")]
+    assert tuples(daily().read(second, third)) == [(second, "new")]
+    assert sorted((tmp_path / f"day={first}").rglob("*")) == untouched
 
 
 def test_an_export_never_overwrites(spark, tmp_path):

@@ -29,16 +29,21 @@ class Expected(NamedTuple):
 
 def plainly_fits(image: str, forms: Forms, required: Collection[str] = ()) -> str:
     """A quick test that the image is a JSON object whose fields fit. False proves nothing."""
-    # The pattern loops over: each listed field in turn if it comes next, then one unlisted scalar field.
-    # So any order passes, and the listed order takes a single turn of the loop.
     names = {name: re.escape(_json_name(name)) for name in forms}
+    values = {name: f"(?:{form.usual}{'' if name in required else '|null'})" for name, form in forms.items()}
+    unlisted = rf'(?!(?:{"|".join(names.values())}):)"[^"\\\x00-\x1f]*"'
+
+    # Compact, with the listed fields in order and any others after them: the cheapest to match, and the commonest.
+    first, *rest = forms
+    later = "".join(f"(?:,{names[name]}:{values[name]}(?=[,}}])){'' if name in required else '?+'}" for name in rest)
+    in_order = rf"\{{{names[first]}:{values[first]}{later}(?:,{unlisted}:{SCALAR})*+"
+
+    # Any order: a loop that takes each listed field if it comes next, and then an unlisted one.
     present = "".join(f"(?=.*?[{{, ]{names[name]}:)" for name in required)
-    listed = "".join(
-        f"(?:{names[name]}: ?+(?:{form.usual}{'' if name in required else '|null'}){MEMBER_END})?+"
-        for name, form in forms.items()
-    )
-    other = rf'(?:(?!(?:{"|".join(names.values())}):)"[^"\\\x00-\x1f]*+": ?+{SCALAR}{MEMBER_END})?+'
-    pattern = rf'(?s)\A{present}\{{(?:(?="){listed}{other})*+\}}\z'
+    listed = "".join(f"(?:{names[name]}: ?+{values[name]}{MEMBER_END})?+" for name in forms)
+    any_order = rf'{present}\{{(?:(?="){listed}(?:{unlisted}: ?+{SCALAR}{MEMBER_END})?+)*+'
+
+    pattern = rf"(?s)\A(?:{in_order}|{any_order})\}}\z"
     return f"{image} RLIKE {literal(pattern)}"
 
 

@@ -58,10 +58,15 @@ def integer_form(low: int, high: int) -> WireForm:
     return WireForm(json_type, usual, fits)
 
 
+def _positive_of_at_most(n_digits: int) -> str:
+    """Looking back for one digit too many is faster in Java than a counted repeat."""
+    return rf"[1-9]\d*(?<!\d{{{n_digits + 1}}})"
+
+
 def _positive_up_to(limit: int) -> str:
     """Matches the integers with fewer digits than ``limit``, or as many and a lower start."""
     digits = str(limit)
-    choices = [rf"[1-9]\d{{0,{len(digits) - 2}}}+"]
+    choices = [_positive_of_at_most(len(digits) - 1)]
     for place in (0, 1):
         lowest, highest = 1 - place, int(digits[place]) - 1
         if lowest <= highest:
@@ -72,7 +77,7 @@ def _positive_up_to(limit: int) -> str:
 def decimal_form(precision: int, scale: int) -> WireForm:
     """A JSON number, in any spelling, that the decimal type holds exactly."""
     json_type = f"decimal({precision},{scale})"
-    whole = rf"0|[1-9]\d{{0,{precision - scale - 1}}}+" if precision > scale else "0"
+    whole = f"0|{_positive_of_at_most(precision - scale)}" if precision > scale else "0"
     places = rf"(?:\.\d{{1,{scale}}}+)?+" if scale else ""
 
     def significant(number: str) -> str:

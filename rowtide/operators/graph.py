@@ -17,20 +17,23 @@ def chain_ends(links: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` links, one per node, until a target that has no link of its own.
 
     Returns ``node``, that last ``target`` and the number of ``steps`` to it. Nodes that run into a ring
-    have no end and are left out. Every pass doubles the distance covered.
+    have no end and are left out. Every pass at least doubles the distance covered.
     """
     state, seen = measured(written, pick(links, "node", "target", steps="1L", done="FALSE"), n_open="count(*)")
     n_links, finished = seen["n_open"], []
+    # A lookup in a broadcast table costs next to nothing, so a small graph takes several per pass.
+    hops_per_pass = 3 if n_links <= broadcast_keys(links.sparkSession) else 1
     while True:
-        open_chains, n_open = state.where("NOT done"), seen["n_open"]
-        onward = pick(union([open_chains, *finished]), target="node", onward="struct(target, steps, done)")
-        extended = pick(
-            _attach(open_chains, onward, "target", n_links),
-            "node",
-            target="coalesce(onward.target, target)",
-            steps="steps + coalesce(onward.steps, 0)",
-            done="coalesce(onward.done, TRUE)",
-        )
+        extended, n_open = state.where("NOT done"), seen["n_open"]
+        onward = pick(union([extended, *finished]), target="node", onward="struct(target, steps, done)")
+        for _ in range(hops_per_pass):
+            extended = pick(
+                _attach(extended, onward, "target", n_links),
+                "node",
+                target="coalesce(onward.target, target)",
+                steps="steps + coalesce(onward.steps, 0)",
+                done="coalesce(onward.done, TRUE)",
+            )
         state, seen = measured(written, extended, n_open="count_if(NOT done)")
         finished.append(state.where("done"))
         # A chain with an end finishes a node in every pass, so without progress only rings remain.

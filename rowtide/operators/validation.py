@@ -70,7 +70,7 @@ def _key_forms(table: SourceTable) -> dict[str, wire.WireForm]:
 
 
 def _passes_quickly(table: SourceTable) -> str:
-    forms = _key_forms(table) | table.forms()
+    forms = {key: wire.BIGINT for key in table.keys if key not in table.column_names} | table.forms()
     for key in table.keys:
         if forms[key].json_type == wire.UNSIGNED_BIGINT_TYPE:
             forms[key] = wire.integer_form(0, 2**63 - 1)

@@ -7,7 +7,7 @@ from rowtide.operators.graph import chain_ends, components
 from rowtide.plans.audits import independent_replay_groups
 from rowtide.plans.billing_sql import WITH_CHANGES
 from tests.shop import frame
-from tests.support import query, tuples
+from tests.support import STRAINED, query, settings, tuples
 
 
 def connected_groups(edges):
@@ -25,11 +25,13 @@ def connected_groups(edges):
     return groups
 
 
-def test_chains_end_unless_they_run_into_a_ring(spark, strained):
+@pytest.mark.parametrize("values", [{}, STRAINED], ids=["broadcast", "salted"])
+def test_chains_end_unless_they_run_into_a_ring(spark, values):
     line = [(node, node + 1) for node in range(70)]
     star = [(node, 5) for node in range(100, 200)]
     rings = [(300, 300), (301, 302), (302, 303), (303, 301), (304, 301)]
-    ends = chain_ends(frame(spark, line + star + rings, "node bigint, target bigint"))
+    with settings(spark, values):
+        ends = chain_ends(frame(spark, line + star + rings, "node bigint, target bigint"))
     assert tuples(ends) == [(node, 70, 70 - node) for node, _ in line] + [(node, 70, 66) for node, _ in star]
 
 

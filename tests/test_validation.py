@@ -1,6 +1,7 @@
 """The images here are made up, and many are damaged on purpose."""
 
 import json
+import random
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -129,3 +130,29 @@ def test_wide_rows_and_long_text_come_through_whole(spark, indent):
     feed = frame(spark, [event(1, "wide", "c", None, json.dumps(row, indent=indent, ensure_ascii=False))])
     (parsed,) = dicts(typed_changelog(valid_changes(feed, wide), wide))
     assert {name: parsed[name] for name in row} == row
+
+
+def test_randomly_damaged_images_are_judged_as_a_json_parser_judges_them(spark):
+    def expected_reason(text):
+        try:
+            image = json.loads(text)
+        except ValueError:
+            return "bad_json"
+        is_long = {name: type(value) is int and -(2**63) <= value < 2**63 for name, value in image.items()}
+        if not is_long.get("id"):
+            return "bad_key"
+        fits = (image.get("order_id") is None or is_long["order_id"]) and isinstance(image.get("note"), str | None)
+        return None if fits else "bad_value"
+
+    generator = random.Random(0)
+    whole = ['{"id":922337203685477580,"order_id":-10,"note":"a\\"b","x":1e5}', '{"note": null, "y": true, "id": 70}']
+    texts = set()
+    for _ in range(20_000):
+        text = generator.choice(whole)
+        for _ in range(generator.choice([1, 2])):
+            place = generator.randrange(1, len(text) + 1)
+            text = text[:place] + generator.choice(["", *'{}",:\\ \n09.-e']) + text[place + generator.choice([0, 1]) :]
+        texts.add(text)
+    feed = frame(spark, [event(0, "items", "c", None, text) for text in texts])
+    found = {row["after_image"]: row["reason"] for row in dicts(with_reason(feed, [ITEMS]))}
+    assert found == {text: expected_reason(text) for text in texts}

@@ -37,6 +37,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path(self.path))
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The entries that match ``pattern``, as sorted paths relative to this folder."""
         found = self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
@@ -57,6 +61,14 @@ class Folder:
         """Create an empty file, and the folders above it."""
         self._file_system.createNewFile(self._hadoop_path(f"{self.path}/{name}"))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file that does not exist yet."""
+        stream = self._file_system.create(self._hadoop_path(f"{self.path}/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def remove(self, name: str) -> None:
         """Delete one entry that the caller created."""
         self._file_system.delete(self._hadoop_path(f"{self.path}/{name}"), True)

@@ -6,7 +6,7 @@ after the closing brace. These builders cut values out of the original text inst
 
 from __future__ import annotations
 
-from rowtide.functions.sql import let, literal
+from rowtide.functions.sql import let, literal, struct
 
 # Regular expressions for the tokens of RFC 8259.
 STRING = r'"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*)*+"'
@@ -14,50 +14,67 @@ NUMBER = r"-?+(?:0|[1-9]\d*)(?:\.\d+)?+(?:[eE][+-]?+\d+)?+"
 SCALAR = rf"(?:{STRING}|{NUMBER}|null|true|false)"
 MEMBER_END = r'(?:, ?+(?=")|(?=\}))'
 
-_CUT_DEPTH = 8
+# Spark's JSON readers give up on a text with a longer field name, so such a text is not taken for an object.
+PLAIN_NAME = r'"[^"\\\x00-\x1f]{0,25000}+"'
 
-
-def _object_pattern(value: str) -> str:
-    return rf"\{{(?:{STRING}: ?+{value}{MEMBER_END})*+\}}"
+# In text that is known to be well formed: a string, and a list or object with at most flat ones inside.
+_ANY_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_FLAT = rf'{_ANY_STRING}|[^"\[\]{{}}]+'
+_NESTED = rf"[\[{{](?:{_FLAT}|[\[{{](?:{_FLAT})*+[\]}}])*+[\]}}]"
 
 
-def _member_pattern() -> str:
-    """Matches the next top-level member of well-formed JSON and captures its value."""
-    string = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
-    flat = rf'{string}|[^"\[\]{{}}]+'
-    nested = rf"[\[{{](?:{flat})*+[\]}}]"
-    for _ in range(_CUT_DEPTH - 1):
-        nested = rf"[\[{{](?:{flat}|{nested})*+[\]}}]"
-    return rf'\G[\s{{,]++{string}\s*+:\s*+({string}|[^\s,"\[{{}}]++|{nested})'
+def _object_pattern(value: str) -> str:
+    return rf"\{{(?:{PLAIN_NAME}: ?+{value}{MEMBER_END})*+\}}"
 
 
 _SHALLOW_OBJECT = literal(r"\A" + _object_pattern(f"(?:{SCALAR}|{_object_pattern(SCALAR)})") + r"\z")
-_MEMBER = literal(_member_pattern())
+_SHALLOW_MEMBER = literal(rf'\G[\s{{,]++{_ANY_STRING}\s*+:\s*+({_ANY_STRING}|[^\s,"\[{{}}]++|{_NESTED})')
+_TOKEN = literal(rf'(?:{_ANY_STRING}|[\[\]{{}},:]|[^\s"\[\]{{}},:]++)\s*+')
 
 
 def is_object(text: str) -> str:
     """Whether the whole text is one JSON object. False for null."""
+    # The parser refuses very long numbers, which are as well formed with fewer digits.
+    shortened = f"regexp_replace({text}, '([0-9]{{99}})[0-9]+', '$1')"
     # Wrapped in an array, anything after the object is a syntax error or displaces the closing element.
-    closing = f"try_variant_get(try_parse_json(concat('[', {text}, ',', hash({text}), ']')), '$[1]', 'int')"
+    closing = f"try_variant_get(try_parse_json(concat('[', {shortened}, ',', hash({text}), ']')), '$[1]', 'int')"
     parses = rf"{text} RLIKE '\\A\\s*\\{{' AND {closing} = hash({text})"
     return f"coalesce({text} RLIKE {_SHALLOW_OBJECT} OR ({parses}), FALSE)"
 
 
 def members(text: str) -> str:
-    """The top-level fields of a JSON object: a struct of ``names`` and their ``values`` as JSON text."""
-    cut = f"named_struct('names', json_object_keys({text}), 'values', regexp_extract_all({text}, {_MEMBER}, 1))"
-    return let("_cut", cut, f"if(size(_cut.names) = size(_cut.values), _cut, {_deep_members(text)})")
+    """The top-level fields of a JSON object: a struct of ``names`` and their ``values`` exactly as they are spelled.
+
+    One pattern cuts the usual shallow objects. Where it stops early, counting brackets makes the same cuts.
+    """
+    values = f"regexp_extract_all({text}, {_SHALLOW_MEMBER}, 1)"
+    cut = f"named_struct('names', json_object_keys({text}), 'values', {values})"
+    return let("_cut", cut, f"if(size(_cut.names) = size(_cut.values), _cut, {_counted_members(text)})")
+
+
+def field_names(text: str) -> str:
+    """The names of the ``members``."""
+    return f"coalesce(json_object_keys({text}), {_counted_members(text)}.names)"
+
+
+def _counted_members(text: str) -> str:
+    """A member starts after each comma at depth 1. Its first token is the name, and from its third on is the value."""
+    step = "CASE WHEN _mark IN ('{', '[') THEN 1 WHEN _mark IN ('}', ']') THEN -1 ELSE 0 END"
+    is_cut = "_seen.depth = 0 OR (_seen.depth = 1 AND _mark IN (',', '}') AND _seen.at > 2)"
+    cuts = f"if({is_cut}, array_append(_seen.cuts, _seen.at), _seen.cuts)"
+    start, onward = (
+        struct({"depth": "0", "at": "1", "cuts": "cast(array() AS array<int>)"}),
+        struct({"depth": f"_seen.depth + {step}", "at": "_seen.at + 1", "cuts": cuts}),
+    )
+    all_cuts = f"aggregate(transform(_tokens, _each -> left(_each, 1)), {start}, (_seen, _mark) -> {onward}).cuts"
 
+    def each(reading: str) -> str:
+        return f"transform(slice(_cuts, 2, size(_cuts)), (_end, _number) -> {reading})"
 
-def _deep_members(text: str) -> str:
-    """``members`` of an object that nests too deeply to be cut. Numbers pass the parser as tagged strings."""
-    tag = r'"\\u0000number:'
-    next_number, tagged_number = rf'\G((?:{STRING}|[^"\d-]++)*+)({NUMBER})', f'{tag}([^"]*)"'
-    tagging = literal(f'$1{tag}$2"')
-    parsed = f"try_parse_json(regexp_replace({text}, {literal(next_number)}, {tagging}))"
-    values = f"transform(map_values(_parsed), _v -> regexp_replace(to_json(_v), {literal(tagged_number)}, '$1'))"
-    fields = f"named_struct('names', map_keys(_parsed), 'values', {values})"
-    return let("_parsed", f"try_cast({parsed} AS map<string, variant>)", fields)
+    name = let("_quoted", "btrim(_tokens[_cuts[_number]], ' \\t\\r\\n')", string_value("_quoted"))
+    value = "btrim(array_join(slice(_tokens, _cuts[_number] + 3, _end - _cuts[_number] - 3), ''), ' \\t\\r\\n')"
+    fields = struct({"names": each(name), "values": each(value)})
+    return let("_tokens", f"regexp_extract_all({text}, {_TOKEN}, 0)", let("_cuts", all_cuts, fields))
 
 
 def member(fields: str, name: str) -> str:
@@ -90,4 +107,4 @@ def overlay(left: str, right: str) -> str:
     kept = f"array_join(zip_with(_left.names, _left.values, (_name, _value) -> {member_text}), ',')"
     comma = "if(_kept = '' OR size(_taken) = 0, '', ',')"
     merged = f"concat('{{', _kept, {comma}, substring({right}, instr({right}, '{{') + 1))"
-    return let("_taken", f"json_object_keys({right})", let("_left", members(left), let("_kept", kept, merged)))
+    return let("_taken", field_names(right), let("_left", members(left), let("_kept", kept, merged)))

@@ -6,6 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.functions.json_text import field_names
 from rowtide.operators import joins
 from rowtide.operators.capture import SKIP_DELETES, skip_operations
 from rowtide.operators.changelog import IS_AFTER, conform_images, deciding_images
@@ -120,7 +121,7 @@ def json_overlay(spark: SparkSession, folder: str) -> DataFrame:
     merged = joins.overlay_on_latest_master(run.contracts_and_bills, run.valid_changes(CONTRACTS, BILLS))
     shown = run.table(CONTRACTS).forms(["id", "status", "note", "amount"])
     return conform_images(merged, shown).selectExpr(
-        "_seq AS seq", "_image AS merged", "sort_array(json_object_keys(_image)) AS field_names", *shown
+        "_seq AS seq", "_image AS merged", f"sort_array({field_names('_image')}) AS field_names", *shown
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import Mark, SourceTable
-from rowtide.functions.json_text import member, members, text_value
+from rowtide.functions.json_text import field_names, member, members, text_value
 from rowtide.functions.sql import array, ident, let, literal
 from rowtide.operators.capture import row_changes
 from rowtide.operators.changelog import IS_AFTER
@@ -20,9 +20,6 @@ from rowtide.sources.snapshots import SnapshotSource, above_marks
 from rowtide.streaming.changes import ChangeBatch, follow_changes, load_snapshots, replayed, snapshot_upserts
 from rowtide.streaming.progress import Progress
 
-# MySQL allows no more columns than this in a table, so more new fields mean that the feed is not rows.
-_MOST_COLUMNS = 4096
-
 # The column metadata that records which image field a gained column holds.
 _SOURCE_FIELD = "source_field"
 
@@ -63,11 +60,9 @@ def _text_column(field: str, name: str) -> Column:
 
 
 def _unlisted_fields(valid: DataFrame, known: Iterable[str]) -> list[str]:
-    unlisted = f"explode(array_except(json_object_keys(after_image), {array(known)}))"
-    found = pick(valid.where("op != 'd'"), name=unlisted).distinct().take(_MOST_COLUMNS + 1)
-    if len(found) > _MOST_COLUMNS:
-        raise ValueError(f"the images bring over {_MOST_COLUMNS} new fields")
-    return sorted(row.name for row in found)
+    """Field names are schema: however many there are, they become the mirror's columns."""
+    unlisted = f"explode(array_except({field_names('after_image')}, {array(known)}))"
+    return sorted(row.name for row in pick(valid.where("op != 'd'"), name=unlisted).distinct().collect())
 
 
 def _free_name(field: str, taken: Iterable[str]) -> str:

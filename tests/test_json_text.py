@@ -32,10 +32,14 @@ def test_members_are_cut_out_as_they_are_spelled(spark):
     assert found.asDict() == {"names": ["é0", "é1", "é2", "é3", "é4"], "values": values}
 
 
-def test_deep_nesting_loses_no_digit(spark):
-    text = f'{{"deep":{DEEP},"n":{LONG_NUMBER},"s":"12"}}'
-    (found,) = evaluate(spark, json_text.members("a"), (text,))
-    assert dict(zip(found["names"], map(exact_json, found["values"]))) == exact_json(text)
+def test_no_depth_or_length_of_one_field_changes_the_text_of_any(spark):
+    fields = {"a\"é": '{"b":1, "a":2}', "n": LONG_NUMBER, "s": '"1,}\\\\"', "e": "{ }"}
+    odd = [DEEP, "9" * 1001, *('{"z": [ ' * pairs + inner + " ]}" * pairs for pairs in (4, 25) for inner in ("1", "[]"))]
+    objects = [{"first": "null", "odd": value, **fields} for value in odd]
+    texts = [" { " + " ,\n".join(f"{json.dumps(name)} : {value}" for name, value in own.items()) + " } " for own in objects]
+    found = evaluate(spark, json_text.members("a"), *zip(texts))
+    assert [dict(zip(*cut)) for cut in found] == objects
+    assert evaluate(spark, json_text.field_names("a"), *zip(texts)) == list(map(list, objects))
 
 
 @pytest.mark.parametrize(

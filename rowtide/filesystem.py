@@ -69,6 +69,13 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, into: str) -> None:
+        """Move one entry, under its own name, into a subfolder, or with ``.`` into this folder itself."""
+        source, parent = self._hadoop_path(f"{self.path}/{name}"), self._hadoop_path(f"{self.path}/{into}")
+        self._file_system.mkdirs(parent)
+        if not self._file_system.rename(source, self._hadoop_path(parent, source.getName())):
+            raise OSError(f"could not move {name} to {into} in {self.path}")
+
     def remove(self, name: str) -> None:
         """Delete one entry that the caller created."""
         self._file_system.delete(self._hadoop_path(f"{self.path}/{name}"), True)

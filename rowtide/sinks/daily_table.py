@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.filesystem import Folder, escape_glob
-from rowtide.functions.sql import case, ident, literal
-from rowtide.operators.rows import extend, pick
-
-_RUN = "publication"
+from rowtide.functions.sql import ident, literal
+from rowtide.operators.rows import pick
 
 
 class DailyTable:
-    """Each day's folder holds a subfolder per publication, of which the latest finished one counts.
+    """An ordinary Parquet table, partitioned by day. Anything can read it.
 
-    Publishing a day again replaces its rows in one step, also with none, and touches no other day. The
-    earlier files stay, so a failed run or a slow reader never meets a half-replaced day.
+    Publishing a day again swaps its folder for the new one, or for none if it now has no rows, and touches no other
+    day. Nothing is deleted: the earlier folder is kept under ``_replaced``, which readers pass over.
     """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str):
@@ -29,23 +27,27 @@ class DailyTable:
         self._schema: StructType | None = None
 
     def publish(self, rows: DataFrame, first_day: date, last_day: date) -> None:
-        """Make ``rows`` the whole content of the days from ``first_day`` to ``last_day``."""
-        run = f"{len(self._finished_runs()):06d}-{uuid.uuid4().hex[:8]}"
-        stamped = extend(rows, **{_RUN: literal(run)})
-        stamped.write.parquet(self.folder.path, mode="append", partitionBy=[self._day_column, _RUN])
-        self.folder.touch(f"_finished/{run}_{first_day}_{last_day}")
-        self._schema = stamped.schema
+        """Make ``rows`` the whole content of the days from ``first_day`` to ``last_day``.
+
+        All days are written before the first is swapped, so a job that fails leaves the table as it was.
+        """
+        run, any_day = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}", f"{self._day_column}=*"
+        staged = f"_staged-{run}"
+        in_range = rows.where(self._between(first_day, last_day))
+        in_range.write.parquet(f"{self.folder.path}/{staged}", partitionBy=[self._day_column])
+        for name in self.folder.glob(any_day):
+            if first_day <= date.fromisoformat(name.rpartition("=")[2]) <= last_day:
+                self.folder.move(name, f"_replaced/{run}")
+        for name in self.folder.glob(f"{staged}/{any_day}"):
+            self.folder.move(name, ".")
+        self.folder.remove(staged)
+        self._schema = rows.schema
 
     def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
-        """The published rows of a range of days. Only the folders that count are scanned."""
-        day, newest_first = ident(self._day_column), []
-        for run, first, last in reversed(self._finished_runs()):
-            if (start := max(first, first_day)) <= (end := min(last, last_day)):
-                newest_first.append((f"{day} >= {literal(start)} AND {day} <= {literal(end)}", literal(run)))
+        """The rows of a range of days."""
         stored = self.spark.read.load(escape_glob(self.folder.path), "parquet", self._schema)
-        columns = [name for name in stored.columns if name not in (self._day_column, _RUN)]
-        return pick(stored.where(f"{_RUN} = {case(newest_first)}"), self._day_column, *columns)
+        columns = [name for name in stored.columns if name != self._day_column]
+        return pick(stored.where(self._between(first_day, last_day)), self._day_column, *columns)
 
-    def _finished_runs(self) -> list[tuple[str, date, date]]:
-        names = (marker.removeprefix("_finished/").split("_") for marker in self.folder.glob("_finished/[0-9]*"))
-        return [(run, date.fromisoformat(first), date.fromisoformat(last)) for run, first, last in names]
+    def _between(self, first_day: date, last_day: date) -> str:
+        return f"{ident(self._day_column)} >= {literal(first_day)} AND {ident(self._day_column)} <= {literal(last_day)}"

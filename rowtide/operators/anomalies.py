@@ -10,8 +10,9 @@ from rowtide.catalog import SourceTable
 from rowtide.functions.temporal import floor_to
 from rowtide.operators.audit import with_differences
 from rowtide.operators.capture import of_tables, once
-from rowtide.operators.rows import aggregate, extend, pick
+from rowtide.operators.rows import aggregate, extend, pick, union
 from rowtide.operators.validation import with_reason
+from rowtide.workspace import checkpointed
 
 _TABLE = ["db_name", "table_name"]
 _HOUR = f"{floor_to('unix_seconds(committed_at)', 3600)} div 3600"
@@ -22,19 +23,21 @@ _MAD_TO_SIGMA = 1.4826
 
 
 def unusual_hours(feed: DataFrame, tables: Sequence[SourceTable], threshold: float = 5.0) -> DataFrame:
-    """Score every hour of commit in which a table changed, and flag those above ``threshold``.
+    """Score every hour of commit from a table's first change to the feed's last, and flag those above ``threshold``.
 
     An hour has several signals: its ``volume``, each operation's count (``op:u``) and how often each column
     was updated (``column:status``). The expected volume is the table's median at that time of day, scaled by
     its level on that weekday. The others are expected to take their usual share of the hour's changes. A
-    signal's score is its excess in standard deviations, and each hour is reported with its highest. Medians
-    keep the unusual hours themselves from shaping what counts as normal.
+    signal's score is its excess in standard deviations, and for volume also its shortfall, so an outage is flagged
+    like a burst. Each hour is reported with its highest. Medians keep the unusual hours themselves from shaping
+    what counts as normal.
     """
     # A table has one row per hour and signal from here on, however many changes there were.
     signals = _with_expected(_signal_counts(feed, tables).repartition(*_TABLE))
     # The Anscombe transform gives counts of any size a standard deviation of about one.
     excess = extend(signals, excess="2 * (sqrt(observed + 0.375) - sqrt(expected + 0.375))")
-    scored = extend(excess, score=f"excess / greatest(1, {_MAD_TO_SIGMA} * median(abs(excess)) {_over('kind')})")
+    spread = f"greatest(1, {_MAD_TO_SIGMA} * median(abs(excess)) {_over('kind')})"
+    scored = extend(excess, score=f"if(kind = 'volume', abs(excess), excess) / {spread}")
     hours = aggregate(scored, [*_TABLE, "hour", "n_changes"], top="max(struct(score, signal, observed, expected))")
     return hours.selectExpr(
         *_TABLE,
@@ -51,12 +54,18 @@ def unusual_hours(feed: DataFrame, tables: Sequence[SourceTable], threshold: flo
 def _signal_counts(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
     changes = with_differences(with_reason(of_tables(feed, tables), tables), tables, "op = 'u' AND reason IS NULL")
     distinct = once(pick(changes, "seq", *_TABLE, "op", hour=_HOUR, columns="coalesce(differences.col_name, array())"))
-    alike = aggregate(distinct, [*_TABLE, "hour", "op", "columns"], n="count(*)")
+    alike = checkpointed(aggregate(distinct, [*_TABLE, "hour", "op", "columns"], n="count(*)"))
     signals = "concat(array('volume', concat('op:', op)), transform(columns, name -> concat('column:', name)))"
-    counts = aggregate(extend(alike, signal=f"explode({signals})"), [*_TABLE, "hour", "signal"], observed="sum(n)")
+    occurrences = union([extend(alike, signal=f"explode({signals})"), extend(_every_hour(alike), signal="'volume'", n="0L")])
+    counts = aggregate(occurrences, [*_TABLE, "hour", "signal"], observed="sum(n)")
     return extend(counts, kind="substring_index(signal, ':', 1)")
 
 
+def _every_hour(active: DataFrame) -> DataFrame:
+    (last,) = active.selectExpr("coalesce(max(hour), 0)").first()
+    return pick(aggregate(active, _TABLE, first="min(hour)"), *_TABLE, hour=f"explode(sequence(first, {last}L))")
+
+
 def _with_expected(counts: DataFrame) -> DataFrame:
     def count_of(signal: str, *within: str) -> str:
         return f"sum(if(signal = '{signal}', observed, 0)) {_over(*within)}"
@@ -72,9 +81,9 @@ def _with_expected(counts: DataFrame) -> DataFrame:
         overall_share=f"sum(observed) {_over('signal')} / {base()}",
         typical=f"median(observed) {_over('signal', _HOUR_OF_DAY)}",
     )
-    weekday_level = f"median(observed / typical) {_over('signal', _WEEKDAY)}"
+    weekday_level = f"coalesce(median(try_divide(observed, typical)) {_over('signal', _WEEKDAY)}, 1)"
     # The median share is over the hours that have the signal, so for a rare one the overall share is lower.
-    share = f"least(median(observed / base) {_over('signal')}, 2 * overall_share)"
+    share = f"least(median(try_divide(observed, base)) {_over('signal')}, 2 * overall_share)"
     return extend(based, expected=f"if(kind = 'volume', typical * {weekday_level}, base * {share})")
 
 

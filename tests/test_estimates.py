@@ -130,12 +130,12 @@ def test_the_forecast_keeps_a_weekly_run_and_ignores_the_week_it_predicts(spark)
     assert [row[3] for row in forecast] == pytest.approx([0] * 168 + [2] * 30 + [200] + [2] * 137)
 
 
-def test_planted_bursts_are_flagged_and_ordinary_hours_are_not(spark):
+def test_planted_bursts_and_outages_are_flagged_and_ordinary_hours_are_not(spark):
     generator = np.random.default_rng(0)
     row = {"id": 1, "name": "a", "note": "a"}
     kinds = {"insert": ("c", None, row), "delete": ("d", row, None)}
     kinds |= {column: ("u", row, row | {column: "b"}) for column in ("name", "note")}
-    planted = {100: ["name"] * 400, 246: ["note"] * 45, 414: ["delete"] * 45}
+    planted = {100: ["name"] * 400, 246: ["note"] * 45, 414: ["delete"] * 45, 294: [], 295: ["name"]}
     changes = []
     for hour in range(504):
         volume = generator.poisson(25 + 20 * math.sin(hour * math.tau / 24))
@@ -145,4 +145,5 @@ def test_planted_bursts_are_flagged_and_ordinary_hours_are_not(spark):
         spark, [event(seq, "orders", *kinds[kind], second=3600 * hour) for seq, (hour, kind) in enumerate(changes)]
     )
     flagged = {row["hour_start"]: row["signal"] for row in dicts(unusual_hours(feed, [ORDERS]).where("is_unusual"))}
-    assert flagged == {at(3600 * 100): "volume", at(3600 * 246): "column:note", at(3600 * 414): "op:d"}
+    signals = {100: "volume", 246: "column:note", 294: "volume", 295: "volume", 414: "op:d"}
+    assert flagged == {at(3600 * hour): signal for hour, signal in signals.items()}

@@ -25,9 +25,17 @@ class SourceColumn:
     size: int | None = None
     scale: int | None = None
     is_primary: bool = False
+    default: str | None = None
+    """As the source declares it, such as ``4.50`` or ``2000-01-01 00:00:00``."""
+    logical_type: str | None = None
+    """One of ``wire.LOGICAL_FORMS``, if images do not spell the column in the usual way for its type."""
+    is_required: bool = False
+    """An image without a value for it is invalid."""
 
     @property
     def form(self) -> wire.WireForm:
+        if self.logical_type:
+            return wire.LOGICAL_FORMS[self.logical_type]
         return wire.form_of_source_type(self.type_name, self.size, self.scale)
 
 
@@ -73,6 +81,10 @@ class SourceTable:
             raise LookupError(f"table {self.path} has no column {', '.join(unknown)}")
         return {name: forms[name] for name in names}
 
+    def matches(self, patterns: Iterable[str]) -> bool:
+        """Whether the whole of ``db.table`` matches any of the regular expressions."""
+        return any(re.fullmatch(pattern, self.path, re.ASCII) for pattern in patterns)
+
     def with_primary_key(self) -> SourceTable:
         """This table keyed on its declared primary key, if it has one."""
         return replace(self, keys=self.primary_key or self.keys)
@@ -109,8 +121,9 @@ class Catalog:
         """Read a listing with one row per column. It is metadata, so its size does not follow the data's."""
         by_table = defaultdict(list)
         for row in sorted(columns.collect(), key=lambda row: (row.db_name, row.table_name, row.col_no, row.col_name)):
-            column = SourceColumn(row.col_name, row.type_name, row.type_size, row.type_scale, row.is_primary)
-            by_table[row.db_name, row.table_name].append(column)
+            by_table[row.db_name, row.table_name].append(
+                SourceColumn(row.col_name, row.type_name, row.type_size, row.type_scale, row.is_primary, row.default_text)
+            )
         return cls(SourceTable(database, name, tuple(listed)) for (database, name), listed in by_table.items())
 
     def __iter__(self) -> Iterator[SourceTable]:

@@ -14,7 +14,7 @@ from rowtide.operators.master_detail import MasterDetail
 from rowtide.plans.index import all_plans
 from rowtide.sinks.catalog_table import CatalogTable
 from rowtide.sinks.keyed_table import KeyedTable
-from rowtide.sources.envelopes import envelopes_of
+from rowtide.sources.envelopes import parse_messages
 from rowtide.sources.files import FEED_SCHEMA, LINES_SCHEMA, MESSAGES_SCHEMA, CaptureFolder, parquet_stream
 from rowtide.sources.jdbc import JdbcSource
 from rowtide.sources.lines import arriving_lines
@@ -52,8 +52,10 @@ def sync(spark: SparkSession, arguments: Arguments) -> StreamingQuery | None:
         in_namespace if arguments.table_format else arguments.target,
         _progress(spark, arguments),
         tables=arguments.tables,
+        patterns=arguments.patterns,
         skipped_ops=arguments.skip,
         primary_keys=arguments.primary_keys,
+        fill_defaults=arguments.fill_defaults,
     )
 
 
@@ -87,7 +89,7 @@ def session_reports(spark: SparkSession, arguments: Arguments) -> StreamingQuery
         lines(arguments.left),
         lines(arguments.right),
         arguments.output,
-        _progress(spark, arguments),
+        _line_progress(spark, arguments),
         gap_seconds=arguments.gap_seconds,
         strict=arguments.strict,
         echo=arguments.echo,
@@ -117,13 +119,22 @@ def _feed(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.feed_format == "events":
         return parquet_stream(spark, arguments.feed, FEED_SCHEMA)
     messages = parquet_stream(spark, arguments.feed, MESSAGES_SCHEMA)
-    return envelopes_of(messages, binlog_positions=arguments.feed_format == "binlog-messages").drop("payload")
+    return parse_messages(messages, binlog_positions=arguments.feed_format == "binlog-messages")
 
 
-def _progress(spark: SparkSession, arguments: Arguments) -> Progress:
-    return Progress(
-        spark, arguments.progress, arguments.interval, arguments.drain, arguments.quarantine, arguments.memory_seconds
-    )
+def _progress(spark: SparkSession, arguments: Arguments, interval: str = Progress.interval) -> Progress:
+    return Progress(spark, arguments.progress, arguments.interval or interval, arguments.drain, arguments.quarantine)
+
+
+def _line_progress(spark: SparkSession, arguments: Arguments) -> Progress:
+    """Plain lines all get the time of their batch, so batches have to be much shorter than the session gap."""
+    if arguments.format == "parquet":
+        return _progress(spark, arguments)
+    progress = _progress(spark, arguments, f"{min(1000, 100 * arguments.gap_seconds)} milliseconds")
+    (millis,) = spark.sql("SELECT unix_millis(timestamp_millis(0) + cast(? AS interval))", [progress.interval]).first()
+    if millis > 200 * arguments.gap_seconds:
+        raise SystemExit(f"with --format {arguments.format}, --interval must be at most a fifth of --gap-seconds")
+    return progress
 
 
 def _snapshot_source(spark: SparkSession, arguments: Arguments) -> SnapshotSource:
@@ -157,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     add = command(sync, _capture_options(), _stream_options())
     add("--target", required=True, help="folder of the mirrors, or with --table-format their namespace")
     add("--tables", help="comma-separated db.table list (default: all tables of the database)")
+    add("--patterns", nargs="+", metavar="REGEX", help="keep only tables whose whole db.table matches one of these")
+    add("--fill-defaults", action="store_true", help="give null and absent values their column's default")
     add("--primary-keys", action="store_true", help="key mirrors on primary keys, not on id (always so over JDBC)")
 
     add = command(wide_table, _capture_options(), _stream_options())
@@ -165,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--detail", default="data_detail")
     add("--foreign-key", default="data_id", help="the detail's column that holds the master's key")
     add("--window-seconds", type=int, default=10)
-    add("--echo", action="store_true", help="also print the first merged rows of each batch")
+    add("--echo", action="store_true", help="also print the merged rows")
 
     add = command(session_reports, _stream_options())
     add("--left", required=True, help="folder, or host:port of a socket")
@@ -174,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", required=True, help="folder of the reports")
     add("--gap-seconds", type=int, default=30)
     add("--strict", action="store_true", help="fail on a malformed line instead of setting it aside")
-    add("--echo", action="store_true", help="also print the first reports of each batch")
+    add("--echo", action="store_true", help="also print the reports")
 
     add = command(load_table)
     add("files")
@@ -219,8 +232,7 @@ def _stream_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     add = options.add_argument
     add("--progress", required=True, help="folder of the job's saved progress")
-    add("--interval", default="60 seconds", help="time between batches")
+    add("--interval", help="time between batches (default: 60 seconds; for text and socket lines, 1 second)")
     add("--drain", action="store_true", help="process the waiting input and stop")
     add("--quarantine", help="folder of rejected rows (default: under --progress)")
-    add("--memory-seconds", type=int, help="forget join windows after this much arrival time (default: never)")
     return options

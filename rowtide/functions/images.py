@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from rowtide.functions.json_text import MEMBER_END, SCALAR, member, members
+from rowtide.functions.json_text import MEMBER_END, PLAIN_NAME, SCALAR, member, members
 from rowtide.functions.sql import case, ident, let, literal
 from rowtide.functions.wire import WireForm
 
 Forms = Mapping[str, WireForm]
 
+# By default the reader gives up on a whole image if any field in it, listed or not, has a long number.
+_NO_LIMITS = f"map('maxNumLen', '{2**31 - 1}')"
+
 
 class Expected(NamedTuple):
     """A field that an image is held to. Unless it is required, it may also be null or absent."""
@@ -25,13 +28,14 @@ class Expected(NamedTuple):
     name: str
     form: WireForm
     required: bool = False
+    is_key: bool = False
 
 
 def plainly_fits(image: str, forms: Forms, required: Collection[str] = ()) -> str:
     """A quick test that the image is a JSON object whose fields fit. False proves nothing."""
     names = {name: re.escape(_json_name(name)) for name in forms}
     values = {name: f"(?:{form.usual}{'' if name in required else '|null'})" for name, form in forms.items()}
-    unlisted = rf'(?!(?:{"|".join(names.values())}):)"[^"\\\x00-\x1f]*"'
+    unlisted = rf'(?!(?:{"|".join(names.values())}):){PLAIN_NAME}'
 
     # Compact, with the listed fields in order and any others after them: the cheapest to match, and the commonest.
     first, *rest = forms
@@ -48,7 +52,7 @@ def plainly_fits(image: str, forms: Forms, required: Collection[str] = ()) -> st
 
 
 def misfits(fields: str, layouts: Iterable[tuple[str, Iterable[Expected]]]) -> str:
-    """The exact test of an image's ``members``: the ``name`` and ``required`` of each field that does not fit.
+    """The exact test of an image's ``members``: the ``name`` and ``is_key`` of each field that does not fit.
 
     The fields expected are those of the first layout whose condition holds. They are passed as data, so
     the expression grows with the number of different types and not with the number of columns.
@@ -57,10 +61,11 @@ def misfits(fields: str, layouts: Iterable[tuple[str, Iterable[Expected]]]) -> s
 
     def as_data(expected: Iterable[Expected]) -> str:
         listed = [
-            {"name": name, "required": required, "test": tests.setdefault(_fits(form), len(tests))}
-            for name, form, required in expected
+            {"name": name, "required": required, "is_key": is_key, "test": tests.setdefault(_fits(form), len(tests))}
+            for name, form, required, is_key in expected
         ]
-        return f"from_json({literal(json.dumps(listed))}, 'array<struct<name: string, required: boolean, test: int>>')"
+        schema = "array<struct<name: string, required: boolean, is_key: boolean, test: int>>"
+        return f"from_json({literal(json.dumps(listed))}, '{schema}')"
 
     expected = case([(condition, as_data(layout)) for condition, layout in layouts])
     by_type = [(f"_field.test = {number}", test) for test, number in tests.items()]
@@ -77,20 +82,29 @@ def start_alike(first: str, second: str, integer_fields: Sequence[str]) -> str:
 
 def without_misfits(image: str, forms: Forms) -> str:
     """A JSON object less the fields that do not fit their form, so that those parse as null."""
-
-    def if_fitting(name: str, form: WireForm) -> str:
-        text = f"concat({literal(_json_name(name) + ':')}, _token)"
-        return let("_token", member("_fields", literal(name)), f"if({_fits(form)}, {text}, NULL)")
-
-    kept = ", ".join(if_fitting(name, form) for name, form in forms.items())
-    rebuilt = let("_fields", members(image), f"concat('{{', concat_ws(',', {kept}), '}}')")
-    return f"if({plainly_fits(image, forms)}, {image}, {rebuilt})"
+    fitting = _rebuilt(image, forms, lambda form: f"if({_fits(form)}, _token, NULL)")
+    return f"if({plainly_fits(image, forms)}, {image}, {fitting})"
 
 
 def parsed(image: str, forms: Forms) -> str:
     """A checked image as a struct of wire values, still to be passed through each form's ``decode``."""
+    if any(form.is_number_text for form in forms.values()):
+        # The reader would pass such a number through a double on its way to text.
+        in_quotes = "concat('\"', if(_token = 'null', NULL, _token), '\"')"
+        image = _rebuilt(image, forms, lambda form: in_quotes if form.is_number_text else "_token")
     schema = ", ".join(f"{ident(name)} {form.json_type}" for name, form in forms.items())
-    return f"from_json({image}, {literal(schema)})"
+    return f"from_json({image}, {literal(schema)}, {_NO_LIMITS})"
+
+
+def _rebuilt(image: str, forms: Forms, spelling: Callable[[WireForm], str]) -> str:
+    """A JSON object of just the listed fields, each ``_token`` spelled anew. One that is spelled null is left out."""
+
+    def field(name: str, form: WireForm) -> str:
+        text = f"concat({literal(_json_name(name) + ':')}, {spelling(form)})"
+        return let("_token", member("_fields", literal(name)), text)
+
+    kept = ", ".join(field(name, form) for name, form in forms.items())
+    return let("_fields", members(image), f"concat('{{', concat_ws(',', {kept}), '}}')")
 
 
 def _fits(form: WireForm) -> str:

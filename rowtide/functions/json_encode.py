@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import types as T
 
@@ -24,15 +25,17 @@ def epoch_number(value: str, data_type: T.DataType) -> str | None:
     return None
 
 
-def json_object(fields: T.StructType, prefix: str = "") -> str:
+def json_object(fields: T.StructType, prefix: str = "", verbatim: Collection[str] = ()) -> str:
     """Columns, or with a ``prefix`` a struct's fields, as one JSON object with nulls written out.
 
     ``to_json`` will not do: it gives small decimals an exponent and turns every map key into text.
+    The ``verbatim`` columns already hold JSON text.
     """
     parts = ["'{'"]
     for number, field in enumerate(fields):
         parts.append(literal(("," if number else "") + json.dumps(field.name, ensure_ascii=False) + ":"))
-        parts.append(json_value(prefix + ident(field.name), field.dataType))
+        value = prefix + ident(field.name)
+        parts.append(f"coalesce({value}, 'null')" if field.name in verbatim else json_value(value, field.dataType))
     return f"concat({', '.join(parts)}, '}}')"
 
 

@@ -12,7 +12,7 @@ from rowtide.functions import temporal
 from rowtide.functions.binary import base64_text, decimal_text
 from rowtide.functions.json_encode import epoch_number
 from rowtide.functions.json_text import SCALAR, STRING, string_value
-from rowtide.functions.sql import literal
+from rowtide.functions.sql import let, literal, struct
 
 WIDE_PRECISION, WIDE_SCALE = 38, 20
 UNSIGNED_BIGINT_TYPE = "decimal(20,0)"
@@ -38,8 +38,14 @@ class WireForm:
     """Converts the parsed value to its lake type."""
     decoded_type: str | None = None
     """The type that ``decode`` gives, where that is not ``json_type``."""
+    encode: Callable[[str], str] = str
+    """For temporal types, converts epoch days or milliseconds to the wire value."""
     logical_type: str | None = None
     """For epoch-coded types, what the number counts."""
+    is_number_text: bool = False
+    """The value is a JSON number that no Spark number holds, and so is read as its text."""
+    is_clock: bool = False
+    """The lake value is a time of day as ISO text."""
 
     @property
     def lake_type(self) -> str:
@@ -78,7 +84,9 @@ def decimal_form(precision: int, scale: int) -> WireForm:
     """A JSON number, in any spelling, that the decimal type holds exactly."""
     json_type = f"decimal({precision},{scale})"
     whole = f"0|{_positive_of_at_most(precision - scale)}" if precision > scale else "0"
-    places = rf"(?:\.\d{{1,{scale}}}+)?+" if scale else ""
+    usual = f"-?+(?:{whole})" + (rf"(?:\.\d{{1,{scale}}}+)?+" if scale else "")
+    if precision > WIDE_PRECISION:
+        return _long_decimal_form(precision - scale, scale, usual)
 
     def significant(number: str) -> str:
         return f"trim(BOTH '0' FROM regexp_replace({number}, '[eE].*|[-.]', ''))"
@@ -86,7 +94,32 @@ def decimal_form(precision: int, scale: int) -> WireForm:
     def fits(token: str) -> str:
         return f"{significant(token)} = {significant(decimal_text(f'try_cast({token} AS {json_type})'))}"
 
-    return WireForm(json_type, f"-?+(?:{whole}){places}", fits)
+    return WireForm(json_type, usual, fits)
+
+
+def _long_decimal_form(n_whole: int, scale: int, usual: str) -> WireForm:
+    """A decimal too long for Spark's type. It lands as text: plain digits with all its declared places."""
+
+    def with_digits(number: str, body: str) -> str:
+        """Makes known the significant ``_n.digits`` and ``_n.point``, how many places they reach before the point."""
+        mantissa = f"regexp_replace({number}, '[eE].*|-', '')"
+        exponent = f"try_cast(if({number} RLIKE '[eE]', regexp_replace({number}, '.*[eE]', ''), '0') AS int)"
+        from_first = f"trim(LEADING '0' FROM replace({mantissa}, '.', ''))"
+        n_places = f"length(regexp_extract({mantissa}, '[.](.*)', 1))"
+        point = f"bigint({exponent}) + length({from_first}) - {n_places}"
+        return let("_n", struct({"digits": f"trim(TRAILING '0' FROM {from_first})", "point": point}), body)
+
+    def fits(token: str) -> str:
+        has_room = f"_n.digits = '' OR (_n.point <= {n_whole} AND length(_n.digits) - _n.point <= {scale})"
+        return f"{token} RLIKE '^-?[0-9]' AND {with_digits(token, has_room)}"
+
+    def decode(number: str) -> str:
+        zeros = f"repeat('0', int({n_whole + 1} - if(_n.digits = '', 0, _n.point)))"
+        every_place = f"rpad(concat({zeros}, _n.digits), {n_whole + 1 + scale}, '0')"
+        plain = f"regexp_replace({every_place}, '^0*(.+)(.{{{scale}}})$', '$1{'.$2' if scale else ''}')"
+        return with_digits(number, f"concat(if(startswith({number}, '-') AND _n.digits != '', '-', ''), {plain})")
+
+    return WireForm("string", usual, fits, decode, is_number_text=True)
 
 
 def _floating_form(json_type: str) -> WireForm:
@@ -100,9 +133,47 @@ def _string_matches(token: str, pattern: str) -> str:
 
 
 _BASE64 = "(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?+"
-_CLOCK = r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6}+0{0,3}+)?+Z"
+_SECONDS = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_MILLI_CLOCK = rf"{_SECONDS}(?:\.\d{{1,3}}+)?+Z"
 _DAY_IN_EVERY_YEAR = r"(?!02-(?:29|30))(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|30)|(?:0[13578]|1[02])-31"
 
+
+def _iso_form(lake_type: str, after_date: str, encode: Callable[[str], str]) -> WireForm:
+    """Text that names a real date of the years 1 to 9999, and then matches ``after_date``."""
+    sql_type = "timestamp_ltz" if lake_type == "timestamp" else lake_type
+
+    def fits(token: str) -> str:
+        has_shape = _string_matches(token, r"(?!0000)\d{4}-\d\d-\d\d" + after_date)
+        return f"{has_shape} AND try_cast({string_value(token)} AS {sql_type}) IS NOT NULL"
+
+    usual = rf'"[1-9]\d{{3}}-(?:{_DAY_IN_EVERY_YEAR}){after_date}"'
+    return WireForm("string", usual, fits, lambda text: f"cast({text} AS {sql_type})", lake_type, encode)
+
+
+def _instant_form(logical_type: str, per_milli: int) -> WireForm:
+    """A count since the epoch within the years 1 to 9999. It is cut toward zero to milliseconds."""
+    low, high = temporal.FIRST_MILLI * per_milli, (temporal.LAST_MILLI + 1) * per_milli - 1
+    return replace(
+        integer_form(max(low, -(2**63)), min(high, 2**63 - 1)),
+        decode=lambda count: f"timestamp_millis({count} div {per_milli})",
+        decoded_type="timestamp",
+        encode=lambda millis: f"({millis} * {per_milli})",
+        logical_type=logical_type,
+    )
+
+
+def _clock_form(logical_type: str, per_milli: int) -> WireForm:
+    """A count since midnight. It is cut toward zero to milliseconds and wrapped into one day."""
+    return replace(
+        BIGINT,
+        decode=lambda count: temporal.iso_clock(f"{count} div {per_milli}"),
+        decoded_type="string",
+        encode=lambda millis: f"({millis} * {per_milli})",
+        logical_type=logical_type,
+        is_clock=True,
+    )
+
+
 BIGINT = integer_form(-(2**63), 2**63 - 1)
 TEXT = WireForm("string", STRING, lambda token: f"startswith({token}, '\"')")
 ANY_AS_TEXT = WireForm("string", SCALAR, lambda token: "TRUE")
@@ -114,26 +185,29 @@ DATE = replace(
     decoded_type="date",
     logical_type="Date",
 )
-DATETIME = replace(
-    integer_form(temporal.FIRST_MILLI, temporal.LAST_MILLI),
-    decode=lambda millis: f"timestamp_millis({millis})",
-    decoded_type="timestamp",
-    logical_type="Timestamp",
-)
-TIME = replace(
-    BIGINT,
-    decode=lambda micros: temporal.iso_clock(f"{micros} div 1000"),
-    decoded_type="string",
-    logical_type="MicroTime",
-)
-TIMESTAMP = WireForm(
-    "string",
-    rf'"[1-9]\d{{3}}-(?:{_DAY_IN_EVERY_YEAR}){_CLOCK}"',
-    lambda token: _string_matches(token, r"(?!0000)\d{4}-\d\d-\d\d" + _CLOCK)
-    + f" AND try_cast({string_value(token)} AS timestamp_ltz) IS NOT NULL",
-    decode=lambda text: f"cast({text} AS timestamp_ltz)",
-    decoded_type="timestamp",
-)
+DATETIME = _instant_form("Timestamp", 1)
+TIME = _clock_form("MicroTime", 1000)
+TIMESTAMP = _iso_form("timestamp", rf"T{_SECONDS}(?:\.\d{{1,6}}+0{{0,3}}+)?+Z", temporal.iso_instant)
+
+# What a column's ``logical_type`` may be, to replace the usual form of its declared type.
+LOGICAL_FORMS = {
+    "Date": DATE,
+    "IsoDate": _iso_form("date", "", temporal.iso_date),
+    "MicroTime": TIME,
+    "NanoTime": _clock_form("NanoTime", 1_000_000),
+    "IsoTime": WireForm(
+        "string",
+        f'"{_MILLI_CLOCK}"',
+        lambda token: _string_matches(token, _MILLI_CLOCK),
+        decode=lambda text: f"regexp_replace({text}, '[.]0+Z|([.][0-9]*[1-9])0*Z', '$1Z')",
+        encode=temporal.iso_clock,
+        is_clock=True,
+    ),
+    "Timestamp": DATETIME,
+    "MicroTimestamp": _instant_form("MicroTimestamp", 1000),
+    "NanoTimestamp": _instant_form("NanoTimestamp", 1_000_000),
+    "IsoTimestamp": _iso_form("timestamp", f"T{_MILLI_CLOCK}", temporal.iso_instant),
+}
 
 _NAMED_FORMS = {
     "FLOAT": _floating_form("float"),
@@ -164,7 +238,7 @@ def form_of_source_type(type_name: str | None, size: int | None = None, scale: i
     if name in _DECIMAL_NAMES:
         if not size or scale is None:
             return decimal_form(WIDE_PRECISION, WIDE_SCALE)
-        return decimal_form(min(size, WIDE_PRECISION), min(scale, size, WIDE_PRECISION))
+        return decimal_form(size, min(scale, size))
     if name in _BINARY_NAMES:
         return BINARY
     if name.endswith(_TEXT_ENDINGS):
@@ -197,15 +271,21 @@ def wire_value(value: str, data_type: T.DataType, form: WireForm) -> str:
     if epoch is None:
         as_base64 = isinstance(data_type, T.BinaryType) and form is not BINARY
         return base64_text(value) if as_base64 else f"cast({value} AS {form.json_type})"
-    if form is TIMESTAMP:
-        return temporal.iso_instant(epoch)
-    if form is TIME:
-        return f"({epoch} * 1000)"
-    return f"year({value})" if form is YEAR else epoch
+    return f"year({value})" if form is YEAR else form.encode(epoch)
 
 
 def lake_value(value: str, data_type: T.DataType, form: WireForm) -> str:
     """A value as read from a source table, converted to its lake type."""
-    if data_type.simpleString() == form.lake_type:
+    if data_type.simpleString() == form.lake_type and not form.is_number_text:
         return value
     return form.decode(wire_value(value, data_type, form))
+
+
+def default_value(text: str | None, form: WireForm) -> str:
+    """A column default as the source declares it, in the lake type. Null if it is not a constant of that type."""
+    if form.lake_type == "timestamp":
+        return temporal.wall_clock_as_utc(f"try_cast({literal(text)} AS timestamp_ntz)")
+    if form.is_clock and text:
+        return temporal.iso_clock(f"unix_millis({default_value(f'1970-01-01 {text}', DATETIME)})")
+    value = f"try_cast({literal(text)} AS {form.lake_type})"
+    return form.decode(value) if form.is_number_text else value

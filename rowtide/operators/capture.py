@@ -17,9 +17,14 @@ from rowtide.functions.sql import any_of, is_in, literal
 SKIP_DELETES = ("d",)
 
 
+def narrowed(feed: DataFrame, condition: str) -> DataFrame:
+    """The events that meet a condition. Messages that could not be read stay, on their way to quarantine."""
+    return feed.where(f"NOT is_envelope OR ({condition})" if "is_envelope" in feed.columns else condition)
+
+
 def row_changes(feed: DataFrame) -> DataFrame:
     """The feed's changes, without its schema events."""
-    return feed.where("op IS NOT NULL AND table_name IS NOT NULL")
+    return narrowed(feed, "op IS NOT NULL AND table_name IS NOT NULL")
 
 
 def once(feed: DataFrame) -> DataFrame:
@@ -29,12 +34,12 @@ def once(feed: DataFrame) -> DataFrame:
 
 def skip_operations(feed: DataFrame, skipped_ops: Collection[str] = SKIP_DELETES) -> DataFrame:
     """The changes whose operation code is not among the skipped ones."""
-    return row_changes(feed).where(f"NOT {is_in('op', skipped_ops)}")
+    return narrowed(row_changes(feed), f"NOT {is_in('op', skipped_ops)}")
 
 
 def of_tables(feed: DataFrame, tables: Iterable[SourceTable]) -> DataFrame:
     """The changes of the given tables."""
-    return feed.where(f"op IS NOT NULL AND {any_of(table.condition for table in tables)}")
+    return narrowed(feed, f"op IS NOT NULL AND {any_of(table.condition for table in tables)}")
 
 
 def capture(
@@ -44,10 +49,15 @@ def capture(
     skipped_ops: Collection[str] = SKIP_DELETES,
 ) -> DataFrame:
     """The changes of one database whose whole ``db.table`` matches a pattern; by default of all tables."""
-    changes = skip_operations(feed, skipped_ops).where(f"db_name = {literal(database)}")
+    return narrowed(skip_operations(feed, skipped_ops), is_captured(database, patterns))
+
+
+def is_captured(database: str, patterns: Sequence[str] | None = None) -> str:
+    """The condition that an event is of the database and, if there are patterns, that its ``db.table`` matches one."""
+    in_database, path = f"db_name = {literal(database)}", "concat(db_name, '.', table_name)"
     if patterns is None:
-        return changes
-    return changes.where(any_of(matches_whole("concat(db_name, '.', table_name)", pattern) for pattern in patterns))
+        return in_database
+    return f"{in_database} AND {any_of(matches_whole(path, pattern) for pattern in patterns)}"
 
 
 def schema_changes(feed: DataFrame, database: str) -> DataFrame:

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rowtide.functions.sql import literal
-from rowtide.operators.rows import extend, pick, update
-from rowtide.operators.sessions import START, SessionSummary
+from rowtide.functions.sql import let, literal
+from rowtide.operators.rows import aggregate, extend, pick, update
+from rowtide.operators.sessions import LAST, START, SessionSummary
 
 # The text of a report: a header per side, and the mark between a key and its value.
 LEFT_HEADER, RIGHT_HEADER, ARROW = "data stream first:\n", "data stream second:\n", "=>"
@@ -28,26 +28,35 @@ class LineCogroup:
 
     @property
     def summary(self) -> SessionSummary:
-        return SessionSummary("line_key", {"lines": "sort_array(flatten(collect_list(lines)))"}, (), self.gap_seconds)
+        """A row per line, so that a stored session grows by just the lines that arrive."""
+        return SessionSummary("line_key", {"line_value": "max(line_value)"}, ("side", "line_no"), self.gap_seconds)
 
     def pieces(self, lines: DataFrame) -> DataFrame:
-        line = "struct(unix_micros(arrived_at) AS at, side, line_no, line_value)"
-        return self.summary.pieces(lines, "arrived_at", _LINE_ID, line_key="line_key", lines=f"array({line})")
+        values = {name: name for name in ("line_key", "side", "line_no", "line_value")}
+        return self.summary.pieces(lines, "arrived_at", _LINE_ID, **values)
 
     def sessions(self, lines: DataFrame) -> DataFrame:
         """The sessions of stored, parsed lines, as input for ``final`` and ``running``."""
-        return self.summary.merge(self.pieces(lines))
+        return self.gathered(self.summary.place(self.pieces(lines)))
+
+    def gathered(self, rows: DataFrame, is_new: str = "TRUE") -> DataFrame:
+        """Rows of ``summary`` as one per session, with its ``lines`` and the first of them that is new."""
+        line = f"struct({LAST} AS at, side, line_no, line_value)"
+        measures = {"lines": f"sort_array(collect_list({line}))", "first_new": f"min({line}) FILTER (WHERE {is_new})"}
+        return aggregate(rows, [START, "line_key"], **{LAST: f"max({LAST})"}, **measures)
 
     def final(self, sessions: DataFrame) -> DataFrame:
         """One row per session with its bounds, ``left_values`` and ``right_values``. Either may be empty."""
         return pick(sessions, "line_key", **self.summary.bounds, **_VALUES)
 
     def running(self, sessions: DataFrame) -> DataFrame:
-        """One row per line with both sides' values up to and including it.
+        """One row per line, from a session's first new one on, with both sides' values up to and including it.
 
         The output grows with the square of a session's length, so long sessions are spread over tasks.
         """
-        whole = pick(sessions, "line_key", START, **_VALUES, tallies=f"concat({_tallies('left')}, {_tallies('right')})")
+        later = f"filter(concat({_tallies('left')}, {_tallies('right')}), _at -> _at.n_left + _at.n_right >= _from)"
+        tallies = let("_from", "array_position(lines, first_new)", later)
+        whole = pick(sessions, "line_key", START, **_VALUES, tallies=tallies)
         starts = extend(whole, chunk=f"explode(sequence(1, size(tallies), {_LINES_PER_CHUNK}))")
         chunks = update(starts, tallies=f"slice(tallies, chunk, {_LINES_PER_CHUNK})")
         return pick(

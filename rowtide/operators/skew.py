@@ -7,17 +7,18 @@ decides only where rows are processed, never which rows come out.
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide import settings
-from rowtide.functions.sql import case, ident, idents, is_in, literal
+from rowtide.functions.sql import any_of, case, ident, idents, is_in, literal
 from rowtide.operators.rows import aggregate, extend, pick
 from rowtide.workspace import checkpointed, measured
 
@@ -25,6 +26,10 @@ from rowtide.workspace import checkpointed, measured
 _MOST_HOT_KEYS = 4096
 _SAMPLED_ROWS_AT_LIMIT = 100
 
+# More keys than this touch nearly every page, and a scan is told only their lowest and highest.
+_KEYS_WORTH_LISTING = 10_000
+_RANGES_PER_SCAN = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -118,8 +123,9 @@ class KeySet:
     """The distinct values of some columns, for cutting large tables down to the rows that have them."""
 
     def __init__(self, wanted: DataFrame, range_of: str | None = None):
-        """``range_of`` names an integer column among them whose range lets scans skip whole files."""
+        """``range_of`` names a column among them. If it holds integers, scans skip the pages that have none."""
         self.columns = wanted.columns
+        range_of = range_of if dict(wanted.dtypes).get(range_of) in ("int", "bigint") else None
         bounds = {"low": f"min({ident(range_of)})", "high": f"max({ident(range_of)})"} if range_of else {}
         # Long text counts as several keys, so that the limit on broadcasts bounds their bytes too.
         texts = [ident(name) for name, kind in wanted.dtypes if kind in ("string", "binary")]
@@ -127,6 +133,9 @@ class KeySet:
         self.values, seen = measured(checkpointed, wanted.distinct(), weight=f"coalesce(sum({weight}), 0)", **bounds)
         self.is_small = seen["weight"] <= settings.broadcast_keys(wanted.sparkSession)
         self._in_range = within(range_of, seen["low"], seen["high"]) if range_of else "TRUE"
+        if range_of and seen["low"] != seen["high"] and seen["weight"] <= _KEYS_WORTH_LISTING:
+            listed = {key for (key,) in pick(self.values, range_of).collect()} - {None}
+            self._in_range = any_of(within(range_of, *ends) for ends in _tightest_ranges(sorted(listed)))
 
     def select(self, stored: DataFrame) -> DataFrame:
         """The rows with one of these values. A set of checked size is broadcast, a larger one shuffled."""
@@ -146,6 +155,12 @@ def range_covering(rows: DataFrame, name: str) -> str:
     return within(name, *rows.selectExpr(f"min({ident(name)})", f"max({ident(name)})").first())
 
 
+def _tightest_ranges(keys: Sequence[int]) -> list[tuple[int, int]]:
+    """Closed ranges that cover ascending keys and leave out the widest gaps between them."""
+    cuts = heapq.nlargest(_RANGES_PER_SCAN - 1, range(1, len(keys)), key=lambda at: keys[at] - keys[at - 1])
+    return [(keys[start], keys[stop - 1]) for start, stop in pairwise([0, *sorted(cuts), len(keys)])]
+
+
 def _scatter(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -29,12 +29,12 @@ def reason_for(rules: Iterable[tuple[str, SourceTable]]) -> str:
 
     Each rule is a condition and the table whose columns then apply; without one, only the key is
     checked. The reason is the first that holds of ``unknown_op``, ``missing_image``, ``bad_json``,
-    ``bad_key`` and ``bad_value``. Absent and unlisted fields are no fault.
+    ``bad_key`` and ``bad_value``. Unlisted fields are no fault, nor are absent ones unless they are required.
     """
     layouts = [*by_layout(rules), ("TRUE", _UNLISTED_TABLE)]
     quick = case((condition, _passes_quickly(table)) for condition, table in layouts)
     unfit = misfits("_fields", ((condition, _expected_fields(table)) for condition, table in layouts))
-    exact = f"array_min(transform({unfit}, _misfit -> if(_misfit.required, {_BAD_KEY}, {_BAD_VALUE})))"
+    exact = f"array_min(transform({unfit}, _misfit -> if(_misfit.is_key, {_BAD_KEY}, {_BAD_VALUE})))"
     fault = case(
         [("_image IS NULL", _MISSING_IMAGE), (quick, "NULL"), (f"NOT {is_object('_image')}", _BAD_JSON)],
         let("_fields", members("_image"), exact),
@@ -45,13 +45,20 @@ def reason_for(rules: Iterable[tuple[str, SourceTable]]) -> str:
 
 
 def with_reason(changes: DataFrame, tables: Iterable[SourceTable]) -> DataFrame:
-    """Add ``reason``, which is null for valid changes."""
-    return extend(changes, reason=reason_for((table.condition, table) for table in tables))
+    """Add ``reason``, which is null for valid changes and ``no_envelope`` for a message that could not be read."""
+    reason = reason_for((table.condition, table) for table in tables)
+    if "is_envelope" in changes.columns:
+        reason = f"if(is_envelope, {reason}, 'no_envelope')"
+    return extend(changes, reason=reason)
 
 
 def screen(changes: DataFrame, tables: Iterable[SourceTable], *, strict: bool = False) -> Screened:
     """Split changes into valid ones and rejected ones with a ``reason``. If ``strict``, those fail the job."""
-    judged = with_reason(changes, tables)
+    return split_by_reason(with_reason(changes, tables), strict=strict)
+
+
+def split_by_reason(judged: DataFrame, *, strict: bool = False) -> Screened:
+    """``screen`` for changes that have their ``reason``. Store them first if both halves are going to be read."""
     valid = "reason IS NULL"
     if strict:
         valid = "if(reason IS NULL, TRUE, raise_error(concat('invalid change at seq ', seq, ': ', reason)))"
@@ -74,9 +81,9 @@ def _passes_quickly(table: SourceTable) -> str:
     for key in table.keys:
         if forms[key].json_type == wire.UNSIGNED_BIGINT_TYPE:
             forms[key] = wire.integer_form(0, 2**63 - 1)
-    return plainly_fits("_image", forms, required=table.keys)
+    return plainly_fits("_image", forms, required=[field.name for field in _expected_fields(table) if field.required])
 
 
 def _expected_fields(table: SourceTable) -> list[Expected]:
-    keys = [Expected(name, form, required=True) for name, form in _key_forms(table).items()]
-    return keys + [Expected(name, form) for name, form in table.forms().items()]
+    keys = [Expected(name, form, required=True, is_key=True) for name, form in _key_forms(table).items()]
+    return keys + [Expected(column.name, column.form, column.is_required) for column in table.columns]

@@ -10,7 +10,7 @@ from rowtide.operators import capture, changelog
 from rowtide.operators.columns import widen_decimals
 from rowtide.operators.replay import compact_log
 from rowtide.operators.rows import extend, pick
-from rowtide.operators.validation import screen, with_reason
+from rowtide.operators.validation import screen, split_by_reason, with_reason
 from rowtide.plans.billing import ACCOUNTS, BILLS, CONTRACTS, DATABASE, BillingRun
 from rowtide.sinks.append_table import AppendTable
 from rowtide.sinks.batch_table import BatchTable
@@ -74,7 +74,8 @@ def changelog_to_typed(spark: SparkSession, folder: str, strict: bool = False) -
     """Parse the bills' changelog by the catalog. Invalid changes are quarantined, or fail a ``strict`` run."""
     run = BillingRun(spark, folder)
     table = run.table(BILLS)
-    valid, rejected = screen(capture.of_tables(run.log, [table]), [table], strict=strict)
+    judged = checkpointed(with_reason(capture.of_tables(run.log, [table]), [table]))
+    valid, rejected = split_by_reason(judged, strict=strict)
     run.quarantine().insert(rejected)
     images = widen_decimals(changelog.typed_changelog(capture.once(valid), table))
     return images.selectExpr("_seq AS seq", "_sub_seq AS sub_seq", "_row_kind AS row_kind", *table.column_names)

@@ -40,7 +40,7 @@ def key_value_lines(spark: SparkSession, folder: str, strict: bool = False) -> D
 def session_cogroup(spark: SparkSession, folder: str) -> DataFrame:
     """Collect both streams' values per key and session, as a grouped full outer join."""
     cogroup = LineCogroup()
-    return cogroup.final(_tracked_sessions(BillingRun(spark, folder), cogroup))
+    return cogroup.final(cogroup.gathered(_tracked_sessions(BillingRun(spark, folder), cogroup)))
 
 
 def session_unmatched_values(spark: SparkSession, folder: str) -> DataFrame:

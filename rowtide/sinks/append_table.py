@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.filesystem import Folder, escape_glob
-from rowtide.operators.rows import pick
+from rowtide.functions.sql import ident
+from rowtide.operators.rows import extend, pick
 from rowtide.operators.skew import range_covering
-from rowtide.sinks.batch_table import BatchTable, Fold
+from rowtide.sinks.batch_table import BatchTable
+
+_PERIOD = "period"
 
 
 def unseen(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], stamp: str) -> DataFrame:
@@ -37,13 +40,19 @@ class AppendTable:
         *,
         stamp: str | None = None,
         partition_by: Sequence[str] = (),
+        stamps_per_folder: int | None = None,
     ):
-        """``stamp`` is as for ``unseen``, and by default the first key."""
+        """``stamp`` is as for ``unseen``, and by default the first key.
+
+        With ``stamps_per_folder``, each partition has a ``period`` subfolder for every so many stamp values. An insert
+        then lists only the folders of its own periods, so it costs the same however old the table is.
+        """
         self.spark = spark
         self.folder = Folder(spark, path)
         self._keys = keys
         self._stamp = stamp or keys[0]
         self._partition_by = list(partition_by)
+        self._stamps_per_folder = stamps_per_folder
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -52,18 +61,33 @@ class AppendTable:
     def insert(self, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks. After a failed write this adds just what is missing."""
         self._schema = rows.schema
-        fresh = unseen(rows, self.read() if self.exists() else None, self._keys, self._stamp)
-        fresh.write.parquet(self.folder.path, mode="append", partitionBy=self._partition_by or None)
+        if self._stamps_per_folder is None:
+            stored, folders = self.read() if self.exists() else None, self._partition_by
+        else:
+            rows = extend(rows, **{_PERIOD: f"{ident(self._stamp)} div {self._stamps_per_folder}"})
+            stored, folders = self._periods_of(rows) if self.exists() else None, [*self._partition_by, _PERIOD]
+        fresh = unseen(rows, stored, self._keys, self._stamp)
+        if self._stamps_per_folder is not None:
+            fresh = fresh.hint("rebalance", *folders)
+        fresh.write.parquet(self.folder.path, mode="append", partitionBy=folders or None)
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(escape_glob(self.folder.path), "parquet", self._schema)
+        rows = self.spark.read.load(escape_glob(self.folder.path), "parquet", self._schema)
+        return rows if self._stamps_per_folder is None else rows.drop(_PERIOD)
+
+    def _periods_of(self, rows: DataFrame) -> DataFrame | None:
+        """The stored rows of the periods that ``rows`` fall into."""
+        above = "".join(f"{name}=*/" for name in self._partition_by)
+        periods = (f"{above}{_PERIOD}={period}" for (period,) in pick(rows, _PERIOD).distinct().collect())
+        paths = [escape_glob(f"{self.folder.path}/{name}") for period in periods for name in self.folder.glob(period)]
+        return self.spark.read.load(paths, "parquet", rows.schema, basePath=self.folder.path) if paths else None
 
 
 class Journal(BatchTable):
     """Remembers which rows each batch brought for the first time, for jobs that must not count twice."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], stamp: str, fold: Fold = lambda rows: rows):
-        super().__init__(spark, path, fold)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], stamp: str):
+        super().__init__(spark, path, sorted_by=stamp)
         self._keys = keys
         self._stamp = stamp
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from rowtide import settings
 from rowtide.filesystem import Folder, escape_glob
+from rowtide.functions.sql import ident
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -38,12 +39,24 @@ class BatchTable:
     overwritten. A batch is known by its label: written again after a failure, it is found and skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold: Fold = lambda rows: rows, file_format: str = "parquet"):
-        """``fold`` combines the rows of several parts; it must give the same result when done in stages."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fold: Fold = lambda rows: rows,
+        file_format: str = "parquet",
+        *,
+        sorted_by: str | None = None,
+    ):
+        """``fold`` combines the rows of several parts; it must give the same result when done in stages.
+
+        Files are sorted by the column ``sorted_by``, so that a scan for some of its values reads only a few pages.
+        """
         self.spark = spark
         self.folder = Folder(spark, path)
         self._fold = fold
         self._format = file_format
+        self._sorted_by = sorted_by
         self._newest_schema: tuple[Part, StructType] | None = None
         self._written_here: set[Part] = set()
         self._folded_at: dict[Part, float] = {}
@@ -113,6 +126,10 @@ class BatchTable:
         first = replaced[0].first if replaced else number
         part = Part(number, first, label, f"part-{first:08d}-{number:08d}-{uuid.uuid4().hex[:8]}-{label}")
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
+        if self._sorted_by:
+            # Loads and compactions are the large parts, and worth files whose ranges do not overlap.
+            column, is_large = ident(self._sorted_by), replaced or label == "load"
+            rows = (rows.repartitionByRange(column) if is_large else rows).sortWithinPartitions(column)
         rows.write.save(self._path(part), self._format, **options)
         self._newest_schema = part, rows.schema
         self._written_here.add(part)

@@ -27,3 +27,9 @@ def export_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write a single text column, which has no line breaks, to a new folder."""
     lines.write.text(path)
     return lines.sparkSession.read.text(escape_glob(path), lineSep="\n").toDF(*lines.columns)
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print every row as a line of JSON, fetching one partition at a time."""
+    for (line,) in rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").toLocalIterator():
+        print(line)

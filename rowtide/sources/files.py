@@ -19,11 +19,13 @@ LINES_SCHEMA = "line_no bigint, arrived_at timestamp_ltz, line_text string"
 MARKS_SCHEMA = "table_name string, mark_seq bigint, marked_at timestamp_ltz"
 COLUMNS_SCHEMA = (
     "db_name string, table_name string, col_name string, col_no int, type_name string, type_size int, "
-    "type_scale int, is_primary boolean"
+    "type_scale int, is_primary boolean, default_text string"
 )
 
 _SCHEMAS = {
     "change_log": FEED_SCHEMA,
+    "migration_log": FEED_SCHEMA,
+    "migration_ddl": FEED_SCHEMA,
     "wire_messages": MESSAGES_SCHEMA,
     "left_lines": LINES_SCHEMA,
     "right_lines": LINES_SCHEMA,
@@ -47,6 +49,7 @@ class CaptureFolder:
 
     ``change_log`` is the feed, ``source_columns`` the catalog, ``snap_<table>`` a table's snapshot and
     ``snapshot_marks`` their marks. ``wire_messages``, ``left_lines`` and ``right_lines`` hold raw text.
+    ``migration_log`` and ``migration_ddl`` continue the feed, with row changes and schema changes apart.
     """
 
     def __init__(self, spark: SparkSession, path: str):

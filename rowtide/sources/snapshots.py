@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.catalog import Catalog, Mark, SourceTable
 from rowtide.functions.json_encode import json_object
 from rowtide.functions.sql import any_of, ident, literal
 from rowtide.functions.wire import is_integer, lake_value, wire_value
+from rowtide.operators.capture import narrowed
 from rowtide.operators.changelog import SNAPSHOT, deciding_images, distinct_images
 from rowtide.operators.rows import pick, union
 from rowtide.operators.validation import valid_changes
@@ -28,6 +29,20 @@ class SnapshotSource(Protocol):
         """All rows of the table."""
 
 
+class LogOnly:
+    """A ``SnapshotSource`` for tables whose whole life is in the log: they start empty, before every change."""
+
+    def __init__(self, spark: SparkSession, tables: Iterable[SourceTable]):
+        self.spark, self.catalog = spark, Catalog(tables)
+
+    def mark(self, table: SourceTable) -> Mark:
+        return Mark(-(2**63), 0)
+
+    def snapshot(self, table: SourceTable) -> DataFrame:
+        columns = {name: f"cast(NULL AS {form.lake_type})" for name, form in table.forms().items()}
+        return pick(self.spark.range(0, numPartitions=1), **columns)
+
+
 def snapshot_envelopes(source: SnapshotSource, database: str, tables: str | Sequence[str] | None = None) -> DataFrame:
     """Read a database, or the listed tables, as one feed of ``r`` envelopes in the wire form of its log."""
     if not source.catalog.tables(database):
@@ -49,7 +64,7 @@ def read_envelopes(rows: DataFrame, table: SourceTable, mark: Mark) -> DataFrame
         op="'r'",
         seq=f"{mark.seq}L",
         committed_at=f"timestamp_micros({mark.micros})",
-        after_image=json_object(rows.schema),
+        after_image=json_object(rows.schema, verbatim=[name for name, form in forms.items() if form.is_number_text]),
     )
 
 
@@ -72,7 +87,7 @@ def snapshot_images(rows: DataFrame, table: SourceTable, mark: Mark, columns: It
 
 def above_marks(feed: DataFrame, marks: Mapping[SourceTable, Mark]) -> DataFrame:
     """The events of the marked tables that come after their table's mark."""
-    return feed.where(any_of(f"{table.condition} AND seq > {mark.seq}" for table, mark in marks.items()))
+    return narrowed(feed, any_of(f"{table.condition} AND seq > {mark.seq}" for table, mark in marks.items()))
 
 
 def history(

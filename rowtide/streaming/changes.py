@@ -20,11 +20,13 @@ from rowtide.workspace import cached, in_parallel
 
 # Orders the versions of a mirrored row. The commit time rides along for readers.
 LOG_POSITION = {"seq": "_seq", "sub_seq": "_sub_seq", "committed_at": "_committed_at"}
+# Raw messages may share a log position, as snapshot reads do, and then count in the order of their delivery.
+MESSAGE_POSITION = {"seq": "_seq", "msg_no": "_msg_no"} | LOG_POSITION
 
 
 def replayed(images: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """A typed changelog as upserts: an after image sets its row and a before image removes it."""
-    return upserts(images, columns, LOG_POSITION, IS_BEFORE)
+    return upserts(images, columns, MESSAGE_POSITION if "_msg_no" in images.columns else LOG_POSITION, IS_BEFORE)
 
 
 def snapshot_upserts(
@@ -87,14 +89,23 @@ def follow_changes(
     changes: DataFrame, tables: Collection[SourceTable], progress: Progress, apply: Callable[[ChangeBatch], object]
 ) -> StreamingQuery:
     """Validate a stream of changes against the tables, quarantine the invalid ones and ``apply`` the rest."""
+    return progress.follow(changes, lambda arrived, label: apply_valid(spread(arrived), label, tables, progress, apply))
 
-    def on_batch(arrived: DataFrame, label: str) -> None:
-        with cached(with_reason(spread(arrived), tables), fill=False) as rows:
-            per_table = pick(rows, "db_name", "table_name", valid="reason IS NULL").distinct().collect()
-            present = {(row.db_name, row.table_name) for row in per_table if row.valid}
-            steps = [partial(apply, ChangeBatch(rows.where("reason IS NULL").drop("reason"), label, present))]
-            if not all(row.valid for row in per_table):
-                steps.append(partial(progress.quarantine().insert, rows.where("reason IS NOT NULL")))
-            in_parallel(rows.sparkSession, steps)
 
-    return progress.follow(changes, on_batch)
+def apply_valid(
+    changes: DataFrame,
+    label: str,
+    tables: Collection[SourceTable],
+    progress: Progress,
+    apply: Callable[[ChangeBatch], object],
+) -> None:
+    """One batch of ``follow_changes``. Rejected messages are told apart by ``msg_no``, other changes by ``seq``."""
+    with cached(with_reason(changes, tables), fill=False) as rows:
+        valid, rejected = rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL")
+        # Null stands for all rejected rows, whatever tables they name.
+        named = pick(rows, name="if(reason IS NULL, struct(db_name, table_name), NULL)").distinct()
+        present = {row.name for row in named.collect()}
+        steps = [partial(apply, ChangeBatch(valid, label, present))]
+        if None in present:
+            steps.append(partial(progress.quarantine(["msg_no" if "msg_no" in rows.columns else "seq"]).insert, rejected))
+        in_parallel(rows.sparkSession, steps)

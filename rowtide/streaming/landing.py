@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import Catalog, SourceTable
-from rowtide.functions.sql import is_in, literal
-from rowtide.operators.capture import SKIP_DELETES, of_tables, row_changes, schema_changes, skip_operations
+from rowtide.functions.sql import is_in
+from rowtide.functions.temporal import DAY_MILLIS
+from rowtide.operators.capture import SKIP_DELETES, is_captured, of_tables, row_changes, schema_changes, skip_operations
 from rowtide.operators.changelog import iso_changelog, to_changelog
 from rowtide.operators.rows import aggregate, extend, pick, spread, union
 from rowtide.operators.validation import screen
@@ -22,6 +23,7 @@ from rowtide.streaming.progress import Progress
 from rowtide.workspace import cached, in_parallel
 
 _ARRIVAL = {"arrived_micros": "unix_micros(arrived_at)"}
+_DAY_MICROS = 1000 * DAY_MILLIS
 
 
 def audit_schema_changes(feed: DataFrame, database: str, target: AppendTable, progress: Progress) -> StreamingQuery:
@@ -36,8 +38,10 @@ def quarantine_changes(feed: DataFrame, catalog: Catalog, target: AppendTable, p
 
 
 def routes_table(spark: SparkSession, path: str) -> AppendTable:
-    """The output of ``route_by_table``: one ``route=<db>.<table>`` folder per table."""
-    return AppendTable(spark, path, ["seq", "sub_seq"], stamp="arrived_micros", partition_by=["route"])
+    """The output of ``route_by_table``: one ``route=<db>.<table>`` folder per table, and in it one per day."""
+    return AppendTable(
+        spark, path, ["seq", "sub_seq"], stamp="arrived_micros", partition_by=["route"], stamps_per_folder=_DAY_MICROS
+    )
 
 
 def route_by_table(
@@ -76,9 +80,13 @@ def land_envelopes(
     target: BatchTable,
     progress: Progress,
     skipped_ops: Collection[str] = SKIP_DELETES,
+    patterns: Sequence[str] | None = None,
 ) -> StreamingQuery:
-    """Append one database's envelopes whole, schema changes included. Text that is no envelope is quarantined."""
-    wanted = f"db_name = {literal(database)} AND (op IS NULL OR NOT {is_in('op', skipped_ops)})"
+    """Append one database's envelopes whole, schema changes included. Text that is no envelope is quarantined.
+
+    With ``patterns``, only those of the tables whose whole ``db.table`` matches one.
+    """
+    wanted = f"{is_captured(database, patterns)} AND (op IS NULL OR NOT {is_in('op', skipped_ops)})"
     columns = ("msg_no", "table_name", "seq", "committed_at", "op", "ddl", "before_image", "after_image", "payload")
     quarantine = progress.quarantine(["msg_no"])
 
@@ -98,7 +106,9 @@ class Deliveries:
     """
 
     def __init__(self, path: str, progress: Progress):
-        self.envelopes = AppendTable(progress.spark, path, ["seq", "digest"])
+        self.envelopes = AppendTable(
+            progress.spark, path, ["seq", "digest"], stamp="committed_micros", stamps_per_folder=_DAY_MICROS
+        )
         self._counts = BatchTable(progress.spark, progress.state_path("deliveries"), self._merged)
         self._progress = progress
 
@@ -110,9 +120,10 @@ class Deliveries:
         return self._counts.read().selectExpr("first.*", "seq", "n AS n_deliveries", "last AS last_msg_no")
 
     def _on_batch(self, arrived: DataFrame, label: str) -> None:
-        envelopes = pick(envelopes_of(spread(arrived)), "msg_no", "arrived_at", "seq", "payload")
+        envelopes = pick(envelopes_of(spread(arrived)), "msg_no", "arrived_at", "committed_at", "seq", "payload")
         with cached(extend(envelopes, digest="unhex(sha2(payload, 256))")) as rows:
-            store = partial(self.envelopes.insert, pick(rows, "seq", "digest", "payload"))
+            whole = pick(rows, "seq", "digest", "payload", committed_micros="unix_micros(committed_at)")
+            store = partial(self.envelopes.insert, whole)
             each = pick(rows, "seq", "digest", first="struct(msg_no, arrived_at)", n="1L", last="msg_no")
             in_parallel(self._progress.spark, [store, partial(self._counts.append, self._merged(each), label)])
 

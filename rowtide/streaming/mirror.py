@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import Catalog, Mark, SourceTable
 from rowtide.filesystem import folder_name
-from rowtide.functions.sql import ident, literal
-from rowtide.operators.capture import SKIP_DELETES, matches_whole, row_changes, skip_operations
-from rowtide.operators.changelog import IS_AFTER, IS_BEFORE, conform_images, deciding_images, to_changelog
+from rowtide.functions.sql import ident, is_in, literal
+from rowtide.functions.wire import default_value
+from rowtide.operators.capture import SKIP_DELETES, matches_whole, narrowed, row_changes, skip_operations
+from rowtide.operators.changelog import IS_AFTER, conform_images, deciding_images, to_changelog
 from rowtide.operators.columns import widen_decimals
-from rowtide.operators.rows import extend, pick, spread
+from rowtide.operators.rows import extend, pick, spread, update
 from rowtide.operators.validation import reason_for
-from rowtide.sinks.keyed_table import BOOKKEEPING, DELETED, POSITION, KeyedTable, UpsertTarget, upserts
+from rowtide.sinks.keyed_table import BOOKKEEPING, DELETED, POSITION, KeyedTable, UpsertTarget
 from rowtide.sources.envelopes import parse_messages
-from rowtide.sources.snapshots import SnapshotSource, above_marks
-from rowtide.streaming.changes import ChangeBatch, follow_changes, load_snapshots, replayed, snapshot_upserts
+from rowtide.sources.snapshots import SnapshotSource, above_marks, snapshot_images
+from rowtide.streaming.changes import ChangeBatch, apply_valid, follow_changes, load_snapshots, replayed
 from rowtide.streaming.progress import Progress
 from rowtide.workspace import cached, in_parallel
 
@@ -29,6 +30,8 @@ MIRROR_PREFIX = "ods_sync_"
 # Opens the table of a given name and keys.
 OpenTable = Callable[[str, Sequence[str]], UpsertTarget]
 
+_TABLES_JUDGED_TOGETHER = 8
+
 
 def mirror_name(table: SourceTable) -> str:
     return MIRROR_PREFIX + table.name
@@ -46,42 +49,55 @@ def sync_database(
     progress: Progress,
     *,
     tables: str | Sequence[str] | None = None,
+    patterns: Sequence[str] | None = None,
     skipped_ops: Collection[str] = SKIP_DELETES,
     primary_keys: bool = False,
     wide_decimals: bool = True,
+    fill_defaults: bool = False,
 ) -> StreamingQuery | None:
     """Keep one ``ods_sync_<table>`` per table of a database, from its snapshots and one change stream.
 
+    ``tables`` names the tables to mirror, and ``patterns`` keeps those whose whole ``db.table`` matches one.
     A table's snapshot is loaded when the progress has no mark for it or its mirror is missing. So a table
-    added to the list is backfilled while the others carry on, from a snapshot that must not be older than
-    the input already read. A sync that lost its progress upserts new snapshots into the existing mirrors.
+    added to the list is backfilled while the others carry on, and is given the changes above its mark that
+    the job had already read past. A sync that lost its progress upserts new snapshots into the existing mirrors.
 
     While deletes are skipped no row ever leaves a mirror, not even when an update changes its key. With
-    ``primary_keys``, mirrors are keyed on their table's primary key and not on ``id``. Returns None, having
-    done nothing, if the database has no tables.
+    ``primary_keys``, mirrors are keyed on their table's primary key and not on ``id``. With ``fill_defaults``,
+    null and absent values take their column's default. Returns None, having done nothing, if no table is left.
     """
-    captured = source.catalog.tables(database, tables)
+    captured = [table for table in source.catalog.tables(database, tables) if patterns is None or table.matches(patterns)]
     if primary_keys:
         captured = [table.with_primary_key() for table in captured]
     if not captured:
         return None
     check_mirrorable(captured)
     mirrors = {table: _open_mirror(progress.spark, target, table) for table in captured}
-    in_mirror_types = widen_decimals if wide_decimals else lambda rows: rows
+    loaded: dict[SourceTable, Mark] = {}
+
+    def upsert(table: SourceTable, images: DataFrame, label: str | None = None, unique: bool = False) -> None:
+        rows = replayed(_with_defaults(images, table) if fill_defaults else images, table.column_names)
+        mirrors[table].upsert(widen_decimals(rows) if wide_decimals else rows, label, unique=unique)
 
     def load(table: SourceTable, rows: DataFrame, mark: Mark) -> None:
-        mirrors[table].upsert(in_mirror_types(snapshot_upserts(rows, table, mark)), unique=table.keys_are_unique)
+        delivery = {"_msg_no": "0L"} if "msg_no" in feed.columns else {}
+        upsert(table, extend(snapshot_images(rows, table, mark), **delivery), unique=table.keys_are_unique)
+        loaded[table] = mark
 
     def apply(batch: ChangeBatch) -> None:
         def merge(table: SourceTable) -> None:
-            images = batch.images(table).where(IS_AFTER if "d" in skipped_ops else "TRUE")
-            mirrors[table].upsert(in_mirror_types(replayed(images, table.column_names)), batch.label)
+            upsert(table, batch.images(table).where(IS_AFTER if "d" in skipped_ops else "TRUE"), batch.label)
 
         in_parallel(progress.spark, (partial(merge, table) for table in captured if batch.has(table)))
 
+    def catch_up(_: object) -> None:
+        _follow_tables(changes, loaded, progress.from_the_start(), apply)
+
+    changes = skip_operations(feed, skipped_ops)
     missing = [table for table, mirror in mirrors.items() if not mirror.exists()]
-    marks = load_snapshots(source, captured, progress, load, again=missing)
-    return follow_changes(above_marks(skip_operations(feed, skipped_ops), marks), captured, progress, apply)
+    finish = catch_up if progress.has_read() else None
+    marks = load_snapshots(source, captured, progress, load, again=missing, finish=finish)
+    return _follow_tables(changes, marks, progress, apply)
 
 
 def with_last_seq(mirror: KeyedTable) -> DataFrame:
@@ -126,11 +142,10 @@ def sync_from_messages(
     messages: DataFrame, table: SourceTable, target: UpsertTarget, progress: Progress
 ) -> StreamingQuery:
     """Keep a mirror, deletes applied, from raw envelope text that has both snapshot reads and changes."""
-    position = {"seq": "_seq", "msg_no": "_msg_no", "sub_seq": "_sub_seq", "committed_at": "_committed_at"}
     quarantine = progress.quarantine(["msg_no"])
 
     def merge(valid: DataFrame, label: str) -> None:
-        target.upsert(upserts(deciding_images(valid, table), table.column_names, position, IS_BEFORE), label)
+        target.upsert(replayed(deciding_images(valid, table), table.column_names), label)
 
     def on_batch(arrived: DataFrame, label: str) -> None:
         relevant = parse_messages(spread(arrived)).where(f"NOT is_envelope OR ({table.condition} AND op IS NOT NULL)")
@@ -152,6 +167,38 @@ def check_mirrorable(tables: Sequence[SourceTable]) -> None:
             raise ValueError(f"{owner.path} and {table.path} would share the mirror {mirror_name(table)}")
 
 
+def _follow_tables(
+    changes: DataFrame, marks: Mapping[SourceTable, Mark], progress: Progress, apply: Callable[[ChangeBatch], object]
+) -> StreamingQuery:
+    """``follow_changes`` above the marks, for tables that do not depend on each other.
+
+    The batch is sorted by table once, and judged a few tables at a time. Each such step skips the cached blocks of
+    all other tables, so what a row costs does not depend on how many tables there are.
+    """
+    if len(marks) <= _TABLES_JUDGED_TOGETHER:
+        return follow_changes(above_marks(changes, marks), marks, progress, apply)
+
+    def on_batch(arrived: DataFrame, label: str) -> None:
+        with cached(spread(arrived).sortWithinPartitions("table_name"), fill=False) as rows:
+            names = set(pick(rows, "db_name", "table_name").distinct().collect())
+            present = sorted((table for table in marks if table.identity in names), key=lambda table: table.name)
+            for start in range(0, max(len(present), 1), _TABLES_JUDGED_TOGETHER):
+                some = {table: marks[table] for table in present[start : start + _TABLES_JUDGED_TOGETHER]}
+                apply_valid(above_marks(rows, some), label, some, progress, apply)
+
+    databases, names = map(sorted, map(set, zip(*(table.identity for table in marks))))
+    return progress.follow(narrowed(changes, f"{is_in('db_name', databases)} AND {is_in('table_name', names)}"), on_batch)
+
+
+def _with_defaults(images: DataFrame, table: SourceTable) -> DataFrame:
+    filled = {
+        column.name: f"coalesce({ident(column.name)}, {default_value(column.default, column.form)})"
+        for column in table.columns
+        if column.default is not None
+    }
+    return update(images, **filled)
+
+
 def _open_mirror(spark: SparkSession, target: str | OpenTable, table: SourceTable) -> UpsertTarget:
     if callable(target):
         return target(mirror_name(table), table.keys)

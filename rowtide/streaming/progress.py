@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import Mark, SourceTable
 from rowtide.filesystem import Folder, folder_name
-from rowtide.functions.sql import ident
-from rowtide.functions.temporal import SECOND_MICROS
 from rowtide.sinks.append_table import AppendTable, Journal
 
 # These are set on the query's own copy of the session. A cached batch is mostly JSON text, which the
@@ -35,8 +33,8 @@ class Progress:
     """Process the input that is there now and then stop, instead of running on."""
     quarantine_path: str | None = None
     """Where rejected rows go; by default into ``quarantine`` under ``path``."""
-    memory_seconds: int | None = None
-    """For how much arrival time, at least, open windows and seen changes are kept. By default, forever."""
+    reader: str = "stream"
+    """The folder under ``path`` that records how far the input has been read."""
 
     def follow(self, stream: DataFrame, apply: Callable[[DataFrame, str], object]) -> StreamingQuery:
         """Call ``apply`` with each batch and its label. After a failure the last batch comes again, so labelled."""
@@ -48,27 +46,27 @@ class Progress:
             apply(rows, f"{query_id}-{batch_id}")
 
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
-        writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{self.path}/stream")
+        writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{self.path}/{self.reader}")
         query = writer.trigger(**trigger).start()
         if self.drain:
             query.awaitTermination()
         return query
 
+    def has_read(self) -> bool:
+        """Whether the job has ever taken a batch of its input."""
+        return bool(Folder(self.spark, f"{self.path}/{self.reader}").glob("offsets/[0-9]*"))
+
+    def from_the_start(self) -> Progress:
+        """For one more pass over all the input that is there now, which leaves the job's own place in it alone."""
+        return replace(self, drain=True, reader=f"passes/{uuid.uuid4().hex}")
+
     def state_path(self, name: str) -> str:
         """A location for a table that only means something together with this progress."""
         return f"{self.path}/state/{folder_name(name)}"
 
     def journal(self, name: str, keys: Sequence[str], arrival_micros: str) -> Journal:
         """A journal in this job's state. ``arrival_micros`` names the column that dates its rows."""
-        forget = partial(self.without_forgotten, arrival_micros=arrival_micros)
-        return Journal(self.spark, self.state_path(name), keys, arrival_micros, forget)
-
-    def without_forgotten(self, state: DataFrame, arrival_micros: str) -> DataFrame:
-        """State that is being compacted, less the rows that are over ``memory_seconds`` older than its newest."""
-        if self.memory_seconds is None:
-            return state
-        newest = state.selectExpr(f"coalesce(max({ident(arrival_micros)}), 0)").first()[0]
-        return state.where(f"{ident(arrival_micros)} >= {newest - self.memory_seconds * SECOND_MICROS}")
+        return Journal(self.spark, self.state_path(name), keys, arrival_micros)
 
     def quarantine(self, keys: Sequence[str] = ("seq",)) -> AppendTable:
         return AppendTable(self.spark, self.quarantine_path or f"{self.path}/quarantine", keys)

@@ -16,7 +16,8 @@ from rowtide.operators.master_detail import MasterDetail
 from rowtide.operators.rows import aggregate, extend, pick, union, update
 from rowtide.operators.sessions import LAST, START, SessionSummary
 from rowtide.operators.skew import KeySet, lookup, salted_join, settle
-from rowtide.sinks.keyed_table import BOOKKEEPING, DELETED, KeyedTable
+from rowtide.sinks.exports import print_rows
+from rowtide.sinks.keyed_table import BOOKKEEPING, DELETED, WRITE_NO, KeyedTable
 from rowtide.sources.lines import both_sides, numbered, parse_lines
 from rowtide.streaming.changes import ChangeBatch, follow_changes
 from rowtide.streaming.progress import Progress
@@ -31,7 +32,7 @@ class SessionTable(KeyedTable):
     """The summaries of all sessions so far, open ones included. It belongs to one job's progress."""
 
     def __init__(self, progress: Progress, summary: SessionSummary):
-        super().__init__(progress.spark, progress.state_path("sessions"), summary.row_key)
+        super().__init__(progress.spark, progress.state_path("sessions"), summary.row_key, for_lookups=True)
         self._summary = summary
 
     def absorb(self, pieces: DataFrame, label: str) -> DataFrame:
@@ -42,6 +43,14 @@ class SessionTable(KeyedTable):
             written = self.upsert(revision, label, unique=True)
         return _live(written)
 
+    def around(self, changed: DataFrame) -> DataFrame:
+        """All rows of the sessions that the last batch changed, with ``is_new`` for those that it wrote."""
+        parts = self.parts()
+        if len(parts) == 1:
+            return extend(changed, is_new="TRUE")
+        versions = self.versions(KeySet(pick(changed, START, self._summary.key), range_of=START))
+        return _live(extend(versions, is_new=f"{WRITE_NO} = {parts[-1].last}"))
+
     def _revision(self, pieces: DataFrame) -> DataFrame:
         """The rows that new pieces add to, and the move of those whose session now starts earlier.
 
@@ -113,16 +122,17 @@ def report_arrivals(
     """Write, for every line, a report of all that its session held on both sides up to it.
 
     The reports are a ``KeyedTable`` on ``REPORT_KEYS``: a line that turns up late corrects the reports of
-    the lines after it. ``echo`` also prints the first reports of each batch.
+    the lines after it, and those before it are not written again. ``echo`` also prints the reports.
     """
     cogroup = LineCogroup(gap_seconds)
     sessions, reports = SessionTable(progress, cogroup.summary), KeyedTable(progress.spark, output, REPORT_KEYS)
 
     def apply(lines: DataFrame, label: str) -> None:
-        running = with_report(cogroup.running(sessions.absorb(cogroup.pieces(lines), label)))
+        touched = sessions.around(sessions.absorb(cogroup.pieces(lines), label))
+        running = with_report(cogroup.running(cogroup.gathered(touched, "is_new")))
         written = reports.upsert(pick(running, *REPORT_KEYS, "line_key", "report"), label, unique=True)
         if echo:
-            written.drop(*BOOKKEEPING).show(truncate=False)
+            print_rows(written.drop(*BOOKKEEPING))
 
     return follow_lines(left, right, progress, apply, strict=strict)
 

@@ -28,7 +28,7 @@ class VersionTable(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, table: SourceTable):
-        super().__init__(spark, path, [*table.keys, "from_seq"])
+        super().__init__(spark, path, [*table.keys, "from_seq"], for_lookups=True)
         self._table = table
 
     def follow(self, feed: DataFrame, source: SnapshotSource, progress: Progress) -> StreamingQuery:
@@ -53,7 +53,7 @@ class VersionTable(KeyedTable):
         entries, seen = measured(checkpointed, entries, first="coalesce(min(from_seq), 0)")
         recent = self.stored().where(f"to_seq IS NULL OR to_seq >= {seen['first']}")
         neighbours = pick(
-            KeySet(pick(entries, *row_key)).select(recent),
+            KeySet(pick(entries, *row_key), range_of=row_key[0]).select(recent),
             *self._table.column_names,
             "from_seq",
             "valid_from",

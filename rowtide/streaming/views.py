@@ -15,6 +15,7 @@ from rowtide.functions.sql import ident
 from rowtide.operators.capture import row_changes
 from rowtide.operators.rows import aggregate, extend, pick, union
 from rowtide.operators.skew import KeySet, salted_join, settle
+from rowtide.sinks.batch_table import BatchTable
 from rowtide.sinks.keyed_table import DELETED, KeyedTable, upserts
 from rowtide.sources.snapshots import SnapshotSource, above_marks
 from rowtide.streaming.changes import ChangeBatch, follow_changes, load_snapshots, replayed, snapshot_upserts
@@ -38,24 +39,41 @@ class Link:
         return key
 
 
-class _Copy(KeyedTable):
-    """The current rows of a source table, in just the columns that a view needs."""
+class SourceCopy(KeyedTable):
+    """The current rows of a source table, in just the columns that a view needs, sorted by key.
 
-    def __init__(self, progress: Progress, table: SourceTable, columns: Sequence[str]):
-        super().__init__(progress.spark, progress.state_path(table.path), table.keys)
+    To find rows by other columns, such as a foreign key, a list of every pair of those and a key is sorted that way.
+    A batch therefore reads a few pages for each row that it affects, not the table.
+    """
+
+    def __init__(self, progress: Progress, table: SourceTable, columns: Sequence[str], found_by: Sequence[str] = ()):
+        super().__init__(progress.spark, progress.state_path(table.path), table.keys, for_lookups=True)
         self._table, self._columns = table, list(dict.fromkeys([*table.keys, *columns]))
+        self._pair = list(dict.fromkeys([*found_by, *table.keys]))
+        path = progress.state_path(f"pairs.{table.path}")
+        self._pairs = BatchTable(self.spark, path, lambda rows: rows.distinct(), sorted_by=found_by[0]) if found_by else None
 
     def load(self, rows: DataFrame, mark: Mark) -> None:
-        self.upsert(snapshot_upserts(rows, self._table, mark, self._columns), unique=self._table.keys_are_unique)
+        versions = snapshot_upserts(rows, self._table, mark, self._columns)
+        self._list_pairs(self.upsert(versions, unique=self._table.keys_are_unique), None)
 
     def apply(self, batch: ChangeBatch) -> DataFrame:
         """Merge a batch and return the keys that it names."""
-        rows = replayed(batch.images(self._table, self._columns), self._columns)
-        return pick(self.upsert(rows, batch.label), *self.keys)
+        written = self.upsert(replayed(batch.images(self._table, self._columns), self._columns), batch.label)
+        self._list_pairs(written, batch.label)
+        return pick(written, *self.keys)
 
     def keys_ever_with(self, values: KeySet) -> DataFrame:
-        """The keys of which some stored version, current or not, has one of the values."""
-        return pick(values.select(pick(self.stored(), *dict.fromkeys([*self.keys, *values.columns]))), *self.keys)
+        """The keys of which some version, current or not, had one of the values in the ``found_by`` columns."""
+        return pick(values.select(self._pairs.stored()), *self.keys)
+
+    def _list_pairs(self, written: DataFrame, label: str | None) -> None:
+        if self._pairs:
+            self._pairs.append(pick(written, *self._pair), label)
+
+
+def _sought(values: DataFrame) -> KeySet:
+    return KeySet(values, range_of=values.columns[0])
 
 
 def maintain_join(
@@ -66,14 +84,17 @@ def maintain_join(
     A change to any table reaches every row that leads to it, and a row that comes before the one it
     names is completed later.
     """
-    copies = {link.table: _Copy(progress, link.table, link.columns) for link in chain}
+    copies = {
+        link.table: SourceCopy(progress, link.table, link.columns, [link.foreign_key] if link.foreign_key else ())
+        for link in chain
+    }
     root = chain[0]
 
     def joined(affected: KeySet | None) -> DataFrame:
         rows = pick(copies[root.table].versions(affected), *root.columns, DELETED)
         for child, parent in pairwise(chain):
             rows, hot = settle(rows, [child.foreign_key])
-            named = affected and KeySet(pick(rows, **{parent.key: ident(child.foreign_key)}))
+            named = affected and _sought(pick(rows, **{parent.key: ident(child.foreign_key)}))
             parents = copies[parent.table].versions(named).where(f"NOT {DELETED}")
             parents = pick(parents, *parent.columns, **{child.foreign_key: ident(parent.key)})
             rows = salted_join(rows, parents, [child.foreign_key], "left", hot)
@@ -84,9 +105,9 @@ def maintain_join(
         # From the last table to the first, a row is affected if it changed or names an affected row.
         affected = changed.pop()
         for link in reversed(chain[:-1]):
-            naming = copies[link.table].keys_ever_with(KeySet(affected.toDF(link.foreign_key)))
+            naming = copies[link.table].keys_ever_with(_sought(affected.toDF(link.foreign_key)))
             affected = union([changed.pop(), naming])
-        target.upsert(joined(KeySet(affected)), batch.label, unique=True)
+        target.upsert(joined(_sought(affected)), batch.label, unique=True)
 
     marks = load_snapshots(
         source,
@@ -113,7 +134,7 @@ def maintain_totals(
     aggregate works, a maximum falls when its row goes, and a gap in the log does no lasting harm.
     """
     group = target.keys
-    copy = _Copy(progress, table, [*group, *inputs])
+    copy = SourceCopy(progress, table, [*group, *inputs], found_by=group)
     has_group = " AND ".join(f"{ident(name)} IS NOT NULL" for name in group)
 
     def totals(versions: DataFrame) -> DataFrame:
@@ -121,8 +142,8 @@ def maintain_totals(
 
     def apply(batch: ChangeBatch) -> None:
         # Earlier versions of the changed rows name the groups that those rows may have left.
-        affected = KeySet(pick(KeySet(copy.apply(batch)).select(copy.stored()).where(has_group), *group))
-        members = copy.versions(KeySet(copy.keys_ever_with(affected)))
+        affected = _sought(pick(_sought(copy.apply(batch)).select(copy.stored()).where(has_group), *group))
+        members = copy.versions(_sought(copy.keys_ever_with(affected)))
         revised = affected.values.join(extend(totals(members), _has_rows="TRUE"), group, "left")
         target.upsert(upserts(revised, [*group, *measures], deleted="_has_rows IS NULL"), batch.label, unique=True)
 

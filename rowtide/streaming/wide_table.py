@@ -18,6 +18,7 @@ from rowtide.operators.master_detail import CELL, DETAIL_ORDER, MASTER_ORDER, Ma
 from rowtide.operators.rows import extend, latest, pick, union
 from rowtide.operators.skew import join_in_blocks, lookup, range_covering
 from rowtide.sinks.batch_table import BatchTable
+from rowtide.sinks.exports import print_rows
 from rowtide.sinks.keyed_table import UpsertTarget, upserts
 from rowtide.sources.snapshots import SnapshotSource, above_marks, snapshot_images
 from rowtide.streaming.changes import ChangeBatch, follow_changes, load_snapshots
@@ -45,20 +46,19 @@ def sync_wide_table(
     The target dictates the columns, and a paired row is replaced whole. If deletes are let through, a
     pair with a deleted side removes the row. Without ``snapshots`` the whole log is followed. A window
     never closes: an image that comes late, or after a restart, still meets its partners. ``echo`` also
-    prints the first merged rows of each batch.
+    prints the merged rows.
     """
     schema = target.schema
-    forget = partial(progress.without_forgotten, arrival_micros="_window")
     seen = {
-        pair.master: BatchTable(progress.spark, progress.state_path("masters"), lambda rows: _deciding(forget(rows))),
-        pair.detail: BatchTable(progress.spark, progress.state_path("details"), forget),
+        pair.master: BatchTable(progress.spark, progress.state_path("masters"), _deciding, sorted_by="_window"),
+        pair.detail: BatchTable(progress.spark, progress.state_path("details"), sorted_by="_window"),
     }
 
     def publish(pairs: DataFrame, label: str | None = None) -> None:
         rows = upserts(pairs, conformed(pairs, schema), PAIR_POSITION, deleted="_master_deleted OR _detail_deleted")
         target.upsert(rows, label)
         if echo:
-            rows.show()
+            print_rows(rows)
 
     def load(table: SourceTable, rows: DataFrame, mark: Mark) -> None:
         images = snapshot_images(rows, table, mark, pair.columns_for(table, schema.names))
@@ -103,7 +103,10 @@ def join_in_windows(
             return seen[table].record(pair.in_cells(images, table, columns), batch.label)
 
         masters, details = _candidates(seen, arrivals, batch)
-        target.append(pick(join_in_blocks(masters, details, CELL).where(_EITHER_IS_NEW), **output), batch.label)
+        pairs = [join_in_blocks(masters.where("_master_is_new"), details, CELL)]
+        if seen[pair.master].stored_before(batch.label) is not None:
+            pairs.append(join_in_blocks(masters.where("NOT _master_is_new"), details.where("_detail_is_new"), CELL))
+        target.append(pick(union(pairs), **output), batch.label)
 
     return follow_changes(of_tables(feed, pair.tables), pair.tables, progress, apply)
 

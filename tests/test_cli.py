@@ -1,7 +1,13 @@
+import json
+
+import pytest
+
 from rowtide.cli import main
 from rowtide.plans import mirrors_sql, wide_tables_sql
 from rowtide.sinks.keyed_table import KeyedTable
-from tests.support import assert_matches_sql
+from rowtide.sources.files import MESSAGES_SCHEMA
+from tests.shop import Inbox, at
+from tests.support import assert_matches_sql, tuples
 
 
 def run(*arguments, **options):
@@ -45,6 +51,31 @@ def test_session_reports_from_plain_text_files(spark, tmp_path, capsys):
     assert "k=>1k=>2" in capsys.readouterr().out
 
 
+def test_plain_lines_need_batches_well_below_the_session_gap(spark, tmp_path, monkeypatch):
+    intervals, folders = [], dict.fromkeys(("left", "right", "output", "progress"), tmp_path)
+    monkeypatch.setattr("rowtide.cli.report_arrivals", lambda *given, **options: intervals.append(given[3].interval))
+    run("session-reports", format="text", **folders)
+    assert intervals == ["1000 milliseconds"]
+    with pytest.raises(SystemExit, match="at most a fifth"):
+        run("session-reports", format="text", interval="20 seconds", **folders)
+
+
+def test_a_sync_from_messages_keeps_every_rejected_one(spark, sample_folder, tmp_path):
+    def read(**image):
+        source = {"db": "billing", "table": "data", "pos": 2**60}
+        return json.dumps({"source": source, "op": "r", "ts_ms": 0, "after": image})
+
+    # The messages are made up, and the last four are damaged on purpose.
+    payloads = [read(id=-1, status=status) for status in "badc"] + [read(), read(id="2"), read(id=3, status=3), '{"sou']
+    messages = Inbox(spark, tmp_path / "messages", MESSAGES_SCHEMA)
+    messages.deliver(*reversed([(number, at(0), payload) for number, payload in enumerate(payloads)]))
+    options = capture_options(sample_folder, tmp_path) | {"feed": messages.path, "feed-format": "messages"}
+    run("sync", "--drain", tables="data", target=tmp_path, **options)
+    assert tuples(KeyedTable(spark, str(tmp_path / "ods_sync_data")).read().where("id = -1").select("status")) == [("c",)]
+    rejected = spark.read.parquet(str(tmp_path / "progress" / "quarantine")).select("msg_no", "reason", "payload")
+    assert tuples(rejected) == list(zip(range(4, 8), ["bad_key", "bad_key", "bad_value", "no_envelope"], payloads[4:]))
+
+
 def test_a_plan_by_name(spark, sample_folder, capsys):
     run("plan", "hot_row_keys", sample_folder)
     assert "approx_changes" in capsys.readouterr().out

@@ -59,14 +59,29 @@ def test_a_late_line_bridges_two_sessions_once_and_leaves_others_alone(sides, pr
     track_line_sessions(left.stream, right.stream, cogroup, progress)
     crash_before_saving(progress)
     track_line_sessions(left.stream, right.stream, cogroup, progress)
-    assert sorted(tuple(row.values()) for row in dicts(cogroup.final(sessions.read()))) == [
+    assert sorted(tuple(row.values()) for row in dicts(cogroup.final(cogroup.gathered(sessions.read())))) == [
         ("k", at(0), at(90), ["a", "c"], ["b"]),
         ("k", at(90.000001), at(120.000001), ["d"], []),
         ("other", at(30), at(60), ["e"], []),
     ]
-    assert tuples(
-        sessions.batch(sessions.parts()[-1].label).select("line_key", "_deleted")
-    ) == [("k", False), ("k", True)]
+    last_write = sessions.batch(sessions.parts()[-1].label).select("line_key", "line_no", "_deleted")
+    assert tuples(last_write) == [("k", 30, False), ("k", 60, False), ("k", 60, True)]
+
+
+def test_a_line_writes_its_own_report_and_corrects_only_later_ones(spark, sides, progress, tmp_path):
+    left, right = sides
+    reports = KeyedTable(spark, str(tmp_path / "reports"), ["side", "line_no"])
+    sessions = SessionTable(progress, LineCogroup().summary)
+
+    def written_for(side, *lines):
+        side.deliver(*lines)
+        report_arrivals(left.stream, right.stream, reports.folder.path, progress)
+        assert sessions.batch(sessions.parts()[-1].label).count() == len(lines)
+        return {row.line_no: row.report.count("=>") for row in reports.batch(reports.parts()[-1].label).collect()}
+
+    assert len(written_for(left, *(line(2 * n, "k,v") for n in range(300)))) == 300
+    assert written_for(left, line(600, "k,next")) == {600: 301}
+    assert written_for(right, line(597, "k,late")) == {597: 300, 598: 301, 600: 302}
 
 
 def test_a_session_that_goes_on_rewrites_only_the_values_that_came_again(sides, progress):

@@ -1,5 +1,4 @@
 import random
-from dataclasses import replace
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -124,12 +123,27 @@ def test_a_journal_gives_a_repeated_batch_the_same_answer(spark, tmp_path):
         assert tuples(journal.unseen(spark.range(2, 6), "second")) == [(4,), (5,)]
 
 
-def test_a_job_with_limited_memory_forgets_only_what_is_older(spark, progress):
-    journal = replace(progress, memory_seconds=10).journal("seen", ["micros"], "micros")
-    for second in (0, 5, 15):
-        journal.record(spark.sql(f"SELECT {second * 1_000_000}L AS micros"), f"batch-{second}")
+def test_a_journal_forgets_nothing_when_it_is_compacted(spark, progress):
+    journal = progress.journal("seen", ["micros"], "micros")
+    for micros in (0, 10**15):
+        journal.record(spark.sql(f"SELECT {micros}L AS micros"), f"batch-{micros}")
     journal.compact()
-    assert tuples(journal.stored()) == [(5_000_000,), (15_000_000,)]
+    assert journal.unseen(spark.sql("SELECT 0L AS micros"), "late").isEmpty()
+
+
+def test_an_insert_opens_only_the_folders_of_its_own_periods(spark, tmp_path):
+    def insert(*keys):
+        rows = frame(spark, [(key, "a b") for key in keys], "id bigint, route string")
+        AppendTable(spark, str(tmp_path / "log"), ["id"], partition_by=["route"], stamps_per_folder=10).insert(rows)
+
+    insert(1, 11)
+    (old,) = tmp_path.glob("log/*/period=0/*.parquet")
+    whole = old.read_bytes()
+    # The damage is made up for the test: opening this file would fail.
+    old.write_bytes(b"damaged")
+    insert(11, 12, 25)
+    old.write_bytes(whole)
+    assert tuples(spark.read.parquet(str(tmp_path / "log")).select("id")) == [(1,), (11,), (12,), (25,)]
 
 
 def test_publishing_days_again_replaces_only_those_days(spark, tmp_path):
@@ -139,6 +153,9 @@ def test_publishing_days_again_replaces_only_those_days(spark, tmp_path):
     untouched = sorted((tmp_path / f"day={first}").rglob("*"))
     daily().publish(frame(spark, [(second, "new")], "day date, value string"), second, third)
     assert tuples(daily().read()) == [(first, "old"), (second, "new")]
+    assert tuples(spark.read.parquet(str(tmp_path / f"day={second}"))) == [("new",)]
+    assert tuples(spark.read.parquet(str(tmp_path))) == [("new", second), ("old", first)]
+    assert len(list(tmp_path.glob("_replaced/*/day=*"))) == 2
     assert tuples(daily().read(second, third)) == [(second, "new")]
     assert sorted((tmp_path / f"day={first}").rglob("*")) == untouched
 

@@ -78,7 +78,7 @@ def test_binlog_positions_rise_by_file_then_offset_then_row(spark):
 
 
 @pytest.fixture(scope="module")
-def live_source(spark):
+def live_url(spark):
     """A made-up database in embedded Derby, which runs inside the session's JVM."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     order_ids = [1, *range(5_000_000_000, 5_000_000_024)]
@@ -88,11 +88,24 @@ def live_source(spark):
             'CREATE TABLE "shop"."sites" ("code" VARCHAR(9) PRIMARY KEY, "floors" SMALLINT)',
             'CREATE VIEW "shop"."recent" AS SELECT * FROM "shop"."orders"',
             'CREATE TABLE "other"."orders" ("id" INT)',
+            f"""INSERT INTO "other"."orders" VALUES NULL, {", ".join(map(str, range(-9, 20)))}""",
             *(f"""INSERT INTO "shop"."orders" VALUES ({key}, 1.5, '2022-06-09 03:59:56')""" for key in order_ids),
             *(f"""INSERT INTO "shop"."sites" VALUES ('it''s {number}', 1)""" for number in range(12)),
         ]:
             connection.createStatement().execute(statement)
-    return JdbcSource(spark, url, "shop", "VALUES 50", rows_per_task=10)
+    return url
+
+
+@pytest.fixture(scope="module")
+def live_source(spark, live_url):
+    return JdbcSource(spark, live_url, "shop", "VALUES 50", rows_per_task=10)
+
+
+def test_a_table_without_a_primary_key_is_split_too(spark, live_url):
+    source = JdbcSource(spark, live_url, "other", "VALUES 50", rows_per_task=15)
+    rows = source.snapshot(source.catalog.table("other", "orders"))
+    assert tuples(rows) == [*zip(range(-9, 20)), (None,)]
+    assert tuples(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()) == [(0, 15), (1, 15)]
 
 
 def test_a_live_database_is_discovered_and_read_in_even_ranges(live_source):

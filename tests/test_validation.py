@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
+from rowtide.catalog import SourceColumn, SourceTable
 from rowtide.functions import wire
 from rowtide.functions.images import Expected, misfits, plainly_fits
 from rowtide.functions.json_text import members
@@ -74,6 +75,16 @@ def test_a_decimal_fits_by_value_in_any_spelling(spark):
     assert not any(quick and not exact for quick, exact in results)
 
 
+def test_decimals_beyond_38_digits_land_as_exact_text(spark):
+    sums = SourceTable("shop", "sums", (SourceColumn("id", "BIGINT"), SourceColumn("sum", "DECIMAL", 65, 30)))
+    fitting = ["123456789.5", f"-{'9' * 35}.{'9' * 30}", "0", "1e34", "12.50E-29", "0.0010", f"1.{'0' * 70}"]
+    others = ["1e35", "1e-31", f"0.{'1' * 31}", "1e99999999999", '"1"', "true"]
+    tokens = [*fitting, "null", *others]
+    feed = frame(spark, [event(n, "sums", "c", None, f'{{"id":{n},"sum":{token}}}') for n, token in enumerate(tokens)])
+    landed = typed_changelog(valid_changes(feed, sums), sums).select("id", "sum")
+    assert tuples(landed) == list(enumerate([*(f"{Decimal(token):.30f}" for token in fitting), None]))
+
+
 def test_strict_mode_fails_on_the_first_invalid_change(spark):
     feed = frame(spark, [event(1, "items", "c", None, GOOD), event(2, "items", "c", None, '{"id":1,"order_id":"x"}')])
     assert [part.count() for part in screen(feed, [ITEMS])] == [1, 1]

@@ -1,20 +1,22 @@
 """Recognizing the MySQL statements that change which columns or rows a table has.
 
-Everything else, such as index and option changes, is passed over.
+Index and option changes are passed over. A statement that should change columns but cannot raises ``CannotApply``.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from rowtide.catalog import SourceColumn, SourceTable
+from rowtide.functions import wire
 from rowtide.functions.sql import ident
 
 _QUOTED = r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`(?:[^`]|``)*`"""
 _NAME = r"`(?:[^`]|``)+`|[\w$]+"
 _TABLE = rf"(?:(?:{_NAME})\.)?(?:{_NAME})"
-_COLUMN_WORDS = r"(?:\s+COLUMN\b)?(?:\s+IF(?:\s+NOT)?\s+EXISTS)?\s*"
+_COLUMN_WORDS = r"(?:\s+COLUMN\b)?+(?:\s+IF(?:\s+NOT)?\s+EXISTS)?+\s*+"
 _NOT_A_COLUMN = r"(?!(?:COLUMN|INDEX|KEY|UNIQUE|PRIMARY|FOREIGN|CONSTRAINT|CHECK|FULLTEXT|SPATIAL|PARTITION)\b)"
 _TYPE = r"(\w+)\s*(?:\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\))?\s*(UNSIGNED)?"
 
@@ -26,14 +28,23 @@ def _pattern(text: str) -> re.Pattern:
 _COMMENT = _pattern(rf"({_QUOTED})|/\*.*?\*/|(?:--\s|#)[^\n]*")
 _TRUNCATE_TABLE = _pattern(r"TRUNCATE\b")
 _DROP_TABLE = _pattern(r"DROP\s+TABLE\b")
-_CREATE_TABLE = _pattern(rf"CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?{_TABLE}\s*\((.*)")
-_ALTER_TABLE = _pattern(rf"ALTER\s+TABLE\s+{_TABLE}\s*(.*)")
-_ADD = _pattern(rf"ADD\b{_COLUMN_WORDS}\(?(.*)")
+_CREATE_TABLE = _pattern(rf"CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?{_TABLE}\s*(?:\((?!\s*LIKE\b)(.*))?")
+_ALTER_TABLE = _pattern(rf"ALTER\s+(?:(?:ONLINE|IGNORE)\s+)*TABLE\s+{_TABLE}\s*(.*)")
+_RENAME_TABLE = _pattern(r"RENAME\b(?!\s+(?:COLUMN|INDEX|KEY)\b)")
+_MOVES_ROWS = _pattern(r"(?:DROP|TRUNCATE|EXCHANGE)\s+PARTITION\b")
+_ALTER_COLUMN = _pattern(rf"ALTER\b{_COLUMN_WORDS}{_NOT_A_COLUMN}({_NAME})")
+_IF_EXISTS = _pattern(r"\w+(?:\s+COLUMN)?\s+IF(?:\s+NOT)?\s+EXISTS\b")
+_ADD = _pattern(rf"ADD\b{_COLUMN_WORDS}{_NOT_A_COLUMN}\(?(.*)")
 _DROP = _pattern(rf"DROP\b{_COLUMN_WORDS}{_NOT_A_COLUMN}({_NAME})")
 _RENAME = _pattern(rf"RENAME\s+COLUMN\s+({_NAME})\s+TO\s+({_NAME})")
 _CHANGE = _pattern(rf"(?:CHANGE\b{_COLUMN_WORDS}({_NAME})\s+|MODIFY\b{_COLUMN_WORDS})(.*)")
 _DEFINITION = _pattern(rf"{_NOT_A_COLUMN}({_NAME})\s+{_TYPE}(.*)")
 _DEFAULT = _pattern(rf"""(?:{_QUOTED}|[^'"`])*?\bDEFAULT\s+({_QUOTED}|[-+]?[\d.]+|TRUE|FALSE)""")
+_NOT_NULL = _pattern(rf"""(?:{_QUOTED}|[^'"`])*?\bNOT\s+NULL\b""")
+
+
+class CannotApply(ValueError):
+    """A statement needs a column that is missing, would repeat a name, or does what the log does not spell out."""
 
 
 @dataclass(frozen=True)
@@ -68,30 +79,46 @@ class Statement:
     def created_layout(self) -> Layout:
         """The columns that a ``CREATE TABLE`` lists; none for other statements."""
         found = _CREATE_TABLE.match(self._text)
-        return self._defined(found[1]) if found else ()
+        return self._defined(found[1] or "") if found else ()
 
     def altered(self, layout: Layout) -> Layout:
-        """The layout after an ``ALTER TABLE``; the same one after other statements."""
+        """The layout after an ``ALTER TABLE``, all of whose clauses refer to the names before it."""
         found = _ALTER_TABLE.match(self._text)
+        before = {tracked.column.name.lower(): tracked for tracked in layout}
+        after: dict[str, TrackedColumn | None] = dict(before)
+        added: list[TrackedColumn] = []
+        if _RENAME_TABLE.match(self._text):
+            raise CannotApply("the log does not hold the rows of a renamed table")
         for clause in _comma_separated(found[1]) if found else ():
-            layout = self._after_clause(layout, clause)
-        return layout
-
-    def _after_clause(self, layout: Layout, clause: str) -> Layout:
-        by_name = {tracked.column.name.lower(): tracked for tracked in layout}
-        if found := _ADD.match(clause):
-            for added in self._defined(found[1]):
-                by_name.setdefault(added.column.name.lower(), added)
-        elif found := _DROP.match(clause):
-            by_name.pop(_unquoted(found[1]).lower(), None)
-        elif found := _RENAME.match(clause):
-            if old := by_name.get(name := _unquoted(found[1]).lower()):
-                by_name[name] = replace(old, column=replace(old.column, name=_unquoted(found[2])))
-        elif found := _CHANGE.match(clause):
-            for new in self._defined(found[2]):
-                if old := by_name.get(name := (_unquoted(found[1]) if found[1] else new.column.name).lower()):
-                    by_name[name] = replace(old, column=new.column)
-        return tuple(by_name.values())
+            is_optional = _IF_EXISTS.match(clause)
+            if _RENAME_TABLE.match(clause) or _MOVES_ROWS.match(clause):
+                raise CannotApply("the log does not say which rows come or go")
+            if adding := _ADD.match(clause):
+                new = self._defined(adding[1])
+                added += [tracked for tracked in new if not (is_optional and tracked.column.name.lower() in before)]
+            elif change := self._column_change(clause):
+                name, revise = _unquoted(change[0]), change[1]
+                if name.lower() in before:
+                    after[name.lower()] = after[name.lower()] and revise(after[name.lower()])
+                elif not is_optional:
+                    raise CannotApply(f"there is no column {name}")
+        result = (*filter(None, after.values()), *added)
+        if len({tracked.column.name.lower() for tracked in result}) < len(result):
+            raise CannotApply("two columns would have the same name")
+        return result
+
+    def _column_change(self, clause: str) -> tuple[str, Callable[[TrackedColumn], TrackedColumn | None]] | None:
+        """The existing column that a clause names, and what becomes of it."""
+        if found := _DROP.match(clause):
+            return found[1], lambda old: None
+        if found := _ALTER_COLUMN.match(clause):
+            return found[1], lambda old: old
+        if found := _RENAME.match(clause):
+            return found[1], lambda old: replace(old, column=replace(old.column, name=_unquoted(found[2])))
+        if found := _CHANGE.match(clause):
+            column = self._defined(found[2])[0].column
+            return found[1] or ident(column.name), lambda old: replace(old, column=column)
+        return None
 
     def _defined(self, definitions: str) -> Layout:
         layout = []
@@ -99,11 +126,22 @@ class Statement:
             name, base_type, size, scale, unsigned, options = found.groups()
             type_name = base_type.upper() + (" UNSIGNED" if unsigned else "")
             column = SourceColumn(_unquoted(name), type_name, size and int(size), int(scale or 0))
-            default = _DEFAULT.match(options)
-            layout.append(TrackedColumn(column, (self.seq, column.name), default and _unquoted(default[1])))
+            declared, implied = _DEFAULT.match(options), _implicit_default(column) if _NOT_NULL.match(options) else None
+            layout.append(TrackedColumn(column, (self.seq, column.name), _unquoted(declared[1]) if declared else implied))
+        if not layout:
+            raise CannotApply("it does not spell out its columns")
         return tuple(layout)
 
 
+def _implicit_default(column: SourceColumn) -> str | None:
+    """What MySQL gives existing rows in a new ``NOT NULL`` column. Its zero dates have no lake value."""
+    if column.form.lake_type in ("date", "timestamp"):
+        return None
+    if column.form.is_clock:
+        return "00:00:00"
+    return "" if column.form in (wire.TEXT, wire.ANY_AS_TEXT, wire.BINARY) else "0"
+
+
 def create_statement(table: SourceTable) -> str:
     """A statement whose ``created_layout`` has the table's columns."""
 

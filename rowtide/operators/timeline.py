@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from rowtide.catalog import SourceTable
-from rowtide.ddl import Layout, Statement, TrackedColumn
+from rowtide.ddl import CannotApply, Layout, Statement, TrackedColumn
 from rowtide.functions.images import parsed, without_misfits
-from rowtide.functions.sql import case, ident, literal
-from rowtide.functions.temporal import wall_clock_as_utc
+from rowtide.functions.sql import case, ident
+from rowtide.functions.temporal import DAY_MILLIS, utc_date, wall_clock_as_utc
+from rowtide.functions.wire import WireForm, default_value
 from rowtide.operators.rows import extend
 
 
@@ -19,23 +21,45 @@ class TableTimeline:
     """The column layouts that a table has had, and when it was last emptied."""
 
     def __init__(self, table: SourceTable, statements: Iterable[tuple[int, str]]):
-        """``statements`` come with their log positions, and the earliest creates the table as it was snapshotted."""
+        """``statements`` come in log order with their positions; the first creates the table as it was snapshotted.
+
+        Only what changes columns or rows is kept of them. One that cannot be applied changes nothing, and is
+        listed in ``refused`` with its position and the reason.
+        """
+        self.refused: list[tuple[int, str, str]] = []
         self._table = table
         self._layouts: list[tuple[int, Layout]] = []
         self._emptied_at: int | None = None
         layout, exists = (), False
-        for statement in (Statement(seq, text) for seq, text in sorted(statements)):
-            if statement.empties_table:
-                self._emptied_at = statement.seq
-                exists = exists and not statement.drops_table
-            elif exists:
-                layout = statement.altered(layout)
-            elif created := statement.created_layout():
-                layout, exists = created, True
+        for seq, text in statements:
+            statement = Statement(seq, text)
+            try:
+                if statement.empties_table:
+                    self._emptied_at, exists = seq, exists and not statement.drops_table
+                elif not exists and (created := statement.created_layout()):
+                    layout, exists = created, True
+                else:
+                    layout = statement.altered(layout)
+            except CannotApply as obstacle:
+                self.refused.append((seq, text, str(obstacle)))
             if not set(table.keys) <= {tracked.column.name for tracked in layout}:
-                raise ValueError(f"the statement at seq {statement.seq} takes away the key of {table.path}")
+                raise ValueError(f"the statement at seq {seq} takes away the key of {table.path}")
             if not self._layouts or layout != self._layouts[-1][1]:
-                self._layouts.append((statement.seq, layout))
+                self._layouts.append((seq, layout))
+
+    def rereads_since(self, earlier: TableTimeline, seq: str) -> str | None:
+        """A condition for the images that read otherwise than under an earlier timeline; None if any may.
+
+        Adding a column that is null in existing rows affects only the images logged after that.
+        """
+        n_known, known = len(earlier._layouts), earlier._layouts[-1][1]
+        only_adds_nulls = all(
+            layout[: len(known)] == known and all(added.default is None for added in layout[len(known) :])
+            for _, layout in self._layouts[n_known:]
+        )
+        if self._emptied_at != earlier._emptied_at or self._layouts[:n_known] != earlier._layouts or not only_adds_nulls:
+            return None
+        return f"{seq} > {self._layouts[n_known][0]}" if self._layouts[n_known:] else "FALSE"
 
     @property
     def column_names(self) -> list[str]:
@@ -56,7 +80,7 @@ class TableTimeline:
             record, forms = f"_layout_{number}", self._as_table(layout).forms()
             records[record] = f"if({period}, {parsed(without_misfits('_image', forms), forms)}, NULL)"
             for tracked, branches in choices.items():
-                branches.append((period, _present_value(tracked, record, layout)))
+                branches.append((period, _present_value(tracked, record, [later for _, later in self._layouts], number)))
         columns = {tracked.column.name: case(branches) for tracked, branches in choices.items()}
         return extend(extend(images, **records), **columns)
 
@@ -71,11 +95,30 @@ class TableTimeline:
         return [(f"{start} AND {end}", layout) for start, end, (_, layout) in zip(starts, ends, self._layouts)]
 
 
-def _present_value(tracked: TrackedColumn, record: str, layout: Layout) -> str:
-    """A present column's value in a record of an earlier layout: under its name then, or else its default."""
-    lake_type = tracked.column.form.lake_type
-    if then := next((other.column for other in layout if other.origin == tracked.origin), None):
-        return f"try_cast({then.form.decode(f'{record}.{ident(then.name)}')} AS {lake_type})"
-    if lake_type == "timestamp":
-        return wall_clock_as_utc(f"try_cast({literal(tracked.default)} AS timestamp_ntz)")
-    return f"try_cast({literal(tracked.default)} AS {lake_type})"
+def _present_value(tracked: TrackedColumn, record: str, layouts: Sequence[Layout], number: int) -> str:
+    """A present column's value in a record of the numbered layout, converted through every type it has had since.
+
+    If the record predates the column, the value starts as what existing rows were given.
+    """
+    life = [other for layout in layouts[number:] for other in layout if other.origin == tracked.origin]
+    first = life[0].column
+    if life[0] in layouts[number]:
+        value = first.form.decode(f"{record}.{ident(first.name)}")
+    else:
+        value = default_value(tracked.default, first.form)
+    for old, new in pairwise(stage.column for stage in life):
+        value = value if old == new else _converted(value, old.form, new.form)
+    return value
+
+
+def _converted(value: str, old: WireForm, new: WireForm) -> str:
+    """Numbers are rounded with halves away from zero, and dates and times are taken as UTC."""
+    if (old.lake_type, new.lake_type) == ("date", "timestamp"):
+        return f"timestamp_millis({DAY_MILLIS}L * unix_date({value}))"
+    if (old.lake_type, new.lake_type) == ("timestamp", "date"):
+        return utc_date(value)
+    if (old.lake_type, new.lake_type) == ("string", "timestamp"):
+        return wall_clock_as_utc(f"try_cast({value} AS timestamp_ntz)")
+    if old.lake_type.startswith(("decimal", "float", "double")) and new.lake_type in ("int", "bigint"):
+        value = f"round({value})"
+    return f"try_cast({value} AS {new.lake_type})"

@@ -28,7 +28,10 @@ from rowtide.workspace import cached, in_parallel
 _IS_SCHEMA_EVENT = "(ddl IS NOT NULL OR op <=> 't')"
 _IS_ROW_CHANGE = "op != 't'"
 
-_MOST_STATEMENTS = 10_000
+
+def refused_statements(progress: Progress) -> AppendTable:
+    """The statements that ``sync_applying_ddl`` could not apply when it met them, each with a ``reason``."""
+    return AppendTable(progress.spark, f"{progress.path}/refused_statements", ["seq"])
 
 
 def sync_applying_ddl(
@@ -43,8 +46,9 @@ def sync_applying_ddl(
     """Mirror a database with deletes, truncations and added, dropped, renamed or retyped columns applied.
 
     Each row's last image is kept beside the mirror and read by the layout that the table had at its log
-    position. A batch with a schema event rebuilds that table's mirror from those images, so the event takes
-    effect at its place in the log even if it arrives after later changes. Other batches are plain upserts.
+    position, so a schema event takes effect at its place in the log even if it arrives after later changes.
+    Only an event that changes existing rows has the mirror rebuilt from those images; a new index or nullable
+    column does not. A statement that cannot be applied changes nothing and goes to ``refused_statements``.
     """
     captured = source.catalog.tables(database, tables)
     if not captured:
@@ -57,8 +61,11 @@ def sync_applying_ddl(
             kinds = set(pick(rows, "db_name", "table_name", is_event=_IS_SCHEMA_EVENT).distinct().collect())
             present = [mirror for table, mirror in mirrors.items() if table.identity in {kind[:2] for kind in kinds}]
             altered = [mirror for mirror in present if (*mirror.table.identity, True) in kinds]
-            steps = (partial(mirror.rebuild if mirror in altered else mirror.merge, rows, label) for mirror in present)
+            steps = (partial(mirror.alter if mirror in altered else mirror.merge, rows, label) for mirror in present)
             in_parallel(progress.spark, steps)
+            if refused := [(*mirror.table.identity, *entry) for mirror in altered for entry in mirror.timeline.refused]:
+                schema = "db_name string, table_name string, seq bigint, ddl string, reason string"
+                refused_statements(progress).insert(rows.sparkSession.createDataFrame(refused, schema))
             rules = [rule for mirror in present for rule in mirror.timeline.validation_rules()]
             judged = extend(rows.where(_IS_ROW_CHANGE), reason=reason_for(rules))
             progress.quarantine().insert(judged.where("reason IS NOT NULL"))
@@ -85,7 +92,7 @@ class _FollowingMirror:
 
     def load(self, snapshot: DataFrame, mark: Mark) -> None:
         """Store the snapshot and its layout. After a restart the catalog may show a later one."""
-        layout = {"seq": f"{mark.seq}L", "ddl": literal(create_statement(self.table))}
+        layout = {"seq": f"{mark.seq}L", "ddl": literal(create_statement(self.table)), "batch": "'load'"}
         self._events.insert(pick(snapshot.sparkSession.range(1, numPartitions=1), **layout))
         unique = self.table.keys_are_unique
         reads = extend(read_envelopes(snapshot, self.table, mark), sub_seq=str(SNAPSHOT), image="after_image")
@@ -96,13 +103,20 @@ class _FollowingMirror:
         """Apply a batch that has only row changes for this table."""
         self._mirror.upsert(self._typed(self._remember(batch, label)), label, unique=True)
 
-    def rebuild(self, batch: DataFrame, label: str) -> None:
-        """Apply a batch with schema events. Quarantined changes are tried again, as they may have overtaken one."""
-        self._events.insert(pick(batch.where(f"{self.table.condition} AND {_IS_SCHEMA_EVENT}"), "seq", "ddl"))
+    def alter(self, batch: DataFrame, label: str) -> None:
+        """Apply a batch with schema events, writing again only the rows that they may change."""
+        events = batch.where(f"{self.table.condition} AND {_IS_SCHEMA_EVENT}")
+        self._events.insert(pick(events, "seq", "ddl", batch=literal(label)))
         self._timeline = None
-        retried = [self._quarantine.read().drop("reason")] if self._quarantine.exists() else []
-        self._remember(union([batch, *retried]), label)
-        self._mirror.replace(self._typed(self._last_images.versions()), label, unique=True)
+        affected = self.timeline.rereads_since(self._read_timeline(without_batch=label), f"{POSITION}.seq")
+        if affected is None:
+            # Quarantined changes are tried again, as they may have overtaken the event that makes them valid.
+            retried = [self._quarantine.read().drop("reason")] if self._quarantine.exists() else []
+            self._remember(union([batch, *retried]), label)
+            self._mirror.replace(self._typed(self._last_images.versions()), label, unique=True)
+        else:
+            images = union([self._remember(batch, label), self._last_images.stored().where(affected)])
+            self._mirror.upsert(self._typed(images), label)
 
     def _remember(self, events: DataFrame, label: str) -> DataFrame:
         changes = events.where(f"{self.table.condition} AND {_IS_ROW_CHANGE}")
@@ -119,11 +133,9 @@ class _FollowingMirror:
         images = pick(versions, "_image", POSITION, DELETED, _seq=f"{POSITION}.seq")
         return pick(self.timeline.as_of_today(images), *self.timeline.column_names, POSITION, DELETED)
 
-    def _read_timeline(self) -> TableTimeline:
-        """Replay the statements seen so far. Of the truncations only the last matters."""
-        events = self._events.read()
+    def _read_timeline(self, without_batch: str = "") -> TableTimeline:
+        """Replay the statements seen so far, streaming them. Of the truncations only the last matters."""
+        events = pick(self._events.read().where(f"batch != {literal(without_batch)}"), "seq", "ddl")
         last_truncation = pick(events.where("ddl IS NULL"), seq="max(seq)", ddl="'TRUNCATE'").where("seq IS NOT NULL")
-        statements = events.where("ddl IS NOT NULL").union(last_truncation).take(_MOST_STATEMENTS + 1)
-        if len(statements) > _MOST_STATEMENTS:
-            raise ValueError(f"{self.table.path} has had over {_MOST_STATEMENTS} schema changes; snapshot it again")
-        return TableTimeline(self.table, statements)
+        statements = events.where("ddl IS NOT NULL").union(last_truncation).orderBy("seq")
+        return TableTimeline(self.table, statements.toLocalIterator())

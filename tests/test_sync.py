@@ -14,7 +14,8 @@ from rowtide.plans.billing_sql import WITH_TABLES
 from rowtide.plans.mirrors import ddl_applying_sync
 from rowtide.plans.mirrors_sql import MIRROR_WITH_NEW_FIELDS
 from rowtide.sinks.keyed_table import KeyedTable
-from rowtide.streaming.ddl_sync import sync_applying_ddl
+from rowtide.sources.snapshots import LogOnly
+from rowtide.streaming.ddl_sync import refused_statements, sync_applying_ddl
 from rowtide.streaming.mirror import sync_database
 from rowtide.streaming.new_fields import gained_columns, sync_with_new_fields
 from tests.shop import ITEMS, ORDERS, Snapshots, event, table
@@ -45,6 +46,32 @@ def test_a_restart_keeps_the_first_mark_and_reads_only_new_tables(sync, inbox, s
     assert tuples(orders.read().select("id")) == [(1,), (2,), (3,)]
 
 
+def test_a_table_added_after_its_mark_was_passed_is_caught_up(spark, sync, inbox, tmp_path):
+    inbox.deliver(event(11, "items", "u", {"id": 7}, {"id": 7, "note": "new"}), event(12, "orders", "c", None, {"id": 3}))
+    sync(patterns=[r"shop\.ord.*", "items"])
+    assert not (tmp_path / "ods_sync_items").exists()
+    inbox.deliver(event(13, "items", "c", None, {"id": 8}))
+    sync()
+    assert tuples(KeyedTable(spark, str(tmp_path / "ods_sync_items")).read()) == [(7, None, "new"), (8, None, None)]
+
+
+def test_fields_beyond_the_limits_of_the_json_reader_do_not_stop_the_sync(sync, inbox, progress, orders):
+    extras = [f'"x":{"9" * 1001}', f'"x":[{{"y":0.{"9" * 1001}}}]', f'"{"x" * 60_000}":1']
+    inbox.deliver(*(event(11 + n, "orders", "c", None, f'{{"id":{3 + n},{x},"name":"c"}}') for n, x in enumerate(extras)))
+    sync(tables="orders")
+    assert tuples(orders.read().where("id > 2")) == [(3, "c", None), (4, "c", None)]
+    assert tuples(progress.quarantine().read().select("seq", "reason")) == [(13, "bad_json")]
+
+
+def test_many_tables_are_each_judged_by_their_own_columns(spark, inbox, progress, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowtide.streaming.mirror._TABLES_JUDGED_TOGETHER", 2)
+    many = [table(f"t{n}", id="BIGINT", value="INT" if n % 2 else "TEXT") for n in range(5)]
+    inbox.deliver(*(event(n, f"t{n}", "c", None, {"id": n, "value": 1}) for n in range(6)))
+    sync_database(inbox.stream, LogOnly(spark, many), "shop", str(tmp_path), progress)
+    assert [KeyedTable(spark, str(tmp_path / f"ods_sync_t{n}")).read().count() for n in range(5)] == [0, 1, 0, 1, 0]
+    assert tuples(progress.quarantine().read().select("seq")) == [(0,), (2,), (4,)]
+
+
 def test_a_batch_repeated_after_a_crash_changes_nothing(sync, inbox, progress, orders):
     # The last image is made up and cut off on purpose.
     inbox.deliver(event(11, "orders", "u", {"id": 1}, {"id": 1, "name": "c"}), event(12, "orders", "c", None, '{"id":'))
@@ -126,12 +153,48 @@ def orders_after(statement):
             "id,name,note",
         ),
         ("ALTER TABLE orders ADD keys_held INT, ADD `index` INT", "id,name,note,keys_held,index"),
+        ("ALTER TABLE orders RENAME COLUMN name TO note, RENAME COLUMN note TO name", "id,note,name"),
+        ("ALTER TABLE orders ADD note INT, DROP note, ADD IF NOT EXISTS name INT, DROP IF EXISTS x", "id,name,note"),
+        ("ALTER TABLE orders ALTER COLUMN name SET DEFAULT 'x', ALTER INDEX i VISIBLE, RENAME KEY a TO b", "id,name,note"),
         ("CREATE TABLE IF NOT EXISTS orders (id INT)", "id,name,note"),
         ("", "id,name,note"),
     ],
 )
 def test_statements_change_the_columns(statement, columns):
     assert orders_after(statement).column_names == columns.split(",")
+    assert not orders_after(statement).refused
+
+
+@pytest.mark.parametrize(
+    "clauses", ["ADD a INT, DROP b", "ADD NAME INT", "CHANGE name note TEXT", "ADD a", "RENAME TO old", "DROP PARTITION p"]
+)
+def test_a_statement_that_cannot_be_applied_changes_nothing_and_is_reported(clauses):
+    timeline = orders_after(f"ALTER TABLE orders {clauses}")
+    assert timeline.column_names == ORDERS.column_names and [seq for seq, *_ in timeline.refused] == [1]
+
+
+def test_alterations_go_on_after_a_table_was_made_like_another_and_after_any_number_of_statements():
+    texts = [create_statement(ORDERS), "DROP TABLE orders", "CREATE TABLE orders LIKE other"]
+    texts += ["CREATE INDEX i ON orders (id)"] * 10_001 + ["ALTER TABLE orders DROP note"]
+    timeline = TableTimeline(ORDERS, enumerate(texts))
+    assert timeline.column_names == ["id", "name"] and [seq for seq, *_ in timeline.refused] == [2]
+
+
+def test_only_statements_that_change_existing_rows_rewrite_them(inbox, source, progress, orders, tmp_path):
+    def rewritten_by(*events):
+        inbox.deliver(*events)
+        sync_applying_ddl(inbox.stream, source, "shop", str(tmp_path), progress, tables="orders")
+        return [key for (key,) in tuples(orders.batch(orders.parts()[-1].label).select("id"))]
+
+    def ddl(seq, text):
+        return event(seq, "orders", None, ddl=text)
+
+    early = event(14, "orders", "c", None, {"id": 3, "size": 7})
+    assert rewritten_by(ddl(11, "CREATE INDEX i ON orders (name)"), ddl(12, "ALTER TABLE orders DROP x"), early) == [3]
+    assert rewritten_by(ddl(13, "ALTER TABLE orders ADD size INT")) == [3]
+    assert rewritten_by(ddl(15, "ALTER TABLE orders ADD n INT NOT NULL, ADD desk CHAR(4) NOT NULL")) == [1, 2, 3]
+    assert tuples(orders.read().drop("name", "note")) == [(1, None, 0, ""), (2, None, 0, ""), (3, 7, 0, "")]
+    assert tuples(refused_statements(progress).read().select("seq", "reason")) == [(12, "there is no column x")]
 
 
 def test_losing_the_key_stops_the_sync():

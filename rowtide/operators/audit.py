@@ -10,10 +10,11 @@ from rowtide.catalog import Mark, SourceTable, by_layout
 from rowtide.functions import wire
 from rowtide.functions.binary import base64_text
 from rowtide.functions.images import parsed
+from rowtide.functions.json_text import field_names
 from rowtide.functions.sql import array, case, ident, idents, let, literal, struct
 from rowtide.functions.temporal import SECOND_MICROS, utc_date
 from rowtide.operators.capture import once, row_changes
-from rowtide.operators.changelog import AFTER, BEFORE, IS_AFTER, IS_BEFORE, LOG_ORDER, to_changelog
+from rowtide.operators.changelog import AFTER, BEFORE, IS_AFTER, IS_BEFORE, LOG_ORDER, deciding_images, to_changelog
 from rowtide.operators.ordered import KeyOrder, highest, lowest, nearest
 from rowtide.operators.rows import aggregate, extend, pick, union, unpack
 from rowtide.operators.validation import valid_changes
@@ -96,7 +97,7 @@ def overtaken_changes(feed: DataFrame) -> DataFrame:
 
 
 def reconcile_with_snapshot(
-    images: DataFrame, snapshot: DataFrame, table: SourceTable, mark: Mark, snapshot_seconds: int = 3600
+    feed: DataFrame, snapshot: DataFrame, table: SourceTable, mark: Mark, snapshot_seconds: int = 3600
 ) -> DataFrame:
     """Compare what the log says each row was at the mark with the snapshot taken there.
 
@@ -104,8 +105,9 @@ def reconcile_with_snapshot(
     """
     row = f"struct({idents(table.column_names)})"
     read_until = mark.micros + snapshot_seconds * SECOND_MICROS
+    early = feed.where(f"seq <= {mark.seq} OR committed_at < timestamp_micros({read_until})")
     logged = aggregate(
-        images.where(f"_seq <= {mark.seq} OR unix_micros(_committed_at) < {read_until}"),
+        deciding_images(valid_changes(early, table), table),
         table.keys,
         last_seq="max(_seq)",
         _logged=f"max_by(if({IS_AFTER}, {row}, NULL), struct({idents(LOG_ORDER)}))",
@@ -122,7 +124,7 @@ def reconcile_with_snapshot(
 def schema_drift(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
     """The fields that valid after images have ``added`` to the catalog's columns, or are ``absent`` from them."""
     listed = _per_table(tables, lambda table: array(table.column_names))
-    found = f"struct(json_object_keys(after_image) AS found, {listed} AS listed)"
+    found = f"struct({field_names('after_image')} AS found, {listed} AS listed)"
     differences = pick(
         unpack(valid_changes(feed.where("op != 'd'"), *tables), found),
         "seq",

@@ -76,7 +76,8 @@ def forecast_volume(feed: DataFrame, tables: Sequence[SourceTable], start: datet
 def _hourly_counts(feed: DataFrame, tables: Sequence[SourceTable], first_second: int, n_hours: int) -> DataFrame:
     """Distinct changes per table and hour of commit, counted from ``first_second``; 0 for quiet hours."""
     since_start = f"(unix_seconds(committed_at) - {first_second})"
-    in_range = of_tables(feed, tables).where(f"{since_start} >= 0 AND {since_start} < {3600 * n_hours}")
+    start, end = (f"timestamp_seconds({first_second + 3600 * hour})" for hour in (0, n_hours))
+    in_range = of_tables(feed, tables).where(f"committed_at >= {start} AND committed_at < {end}")
     changes = pick(in_range, "table_name", "seq", hour=f"{since_start} div 3600").distinct()
     names = f"explode(array({', '.join(literal(table.name) for table in tables)}))"
     calendar = pick(feed.sparkSession.range(n_hours, numPartitions=1), hour="id", table_name=names)

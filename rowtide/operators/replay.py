@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from rowtide.catalog import DEFAULT_KEYS, SourceTable
 from rowtide.functions import wire
 from rowtide.functions.images import parsed
-from rowtide.functions.sql import case, ident, idents, literal
+from rowtide.functions.sql import any_of, case, ident, idents, literal, struct
 from rowtide.functions.temporal import utc_date
 from rowtide.operators.changelog import BEFORE, IS_AFTER, IS_SNAPSHOT, LOG_ORDER, to_changelog
 from rowtide.operators.rows import aggregate, extend, latest, pick
@@ -56,14 +56,7 @@ def end_of_day_rows(history: DataFrame, table: SourceTable, first_day: date, las
 
 def net_changes(history: DataFrame, table: SourceTable, start: datetime, end: datetime) -> DataFrame:
     """One ``insert``, ``update`` or ``delete`` per key whose row before ``end`` differs from before ``start``."""
-
-    def last_image_before(moment: datetime) -> str:
-        counts = f"{IS_SNAPSHOT} OR _committed_at < {_instant(moment)}"
-        row = f"if({IS_AFTER}, struct({idents(table.column_names)}), NULL)"
-        return f"max_by({row}, if({counts}, struct({idents(LOG_ORDER)}), NULL))"
-
-    relevant = history.where(f"{IS_SNAPSHOT} OR _committed_at < {_instant(max(start, end))}")
-    states = aggregate(relevant, table.keys, _old=last_image_before(start), _new=last_image_before(end))
+    states = aggregate(history, table.keys, _old=_row_before(table, start), _new=_row_before(table, end))
     return pick(
         states.where("NOT _old <=> _new"),
         net_op=case([("_old IS NULL", "'insert'"), ("_new IS NULL", "'delete'")], "'update'"),
@@ -71,6 +64,40 @@ def net_changes(history: DataFrame, table: SourceTable, start: datetime, end: da
     )
 
 
+def roll_back(history: DataFrame, table: SourceTable, start: datetime, end: datetime) -> DataFrame:
+    """Undo what was committed from ``start`` until before ``end``, as far as no later edit has overruled it.
+
+    A column that the period changed gets its old value back if it still holds what the period left. A row that the
+    period deleted comes back unless its key is in use again, and one that it made goes unless it was edited since.
+    Returns a row per key with ``repair``, which is ``restored``, ``reverted``, ``none``, or null if the repaired table
+    lacks the key; and ``is_conflict``, whether later edits kept it from being fully undone.
+    """
+    if end < start:
+        raise ValueError(f"the period ends at {end}, before its start")
+    moments = {"_old": start, "_bad": end, "_now": None}
+    states = aggregate(history, table.keys, **{name: _row_before(table, moment) for name, moment in moments.items()})
+    fields = {name: tuple(f"{state}.{ident(name)}" for state in moments) for name in table.column_names}
+    merged = struct({name: f"if({now} <=> {bad}, {old}, {now})" for name, (old, bad, now) in fields.items()})
+    in_all_three = "_old IS NOT NULL AND _bad IS NOT NULL AND _now IS NOT NULL"
+
+    def all_differ(old: str, bad: str, now: str) -> str:
+        return f"NOT ({old} <=> {bad} OR {now} <=> {bad} OR {now} <=> {old})"
+
+    repaired = extend(states, _new=case([("_now <=> _bad", "_old"), (in_all_three, merged)], "_now"))
+    clashes = any_of(all_differ(*field) for field in fields.values())
+    return pick(
+        repaired,
+        **{name: ident(name) if name in table.keys else f"_new.{ident(name)}" for name in table.column_names},
+        repair=case([("_new IS NULL", "NULL"), ("_now IS NULL", "'restored'"), ("_new <=> _now", "'none'")], "'reverted'"),
+        is_conflict=f"if({in_all_three}, {clashes}, {all_differ(*moments)})",
+    )
+
+
+def committed_by(feed: DataFrame, moment: datetime) -> DataFrame:
+    """A feed without what was committed after ``moment``. Unlike a filter on its images, this reaches the scan."""
+    return feed.where(f"committed_at <= {_instant(moment)}")
+
+
 def compact_log(valid: DataFrame, key: str = "id") -> DataFrame:
     """The last image of every row of every table. A before image stays as a tombstone, without its text."""
     images = pick(
@@ -86,6 +113,13 @@ def compact_log(valid: DataFrame, key: str = "id") -> DataFrame:
     return latest(images, [key, "db_name", "table_name"], ["seq", "sub_seq"]).drop("sub_seq")
 
 
+def _row_before(table: SourceTable, moment: datetime | None) -> str:
+    """An aggregate: a key's row after the changes committed before ``moment``, or after all; null if it has none."""
+    counts = "TRUE" if moment is None else f"{IS_SNAPSHOT} OR _committed_at < {_instant(moment)}"
+    row = f"if({IS_AFTER}, struct({idents(table.column_names)}), NULL)"
+    return f"max_by({row}, if({counts}, struct({idents(LOG_ORDER)}), NULL))"
+
+
 def _instant(moment: datetime) -> str:
     if moment.tzinfo is None:
         raise ValueError(f"the moment {moment} needs a time zone")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.sql import literal
 from rowtide.operators import audit, lineage
-from rowtide.operators.changelog import deciding_images
 from rowtide.operators.profile import column_profile
 from rowtide.operators.rows import union
 from rowtide.plans.billing import ACCOUNTS, BILLS, CONTRACTS, BillingRun
@@ -38,8 +37,7 @@ def snapshot_log_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Check the accounts' log against their later snapshot, to find rows whose changes were lost."""
     run = BillingRun(spark, folder)
     table = run.table(ACCOUNTS)
-    images = deciding_images(run.valid_changes(ACCOUNTS), table)
-    return audit.reconcile_with_snapshot(images, run.snapshot(table), table, run.mark(table))
+    return audit.reconcile_with_snapshot(run.log, run.snapshot(table), table, run.mark(table))
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:

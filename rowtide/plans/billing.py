@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from rowtide.catalog import DEFAULT_KEYS, SourceTable
 from rowtide.functions.sql import literal
 from rowtide.operators.master_detail import MasterDetail
-from rowtide.operators.replay import current_rows
+from rowtide.operators.replay import committed_by, current_rows
 from rowtide.operators.rows import spread, union
 from rowtide.operators.validation import valid_changes
 from rowtide.sinks.append_table import AppendTable
@@ -66,6 +67,10 @@ class BillingRun(CaptureFolder):
     def history(self, name: str, columns: Sequence[str] | None = None, *, distinct: bool = False) -> DataFrame:
         return history(self.log, self, self.table(name), columns, distinct=distinct)
 
+    def history_until(self, name: str, moment: datetime) -> DataFrame:
+        """``history`` without reading the log that was committed after ``moment``."""
+        return history(committed_by(self.log, moment), self, self.table(name))
+
     def current_rows(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         return current_rows(self.history(name, columns)).drop("_seq")
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.functions.sql import ident
+from rowtide.catalog import SourceTable
+from rowtide.functions.sql import ident, literal
 from rowtide.operators.changelog import deciding_images
-from rowtide.operators.rows import pick
+from rowtide.operators.rows import pick, union
+from rowtide.plans import courier
 from rowtide.plans.billing import BILLS, CONTRACTS, DATABASE, BillingRun
-from rowtide.sources.snapshots import above_marks
+from rowtide.sinks.keyed_table import KeyedTable
+from rowtide.sources.snapshots import LogOnly, above_marks
 from rowtide.streaming.changes import replayed, snapshot_upserts
 from rowtide.streaming.ddl_sync import sync_applying_ddl
 from rowtide.streaming.mirror import (
     mirror_name,
+    mirror_path,
     sync_database,
     sync_from_messages,
     sync_shards,
@@ -44,6 +50,32 @@ def ddl_applying_sync(spark: SparkSession, folder: str) -> DataFrame:
     return run.read_mirrors()
 
 
+def migration_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry those mirrors on through a migration in which columns are renamed, swapped, retyped and given defaults."""
+    run = BillingRun(spark, folder)
+    feed = union(map(run.stream, ("change_log", "migration_log", "migration_ddl")))
+    sync_applying_ddl(feed, run, DATABASE, run.lake, run.progress())
+    return run.read_mirrors()
+
+
+def logical_type_sync(
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[SourceTable] = courier.TABLES,
+    patterns: Sequence[str] = (r"courier\.trip_[a-z]+", r"courier\.hand.*"),
+) -> DataFrame:
+    """Mirror the matching courier tables from their log, decoding each one's temporals and filling in defaults."""
+    run, source = BillingRun(spark, folder), LogOnly(spark, tables)
+    feed = run.stream("migration_log")
+    sync_database(feed, source, courier.DATABASE, run.lake, run.progress(), patterns=patterns, fill_defaults=True)
+
+    def read(table: SourceTable) -> DataFrame:
+        rows = with_last_seq(KeyedTable(spark, mirror_path(run.lake, table), table.keys))
+        return rows.selectExpr(f"{literal(mirror_name(table))} AS mirror", "*")
+
+    return union(read(table) for table in tables if table.matches(patterns))
+
+
 def soft_delete_mirror(spark: SparkSession, folder: str) -> DataFrame:
     """Mirror the bills, keeping those that the source has dropped and flagging them."""
     run = BillingRun(spark, folder)

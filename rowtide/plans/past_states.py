@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +12,19 @@ from rowtide.operators.rows import pick
 from rowtide.plans.billing import ACCOUNTS, BILLS, CONTRACTS, SERVER_ZONE, BillingRun
 from rowtide.sinks.daily_table import DailyTable
 from rowtide.sinks.exports import export_parquet
+from rowtide.workspace import written
 
 
 def table_as_of_time(
-    spark: SparkSession, folder: str, moment: datetime = datetime(
-        2024, 3, 21, 12, tzinfo=UTC
-    ), target: str | None = None
+    spark: SparkSession,
+    folder: str,
+    moment: datetime = datetime(2024, 3, 21, 12, tzinfo=UTC),
+    target: str | None = None,
 ) -> DataFrame:
     """Restore the bills as they stood at a past moment, into a new location."""
     run = BillingRun(spark, folder)
-    restored = pick(replay.rows_as_of(run.history(BILLS), moment), *run.table(BILLS).column_names, last_seq="_seq")
+    rows = replay.rows_as_of(run.history_until(BILLS, moment), moment)
+    restored = pick(rows, *run.table(BILLS).column_names, last_seq="_seq")
     return export_parquet(restored, target or run.output("restored"))
 
 
@@ -33,7 +37,8 @@ def daily_table_partitions(
 ) -> DataFrame:
     """Publish a full end-of-day copy of the accounts per business day. Running a day again replaces only that day."""
     run = BillingRun(spark, folder)
-    copies = replay.end_of_day_rows(run.history(ACCOUNTS), run.table(ACCOUNTS), first_day, last_day, SERVER_ZONE)
+    history = run.history_until(ACCOUNTS, datetime.combine(last_day, time.max, ZoneInfo(SERVER_ZONE)))
+    copies = replay.end_of_day_rows(history, run.table(ACCOUNTS), first_day, last_day, SERVER_ZONE)
     daily = DailyTable(spark, target or run.output("daily_accounts"), "business_day")
     daily.publish(copies, first_day, last_day)
     return daily.read(first_day, last_day)
@@ -48,5 +53,25 @@ def net_changes(
 ) -> DataFrame:
     """Export the net effect of a period's contract changes, one row per contract, for incremental consumers."""
     run = BillingRun(spark, folder)
-    changes = replay.net_changes(run.history(CONTRACTS), run.table(CONTRACTS), start, end)
+    changes = replay.net_changes(run.history_until(CONTRACTS, max(start, end)), run.table(CONTRACTS), start, end)
     return export_parquet(changes, target or run.output("net_changes"))
+
+
+def period_rollback(
+    spark: SparkSession,
+    folder: str,
+    table: str = BILLS,
+    start: datetime = datetime(2024, 3, 20, tzinfo=UTC),
+    end: datetime = datetime(2024, 3, 21, tzinfo=UTC),
+    target: str | None = None,
+) -> DataFrame:
+    """Undo a bad period's changes to a table, such as a runaway bulk update, while keeping the edits made since.
+
+    Writes the ``repaired`` table to a new location under ``target``, and beside it ``conflicts``: the ids that later
+    edits kept from being fully undone, for someone to look at.
+    """
+    run = BillingRun(spark, folder)
+    target, described = target or run.output("rollback"), run.table(table)
+    outcome = written(replay.roll_back(run.history(table), described, start, end))
+    export_parquet(pick(outcome.where("is_conflict"), *described.keys), f"{target}/conflicts")
+    return export_parquet(outcome.where("repair IS NOT NULL").drop("is_conflict"), f"{target}/repaired")

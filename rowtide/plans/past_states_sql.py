@@ -27,3 +27,27 @@ new AS ({_contracts_before("2024-03-25 00:00:00Z")})
 SELECT if(id IN (SELECT id FROM old), 'update', 'insert') AS net_op, * FROM (FROM new EXCEPT FROM old)
 UNION ALL SELECT 'delete', * FROM old ANTI JOIN new USING (id)
 """
+
+
+def _bills_before(day: str) -> str:
+    return f"""
+    SELECT {BILL_COLUMNS} FROM bill_history
+    WHERE is_snapshot OR committed_at < TIMESTAMPTZ '{day} 00:00:00Z' {LAST_IMAGE_PER_ID} AND sub_seq = 1"""
+
+
+_UNDONE_COLUMNS = ", ".join(
+    f"if(bad.id = old.id AND cur.{name} IS NOT DISTINCT FROM bad.{name}, old.{name}, cur.{name}) AS {name}"
+    for name in BILL_COLUMNS.split(", ")
+)
+
+PERIOD_ROLLBACK = f"""{WITH_TABLES},
+old AS ({_bills_before("2024-03-20")}),
+bad AS ({_bills_before("2024-03-21")}),
+cur AS (SELECT {BILL_COLUMNS} FROM bill_now),
+undone AS (
+    SELECT {_UNDONE_COLUMNS} FROM cur LEFT JOIN bad ON bad.id = cur.id LEFT JOIN old ON old.id = cur.id
+    EXCEPT FROM bad ANTI JOIN old USING (id)
+)
+SELECT *, if(id IN (SELECT id FROM (FROM undone EXCEPT FROM cur)), 'reverted', 'none') AS repair FROM undone
+UNION ALL SELECT *, 'restored' FROM old ANTI JOIN bad USING (id) ANTI JOIN cur USING (id)
+"""

@@ -1,17 +1,24 @@
 """Properties of the physical plans that keep jobs fast on large inputs."""
 
 import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
+from rowtide.catalog import Mark
 from rowtide.operators.capture import of_tables
-from rowtide.plans import audits, columns, feeds, monitoring, sessions, wide_tables
+from rowtide.operators.skew import KeySet
+from rowtide.plans import audits, columns, feeds, monitoring, past_states, sessions, wide_tables
 from rowtide.plans.billing import BILLS, BillingRun
+from rowtide.sinks.daily_table import DailyTable
 from rowtide.sources.files import FEED_SCHEMA, parquet_stream
+from rowtide.streaming.views import SourceCopy
 from rowtide.workspace import scratch_path, shared_folder
 from tests.shop import ITEMS, event, frame
-from tests.support import physical_plan, tuples
+from tests.support import physical_plan, settings, tuples
+
+ROWS_PER_PAGE = 20_000
 
 
 def operators(frame):
@@ -48,6 +55,42 @@ def test_a_replay_filters_in_the_scan_parses_once_and_reduces_before_its_one_shu
     assert operators(rows).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        past_states.table_as_of_time,
+        past_states.daily_table_partitions,
+        past_states.net_changes,
+        audits.snapshot_log_reconcile,
+        monitoring.change_volume_forecast,
+    ],
+)
+def test_time_bounds_reach_the_scan(spark, sample_folder, monkeypatch, plan):
+    outputs = []
+    monkeypatch.setattr(past_states, "export_parquet", lambda rows, path: rows)
+    monkeypatch.setattr(DailyTable, "publish", lambda table, rows, *days: outputs.append(rows))
+    monkeypatch.setattr(DailyTable, "read", lambda *arguments: outputs[0])
+    assert re.search(r"PushedFilters: .*LessThan(OrEqual)?\(committed_at,", physical_plan(plan(spark, sample_folder)))
+
+
+def test_finding_a_few_rows_reads_no_more_when_the_state_is_ten_times_as_large(spark, progress):
+    def rows_read(found):
+        assert found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    costs = []
+    for size in (200_000, 2_000_000):
+        copy = SourceCopy(replace(progress, path=f"{progress.path}/{size}"), ITEMS, ["order_id"], found_by=["order_id"])
+        copy.load(spark.range(size).selectExpr("id", f"id * 7919 % {size} AS order_id"), Mark(0, 0))
+        far_apart = spark.range(7, size, size - 8)
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            by_key = copy.versions(KeySet(far_apart, range_of="id"))
+            by_parent = copy.keys_ever_with(KeySet(far_apart.toDF("order_id"), range_of="order_id"))
+            costs.append(rows_read(by_key) + rows_read(by_parent))
+    assert max(costs) <= 4 * ROWS_PER_PAGE
+
+
 def test_a_feed_that_is_partitioned_by_table_streams_too(spark, progress, tmp_path):
     feed, seen = str(tmp_path / "feed"), []
     frame(

@@ -26,7 +26,7 @@ def labelled(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     given = pick(labels, doc_id=DOC_ID, label=f"CAST({ident(column)} AS INT)").where("label IN (0, 1)")
     agreed = aggregate(given, ["doc_id"], label="min(label)", highest="max(label)").where("label = highest")
     agreed, seen = measured(written, agreed.drop("highest"), n="count(*)")
-    return texts(documents).join(_sized(agreed, seen["n"]), "doc_id")
+    return texts(documents).join(broadcast_if_few(agreed, seen["n"]), "doc_id")
 
 
 def survivors(documents: DataFrame, verdicts: DataFrame, *, once: bool = False) -> DataFrame:
@@ -41,13 +41,13 @@ def survivors(documents: DataFrame, verdicts: DataFrame, *, once: bool = False)
     def joined(listed: DataFrame, how: str) -> DataFrame:
         same_id = documents["doc_id"].cast("long").eqNullSafe(listed["doc_id"])
         same_text = F.xxhash64(documents["text"]) == listed["text_key"]
-        return documents.join(_sized(listed, seen["n"]), same_id & same_text, how)
+        return documents.join(broadcast_if_few(listed, seen["n"]), same_id & same_text, how)
 
     if not seen["n_repeated"]:
         return joined(exceptions, "anti")
     return joined(exceptions, "anti").union(joined(exceptions.where("kept"), "semi").dropDuplicates(["doc_id", "text"]))
 
 
-def _sized(keys: DataFrame, n_rows: int) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:
     """Narrow rows are broadcast if their count allows it, and shuffled otherwise."""
     return F.broadcast(keys) if n_rows <= broadcast_keys(keys.sparkSession) else keys

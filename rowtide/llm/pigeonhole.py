@@ -17,14 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowtide.llm.arrays import offsets_of, ranges, run_bounds, slices
+from rowtide.llm.corpus import broadcast_if_few
 from rowtide.llm.tasks import map_partitions, summed
 from rowtide.operators.rows import aggregate, extend, pick
-from rowtide.workspace import written
+from rowtide.settings import shuffle_partitions
+from rowtide.workspace import measured, written
 
 _HISTOGRAM_BITS = 11
 # Shuffling one probe costs about as much as verifying this many candidates.
 _PROBE_COST = 100
 _AT_ONCE = 1 << 19
+_SAMPLED_PER_CELL = 64
 
 
 def hamming_links(
@@ -42,12 +45,16 @@ def hamming_links(
     partitions = group_correlated_bits(_correlations(fingerprints), n_partitions)
     planner = Planner(partitions, _histograms(fingerprints, partitions), max_distance)
 
-    def entries(batches):
-        for batch in batches:
-            yield from planner.entries(batch["fingerprint"].to_numpy())
+    def entries(some: DataFrame) -> DataFrame:
+        return map_partitions(
+            some.repartition(shuffle_partitions(some.sparkSession), "fingerprint"),
+            lambda batches: (part for batch in batches for part in planner.entries(batch["fingerprint"].to_numpy())),
+            "bucket long, fingerprint long, is_member boolean",
+        )
 
-    spread = fingerprints.repartition("fingerprint")
-    cells = _cells(map_partitions(spread, entries, "bucket long, fingerprint long, is_member boolean"), cell_size)
+    one_in = max(1, cell_size // _SAMPLED_PER_CELL)
+    sample = entries(fingerprints.where(f"pmod(hash(fingerprint), {one_in}) = 0"))
+    cells = _cells(entries(fingerprints), _grids(sample, cell_size // one_in))
     return map_partitions(
         cells.repartition("cell").sortWithinPartitions("cell", "fingerprint", "is_member"),
         lambda batches: (_verified_forest(batch, max_distance) for batch in _whole_cells(batches)),
@@ -169,20 +176,17 @@ def _histograms(fingerprints: DataFrame, partitions: Sequence[Sequence[int]]) ->
     return summed(fingerprints, counts, len(parts) * size).reshape(-1, size)
 
 
-def _cells(entries: DataFrame, cell_size: int) -> DataFrame:
-    """Place members in one row of their bucket's grid and probes in one column, so that each pair meets once.
+def _grids(sample: DataFrame, per_cell: int) -> DataFrame:
+    """The grid sizes of the crowded buckets. The sample decides only where pairs meet, never whether they do."""
+    n_rows, n_columns = (f"greatest(ceil(count_if({side}) / {per_cell}), 1)" for side in ("is_member", "NOT is_member"))
+    crowded = aggregate(sample, ["bucket"], n_rows=n_rows, n_columns=n_columns).where("n_rows * n_columns > 1")
+    crowded, seen = measured(written, crowded, n="count(*)")
+    return broadcast_if_few(crowded, seen["n"])
 
-    A pair is left to its larger fingerprint, and a bucket in which no probe has a smaller member is passed over.
-    """
-    grids = aggregate(
-        entries,
-        ["bucket"],
-        n_rows=f"ceil(count_if(is_member) / {cell_size})",
-        n_columns=f"ceil(count_if(NOT is_member) / {cell_size})",
-        has_pairs="min(fingerprint) FILTER (WHERE is_member) < max(fingerprint) FILTER (WHERE NOT is_member)",
-    )
-    # Both sides come straight from a shuffle, so adaptive execution splits a crowded bucket.
-    placed = entries.join(written(grids.where("has_pairs").drop("has_pairs")), "bucket")
+
+def _cells(entries: DataFrame, grids: DataFrame) -> DataFrame:
+    """Place members in one row of their bucket's grid and probes in one column, so that each pair meets once."""
+    placed = entries.join(grids, "bucket", "left").fillna(1, ["n_rows", "n_columns"])
     placed = extend(placed, own="pmod(xxhash64(fingerprint), if(is_member, n_rows, n_columns))")
     placed = extend(placed, other="explode(sequence(0, if(is_member, n_columns, n_rows) - 1))")
     cell = "xxhash64(bucket, if(is_member, own, other), if(is_member, other, own))"

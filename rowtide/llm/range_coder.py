@@ -58,45 +58,41 @@ class Codec:
             raise ValueError("an id is outside the vocabulary")
         blocks = [ids[at : at + self.block_ids] for at in range(0, len(ids), self.block_ids)]
         model, coder = _Mixture(self, len(blocks)), _Encoder(len(blocks), len(blocks[0]))
-        symbols, id_of = self._renumbered(blocks, model.stride)
-        for symbol in symbols:
-            symbol = symbol.astype(np.int64)
+        for symbol, new_id in zip(*self._renumbered(blocks)):
             model.predict()
-            coder.write(*model.learn(symbol, id_of.take(model.base + symbol)))
+            coder.write(*model.learn(symbol, new_id))
         return [Block(len(block), _checksum(block), payload) for block, payload in zip(blocks, coder.finish())]
 
     def decompress(self, blocks: Sequence[Block]) -> np.ndarray:
         """The ids of any blocks, one after the other."""
         if not blocks:
-            return np.zeros(0, np.uint32)
+            return np.zeros(0, np.int32)
         model, coder = _Mixture(self, len(blocks), invertible=True), _Decoder([block.payload for block in blocks])
-        symbols = np.empty((max(block.n_ids for block in blocks), len(blocks)), np.uint16)
-        id_of = np.zeros(len(blocks) * model.stride, np.uint32)
-        for step in range(len(symbols)):
+        id_of = np.zeros(len(model.after_one), np.int32)
+        for _ in range(max(block.n_ids for block in blocks)):
             model.predict()
             symbol, new_id = model.invert(coder.peek())
-            symbols[step], id_of[model.base + model.n_symbols] = symbol, new_id
+            id_of[model.cell(model.n_symbols)] = new_id
             coder.consume(*model.learn(symbol, new_id))
-        by_block = zip(blocks, id_of.reshape(len(blocks), -1), np.ascontiguousarray(symbols.T))
-        decoded = [ids.take(own[: block.n_ids]) for block, ids, own in by_block]
+        alphabets, histories = id_of.reshape(-1, len(blocks))[: model.n_symbols.max()].T.copy(), model.history.T.copy()
+        decoded = [ids.take(symbols[: block.n_ids]) for block, ids, symbols in zip(blocks, alphabets, histories)]
         for number, (block, ids) in enumerate(zip(blocks, decoded)):
             if _checksum(ids) != block.crc32:
                 raise CorruptData(f"block {number} does not match its checksum")
         return np.concatenate(decoded)
 
-    def _renumbered(self, blocks: Sequence[np.ndarray], stride: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each block's ids as symbols, numbered from 1 as they first appear and padded with 0; and each symbol's id."""
-        symbols = np.zeros((len(blocks), len(blocks[0])), np.uint16)
-        id_of, first_seen = np.zeros((len(blocks), stride), np.uint32), np.empty(self.vocabulary_size, np.int64)
+    def _renumbered(self, blocks: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """By step and block: symbols, which number ids from 1 as they first appear; and the id where it does."""
+        symbols, new_ids = (np.zeros((len(blocks[0]), len(blocks)), kind) for kind in (np.uint16, np.int32))
+        first_seen, symbol_of = np.empty((2, self.vocabulary_size), np.uint16)
         for number, ids in enumerate(blocks):
-            ids, positions = ids.astype(np.int64), np.arange(len(ids))
+            ids, steps = ids.astype(np.int64), np.arange(len(ids), dtype=np.uint16)
             first_seen[ids] = len(ids)
-            np.minimum.at(first_seen, ids, positions)
-            firsts = first_seen[ids]
-            is_first = firsts == positions
-            symbols[number, : len(ids)] = np.cumsum(is_first)[firsts]
-            id_of[number, 1 : 1 + is_first.sum()] = ids[is_first]
-        return np.ascontiguousarray(symbols.T), id_of.ravel()
+            np.minimum.at(first_seen, ids, steps)
+            (firsts,) = (first_seen.take(ids) == steps).nonzero()
+            symbol_of[ids[firsts]], new_ids[firsts, number] = steps[: len(firsts)] + 1, ids[firsts]
+            symbols[: len(ids), number] = symbol_of.take(ids)
+        return symbols, new_ids
 
 
 def _checksum(ids: np.ndarray) -> int:
@@ -109,83 +105,99 @@ class _Mixture:
     Symbol 0 stands for no prediction. Order-0 counts take effect at growing intervals, and a symbol that is newer
     than that counts once. A block keeps several sets of weights, chosen by whether order 2 has a prediction,
     whether order 1 agrees with it, and whether its last two were right.
+
+    Tables are laid out by symbol and then by block. Common symbols have low numbers in all blocks, so the cells
+    in use lie close together.
     """
 
     def __init__(self, codec: Codec, n_blocks: int, invertible: bool = False):
-        self.vocabulary_size, self.stride = codec.vocabulary_size, codec.block_ids + 34
-        self.base, self.hash_mask = np.arange(n_blocks) * self.stride, (1 << codec.block_ids.bit_length() - 1) - 1
-        self.after_one, self.after_two = np.zeros((2, n_blocks * self.stride), np.uint16)
-        self.counts = np.ones(n_blocks * self.stride, np.uint16)
-        self.counts_below = np.tile(np.arange(self.stride, dtype=np.uint16), n_blocks)
-        self.symbol_at = self.counts_below.copy() if invertible else None
-        self.set_base = np.arange(n_blocks) * _WEIGHT_SETS
-        self.weight_sets = np.repeat(np.array(_FIRST_WEIGHTS)[:, None], n_blocks * _WEIGHT_SETS, axis=1)
+        self.vocabulary_size, self.hash_mask = codec.vocabulary_size, (1 << codec.block_ids.bit_length() - 1) - 1
+        self.blocks, symbols = np.arange(n_blocks), np.arange(codec.block_ids + 2, dtype=np.uint16)
+        self.history = np.zeros((codec.block_ids, n_blocks), np.uint16)
+        self.after_one, self.after_two, self.times_seen = np.zeros((3, len(symbols) * n_blocks), np.uint16)
+        # The high half of a cell is its symbol's count, and the low half the counts of all symbols below.
+        self.counts = np.repeat(symbols.astype(np.int32) | 1 << 16, n_blocks)
+        self.symbol_at, self.first_slot = np.tile(symbols, n_blocks * invertible), self.blocks * len(symbols)
+        self.weight_sets = [np.full(_WEIGHT_SETS * n_blocks, weight, np.int32) for weight in _FIRST_WEIGHTS]
+        self.first_set, self.streak = self.blocks * _WEIGHT_SETS, np.zeros(n_blocks, np.uint8)
         self.shared_weight = _TOTAL - 4 * _LEAST_WEIGHT - codec.vocabulary_size
-        self.last, self.last_pair, self.streak = np.zeros((3, n_blocks), np.int64)
-        self.n_symbols, self.n_counted = np.ones((2, n_blocks), np.int64)
-        self.step, self.next_recount = 0, 64
+        self.last, self.one_at, self.two_at = np.zeros(n_blocks, np.uint16), self.blocks, self.blocks
+        self.n_symbols, self.n_counted = np.ones(n_blocks, np.uint16), np.ones(n_blocks, np.int32)
+        self.step, self.last_recount, self.next_recount = 0, 0, 64
+
+    def cell(self, symbol: np.ndarray) -> np.ndarray:
+        return symbol.astype(np.int64) * len(self.blocks) + self.blocks
 
     def predict(self) -> None:
-        self.one_at, self.two_at = self.base + self.last, self.base + self.last_pair
-        self.guess_one = self.after_one.take(self.one_at).astype(np.int64)
-        self.guess_two = self.after_two.take(self.two_at).astype(np.int64)
-        self.set_at = self.set_base + self.streak * 4 + (self.guess_one == self.guess_two) * 2 + (self.guess_two > 0)
-        self.weights = self.weight_sets.take(self.set_at, axis=1)
-        self.per_count = self.weights[0] // self.n_counted
-        self.new_from = self.per_count * self.n_counted + self.weights[1] + self.weights[2]
+        if self.step == self.next_recount:
+            self._recount()
+        self.guess_one, self.guess_two = self.after_one.take(self.one_at), self.after_two.take(self.two_at)
+        agree = (self.guess_one == self.guess_two).view(np.uint8)
+        self.set_at = self.first_set + (self.streak * 4 + agree + agree + self.guess_two.astype(bool).view(np.uint8))
+        counted, one, two = self.weights = [stored.take(self.set_at) for stored in self.weight_sets]
+        self.per_count = counted // self.n_counted
+        self.new_from = self.per_count * self.n_counted + one + two
         self.per_new_id = (_TOTAL - self.new_from) // self.vocabulary_size
 
     def invert(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol whose interval holds ``target``, and its id in case it is a new one."""
+        """The symbol whose interval holds ``target``, and its id if it is a new one, or else 0."""
         _, one, two = self.weights
         one_is_above = self.guess_one > self.guess_two
-        one_from = self.per_count * self.counts_below.take(self.base + self.guess_one) + two * one_is_above
-        two_from = self.per_count * self.counts_below.take(self.base + self.guess_two) + one * ~one_is_above
-        guessed = np.minimum(np.maximum(target - one_from, 0), one) + np.minimum(np.maximum(target - two_from, 0), two)
-        symbol = self.symbol_at.take(self.base + np.minimum((target - guessed) // self.per_count, self.n_counted))
-        return symbol.astype(np.int64), np.maximum(target - self.new_from, 0) // self.per_new_id
-
-    def learn(self, symbol: np.ndarray, token_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        one_from = self.per_count * (self.counts.take(self.cell(self.guess_one)) & 0xFFFF) + two * one_is_above
+        two_from = self.per_count * (self.counts.take(self.cell(self.guess_two)) & 0xFFFF) + one * ~one_is_above
+        known = np.minimum(target, self.new_from)
+        in_one = np.minimum(np.maximum(known, one_from) - one_from, one)
+        in_two = np.minimum(np.maximum(known, two_from) - two_from, two)
+        slot = (known - in_one - in_two) // self.per_count
+        return self.symbol_at.take(self.first_slot + slot), (target - known) // self.per_new_id
+
+    def learn(self, symbol: np.ndarray, new_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take in the symbol that came, and return the start and size of the interval that it had."""
-        at, is_new, (_, one, two) = self.base + symbol, symbol == self.n_symbols, self.weights
-        below, two_is_right = self.counts_below.take(at), symbol == self.guess_two
-        count, as_new = (self.counts_below.take(at + 1) - below) * ~is_new, self.per_new_id * is_new
-        shares = (self.per_count * count, one * (symbol == self.guess_one), two * two_is_right)
-        start = self.per_count * below + one * (symbol > self.guess_one) + two * (symbol > self.guess_two)
-        size = shares[0] + shares[1] + shares[2] + as_new
+        at, is_new, (_, one, two) = self.cell(symbol), symbol == self.n_symbols, self.weights
+        counts, n_new, two_is_right = self.counts.take(at), is_new.astype(np.int32), symbol == self.guess_two
+        shares = (self.per_count * ((counts >> 16) - n_new), one * (symbol == self.guess_one), two * two_is_right)
+        start = self.per_count * (counts & 0xFFFF) + one * (symbol > self.guess_one) + two * (symbol > self.guess_two)
+        size = shares[0] + shares[1] + shares[2] + self.per_new_id * n_new
 
         # A quarter of the steps is enough. They are spaced by the golden ratio, so as to follow no period of the ids.
         if self.step * 40503 % 2**16 < 2**14:
             self._reweigh(shares, size)
-        self.after_one[self.one_at] = self.after_two[self.two_at] = symbol.astype(np.uint16)
-        self.counts[at] += ~is_new
+        self.history[self.step] = self.after_one[self.one_at] = self.after_two[self.two_at] = symbol
+        self.last, self.one_at, self.two_at = symbol, at, self.cell((self.last * 2531 + symbol) & self.hash_mask)
+        self.streak = (self.streak + self.streak + two_is_right.view(np.uint8)) & 3
         self.n_symbols += is_new
-        self.n_counted += is_new
-        self.streak = (self.streak * 2 + two_is_right) & 3
-        self.last, self.last_pair = symbol, (self.last * 2531 + symbol) & self.hash_mask
+        self.n_counted += n_new
         self.step += 1
-        if self.step == self.next_recount:
-            self._recount()
-        return start + as_new * token_id, size
+        return start + self.per_new_id * new_id, size
 
     def _reweigh(self, shares: Sequence[np.ndarray], size: np.ndarray) -> None:
         """Move each weight toward its prediction's part in the interval, as online expectation-maximisation does."""
-        scale = (self.shared_weight << _SHARE_BITS) // size
+        scale = np.int64(self.shared_weight << _SHARE_BITS) // size
         for stored, weight, share in zip(self.weight_sets, self.weights, shares):
-            earned = (share * scale >> _SHARE_BITS) + _LEAST_WEIGHT
+            earned = (share * scale >> _SHARE_BITS).astype(np.int32) + _LEAST_WEIGHT
             stored[self.set_at] = weight + ((earned - weight) >> _LEARNING_SHIFT)
 
     def _recount(self) -> None:
-        self.next_recount += min(self.step, 1024)
-        width = min(self.stride - 1, self.n_symbols.max() + self.next_recount - self.step + 1)
-        counts = self.counts.reshape(-1, self.stride)[:, :width]
-        np.cumsum(counts, axis=1, dtype=np.uint16, out=self.counts_below.reshape(-1, self.stride)[:, 1 : width + 1])
-        self.n_counted = self.counts_below.take(self.base + self.n_symbols).astype(np.int64)
-        if self.symbol_at is not None:
-            symbols = np.arange(width, dtype=np.uint16)
-            for table, own_counts in zip(self.symbol_at.reshape(-1, self.stride), counts):
-                slots = symbols.repeat(own_counts)[: self.stride]
-                table[: len(slots)] = slots
+        for symbols in np.array_split(self.history[self.last_recount : self.step], 16):
+            np.add.at(self.times_seen, self.cell(symbols).ravel(), np.uint16(1))
+        self.last_recount, self.next_recount = self.step, self.step + min(self.step, 1024)
+        n_in_use = int(self.n_symbols.max()) + self.next_recount - self.step
+        counts = np.maximum(self.times_seen.reshape(-1, len(self.blocks))[:n_in_use], 1).astype(np.int32)
+        below = np.zeros(len(self.blocks), np.int32)
+        for cells, own in zip(self.counts.reshape(-1, len(self.blocks)), counts):
+            np.add(below, own << 16, out=cells)
+            below += own
+        self.n_counted = self.counts.take(self.cell(self.n_symbols)) & 0xFFFF
+        if self.symbol_at.size:
+            self._fill_slots(counts[: self.n_symbols.max()].T.copy())
+
+    def _fill_slots(self, counts: np.ndarray) -> None:
+        """Give each block's symbols, in order, a slot for each time that they count."""
+        tables = self.symbol_at.reshape(len(self.blocks), -1)
+        symbols = np.arange(tables.shape[1], dtype=np.uint16)
+        for table, own, n_symbols, n_counted in zip(tables, counts, self.n_symbols.tolist(), self.n_counted.tolist()):
+            table[:n_counted] = symbols[:n_symbols].repeat(own[:n_symbols])
+            table[n_counted:] = symbols[n_symbols:][: len(table) - n_counted]
 
 
 class _Encoder:
@@ -193,30 +205,31 @@ class _Encoder:
 
     def __init__(self, n_blocks: int, n_steps: int):
         self.low, self.range = np.zeros(n_blocks, np.int64), np.full(n_blocks, 1 << _RANGE_BITS)
-        self.digits, self.n_digits = np.zeros((n_steps + 2, n_blocks), np.int64), np.zeros(n_blocks, np.int64)
+        self.digits, self.next = np.zeros((n_steps + 2) * n_blocks, np.int64), np.arange(n_blocks)
 
     def write(self, start: np.ndarray, size: np.ndarray) -> None:
         unit = self.range >> _PRECISION
         self.low += unit * start
         self.range = unit * size
-        narrow = np.flatnonzero(self.range < _NARROW)
+        (narrow,) = (self.range < _NARROW).nonzero()
         self.range[narrow] <<= _DIGIT_BITS
         self._shift(narrow)
 
     def finish(self) -> list[bytes]:
+        n_blocks, payloads = len(self.low), []
         for _ in range(2):
-            self._shift(np.arange(len(self.low)))
-        payloads = []
-        for digits, n_digits in zip(self.digits.T, self.n_digits.tolist()):
-            digits = digits[:n_digits]
-            plain, carries = (int.from_bytes(part.astype(">u4").tobytes()) for part in (digits, digits >> _DIGIT_BITS))
-            payloads.append((plain + (carries << _DIGIT_BITS)).to_bytes(4 * n_digits))
+            self._shift(np.arange(n_blocks))
+        lengths = (self.next // n_blocks).tolist()
+        for digits, length in zip(self.digits.reshape(-1, n_blocks)[: max(lengths)].T.copy(), lengths):
+            parts = digits[:length], digits[:length] >> _DIGIT_BITS
+            plain, carries = (int.from_bytes(part.astype(">u4").tobytes()) for part in parts)
+            payloads.append((plain + (carries << _DIGIT_BITS)).to_bytes(4 * length))
         return payloads
 
     def _shift(self, blocks: np.ndarray) -> None:
-        low, n_digits = self.low[blocks], self.n_digits[blocks]
-        self.digits[n_digits, blocks] = low >> (_RANGE_BITS - _DIGIT_BITS)
-        self.low[blocks], self.n_digits[blocks] = (low & (_NARROW - 1)) << _DIGIT_BITS, n_digits + 1
+        low, at = self.low[blocks], self.next[blocks]
+        self.digits[at] = low >> (_RANGE_BITS - _DIGIT_BITS)
+        self.low[blocks], self.next[blocks] = (low & (_NARROW - 1)) << _DIGIT_BITS, at + len(self.low)
 
 
 class _Decoder:
@@ -234,12 +247,13 @@ class _Decoder:
     def peek(self) -> np.ndarray:
         """The mask matters only for damaged data, which must run on to fail its checksum."""
         self.unit = self.range >> _PRECISION
-        return self.above // self.unit & (_TOTAL - 1)
+        return (self.above // self.unit).astype(np.int32) & (_TOTAL - 1)
 
     def consume(self, start: np.ndarray, size: np.ndarray) -> None:
         self.above -= self.unit * start
         self.range = self.unit * size
-        narrow = np.flatnonzero(self.range < _NARROW)
+        (narrow,) = (self.range < _NARROW).nonzero()
+        at = self.next[narrow]
         self.range[narrow] <<= _DIGIT_BITS
-        self.above[narrow] = self.above[narrow] << _DIGIT_BITS | self.digits.take(self.next[narrow], mode="clip")
-        self.next[narrow] += 1
+        self.above[narrow] = self.above[narrow] << _DIGIT_BITS | self.digits.take(at, mode="clip")
+        self.next[narrow] = at + 1

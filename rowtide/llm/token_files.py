@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rowtide.filesystem import Folder, escape_glob
 from rowtide.llm.arrays import KeepsMemos, Memo, cut_bytes, distinct, lists, offsets_of, raw_bytes, regroup, slices
@@ -43,7 +45,8 @@ _BLOCK = np.dtype([("n_ids", "<u4"), ("crc32", "<u4"), ("n_bytes", "<u4")])
 
 _BLOCKS_PER_SEGMENT = 2048
 _IDS_PER_BATCH = 1 << 20
-_BYTES_PER_TOKENIZER_CALL = 1 << 14
+_WORDS_PER_TOKENIZER_CALL = 256
+_CUT_BEFORE = np.isin(np.arange(256), list(b' \n!"#$%&()*,-.:;?'))
 
 _Documents = tuple[np.ndarray, np.ndarray]
 """Entries of the document table, and all their ids."""
@@ -52,8 +55,8 @@ _Documents = tuple[np.ndarray, np.ndarray]
 class TextEncoder(KeepsMemos):
     """A ``tokenizers`` file, applied without adding special tokens.
 
-    A plain byte-level tokenizer always starts a piece at white space that follows something else, and at a comma
-    or full stop that follows a letter. Texts are cut there, so that the library sees each distinct word only once.
+    A plain byte-level tokenizer always starts a piece at white space that follows something else, and at
+    punctuation that follows a letter. Texts are cut there, so that the library sees each distinct word only once.
     Any other kind of tokenizer is given the texts whole.
     """
 
@@ -69,21 +72,32 @@ class TextEncoder(KeepsMemos):
 
     @cached_property
     def _memo(self) -> Memo:
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = self._special_tokens_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode(words: list[bytes]) -> pa.ListArray:
-            encoded = [pa.array([], pa.list_(pa.int32()))]
-            for part in slices(np.fromiter(map(len, words), np.int64), _BYTES_PER_TOKENIZER_CALL):
-                some = [word.decode() for word in words[part]]
-                encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-                encoded.append(lists(pa.array(encoding.ids, pa.int32()), offsets))
-            return pa.concat_arrays(encoded)
+        sizes = np.zeros(self.vocabulary_size, np.int64)
+        for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
+            sizes[number] = len(token)
+        for number, added in tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
 
-        return Memo(encode)
+        def encode_texts(whole_texts: Iterable[bytes]) -> pa.ListArray:
+            encodings = (tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False) for text in whole_texts)
+            return pa.array((encoding.ids for (encoding,) in encodings), pa.list_(pa.int32()))
+
+        def encode_words(words: list[bytes]) -> pa.ListArray:
+            """Words go to the library strung together wherever it is sure to cut between them."""
+            data, offsets = raw_bytes(pa.array(words, pa.large_binary()))
+            may_join = np.isin(offsets, _word_cuts(data))
+            may_join[::_WORDS_PER_TOKENIZER_CALL] = False
+            ids = encode_texts(cut_bytes(data, offsets[~may_join]).to_pylist()).flatten()
+            return lists(ids, np.searchsorted(offsets_of(sizes[ids.to_numpy()]), offsets))
+
+        return Memo(encode_words if self._cuts_words else encode_texts)
 
 
 def write_token_files(
@@ -199,20 +213,23 @@ def _read_segments(uri: str) -> Iterator[_Documents]:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    is_uncut = all(
-        not (token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n,."))
+    """Whether texts are split by the GPT-2 pattern alone, and every byte goes into exactly one token."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        return False
+    spans_cuts = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or _CUT_BEFORE[list(token["content"].encode())].any()
         for token in definition.get("added_tokens", [])
     )
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    return is_plain and is_uncut and not definition.get("normalizer")
+    alters = definition.get("normalizer") or model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
+    return not (spans_cuts or alters) and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Offsets at which a byte-level tokenizer starts a piece, whatever comes before and after."""
-    spaces = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-    # Of the two-byte characters, those from U+00C0 on include no white space.
-    after_visible = ((data[spaces - 1] - 0x21) < 0x5E) | ((data[spaces - 2] - 0xC3) < 0x1D)
-    stops = 1 + np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
-    after_letter = ((data[stops - 1] | 0x20) - ord("a")) < 26
-    return np.concatenate((spaces[after_visible], stops[after_letter]))
+    at = 2 + np.flatnonzero(_CUT_BEFORE.take(data[2:]))
+    last, lead = data[at - 1], data[at - 2]
+    # Byte arithmetic wraps, so one comparison tests a range. U+00C0 to U+00FF are letters but for two signs.
+    after_letter = ((last | 0x20) - ord("a") < 26) | ((lead == 0xC3) & (last | 0x20 != 0xB7))
+    after_visible = (last - 0x21 < 0x5E) | (lead - 0xC3 < 0x1D)
+    return at[after_letter | (after_visible & (data[at] <= ord(" ")))]

@@ -67,7 +67,7 @@ def test_a_damaged_block_fails_its_checksum():
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(pieces=st.lists(st.sampled_from([*"aé1 \n\t,.'s  \x85漢", " ", "<|endoftext|>"]), max_size=25))
+@given(pieces=st.lists(st.sampled_from([*"aé×1 \n\t,.!'s  \x85漢", " ", "<|endoftext|>"]), max_size=25))
 def test_cutting_texts_into_words_changes_no_id(encoder, library_ids, pieces):
     texts = ["".join(pieces), "", "".join(pieces[::-1])]
     assert encoder(pa.array(texts)).to_pylist() == list(map(library_ids, texts))

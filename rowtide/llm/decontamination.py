@@ -139,7 +139,8 @@ class _Benchmark:
             windows = np.lib.stride_tricks.sliding_window_view(numbers, length)[ranges(words.first[:-1], n_windows)]
             patterns, pattern_of = np.unique(windows, axis=0, return_inverse=True)
             item_of = np.repeat(id_numbers, n_windows)
-            self.searches.append((WuManber(patterns), _sets(pattern_of[item_of >= 0], item_of[item_of >= 0], len(patterns))))
+            items_of = _sets(pattern_of[item_of >= 0], item_of[item_of >= 0], len(patterns))
+            self.searches.append((WuManber(patterns), items_of))
 
     def findings(self, documents: pa.Array) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
         """Each document's number of words, hit words and items."""
@@ -182,7 +183,8 @@ def _search(rows: DataFrame, items: pa.Table, window_words: int) -> DataFrame:
 def _merged(found: DataFrame, later: DataFrame) -> DataFrame:
     """Add the findings of later passes, of which a document has at most one distinct row each."""
     sets = ("hit_words", "item_ids")
-    more = aggregate(later, ["doc_id", "text_key"], **{f"more_{name}": f"flatten(collect_set({name}))" for name in sets})
+    gathered = {f"more_{name}": f"flatten(collect_set({name}))" for name in sets}
+    more = aggregate(later, ["doc_id", "text_key"], **gathered)
     same_row = found["doc_id"].eqNullSafe(more["doc_id"]) & (found["text_key"] == more["text_key"])
     joined = found.join(more, same_row, "left").drop(more["doc_id"], more["text_key"])
     unions = {name: f"array_sort(array_union({name}, coalesce(more_{name}, array())))" for name in sets}

@@ -52,7 +52,10 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = multilingual_vocabulary()
     decoded = bpe.decode(bpe.encode(_documents(spark, folder), vocabulary, packed=True), vocabulary)
     return decoded.selectExpr(
-        "doc_id", "length(ids) div 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -104,7 +107,8 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as compressed token files, and report from them where each document lies."""
     path, encoder = scratch_path(spark, "tokens"), TextEncoder(_tokenizer_file("byte_bpe_50k.json"))
     write_token_files(table(spark, folder, "documents"), path, encoder)
-    return read_token_files(spark, path, packed=True).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    stored = read_token_files(spark, path, packed=True)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

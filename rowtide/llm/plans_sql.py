@@ -34,7 +34,9 @@ _ASCII_WORDS = r"""regexp_extract_all(
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 
 BENCHMARK_CONTAMINATION = f"""
-WITH items AS (SELECT item_id::VARCHAR AS item_id, {_ASCII_WORDS} AS words, least(len(words), 13) AS width FROM benchmark),
+WITH items AS (
+    SELECT item_id::VARCHAR AS item_id, {_ASCII_WORDS} AS words, least(len(words), 13) AS width FROM benchmark
+),
 windows AS (
     SELECT item_id, width, array_to_string(words[place : place + width - 1], ' ') AS passage
     FROM items, unnest(range(1, len(words) - width + 2)) AS places(place) WHERE width > 0

@@ -89,8 +89,8 @@ def train_quality(
         return batch["rank"], batch["label"], lists(features, np.searchsorted(rows, np.arange(len(batch) + 1)))
 
     ratios = log_count_ratios(*summed(examples, counts, 2 * _N_FEATURES).reshape(2, -1), least_documents)
-    sample = map_texts(_sample(examples, sample_rows, sample_bytes), vectors, "rank long, label int, features array<int>")
-    sample = sample.toArrow()
+    chosen = _sample(examples, sample_rows, sample_bytes)
+    sample = map_texts(chosen, vectors, "rank long, label int, features array<int>").toArrow()
     order = np.argsort(sample["rank"].to_numpy())
     rows = [(own, _scaled(np.zeros_like(own), own, ratios)) for own in sample["features"].to_numpy()[order]]
     signs = 2.0 * sample["label"].to_numpy()[order] - 1
@@ -195,6 +195,7 @@ def _scaled(rows: np.ndarray, features: np.ndarray, ratios: np.ndarray) -> np.nd
 def _sample(examples: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
     """The distinct examples of lowest hash ``rank`` that fit the bounds. Only ranks and sizes are compared."""
     ranked = extend(examples, rank="xxhash64(text, label)", n_bytes="octet_length(text)")
-    lowest = aggregate(ranked.where(f"n_bytes <= {n_bytes}"), ["rank"], n_bytes="max(n_bytes)").orderBy("rank").limit(n_rows)
+    sizes = aggregate(ranked.where(f"n_bytes <= {n_bytes}"), ["rank"], n_bytes="max(n_bytes)")
+    lowest = sizes.orderBy("rank").limit(n_rows)
     fitting = extend(lowest, total="sum(n_bytes) OVER (ORDER BY rank)").where(f"total <= {n_bytes}")
     return ranked.join(F.broadcast(fitting.select("rank")), "rank").select("rank", "label", "text").distinct()

@@ -54,7 +54,8 @@ def assign_shards(
     moves nothing. An input column named ``column`` is replaced; all others pass through.
     """
     table = lookup_table(range(shards) if isinstance(shards, int) else shards, table_size)
-    slots = rows.sparkSession.createDataFrame(pa.table({"slot": range(table_size), column: pa.array(table, pa.int32())}))
+    listing = pa.table({"slot": range(table_size), column: pa.array(table, pa.int32())})
+    slots = rows.sparkSession.createDataFrame(listing)
     slot = F.pmod(F.xxhash64(*(rows[key].cast("string") for key in keys)), F.lit(table_size))
     replaced = [rows[name] for name in rows.columns if name.lower() == column.lower()]
     return rows.join(F.broadcast(slots), slot == slots["slot"]).drop(slots["slot"], *replaced)

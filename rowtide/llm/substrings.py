@@ -63,7 +63,8 @@ def remove_repeats(documents: DataFrame, *, window_words: int = 50, group_bytes:
         raise ValueError("a window needs at least one word")
     rows = texts(documents)
     n_bytes = rows.selectExpr("coalesce(sum(octet_length(text) + 16), 0)").first()[0]
-    search = _Search(window_words, max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / group_bytes)))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    search = _Search(window_words, n_groups=max(n_cores, math.ceil(n_bytes / group_bytes)))
     groups = extend(rows, group=f"pmod(xxhash64(doc_id, text), {search.n_groups})")
 
     def beside_texts(messages: DataFrame, step, schema: str) -> DataFrame:
@@ -182,7 +183,8 @@ class _Search:
         first_pages = (starts + shifts) // _PAGE_WORDS
         n_pages = (stops + shifts - 1) // _PAGE_WORDS - first_pages + 1
         pages = ranges(first_pages, n_pages)
-        starts, stops, shifts, source_groups = np.repeat([starts, stops, shifts, source_groups[firsts]], n_pages, axis=1)
+        per_repeat = [starts, stops, shifts, source_groups[firsts]]
+        starts, stops, shifts, source_groups = np.repeat(per_repeat, n_pages, axis=1)
         page_starts = pages * _PAGE_WORDS - shifts
         begins, ends = np.maximum(starts, page_starts), np.minimum(stops, page_starts + _PAGE_WORDS)
         words, numbers = list(group.words.joined(begins, ends)), np.full(len(pages), group.number)

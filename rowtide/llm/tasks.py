@@ -72,7 +72,9 @@ def map_cogroups(
     return pairs.applyInArrow(lambda first, second: pa.table(as_batch(function(first, second))), schema)
 
 
-def summed(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], size: int) -> np.ndarray:
+def summed(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], size: int
+) -> np.ndarray:
     """Add up count vectors of a fixed size over all rows: first in each task, then by position across tasks."""
 
     def partial_sums(batches):

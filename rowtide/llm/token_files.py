@@ -142,7 +142,8 @@ def read_token_files(spark: SparkSession, path: str, *, packed: bool = False) ->
                 for part in slices(np.diff(offsets), _IDS_PER_BATCH):
                     own = offsets[part.start : part.stop + 1]
                     doc_ids = pa.array(table["doc_id"][part].copy(), mask=~table["has_id"][part])
-                    yield doc_ids, start + own[:-1], np.diff(own), id_column(ids[own[0] : own[-1]], own - own[0], packed)
+                    column = id_column(ids[own[0] : own[-1]], own - own[0], packed)
+                    yield doc_ids, start + own[:-1], np.diff(own), column
                 start += len(ids)
             if start != entry["start"] + entry["n_tokens"]:
                 raise CorruptData(f"{entry['file']} does not have the ids that the manifest lists")
@@ -162,7 +163,8 @@ def _write(
             return
         name, n_documents, n_tokens, n_bytes = part_name(".tok"), 0, 0, 0
         with create_file(folder, name) as stream:
-            for table, ids in _segments(to_ids(itertools.chain([first], batches)), _BLOCKS_PER_SEGMENT * codec.block_ids):
+            documents = to_ids(itertools.chain([first], batches))
+            for table, ids in _segments(documents, _BLOCKS_PER_SEGMENT * codec.block_ids):
                 n_bytes += stream.write(_segment_bytes(table, codec.compress(ids), codec))
                 n_documents, n_tokens = n_documents + len(table), n_tokens + len(ids)
         yield [name], [n_documents], [n_tokens], [n_bytes]
@@ -208,7 +210,8 @@ def _read_segments(uri: str) -> Iterator[_Documents]:
             table, entries = stream.read(n_documents * _DOCUMENT.itemsize), stream.read(n_blocks * _BLOCK.itemsize)
             if stream.read(4) != zlib.crc32(header + table + entries).to_bytes(4, "little"):
                 raise CorruptData(f"{uri} has a damaged table")
-            blocks = [Block(n_ids, crc, stream.read(size)) for n_ids, crc, size in np.frombuffer(entries, _BLOCK).tolist()]
+            listed = np.frombuffer(entries, _BLOCK).tolist()
+            blocks = [Block(n_ids, crc32, stream.read(n_bytes)) for n_ids, crc32, n_bytes in listed]
             yield np.frombuffer(table, _DOCUMENT), Codec(vocabulary_size, block_ids).decompress(blocks)
 
 

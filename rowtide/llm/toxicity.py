@@ -99,7 +99,8 @@ class ToxicityModel:
     def assess(self, batch: pa.Array) -> tuple[np.ndarray, ...]:
         evidence, n_words, *counts = _matches(batch, self.lexicon, self.context)
         (bias, per_evidence, per_length), matched, scores = self.weights, evidence > 0, np.zeros(len(batch))
-        scores[matched] = logistic(bias + per_evidence * np.log(evidence[matched]) + per_length * np.log(n_words[matched]))
+        logits = bias + per_evidence * np.log(evidence[matched]) + per_length * np.log(n_words[matched])
+        scores[matched] = logistic(logits)
         return scores, evidence, n_words, *counts
 
 
@@ -298,5 +299,6 @@ def _fit_logistic(labels: np.ndarray, *columns: np.ndarray, prior: np.ndarray, p
     inputs, counts, weights = np.array([np.ones(len(labels)), *columns[:-1]]), columns[-1], prior
     step = np.linalg.inv(inputs * counts @ inputs.T / 4 + pull * np.eye(len(prior)))
     for _ in range(3000):
-        weights = weights + step @ (inputs @ (counts * (labels - logistic(weights @ inputs))) - pull * (weights - prior))
+        slope = inputs @ (counts * (labels - logistic(weights @ inputs))) - pull * (weights - prior)
+        weights = weights + step @ slope
     return tuple(weights.tolist())

@@ -91,7 +91,8 @@ def decompress(payload: bytes, coding: str, max_bytes: int) -> bytes:
 
 def decode_text(content: bytes, content_type: str) -> str:
     """Decode by the byte order mark, else the header's charset, else the page's own, else as UTF-8."""
-    for mark, name in ((codecs.BOM_UTF8, "utf-8-sig"), (codecs.BOM_UTF16_LE, "utf-16"), (codecs.BOM_UTF16_BE, "utf-16")):
+    marks = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+    for mark, name in marks.items():
         if content.startswith(mark):
             return content.decode(name, "replace")
     for source in (content_type, content[:1024].decode("latin-1")):
@@ -107,7 +108,7 @@ def decode_text(content: bytes, content_type: str) -> str:
 
 def read_page(markup: str) -> Page:
     """A page's visible text, one block per line with its white space collapsed, and its title, links and metas."""
-    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("�", markup.replace("\0", "�")))
+    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", markup.replace("\0", "\ufffd")))
     pieces, title, links, metas = [parts[0]], None, [], []
     for hidden, content, element, attributes, text in zip(*(parts[at::5] for at in range(1, 6))):
         element = element and element.lower()

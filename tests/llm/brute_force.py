@@ -59,7 +59,8 @@ def hamming_groups(values, max_distance):
     """Each value's group, as a frozen set of values."""
     groups = []
     for value in set(values):
-        near = [group for group in groups if any(((value ^ other) % 2**64).bit_count() <= max_distance for other in group)]
+        close = {other for other in values if ((value ^ other) % 2**64).bit_count() <= max_distance}
+        near = [group for group in groups if group & close]
         groups = [group for group in groups if group not in near] + [frozenset({value}.union(*near))]
     return {value: group for group in groups for value in group}
 

@@ -33,7 +33,8 @@ def test_characters_from_all_of_unicode_split_as_in_tiktoken(spark, vocabulary,
 
 
 def test_decoding_keeps_half_characters_and_refuses_unknown_ids(spark, vocabulary):
-    rows = spark.createDataFrame([(1, [vocabulary.ranks[b"\xc3"]]), (2, None), (3, [10**6])], "doc_id long, ids array<int>")
+    given = [(1, [vocabulary.ranks[b"\xc3"]]), (2, None), (3, [10**6])]
+    rows = spark.createDataFrame(given, "doc_id long, ids array<int>")
     assert bag(bpe.decode(rows.where("doc_id < 3"), vocabulary), "doc_id", "decoded") == {(1, b"\xc3"): 1, (2, b""): 1}
     with pytest.raises(PythonException, match="IndexError"):
         bpe.decode(rows, vocabulary).collect()

@@ -50,7 +50,9 @@ def test_colliding_fingerprints_and_a_hot_text_are_told_apart_by_their_bytes(spa
 
 def test_only_suspects_keep_their_texts(spark, monkeypatch):
     screen, screened = exact_dedup._with_suspect_texts, []
-    monkeypatch.setattr(exact_dedup, "_with_suspect_texts", lambda *given: screened.append(screen(*given)) or screened[0])
+    monkeypatch.setattr(
+        exact_dedup, "_with_suspect_texts", lambda *given: screened.append(screen(*given)) or screened[0]
+    )
     exact_duplicates(documents(spark, HOT_ROWS), false_suspect_rate=1e-9)
     assert screened[0].where("text IS NOT NULL").count() == sum(verdict[2] > 1 for verdict in verdicts(HOT_ROWS))
 

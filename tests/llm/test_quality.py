@@ -17,7 +17,8 @@ def test_held_out_documents_are_classified_well(spark, sample_folder):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in scored if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_coordinate_descent_reaches_the_least_hinge_loss():

@@ -32,7 +32,8 @@ def test_impossible_tables_are_refused(shards, size):
 
 
 def test_odd_rows_are_placed_without_a_shuffle_and_written_whole(spark, odd, tmp_path):
-    assigned, table = assign_shards(odd.selectExpr("*", "'old' AS shard"), 5, table_size=101), lookup_table(range(5), 101)
+    assigned = assign_shards(odd.selectExpr("*", "'old' AS shard"), 5, table_size=101)
+    table = lookup_table(range(5), 101)
     assert assigned.columns == [*odd.columns, "shard"]
     assert "BroadcastHashJoin" in physical_plan(assigned) and "hashpartitioning" not in physical_plan(assigned)
     write_shards(assigned, path := str(tmp_path / "shards"))

@@ -66,4 +66,5 @@ def test_an_empty_table_gives_no_rows(nothing):
 
 def test_the_plan_matches_comparing_all_pairs(spark, sample_folder):
     wanted = components(stored(sample_folder, "documents", "doc_id", "text"))
-    assert bag(plans.simhash_groups(spark, sample_folder)) == {(a, f"{value % 2**64:016x}", b): 1 for a, value, b in wanted}
+    in_hex = Counter((key, f"{value % 2**64:016x}", first) for key, value, first in wanted)
+    assert bag(plans.simhash_groups(spark, sample_folder)) == in_hex

@@ -30,7 +30,8 @@ def library_ids(tokenizer_folder):
 def laid_out(rows, library_ids):
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or ""))
     ids = [(*library_ids(text), 0) for _, text in rows]
-    return [(row[0], start, len(own), own) for row, own, start in zip(rows, ids, [0, *itertools.accumulate(map(len, ids))])]
+    starts = itertools.accumulate(map(len, ids), initial=0)
+    return [(row[0], start, len(own), own) for row, own, start in zip(rows, ids, starts)]
 
 
 def bits_per_id(ids):
@@ -67,7 +68,7 @@ def test_a_damaged_block_fails_its_checksum():
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(pieces=st.lists(st.sampled_from([*"aé×1 \n\t,.!'s  \x85漢", " ", "<|endoftext|>"]), max_size=25))
+@given(pieces=st.lists(st.sampled_from([*"aé×1 \n\t,.!'s\xa0\u2003\x85漢", " ", "<|endoftext|>"]), max_size=25))
 def test_cutting_texts_into_words_changes_no_id(encoder, library_ids, pieces):
     texts = ["".join(pieces), "", "".join(pieces[::-1])]
     assert encoder(pa.array(texts)).to_pylist() == list(map(library_ids, texts))

@@ -21,10 +21,12 @@ def scores(*texts):
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 3)), st.lists(st.text("abéz", max_size=8)))
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 3)), st.lists(st.text("abéz", max_size=8))
+)
 def test_automata_accept_exactly_the_terms_within_tolerance(tolerances, words):
     trie = Trie(tolerances)
-    every_pair = [(i, j, edit_distance(word, term)) for i, word in enumerate(words) for j, term in enumerate(trie.terms)]
+    every_pair = [(i, j, edit_distance(a, b)) for i, a in enumerate(words) for j, b in enumerate(trie.terms)]
     assert sorted(zip(*trie.search(words))) == [pair for pair in every_pair if pair[2] <= trie.tolerances[pair[1]]]
 
 
@@ -36,7 +38,8 @@ def test_misspellings_are_caught_and_look_alikes_are_not():
 def test_quoting_and_reporting_are_not_abuse():
     plain, addressed = scores("such an idiot", "you are an idiot")
     assert 0.5 < plain < addressed
-    assert max(scores('the sign read "go home, you idiot." there', "she said “idiot”", "« idiot »", "the word 'loser'")) < 0.5
+    quotations = ['the sign read "go home, you idiot." there', "she said “idiot”", "« idiot »", "the word 'loser'"]
+    assert max(scores(*quotations)) < 0.5
     assert min(scores('"hello" idiot "there"', "don't, idiot, it's the boys' turn", '"idiot" and again idiot')) >= 0.5
     assert scores('a "quote', "idiot", 'ends" here')[1] == plain
 
@@ -66,4 +69,5 @@ def test_held_out_documents_are_classified_well(spark, sample_folder):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     for label, least in ((0, 0.99), (1, 0.9)):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and truth.get(row.doc_id) == label]) > least
+        unseen = [row for row in scored if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > least

@@ -26,7 +26,8 @@ def response(name, body, *http, **fields):
 
 
 def frame(spark, records):
-    return spark.createDataFrame(records, "head string, block binary").coalesce(2).selectExpr("*", "1 AS kind", "2 AS warc_type")
+    rows = spark.createDataFrame(records, "head string, block binary").coalesce(2)
+    return rows.selectExpr("*", "1 AS kind", "2 AS warc_type")
 
 
 def chunked(data):
@@ -46,7 +47,7 @@ def test_markup_that_never_closes_is_read_in_one_pass(opening):
 
 def test_derivatives_link_back_and_keep_headers_and_digests(spark, tmp_path):
     html = "Content-Type: text/html"
-    sourced = {"WARC_Target_URI": "http://a.example/", "WARC_Payload_Digest": digest(PAGE), "WARC_Block_Digest": "md5:00"}
+    sourced = dict(WARC_Target_URI="http://a.example/", WARC_Payload_Digest=digest(PAGE), WARC_Block_Digest="md5:00")
     records = [
         response("page", PAGE, html, "Set-Cookie: a=1", "Set-Cookie: b=2;\r\n  folded", **sourced),
         response("packed", chunked(gzip.compress(PAGE)), html, "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
@@ -66,10 +67,12 @@ def test_derivatives_link_back_and_keep_headers_and_digests(spark, tmp_path):
         fields = dict(parse_fields(row.head))
         found[fields["WARC-Type"]].append((fields.get("WARC-Refers-To", "")[10:-1], fields, row))
     texts = sorted((name, row.block.decode()) for name, _, row in found["conversion"])
-    assert texts == [("empty", ""), ("long", prose(1, 600_000)), ("packed", TEXT), ("page", TEXT), *[("twice", "ü <b>")] * 2]
+    once = [("empty", ""), ("long", prose(1, 600_000)), ("packed", TEXT), ("page", TEXT)]
+    assert texts == once + [("twice", "ü <b>")] * 2
     assert len(found["metadata"]) == 10 and all(row.offset == 0 for *_, row in found["warcinfo"])
     for kind, suffix in (("metadata", ".warc.wat.gz"), ("conversion", ".warc.wet.gz")):
-        assert all(row.file.endswith(suffix) and own["WARC-Block-Digest"] == digest(row.block) for _, own, row in found[kind])
+        for _, own, row in found[kind]:
+            assert row.file.endswith(suffix) and own["WARC-Block-Digest"] == digest(row.block)
 
     envelopes = {name: json.loads(row.block)["Envelope"] for name, _, row in found["metadata"]}
     assert {name for name, own in envelopes.items() if "Problem" in own["Payload-Metadata"]} == {"cut", "bomb", "null"}
@@ -77,7 +80,7 @@ def test_derivatives_link_back_and_keep_headers_and_digests(spark, tmp_path):
     about = envelopes["page"]["Payload-Metadata"]
     assert about["Payload-Digest-Verified"] and not about["Block-Digest-Verified"]
     assert about["HTTP-Response-Metadata"]["Headers"]["Set-Cookie"] == ["a=1", "b=2; folded"]
-    metadata, text = (next(own for name, own, _ in found[kind] if name == "page") for kind in ("metadata", "conversion"))
+    metadata, text = (own for name, own, _ in found["metadata"] + found["conversion"] if name == "page")
     assert metadata["WARC-Concurrent-To"] == text["WARC-Record-ID"] != metadata["WARC-Record-ID"]
     for own in (metadata, text):
         assert (own["WARC-Target-URI"], own["WARC-Date"]) == ("http://a.example/", "2024-05-06T07:08:09Z")
@@ -86,7 +89,8 @@ def test_derivatives_link_back_and_keep_headers_and_digests(spark, tmp_path):
 
 def test_records_round_trip_and_can_be_fetched_by_offset(spark, tmp_path):
     blocks = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", bytes(range(256)) * 1000]
-    write_warc(frame(spark, [("WARC/1.0\r\nContent-Length: 1", block) for block in blocks]).coalesce(1), str(tmp_path / "a"))
+    records = frame(spark, [("WARC/1.0\r\nContent-Length: 1", block) for block in blocks])
+    write_warc(records.coalesce(1), str(tmp_path / "a"))
     (file,) = (tmp_path / "a").glob("*.warc.gz")
     rows = read_warc(spark, str(file)).collect()[1:]
     assert [row.block for row in rows] == blocks

@@ -1,3 +1,3 @@
 """Change-data-capture jobs for Spark: database mirrors, wide tables and session co-groups."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -122,7 +122,9 @@ class Catalog:
         by_table = defaultdict(list)
         for row in sorted(columns.collect(), key=lambda row: (row.db_name, row.table_name, row.col_no, row.col_name)):
             by_table[row.db_name, row.table_name].append(
-                SourceColumn(row.col_name, row.type_name, row.type_size, row.type_scale, row.is_primary, row.default_text)
+                SourceColumn(
+                    row.col_name, row.type_name, row.type_size, row.type_scale, row.is_primary, row.default_text
+                )
             )
         return cls(SourceTable(database, name, tuple(listed)) for (database, name), listed in by_table.items())
 

@@ -127,7 +127,8 @@ class Statement:
             type_name = base_type.upper() + (" UNSIGNED" if unsigned else "")
             column = SourceColumn(_unquoted(name), type_name, size and int(size), int(scale or 0))
             declared, implied = _DEFAULT.match(options), _implicit_default(column) if _NOT_NULL.match(options) else None
-            layout.append(TrackedColumn(column, (self.seq, column.name), _unquoted(declared[1]) if declared else implied))
+            default = _unquoted(declared[1]) if declared else implied
+            layout.append(TrackedColumn(column, (self.seq, column.name), default))
         if not layout:
             raise CannotApply("it does not spell out its columns")
         return tuple(layout)

@@ -56,7 +56,8 @@ def _signal_counts(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
     distinct = once(pick(changes, "seq", *_TABLE, "op", hour=_HOUR, columns="coalesce(differences.col_name, array())"))
     alike = checkpointed(aggregate(distinct, [*_TABLE, "hour", "op", "columns"], n="count(*)"))
     signals = "concat(array('volume', concat('op:', op)), transform(columns, name -> concat('column:', name)))"
-    occurrences = union([extend(alike, signal=f"explode({signals})"), extend(_every_hour(alike), signal="'volume'", n="0L")])
+    silence = extend(_every_hour(alike), signal="'volume'", n="0L")
+    occurrences = union([extend(alike, signal=f"explode({signals})"), silence])
     counts = aggregate(occurrences, [*_TABLE, "hour", "signal"], observed="sum(n)")
     return extend(counts, kind="substring_index(signal, ':', 1)")
 

@@ -88,7 +88,9 @@ def roll_back(history: DataFrame, table: SourceTable, start: datetime, end: date
     return pick(
         repaired,
         **{name: ident(name) if name in table.keys else f"_new.{ident(name)}" for name in table.column_names},
-        repair=case([("_new IS NULL", "NULL"), ("_now IS NULL", "'restored'"), ("_new <=> _now", "'none'")], "'reverted'"),
+        repair=case(
+            [("_new IS NULL", "NULL"), ("_now IS NULL", "'restored'"), ("_new <=> _now", "'none'")], "'reverted'"
+        ),
         is_conflict=f"if({in_all_three}, {clashes}, {all_differ(*moments)})",
     )
 

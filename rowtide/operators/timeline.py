@@ -57,7 +57,8 @@ class TableTimeline:
             layout[: len(known)] == known and all(added.default is None for added in layout[len(known) :])
             for _, layout in self._layouts[n_known:]
         )
-        if self._emptied_at != earlier._emptied_at or self._layouts[:n_known] != earlier._layouts or not only_adds_nulls:
+        has_same_past = self._emptied_at == earlier._emptied_at and self._layouts[:n_known] == earlier._layouts
+        if not (has_same_past and only_adds_nulls):
             return None
         return f"{seq} > {self._layouts[n_known][0]}" if self._layouts[n_known:] else "FALSE"
 
@@ -79,8 +80,9 @@ class TableTimeline:
         for number, (period, layout) in enumerate(self._periods("_seq")):
             record, forms = f"_layout_{number}", self._as_table(layout).forms()
             records[record] = f"if({period}, {parsed(without_misfits('_image', forms), forms)}, NULL)"
+            since = [later for _, later in self._layouts[number:]]
             for tracked, branches in choices.items():
-                branches.append((period, _present_value(tracked, record, [later for _, later in self._layouts], number)))
+                branches.append((period, _present_value(tracked, record, since)))
         columns = {tracked.column.name: case(branches) for tracked, branches in choices.items()}
         return extend(extend(images, **records), **columns)
 
@@ -95,14 +97,14 @@ class TableTimeline:
         return [(f"{start} AND {end}", layout) for start, end, (_, layout) in zip(starts, ends, self._layouts)]
 
 
-def _present_value(tracked: TrackedColumn, record: str, layouts: Sequence[Layout], number: int) -> str:
-    """A present column's value in a record of the numbered layout, converted through every type it has had since.
+def _present_value(tracked: TrackedColumn, record: str, layouts: Sequence[Layout]) -> str:
+    """A present column's value in a record of the first layout, converted through every type it has had since.
 
     If the record predates the column, the value starts as what existing rows were given.
     """
-    life = [other for layout in layouts[number:] for other in layout if other.origin == tracked.origin]
+    life = [other for layout in layouts for other in layout if other.origin == tracked.origin]
     first = life[0].column
-    if life[0] in layouts[number]:
+    if life[0] in layouts[0]:
         value = first.form.decode(f"{record}.{ident(first.name)}")
     else:
         value = default_value(tracked.default, first.form)

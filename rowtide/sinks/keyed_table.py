@@ -57,7 +57,9 @@ class KeyedTable(BatchTable):
     flagged version, so that an older change which arrives later cannot bring the row back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = DEFAULT_KEYS, *, for_lookups: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = DEFAULT_KEYS, *, for_lookups: bool = False
+    ):
         """A table ``for_lookups`` is kept sorted by its first key."""
         super().__init__(spark, path, self._winners, sorted_by=keys[0] if for_lookups else None)
         self.keys = list(keys)

@@ -107,5 +107,6 @@ def apply_valid(
         present = {row.name for row in named.collect()}
         steps = [partial(apply, ChangeBatch(valid, label, present))]
         if None in present:
-            steps.append(partial(progress.quarantine(["msg_no" if "msg_no" in rows.columns else "seq"]).insert, rejected))
+            quarantine = progress.quarantine(["msg_no" if "msg_no" in rows.columns else "seq"])
+            steps.append(partial(quarantine.insert, rejected))
         in_parallel(rows.sparkSession, steps)

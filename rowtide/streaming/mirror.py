@@ -66,7 +66,8 @@ def sync_database(
     ``primary_keys``, mirrors are keyed on their table's primary key and not on ``id``. With ``fill_defaults``,
     null and absent values take their column's default. Returns None, having done nothing, if no table is left.
     """
-    captured = [table for table in source.catalog.tables(database, tables) if patterns is None or table.matches(patterns)]
+    listed = source.catalog.tables(database, tables)
+    captured = [table for table in listed if patterns is None or table.matches(patterns)]
     if primary_keys:
         captured = [table.with_primary_key() for table in captured]
     if not captured:
@@ -187,7 +188,8 @@ def _follow_tables(
                 apply_valid(above_marks(rows, some), label, some, progress, apply)
 
     databases, names = map(sorted, map(set, zip(*(table.identity for table in marks))))
-    return progress.follow(narrowed(changes, f"{is_in('db_name', databases)} AND {is_in('table_name', names)}"), on_batch)
+    may_be_wanted = f"{is_in('db_name', databases)} AND {is_in('table_name', names)}"
+    return progress.follow(narrowed(changes, may_be_wanted), on_batch)
 
 
 def _with_defaults(images: DataFrame, table: SourceTable) -> DataFrame:

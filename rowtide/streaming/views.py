@@ -51,7 +51,9 @@ class SourceCopy(KeyedTable):
         self._table, self._columns = table, list(dict.fromkeys([*table.keys, *columns]))
         self._pair = list(dict.fromkeys([*found_by, *table.keys]))
         path = progress.state_path(f"pairs.{table.path}")
-        self._pairs = BatchTable(self.spark, path, lambda rows: rows.distinct(), sorted_by=found_by[0]) if found_by else None
+        self._pairs = None
+        if found_by:
+            self._pairs = BatchTable(self.spark, path, lambda rows: rows.distinct(), sorted_by=found_by[0])
 
     def load(self, rows: DataFrame, mark: Mark) -> None:
         versions = snapshot_upserts(rows, self._table, mark, self._columns)

@@ -71,7 +71,8 @@ def test_a_sync_from_messages_keeps_every_rejected_one(spark, sample_folder, tmp
     messages.deliver(*reversed([(number, at(0), payload) for number, payload in enumerate(payloads)]))
     options = capture_options(sample_folder, tmp_path) | {"feed": messages.path, "feed-format": "messages"}
     run("sync", "--drain", tables="data", target=tmp_path, **options)
-    assert tuples(KeyedTable(spark, str(tmp_path / "ods_sync_data")).read().where("id = -1").select("status")) == [("c",)]
+    mirror = KeyedTable(spark, str(tmp_path / "ods_sync_data"))
+    assert tuples(mirror.read().where("id = -1").select("status")) == [("c",)]
     rejected = spark.read.parquet(str(tmp_path / "progress" / "quarantine")).select("msg_no", "reason", "payload")
     assert tuples(rejected) == list(zip(range(4, 8), ["bad_key", "bad_key", "bad_value", "no_envelope"], payloads[4:]))
 

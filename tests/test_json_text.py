@@ -34,9 +34,11 @@ def test_members_are_cut_out_as_they_are_spelled(spark):
 
 def test_no_depth_or_length_of_one_field_changes_the_text_of_any(spark):
     fields = {"a\"é": '{"b":1, "a":2}', "n": LONG_NUMBER, "s": '"1,}\\\\"', "e": "{ }"}
-    odd = [DEEP, "9" * 1001, *('{"z": [ ' * pairs + inner + " ]}" * pairs for pairs in (4, 25) for inner in ("1", "[]"))]
+    nested = ['{"z": [ ' * pairs + inner + " ]}" * pairs for pairs in (4, 25) for inner in ("1", "[]")]
+    odd = [DEEP, "9" * 1001, *nested]
     objects = [{"first": "null", "odd": value, **fields} for value in odd]
-    texts = [" { " + " ,\n".join(f"{json.dumps(name)} : {value}" for name, value in own.items()) + " } " for own in objects]
+    bodies = (" ,\n".join(f"{json.dumps(name)} : {value}" for name, value in own.items()) for own in objects)
+    texts = [f" {{ {body} }} " for body in bodies]
     found = evaluate(spark, json_text.members("a"), *zip(texts))
     assert [dict(zip(*cut)) for cut in found] == objects
     assert evaluate(spark, json_text.field_names("a"), *zip(texts)) == list(map(list, objects))

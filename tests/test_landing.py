@@ -14,13 +14,15 @@ from rowtide.streaming.mirror import sync_from_messages
 from tests.shop import ORDERS, Inbox, at, event
 from tests.support import assert_matches_sql, crash_before_saving, tuples
 
-NO_ENVELOPE = "SELECT msg_no, 'no_envelope' AS reason FROM messages ANTI JOIN envelopes USING (msg_no) WHERE payload NOTNULL"
+NO_ENVELOPE = """
+    SELECT msg_no, 'no_envelope' AS reason FROM messages ANTI JOIN envelopes USING (msg_no) WHERE payload NOTNULL"""
 BAD_PAYMENTS = "SELECT msg_no, reason FROM faults WHERE reason NOTNULL"
 UNKNOWN_OP = "'unknown_op' AS reason FROM {} WHERE op NOT IN ('r', 'c', 'u', 'd')"
 
 QUARANTINED = {
     feeds.envelope_to_changelog: f"{WITH_IMAGES} SELECT seq, {UNKNOWN_OP.format('changes')}",
-    feeds.changelog_to_typed: f"""{WITH_IMAGES}, bills AS (FROM changes WHERE (db_name, table_name) = ('billing', 'data_detail'))
+    feeds.changelog_to_typed: f"""{WITH_IMAGES},
+        bills AS (FROM changes WHERE (db_name, table_name) = ('billing', 'data_detail'))
         FROM faults SEMI JOIN bills USING (seq) WHERE reason NOTNULL UNION SELECT seq, {UNKNOWN_OP.format("bills")}""",
     feeds.raw_envelope_feed: f"{WITH_ENVELOPES} {NO_ENVELOPE}",
     feeds.conform_source_types: f"""{WITH_PAYMENTS} SELECT msg_no, {UNKNOWN_OP.format("payment_changes")}
@@ -43,7 +45,8 @@ def messages(spark, tmp_path):
 
 def message(number, seq, table="orders"):
     source = {"db": "shop", "table": table, "pos": seq}
-    return number, at(number), json.dumps({"source": source, "op": "c", "ts_ms": 0, "after": {"id": 1, "name": str(seq)}})
+    envelope = {"source": source, "op": "c", "ts_ms": 0, "after": {"id": 1, "name": str(seq)}}
+    return number, at(number), json.dumps(envelope)
 
 
 def with_a_crash(job, inbox, progress, first, second):
@@ -73,7 +76,8 @@ def test_routes_hold_each_image_once_after_a_crash(spark, inbox, progress, tmp_p
 
     changes = [event(day, "orders", "c", None, {"id": day}, second=86_400 * day) for day in range(3)]
     with_a_crash(job, inbox, progress, changes[1:], changes[:2])
-    assert tuples(spark.read.parquet(str(tmp_path / "routes" / "route=shop.orders")).select("seq")) == [(0,), (1,), (2,)]
+    route = spark.read.parquet(str(tmp_path / "routes" / "route=shop.orders"))
+    assert tuples(route.select("seq")) == [(0,), (1,), (2,)]
 
 
 def test_matching_envelopes_land_once_after_a_crash(spark, messages, progress, tmp_path):

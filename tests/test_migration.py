@@ -88,14 +88,15 @@ def test_courier_mirrors_decode_each_logical_type_and_fill_defaults(spark, sampl
         ),
     }
     shared = {"id": integer(64), "state": text, "tries": integer(32), "fare": decimal(12, 2), "carrier": text}
-    defaults = {"state": "queued", "tries": 0, "fare": Decimal("4.5"), "slot": "09:00:00Z", "left_at": EPOCH.replace(2000)}
+    defaults = dict(state="queued", tries=0, fare=Decimal("4.5"), slot="09:00:00Z", left_at=EPOCH.replace(2000))
     wanted = {}
     for change in query(sample_folder, "SELECT DISTINCT * FROM migration_log WHERE db_name = 'courier' ORDER BY seq"):
         if (name := change["table_name"]) in temporals:
             columns = shared | dict(zip(("due_on", "slot", "left_at"), temporals[name]))
             if row := (images_of(change, columns, ("id", "carrier")) or {}).get("after"):
                 filled = {column: defaults.get(column) if value is None else value for column, value in row.items()}
-                wanted[f"ods_sync_{name}", row["id"]] = filled | {"mirror": f"ods_sync_{name}", "last_seq": change["seq"]}
+                mirror = f"ods_sync_{name}"
+                wanted[mirror, row["id"]] = filled | {"mirror": mirror, "last_seq": change["seq"]}
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         mirrors = logical_type_sync(spark, sample_folder)
     assert mirrors.schema.simpleString() == (
@@ -172,6 +173,9 @@ def test_mirrors_follow_the_migration_statement_by_statement(spark, sample_folde
 
 
 def test_a_rollback_keeps_later_edits_and_names_the_rows_that_they_touched(spark):
+    def image(key, row):
+        return dict(zip(ORDERS.column_names, (key, *(row or ""))))
+
     # Per id: its name and note before, at the end of, and after the bad period; then the outcome.
     cases = {
         1: ("ab", "xb", "xc", ("a", "c", "reverted", False)),
@@ -185,7 +189,7 @@ def test_a_rollback_keeps_later_edits_and_names_the_rows_that_they_touched(spark
         9: (None, None, "cd", ("c", "d", "none", False)),
     }
     changes = [
-        event(10 * stage + key, "orders", "c" if row else "d", *[dict(zip(ORDERS.column_names, (key, *(row or ""))))] * 2, second=stage)
+        event(10 * stage + key, "orders", "c" if row else "d", image(key, row), image(key, row), second=stage)
         for key, case in cases.items()
         for stage, row in enumerate(case[:3])
     ]

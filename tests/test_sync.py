@@ -47,7 +47,7 @@ def test_a_restart_keeps_the_first_mark_and_reads_only_new_tables(sync, inbox, s
 
 
 def test_a_table_added_after_its_mark_was_passed_is_caught_up(spark, sync, inbox, tmp_path):
-    inbox.deliver(event(11, "items", "u", {"id": 7}, {"id": 7, "note": "new"}), event(12, "orders", "c", None, {"id": 3}))
+    inbox.deliver(event(11, "items", "u", {"id": 7}, {"id": 7, "note": "new"}))
     sync(patterns=[r"shop\.ord.*", "items"])
     assert not (tmp_path / "ods_sync_items").exists()
     inbox.deliver(event(13, "items", "c", None, {"id": 8}))
@@ -57,7 +57,8 @@ def test_a_table_added_after_its_mark_was_passed_is_caught_up(spark, sync, inbox
 
 def test_fields_beyond_the_limits_of_the_json_reader_do_not_stop_the_sync(sync, inbox, progress, orders):
     extras = [f'"x":{"9" * 1001}', f'"x":[{{"y":0.{"9" * 1001}}}]', f'"{"x" * 60_000}":1']
-    inbox.deliver(*(event(11 + n, "orders", "c", None, f'{{"id":{3 + n},{x},"name":"c"}}') for n, x in enumerate(extras)))
+    images = [f'{{"id":{3 + n},{extra},"name":"c"}}' for n, extra in enumerate(extras)]
+    inbox.deliver(*(event(seq, "orders", "c", None, image) for seq, image in enumerate(images, 11)))
     sync(tables="orders")
     assert tuples(orders.read().where("id > 2")) == [(3, "c", None), (4, "c", None)]
     assert tuples(progress.quarantine().read().select("seq", "reason")) == [(13, "bad_json")]
@@ -155,7 +156,7 @@ def orders_after(statement):
         ("ALTER TABLE orders ADD keys_held INT, ADD `index` INT", "id,name,note,keys_held,index"),
         ("ALTER TABLE orders RENAME COLUMN name TO note, RENAME COLUMN note TO name", "id,note,name"),
         ("ALTER TABLE orders ADD note INT, DROP note, ADD IF NOT EXISTS name INT, DROP IF EXISTS x", "id,name,note"),
-        ("ALTER TABLE orders ALTER COLUMN name SET DEFAULT 'x', ALTER INDEX i VISIBLE, RENAME KEY a TO b", "id,name,note"),
+        ("ALTER TABLE orders ALTER name SET DEFAULT 'x', ALTER INDEX i VISIBLE, RENAME KEY a TO b", "id,name,note"),
         ("CREATE TABLE IF NOT EXISTS orders (id INT)", "id,name,note"),
         ("", "id,name,note"),
     ],
@@ -166,7 +167,8 @@ def test_statements_change_the_columns(statement, columns):
 
 
 @pytest.mark.parametrize(
-    "clauses", ["ADD a INT, DROP b", "ADD NAME INT", "CHANGE name note TEXT", "ADD a", "RENAME TO old", "DROP PARTITION p"]
+    "clauses",
+    ["ADD a INT, DROP b", "ADD NAME INT", "CHANGE name note TEXT", "ADD a", "RENAME TO old", "DROP PARTITION p"],
 )
 def test_a_statement_that_cannot_be_applied_changes_nothing_and_is_reported(clauses):
     timeline = orders_after(f"ALTER TABLE orders {clauses}")

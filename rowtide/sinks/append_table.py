@@ -11,6 +11,7 @@ from rowtide.filesystem import Folder, escape_glob
 from rowtide.functions.sql import ident
 from rowtide.operators.rows import extend, pick
 from rowtide.operators.skew import range_covering
+from rowtide.settings import shuffle_partitions
 from rowtide.sinks.batch_table import BatchTable
 
 _PERIOD = "period"
@@ -68,7 +69,8 @@ class AppendTable:
             stored, folders = self._periods_of(rows) if self.exists() else None, [*self._partition_by, _PERIOD]
         fresh = unseen(rows, stored, self._keys, self._stamp)
         if self._stamps_per_folder is not None:
-            fresh = fresh.hint("rebalance", *folders)
+            # Ranges give each task a few whole folders, and still split one that has most of the rows.
+            fresh = fresh.repartitionByRange(shuffle_partitions(self.spark), *map(ident, [*folders, *self._keys]))
         fresh.write.parquet(self.folder.path, mode="append", partitionBy=folders or None)
 
     def read(self) -> DataFrame:

@@ -30,12 +30,13 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from rowtide.filesystem import Folder, escape_glob
-from rowtide.llm.arrays import KeepsMemos, Memo, cut_bytes, distinct, lists, offsets_of, raw_bytes, regroup, slices
+from rowtide.llm.arrays import cut_bytes, distinct, lists, offsets_of, raw_bytes, regroup, slices
 from rowtide.llm.corpus import DOC_ID, texts
 from rowtide.llm.range_coder import Block, Codec, CorruptData
 from rowtide.llm.storage import create_file, new_folder, open_file, part_name
 from rowtide.llm.tasks import bounded, map_partitions
 from rowtide.llm.token_ids import flat_ids, id_column, id_type
+from rowtide.llm.word_cache import WordCache
 from rowtide.operators.rows import extend, pick
 
 _MAGIC = b"RTK1"
@@ -52,11 +53,11 @@ _Documents = tuple[np.ndarray, np.ndarray]
 """Entries of the document table, and all their ids."""
 
 
-class TextEncoder(KeepsMemos):
+class TextEncoder:
     """A ``tokenizers`` file, applied without adding special tokens.
 
     A plain byte-level tokenizer always starts a piece at white space that follows something else, and at
-    punctuation that follows a letter. Texts are cut there, so that the library sees each distinct word only once.
+    punctuation that follows a letter. Texts are cut there, so that the library need not see a word again.
     Any other kind of tokenizer is given the texts whole.
     """
 
@@ -68,10 +69,14 @@ class TextEncoder(KeepsMemos):
     def __call__(self, batch: pa.Array) -> pa.ListArray:
         data, offsets = raw_bytes(batch)
         cuts = distinct(np.concatenate((offsets, _word_cuts(data))) if self._cuts_words else offsets)
-        return regroup(self._memo(cut_bytes(data, cuts)), np.searchsorted(cuts, offsets))
+        return regroup(self._encode(cut_bytes(data, cuts)), np.searchsorted(cuts, offsets))
+
+    def __getstate__(self) -> dict:
+        """The tokenizer and its cache stay in the process that made them when the encoder is broadcast."""
+        return {name: value for name, value in vars(self).items() if name != "_encode"}
 
     @cached_property
-    def _memo(self) -> Memo:
+    def _encode(self) -> Callable[[pa.Array], pa.ListArray]:
         # A task has one core, so the library's own threads would only get in each other's way.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
@@ -85,19 +90,20 @@ class TextEncoder(KeepsMemos):
         for number, added in tokenizer.get_added_tokens_decoder().items():
             sizes[number] = len(added.content.encode())
 
-        def encode_texts(whole_texts: Iterable[bytes]) -> pa.ListArray:
-            encodings = (tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False) for text in whole_texts)
+        def encode_texts(whole_texts: pa.Array) -> pa.ListArray:
+            decoded = map(bytes.decode, whole_texts.to_numpy(zero_copy_only=False))
+            encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in decoded)
             return pa.array((encoding.ids for (encoding,) in encodings), pa.list_(pa.int32()))
 
-        def encode_words(words: list[bytes]) -> pa.ListArray:
+        def encode_words(words: pa.Array) -> pa.ListArray:
             """Words go to the library strung together wherever it is sure to cut between them."""
-            data, offsets = raw_bytes(pa.array(words, pa.large_binary()))
+            data, offsets = raw_bytes(words)
             may_join = np.isin(offsets, _word_cuts(data))
             may_join[::_WORDS_PER_TOKENIZER_CALL] = False
-            ids = encode_texts(cut_bytes(data, offsets[~may_join]).to_pylist()).flatten()
+            ids = encode_texts(cut_bytes(data, offsets[~may_join])).flatten()
             return lists(ids, np.searchsorted(offsets_of(sizes[ids.to_numpy()]), offsets))
 
-        return Memo(encode_words if self._cuts_words else encode_texts)
+        return WordCache(encode_words, self.vocabulary_size) if self._cuts_words else encode_texts
 
 
 def write_token_files(
@@ -230,8 +236,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Offsets at which a byte-level tokenizer starts a piece, whatever comes before and after."""
-    at = 2 + np.flatnonzero(_CUT_BEFORE.take(data[2:]))
-    last, lead = data[at - 1], data[at - 2]
+    at = 2 + np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(_CUT_BEFORE.tobytes()), bool))
+    last, lead = data.take(at - 1), data.take(at - 2)
     # Byte arithmetic wraps, so one comparison tests a range. U+00C0 to U+00FF are letters but for two signs.
     after_letter = ((last | 0x20) - ord("a") < 26) | ((lead == 0xC3) & (last | 0x20 != 0xB7))
     after_visible = (last - 0x21 < 0x5E) | (lead - 0xC3 < 0x1D)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.filesystem import Folder, escape_glob
-from rowtide.functions.sql import ident
+from rowtide.functions.sql import ident, literal
 from rowtide.operators.rows import extend, pick
 from rowtide.operators.skew import range_covering
-from rowtide.settings import shuffle_partitions
 from rowtide.sinks.batch_table import BatchTable
 
 _PERIOD = "period"
@@ -46,7 +45,8 @@ class AppendTable:
         """``stamp`` is as for ``unseen``, and by default the first key.
 
         With ``stamps_per_folder``, each partition has a ``period`` subfolder for every so many stamp values. An insert
-        then lists only the folders of its own periods, so it costs the same however old the table is.
+        then opens only the folders of its own periods, so it costs the same however old the table is. A backfill puts
+        all but its newest period into one folder, named ``<first>..<last>``, instead of small files into many.
         """
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -65,24 +65,22 @@ class AppendTable:
         if self._stamps_per_folder is None:
             stored, folders = self.read() if self.exists() else None, self._partition_by
         else:
-            rows = extend(rows, **{_PERIOD: f"{ident(self._stamp)} div {self._stamps_per_folder}"})
-            stored, folders = self._periods_of(rows) if self.exists() else None, [*self._partition_by, _PERIOD]
+            period = f"coalesce({ident(self._stamp)} div {self._stamps_per_folder}, 0)"
+            periods = sorted(number for (number,) in rows.selectExpr(period).distinct().collect())
+            rows = extend(rows, **{_PERIOD: _span_name(period, periods)})
+            stored, folders = self._stored_in(periods, rows.schema), [*self._partition_by, _PERIOD]
         fresh = unseen(rows, stored, self._keys, self._stamp)
-        if self._stamps_per_folder is not None:
-            # Ranges give each task a few whole folders, and still split one that has most of the rows.
-            fresh = fresh.repartitionByRange(shuffle_partitions(self.spark), *map(ident, [*folders, *self._keys]))
         fresh.write.parquet(self.folder.path, mode="append", partitionBy=folders or None)
 
     def read(self) -> DataFrame:
         rows = self.spark.read.load(escape_glob(self.folder.path), "parquet", self._schema)
         return rows if self._stamps_per_folder is None else rows.drop(_PERIOD)
 
-    def _periods_of(self, rows: DataFrame) -> DataFrame | None:
-        """The stored rows of the periods that ``rows`` fall into."""
-        above = "".join(f"{name}=*/" for name in self._partition_by)
-        periods = (f"{above}{_PERIOD}={period}" for (period,) in pick(rows, _PERIOD).distinct().collect())
-        paths = [escape_glob(f"{self.folder.path}/{name}") for period in periods for name in self.folder.glob(period)]
-        return self.spark.read.load(paths, "parquet", rows.schema, basePath=self.folder.path) if paths else None
+    def _stored_in(self, periods: Collection[int], schema: StructType) -> DataFrame | None:
+        """The rows of the folders that span any of the periods."""
+        names = self.folder.glob("/".join(f"{column}=*" for column in [*self._partition_by, _PERIOD]))
+        paths = [escape_glob(f"{self.folder.path}/{name}") for name in names if _spans_any(name, periods)]
+        return self.spark.read.load(paths, "parquet", schema, basePath=self.folder.path) if paths else None
 
 
 class Journal(BatchTable):
@@ -100,3 +98,16 @@ class Journal(BatchTable):
     def record(self, rows: DataFrame, label: str) -> DataFrame:
         """Store a batch's unseen rows and return them. A repeated batch gets the same answer."""
         return self.append(self.unseen(rows, label), label)
+
+
+def _span_name(period: str, periods: Sequence[int]) -> str:
+    """The folder of a row in the given ``period``, when the insert as a whole has the ascending ``periods``."""
+    own = f"CAST({period} AS STRING)"
+    if len(periods) < 3:
+        return own
+    return f"if({period} = {periods[-1]}, {own}, {literal(f'{periods[0]}..{periods[-2]}')})"
+
+
+def _spans_any(folder: str, periods: Collection[int]) -> bool:
+    ends = [int(end) for end in folder.rpartition("=")[2].split("..")]
+    return any(ends[0] <= period <= ends[-1] for period in periods)

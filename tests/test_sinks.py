@@ -146,6 +146,24 @@ def test_an_insert_opens_only_the_folders_of_its_own_periods(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "log")).select("id")) == [(1,), (11,), (12,), (25,)]
 
 
+def test_a_backfill_shares_one_folder_that_only_late_rows_open(spark, tmp_path):
+    def insert(*keys):
+        rows = frame(spark, [(key,) for key in keys], "id bigint")
+        AppendTable(spark, str(tmp_path / "log"), ["id"], stamps_per_folder=10).insert(rows)
+
+    insert(-15, 1, 21, 31)
+    assert sorted(path.name for path in tmp_path.glob("log/period=*")) == ["period=-1..2", "period=3"]
+    (old,) = tmp_path.glob("log/period=-1..2/*.parquet")
+    whole = old.read_bytes()
+    # The damage is made up for the test: opening this file would fail.
+    old.write_bytes(b"damaged")
+    insert(31, 32)
+    old.write_bytes(whole)
+    insert(1, 11)
+    insert()
+    assert tuples(spark.read.parquet(str(tmp_path / "log")).select("id")) == [*zip((-15, 1, 11, 21, 31, 32))]
+
+
 def test_publishing_days_again_replaces_only_those_days(spark, tmp_path):
     first, second, third = days = [date(2024, 3, day) for day in (1, 2, 3)]
     daily = partial(DailyTable, spark, str(tmp_path), "day")

@@ -88,6 +88,8 @@ def live_url(spark):
             'CREATE TABLE "shop"."sites" ("code" VARCHAR(9) PRIMARY KEY, "floors" SMALLINT)',
             'CREATE VIEW "shop"."recent" AS SELECT * FROM "shop"."orders"',
             'CREATE TABLE "other"."orders" ("id" INT)',
+            """CREATE TABLE "other"."tariffs" ("id" INT, "name" VARCHAR(9) DEFAULT 'it''s', "note" CHAR DEFAULT '',
+                "fee" DECIMAL(9,2) DEFAULT -4.50, "owner" VARCHAR(128) DEFAULT CURRENT_USER)""",
             f"""INSERT INTO "other"."orders" VALUES NULL, {", ".join(map(str, range(-9, 20)))}""",
             *(f"""INSERT INTO "shop"."orders" VALUES ({key}, 1.5, '2022-06-09 03:59:56')""" for key in order_ids),
             *(f"""INSERT INTO "shop"."sites" VALUES ('it''s {number}', 1)""" for number in range(12)),
@@ -108,6 +110,11 @@ def test_a_table_without_a_primary_key_is_split_too(spark, live_url):
     assert tuples(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()) == [(0, 15), (1, 15)]
 
 
+def test_constant_defaults_are_read_from_the_live_catalog(spark, live_url):
+    tariffs = JdbcSource(spark, live_url, "other", "VALUES 50").catalog.table("other", "tariffs")
+    assert [column.default for column in tariffs.columns] == [None, "it's", "", "-4.50", None]
+
+
 def test_a_live_database_is_discovered_and_read_in_even_ranges(live_source):
     orders, sites = live_source.catalog.tables("shop")
     assert (orders.column_names, orders.keys, sites.keys) == (["id", "total", "paid"], ("id",), ("code",))

@@ -25,8 +25,9 @@ QUICK_ON_SMALL_DATA = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # A failed task is tried once more, as it would be on a cluster.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

@@ -51,6 +51,15 @@ def test_session_reports_from_plain_text_files(spark, tmp_path, capsys):
     assert "k=>1k=>2" in capsys.readouterr().out
 
 
+def test_every_report_of_a_large_batch_is_echoed(spark, tmp_path, capsys):
+    folders = {name: tmp_path / name for name in ("left", "right", "output", "progress")}
+    for side in ("left", "right"):
+        folders[side].mkdir()
+    (folders["left"] / "lines.txt").write_text("".join(f"k{number},v\n" for number in range(50)))
+    run("session-reports", "--drain", "--echo", format="text", **folders)
+    assert capsys.readouterr().out.count("=>v") == 50
+
+
 def test_plain_lines_need_batches_well_below_the_session_gap(spark, tmp_path, monkeypatch):
     intervals, folders = [], dict.fromkeys(("left", "right", "output", "progress"), tmp_path)
     monkeypatch.setattr("rowtide.cli.report_arrivals", lambda *given, **options: intervals.append(given[3].interval))

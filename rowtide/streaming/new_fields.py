@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import Mark, SourceTable
 from rowtide.functions.json_text import field_names, member, members, text_value
-from rowtide.functions.sql import array, ident, let, literal
+from rowtide.functions.sql import array, ident, let
 from rowtide.operators.capture import row_changes
 from rowtide.operators.changelog import IS_AFTER
 from rowtide.operators.rows import extend, pick
@@ -46,17 +46,23 @@ def sync_with_new_fields(
         for field in _unlisted_fields(batch.changes, [*table.column_names, *gained]):
             gained[field] = _free_name(field, [*table.column_names, *gained.values(), *BOOKKEEPING])
         images = extend(batch.images(table), _members=f"if({IS_AFTER}, {members('_image')}, NULL)")
-        texts = (_text_column(field, name) for field, name in gained.items() if name not in table.column_names)
-        rows = replayed(images, [*table.column_names, "_members"])
+        fields = [field for field, name in gained.items() if name not in table.column_names]
+        rows = extend(replayed(images, [*table.column_names, "_members"]), _texts=_texts_of(fields))
+        texts = (_text_column(place, field, gained[field]) for place, field in enumerate(fields))
         mirror.upsert(rows.select(*map(ident, table.column_names), *texts, POSITION, DELETED), batch.label)
 
     marks = load_snapshots(source, [table], progress, load, again=[] if mirror.exists() else [table])
     return follow_changes(above_marks(row_changes(feed), marks), [table], progress, apply)
 
 
-def _text_column(field: str, name: str) -> Column:
-    text = let("_token", member("_members", literal(field)), text_value("_token"))
-    return F.expr(text).alias(name, metadata={_SOURCE_FIELD: field})
+def _texts_of(fields: Iterable[str]) -> str:
+    """The fields' values as one array, so that the plan holds the decoding once however many there are."""
+    text = let("_token", member("_members", "_wanted"), text_value("_token"))
+    return f"transform(CAST({array(fields)} AS array<string>), _wanted -> {text})"
+
+
+def _text_column(place: int, field: str, name: str) -> Column:
+    return F.expr(f"_texts[{place}]").alias(name, metadata={_SOURCE_FIELD: field})
 
 
 def _unlisted_fields(valid: DataFrame, known: Iterable[str]) -> list[str]:

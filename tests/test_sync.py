@@ -138,6 +138,13 @@ def test_new_fields_widen_the_mirror_across_restarts(inbox, source, progress, or
     ]
 
 
+def test_one_image_may_bring_thousands_of_new_fields(inbox, source, progress, orders):
+    inbox.deliver(event(11, "orders", "c", None, {"id": 3} | {f"f{number}": number for number in range(4097)}))
+    sync_with_new_fields(inbox.stream, source, ORDERS, orders, progress)
+    assert len(gained_columns(orders)) == 4097
+    assert tuples(orders.read().where("id = 3").select("f0", "f4096")) == [("0", "4096")]
+
+
 def orders_after(statement):
     return TableTimeline(ORDERS, [(0, create_statement(ORDERS)), (1, statement)])
 

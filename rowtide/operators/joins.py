@@ -14,7 +14,8 @@ from rowtide.operators.columns import conformed
 from rowtide.operators.master_detail import MasterDetail
 from rowtide.operators.ordered import KeyOrder, nearest
 from rowtide.operators.rows import aggregate, pick, union
-from rowtide.operators.skew import lookup
+from rowtide.operators.skew import find_hot_keys, lookup, salted_join
+from rowtide.operators.validation import valid_changes
 
 
 def wide_rows(pair: MasterDetail, masters: DataFrame, details: DataFrame, target: StructType) -> DataFrame:
@@ -61,15 +62,20 @@ def with_master_as_of(
     return pick(timeline.where("_state IS NULL"), "_seq", *columns, _master="_held.version")
 
 
-def overlay_on_latest_master(pair: MasterDetail, valid: DataFrame) -> DataFrame:
-    """Per detail change, ``seq`` and an ``image``: its after image laid over its master's newest one."""
+def overlay_on_latest_master(pair: MasterDetail, feed: DataFrame) -> DataFrame:
+    """Per valid detail change, ``seq`` and an ``image``: its after image laid over its master's newest one.
 
-    def after_images(table_condition: str) -> DataFrame:
-        return pick(pair.split(valid.where(table_condition)).where(f"sub_seq = {AFTER}"), "seq", "join_key", "image")
+    Hot keys are estimated from the keys alone, before validation, so no image has to be stored on the way.
+    """
+
+    def after_images(changes: DataFrame) -> DataFrame:
+        return pick(pair.split(changes).where(f"sub_seq = {AFTER}"), "seq", "join_key", "image")
 
-    masters = aggregate(after_images(pair.master.condition), ["join_key"], master_image="max_by(image, seq)")
-    details = after_images(pair.detail.condition).dropDuplicates(["seq"])
-    return pick(lookup(details, masters, ["join_key"], "inner"), "seq", image=overlay("master_image", "image"))
+    masters = aggregate(after_images(valid_changes(feed, pair.master)), ["join_key"], master_image="max_by(image, seq)")
+    details = after_images(valid_changes(feed, pair.detail)).dropDuplicates(["seq"])
+    keys = pick(feed.where(pair.detail.condition), join_key=f"json_tuple(after_image, {literal(pair.foreign_key)})")
+    joined = salted_join(details, masters, ["join_key"], "inner", find_hot_keys(keys, ["join_key"]))
+    return pick(joined, "seq", image=overlay("master_image", "image"))
 
 
 def nest_details(

@@ -118,7 +118,7 @@ def master_as_of_detail_change(spark: SparkSession, folder: str) -> DataFrame:
 def json_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Lay each bill image over its contract's newest image, without a schema. The bill wins on shared fields."""
     run = BillingRun(spark, folder)
-    merged = joins.overlay_on_latest_master(run.contracts_and_bills, run.valid_changes(CONTRACTS, BILLS))
+    merged = joins.overlay_on_latest_master(run.contracts_and_bills, run.log)
     shown = run.table(CONTRACTS).forms(["id", "status", "note", "amount"])
     return conform_images(merged, shown).selectExpr(
         "_seq AS seq", "_image AS merged", f"sort_array({field_names('_image')}) AS field_names", *shown

@@ -8,6 +8,8 @@ import re
 import zlib
 from typing import NamedTuple
 
+import zstandard
+
 from rowtide.llm.warc import Fields, parse_fields
 
 # Elements that start a new line of text.
@@ -33,6 +35,8 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})(?:;[^\n]*|[ \t\r]*)\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+# Four bytes of zstd can stand for 128 KB, so a step overshoots a size limit by at most 16 MB.
+_ZSTD_BYTES_PER_STEP = 512
 
 
 class Response(NamedTuple):
@@ -74,6 +78,8 @@ def decompress(payload: bytes, coding: str, max_bytes: int) -> bytes:
     """Undo a content coding. Raises ValueError if it is unknown, damaged, or gives more than ``max_bytes``."""
     if coding in ("", "identity") or not payload:
         return payload
+    if coding == "zstd":
+        return _decompress_zstd(payload, max_bytes)
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content coding {coding}")
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
@@ -125,5 +131,22 @@ def read_page(markup: str) -> Page:
     return Page("\n".join(filter(None, lines)), title, links, metas)
 
 
+def _decompress_zstd(payload: bytes, max_bytes: int) -> bytes:
+    decompressor, content, at = zstandard.ZstdDecompressor(), bytearray(), 0
+    frame = decompressor.decompressobj()
+    try:
+        while step := payload[at : at + _ZSTD_BYTES_PER_STEP]:
+            frame = decompressor.decompressobj() if frame.eof else frame
+            content += frame.decompress(step)
+            at += len(step) - len(frame.unused_data)
+            if len(content) > max_bytes:
+                raise ValueError(f"the payload inflates to over {max_bytes} bytes")
+    except zstandard.ZstdError as error:
+        raise ValueError("damaged zstd data") from error
+    if not frame.eof:
+        raise ValueError("damaged zstd data")
+    return bytes(content)
+
+
 def _attributes(text: str) -> dict[str, str]:
     return {name.lower(): html.unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}

@@ -3,11 +3,12 @@ import json
 import zlib
 
 import pytest
+import zstandard
 from pyspark.errors import PythonException
 
 from rowtide.llm.derivatives import build_derivatives, digest, write_derivatives
 from rowtide.llm.warc import format_head, parse_fields, read_warc, write_warc
-from rowtide.llm.web_pages import read_page
+from rowtide.llm.web_pages import decompress, read_page
 from tests.llm.corpora import bag, prose
 
 # All pages, addresses and damage in this file are made up for the tests.
@@ -106,6 +107,17 @@ def test_records_round_trip_and_can_be_fetched_by_offset(spark, tmp_path):
             read_warc(spark, str(tmp_path / f"cut-{name}")).collect()
 
 
+def test_zstd_payloads_are_inflated_whole_or_refused():
+    frames = [prose(seed, 3000).encode() for seed in (1, 2)]
+    packed, whole = b"".join(map(zstandard.compress, frames)), b"".join(frames)
+    assert decompress(packed, "zstd", len(whole)) == whole
+    with pytest.raises(ValueError, match="inflates to over"):
+        decompress(packed, "zstd", len(whole) - 1)
+    for damaged in (packed[:-1], packed + b"junk", PAGE):
+        with pytest.raises(ValueError, match="damaged"):
+            decompress(damaged, "zstd", len(whole))
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert not bag(build_derivatives(frame(spark, [])))
     write_derivatives(frame(spark, []), path := str(tmp_path / "none"))

@@ -175,8 +175,10 @@ def _write(
                 n_documents, n_tokens = n_documents + len(table), n_tokens + len(ids)
         yield [name], [n_documents], [n_tokens], [n_bytes]
 
-    order = [F.col("doc_id").asc_nulls_last(), rows.columns[1]]
-    ordered = rows.repartitionByRange(order[0]).sortWithinPartitions(*order)
+    by_id, (content, kind) = F.col("doc_id").asc_nulls_last(), rows.dtypes[1]
+    # How rows begin sorts as they do, so it can split a crowded id among tasks and still keep the range bounds small.
+    beginning = F.slice(content, 1, 16) if kind.startswith("array") else F.substring(content, 1, 64)
+    ordered = rows.repartitionByRange(by_id, beginning).sortWithinPartitions(by_id, content)
     files = map_partitions(ordered, write_file, "file string, n_documents long, n_tokens long, n_bytes long")
     # One row per file, so one task can add them up.
     extend(files, start="sum(n_tokens) OVER (ORDER BY file) - n_tokens").write.parquet(f"{folder}/manifest")

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from rowtide.llm import plans
 from rowtide.llm.range_coder import Codec, CorruptData
 from rowtide.llm.token_files import TextEncoder, read_token_files, write_id_files, write_token_files
-from tests.llm.corpora import ODD_ROWS, bag, stored
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, stored
+from tests.support import settings as session_settings
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +110,11 @@ def test_the_plan_locates_every_document(spark, sample_folder, library_ids):
     wanted = laid_out(stored(sample_folder, "documents", "doc_id", "text"), library_ids)
     checked = Counter((*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in wanted)
     assert bag(plans.token_file_round_trip(spark, sample_folder)) == checked
+
+
+def test_rows_that_share_an_id_are_split_among_files_and_stay_in_order(spark, encoder, library_ids, tmp_path):
+    rows, path = [(None if seed % 3 else 7, prose(seed, 30)) for seed in range(240)], str(tmp_path / "tokens")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(documents(spark, rows), path, encoder)
+    assert max(bag(spark.read.parquet(f"{path}/manifest"), "n_documents")) < (60,)
+    assert bag(read_token_files(spark, path)) == Counter(laid_out(rows, library_ids))

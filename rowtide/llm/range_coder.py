@@ -1,16 +1,18 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
-Each id is coded under a weighted sum of four predictions: the id that last followed the two ids before it
-(order 2), the id that last followed the one before it (order 1), how often each id has occurred (order 0), and an
-even share for ids that the block has not had yet. The weights follow each prediction's part in the ids that came.
+Each id is coded under a weighted sum of four predictions: the id that has been following the two ids before it
+(order 2), the id that has been following the one before it (order 1), how often each id has occurred (order 0), and
+an even share for ids that none of these expects. The weights follow each prediction's part in the ids that came.
 
 Every block starts from an empty model and carries a checksum, so any block can be read and checked on its own.
-Coding is serial within a block, so many blocks are coded in step: each array below has one entry per block.
-All arithmetic is on integers, which makes the bytes the same on every machine.
+Range coding is serial, so a block is cut into lanes of consecutive ids, which are coded in step: one array operation
+serves all of them. The lanes share the block's model, so each profits from what the others saw, and the tables stay in
+the processor's cache. All arithmetic is exact, which makes the bytes the same on every machine.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,16 +20,23 @@ from typing import NamedTuple
 
 import numpy as np
 
-_PRECISION = 26
-_TOTAL = 1 << _PRECISION
-_RANGE_BITS, _DIGIT_BITS = 62, 32
-_NARROW = 1 << (_RANGE_BITS - _DIGIT_BITS)
+DEFAULT_BLOCK_IDS = 1 << 21
 
-_LEAST_WEIGHT = 1 << 17
+_LANE_IDS = 512
+
+# Chances are shares of one digit. A lane's range is at most two digits wide.
+_DIGIT_BITS = 24
+_TOTAL = 1 << _DIGIT_BITS
+
+_COUNT_SLOTS = 0xFFFF
+_PAIR_HASH_BITS = 18
+_SUREST = 3
+
+_WEIGHT_SETS = 2 * (_SUREST + 1) ** 2
 _FIRST_WEIGHTS = (_TOTAL // 2, _TOTAL // 32, _TOTAL // 32)
-_LEARNING_SHIFT = 4
-_SHARE_BITS = 20
-_WEIGHT_SETS = 16
+_LEAST_WEIGHT = 1 << 16
+_INERTIA = 16
+"""When weights are refitted to the ids of a step, their old values count as this many ids."""
 
 
 class Block(NamedTuple):
@@ -43,217 +52,241 @@ class CorruptData(ValueError):
 
 @dataclass(frozen=True)
 class Codec:
+    """Large blocks are coded much faster, and tighter. Small ones lose fewer ids when a byte is damaged."""
+
     vocabulary_size: int
-    block_ids: int = 4096
+    block_ids: int = DEFAULT_BLOCK_IDS
 
     def __post_init__(self):
-        if not (0 < self.vocabulary_size <= 1 << 22 and 0 < self.block_ids <= 1 << 15):
-            raise ValueError("a vocabulary may have up to 2**22 ids, and a block up to 2**15")
+        if not (0 < self.vocabulary_size <= 1 << 22 and 0 < self.block_ids <= 1 << 24):
+            raise ValueError("a vocabulary may have up to 2**22 ids, and a block up to 2**24")
 
     def compress(self, ids: np.ndarray) -> list[Block]:
         """Cut ids into blocks and code them."""
-        if not len(ids):
-            return []
-        if ids.min() < 0 or ids.max() >= self.vocabulary_size:
+        if len(ids) and (ids.min() < 0 or ids.max() >= self.vocabulary_size):
             raise ValueError("an id is outside the vocabulary")
-        blocks = [ids[at : at + self.block_ids] for at in range(0, len(ids), self.block_ids)]
-        model, coder = _Mixture(self, len(blocks)), _Encoder(len(blocks), len(blocks[0]))
-        for symbol, new_id in zip(*self._renumbered(blocks)):
-            model.predict()
-            coder.write(*model.learn(symbol, new_id))
-        return [Block(len(block), _checksum(block), payload) for block, payload in zip(blocks, coder.finish())]
+        return [self._encode(ids[at : at + self.block_ids]) for at in range(0, len(ids), self.block_ids)]
 
     def decompress(self, blocks: Sequence[Block]) -> np.ndarray:
         """The ids of any blocks, one after the other."""
-        if not blocks:
-            return np.zeros(0, np.int32)
-        model, coder = _Mixture(self, len(blocks), invertible=True), _Decoder([block.payload for block in blocks])
-        id_of = np.zeros(len(model.after_one), np.int32)
-        for _ in range(max(block.n_ids for block in blocks)):
+        return np.concatenate([np.zeros(0, np.int32), *map(self._decode, blocks)])
+
+    def _encode(self, ids: np.ndarray) -> Block:
+        n_lanes, n_steps = _layout(len(ids))
+        by_lane = np.zeros((n_lanes, n_steps), np.uint32)
+        by_lane.ravel()[: len(ids)] = ids
+        model, coder = _Mixture(self.vocabulary_size, n_lanes), _Encoder(n_lanes)
+        for step in _transposed(by_lane):
             model.predict()
-            symbol, new_id = model.invert(coder.peek())
-            id_of[model.cell(model.n_symbols)] = new_id
-            coder.consume(*model.learn(symbol, new_id))
-        alphabets, histories = id_of.reshape(-1, len(blocks))[: model.n_symbols.max()].T.copy(), model.history.T.copy()
-        decoded = [ids.take(symbols[: block.n_ids]) for block, ids, symbols in zip(blocks, alphabets, histories)]
-        for number, (block, ids) in enumerate(zip(blocks, decoded)):
-            if _checksum(ids) != block.crc32:
-                raise CorruptData(f"block {number} does not match its checksum")
-        return np.concatenate(decoded)
-
-    def _renumbered(self, blocks: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """By step and block: symbols, which number ids from 1 as they first appear; and the id where it does."""
-        symbols, new_ids = (np.zeros((len(blocks[0]), len(blocks)), kind) for kind in (np.uint16, np.int32))
-        first_seen, symbol_of = np.empty((2, self.vocabulary_size), np.uint16)
-        for number, ids in enumerate(blocks):
-            ids, steps = ids.astype(np.int64), np.arange(len(ids), dtype=np.uint16)
-            first_seen[ids] = len(ids)
-            np.minimum.at(first_seen, ids, steps)
-            (firsts,) = (first_seen.take(ids) == steps).nonzero()
-            symbol_of[ids[firsts]], new_ids[firsts, number] = steps[: len(firsts)] + 1, ids[firsts]
-            symbols[: len(ids), number] = symbol_of.take(ids)
-        return symbols, new_ids
+            coder.write(*model.learn(step))
+        return Block(len(ids), _checksum(by_lane.ravel()[: len(ids)]), coder.finish())
+
+    def _decode(self, block: Block) -> np.ndarray:
+        n_lanes, n_steps = _layout(block.n_ids)
+        by_step = np.empty((n_steps, n_lanes), np.uint32)
+        model, coder = _Mixture(self.vocabulary_size, n_lanes), _Decoder(n_lanes, block.payload)
+        for step in by_step:
+            model.predict()
+            step[:] = model.invert(coder.peek())
+            coder.consume(*model.learn(step))
+        ids = _transposed(by_step).ravel()[: block.n_ids]
+        if _checksum(ids) != block.crc32:
+            raise CorruptData("a block does not match its checksum")
+        return ids.view(np.int32)
+
+
+def _layout(n_ids: int) -> tuple[int, int]:
+    """A block's numbers of lanes and of steps. Zeros fill it up to their product. A small block gets shorter lanes."""
+    n_lanes = max(math.ceil(n_ids / _LANE_IDS), min(8, math.isqrt(n_ids)))
+    return n_lanes, math.ceil(n_ids / n_lanes)
+
+
+def _transposed(table: np.ndarray) -> np.ndarray:
+    """A copy with rows and columns swapped, made in strips that fit the cache."""
+    swapped = np.empty(table.shape[::-1], table.dtype)
+    for at in range(0, len(table), 32):
+        swapped[:, at : at + 32] = table[at : at + 32].T
+    return swapped
 
 
 def _checksum(ids: np.ndarray) -> int:
-    return zlib.crc32(ids.astype("<u4"))
+    return zlib.crc32(ids.astype("<u4", copy=False))
+
+
+def _at(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``table[positions]`` for positions known to be in range. Not checking them halves the time."""
+    return table.take(positions, mode="wrap")
+
+
+def _choose(condition: np.ndarray, chosen: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    """``np.where`` without branches, which is faster when the condition is unpredictable."""
+    return otherwise + (chosen - otherwise) * condition
+
+
+class _Guesser:
+    """Predicts one id for each context. An entry is that id, and in its two low bits the confidence in it."""
+
+    def __init__(self, n_contexts: int):
+        self._table = np.zeros(n_contexts, np.uint32)
+
+    def predict(self, contexts: np.ndarray) -> None:
+        self._contexts, self._entries = contexts, _at(self._table, contexts)
+        self.guess, self.confidence = self._entries >> 2, self._entries & _SUREST
+
+    def learn(self, ids: np.ndarray) -> np.ndarray:
+        """Return which guesses were right. Those gain confidence; the others lose some, and give way with the last.
+
+        Where several lanes have the same context, the last one decides.
+        """
+        is_right = ids == self.guess
+        is_wrong = ~is_right
+        revised = self._entries + (is_right & (self.confidence < _SUREST)) - is_wrong
+        self._table[self._contexts] = _choose(is_wrong & (self.confidence <= 1), ids << 2 | 1, revised)
+        return is_right
 
 
 class _Mixture:
-    """Splits ``_TOTAL`` among a block's symbols in ascending order, and what is left among all ids as new ones.
+    """Splits ``_TOTAL`` among the ids that may come next in each lane.
 
-    Symbol 0 stands for no prediction. Order-0 counts take effect at growing intervals, and a symbol that is newer
-    than that counts once. A block keeps several sets of weights, chosen by whether order 2 has a prediction,
-    whether order 1 agrees with it, and whether its last two were right.
+    Order 0 deals out a fixed number of slots by the counts so far, anew whenever those have doubled. An id's cell
+    holds its first slot, and in its low half the number of its slots. Ids lie in the order of their cells, and a
+    guess's weight widens its id's interval at the low end; of two guesses with equal cells, that of order 1 comes
+    first. All ids that get nothing this way share what is left evenly.
 
-    Tables are laid out by symbol and then by block. Common symbols have low numbers in all blocks, so the cells
-    in use lie close together.
+    There is a set of weights for each pair of confidences, and for whether the two guesses agree.
     """
 
-    def __init__(self, codec: Codec, n_blocks: int, invertible: bool = False):
-        self.vocabulary_size, self.hash_mask = codec.vocabulary_size, (1 << codec.block_ids.bit_length() - 1) - 1
-        self.blocks, symbols = np.arange(n_blocks), np.arange(codec.block_ids + 2, dtype=np.uint16)
-        self.history = np.zeros((codec.block_ids, n_blocks), np.uint16)
-        self.after_one, self.after_two, self.times_seen = np.zeros((3, len(symbols) * n_blocks), np.uint16)
-        # The high half of a cell is its symbol's count, and the low half the counts of all symbols below.
-        self.counts = np.repeat(symbols.astype(np.int32) | 1 << 16, n_blocks)
-        self.symbol_at, self.first_slot = np.tile(symbols, n_blocks * invertible), self.blocks * len(symbols)
-        self.weight_sets = [np.full(_WEIGHT_SETS * n_blocks, weight, np.int32) for weight in _FIRST_WEIGHTS]
-        self.first_set, self.streak = self.blocks * _WEIGHT_SETS, np.zeros(n_blocks, np.uint8)
-        self.shared_weight = _TOTAL - 4 * _LEAST_WEIGHT - codec.vocabulary_size
-        self.last, self.one_at, self.two_at = np.zeros(n_blocks, np.uint16), self.blocks, self.blocks
-        self.n_symbols, self.n_counted = np.ones(n_blocks, np.uint16), np.ones(n_blocks, np.int32)
-        self.step, self.last_recount, self.next_recount = 0, 0, 64
-
-    def cell(self, symbol: np.ndarray) -> np.ndarray:
-        return symbol.astype(np.int64) * len(self.blocks) + self.blocks
+    def __init__(self, vocabulary_size: int, n_lanes: int):
+        self.vocabulary_size, self.history = vocabulary_size, []
+        self.one, self.two = _Guesser(vocabulary_size), _Guesser(1 << _PAIR_HASH_BITS)
+        self.cells, self.id_in_slot = np.zeros(vocabulary_size, np.uint32), np.zeros(1, np.uint32)
+        self.weight_sets = [np.full(_WEIGHT_SETS, weight, np.uint32) for weight in _FIRST_WEIGHTS]
+        self.last, self.contexts = np.zeros(n_lanes, np.uint32), np.zeros((2, n_lanes), np.intp)
+        # The more ids a step has, the fewer steps it takes to fit the weights.
+        self.steps_per_fit = 1 + n_lanes // 256
 
     def predict(self) -> None:
-        if self.step == self.next_recount:
-            self._recount()
-        self.guess_one, self.guess_two = self.after_one.take(self.one_at), self.after_two.take(self.two_at)
-        agree = (self.guess_one == self.guess_two).view(np.uint8)
-        self.set_at = self.first_set + (self.streak * 4 + agree + agree + self.guess_two.astype(bool).view(np.uint8))
-        counted, one, two = self.weights = [stored.take(self.set_at) for stored in self.weight_sets]
-        self.per_count = counted // self.n_counted
-        self.new_from = self.per_count * self.n_counted + one + two
-        self.per_new_id = (_TOTAL - self.new_from) // self.vocabulary_size
-
-    def invert(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol whose interval holds ``target``, and its id if it is a new one, or else 0."""
-        _, one, two = self.weights
-        one_is_above = self.guess_one > self.guess_two
-        one_from = self.per_count * (self.counts.take(self.cell(self.guess_one)) & 0xFFFF) + two * one_is_above
-        two_from = self.per_count * (self.counts.take(self.cell(self.guess_two)) & 0xFFFF) + one * ~one_is_above
-        known = np.minimum(target, self.new_from)
-        in_one = np.minimum(np.maximum(known, one_from) - one_from, one)
-        in_two = np.minimum(np.maximum(known, two_from) - two_from, two)
-        slot = (known - in_one - in_two) // self.per_count
-        return self.symbol_at.take(self.first_slot + slot), (target - known) // self.per_new_id
-
-    def learn(self, symbol: np.ndarray, new_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Take in the symbol that came, and return the start and size of the interval that it had."""
-        at, is_new, (_, one, two) = self.cell(symbol), symbol == self.n_symbols, self.weights
-        counts, n_new, two_is_right = self.counts.take(at), is_new.astype(np.int32), symbol == self.guess_two
-        shares = (self.per_count * ((counts >> 16) - n_new), one * (symbol == self.guess_one), two * two_is_right)
-        start = self.per_count * (counts & 0xFFFF) + one * (symbol > self.guess_one) + two * (symbol > self.guess_two)
-        size = shares[0] + shares[1] + shares[2] + self.per_new_id * n_new
-
-        # A quarter of the steps is enough. They are spaced by the golden ratio, so as to follow no period of the ids.
-        if self.step * 40503 % 2**16 < 2**14:
+        one, two = self.one, self.two
+        one.predict(self.contexts[0])
+        two.predict(self.contexts[1])
+        self.cell_one, self.cell_two = _at(self.cells, one.guess), _at(self.cells, two.guess)
+        self.sets = (one.confidence << 3 | two.confidence << 1 | (one.guess == two.guess)).astype(np.intp)
+        counted, self.weight_one, self.weight_two = [_at(weights, self.sets) for weights in self.weight_sets]
+        self.per_slot = counted >> 16
+        self.rest_from = self.per_slot * _COUNT_SLOTS + self.weight_one + self.weight_two
+
+    def invert(self, targets: np.ndarray) -> np.ndarray:
+        """The ids whose intervals hold the targets. Differences wrap, so one comparison tests a range."""
+        one, two, one_is_above = self.weight_one, self.weight_two, self.cell_one > self.cell_two
+        one_from = self.per_slot * (self.cell_one >> 16) + two * one_is_above
+        two_from = self.per_slot * (self.cell_two >> 16) + one * ~one_is_above
+        in_one, in_two = targets - one_from < one, targets - two_from < two
+        slots = (targets - one * (targets >= one_from) - two * (targets >= two_from)) // self.per_slot
+        ids = self.id_in_slot.take(slots, mode="clip")
+        (unexpected,) = (targets >= self.rest_from).nonzero()
+        rest_from, per_id = self._rest(unexpected)
+        ids[unexpected] = (targets[unexpected] - rest_from) // per_id % self.vocabulary_size
+        return _choose(in_one, self.one.guess, _choose(in_two, self.two.guess, ids))
+
+    def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in the ids that came, and return the start and size of the intervals that they had."""
+        pairs = (self.last * 0x2C1B3C6D + ids) * 0x9E3779B1 >> 32 - _PAIR_HASH_BITS
+        self.last, self.contexts = ids, (ids.astype(np.intp), pairs.astype(np.intp))
+        cells, one, two = _at(self.cells, self.contexts[0]), self.weight_one, self.weight_two
+        shares = self.per_slot * (cells & 0xFFFF), one * self.one.learn(ids), two * self.two.learn(ids)
+        guesses_below = one * (cells >= self.cell_one) - shares[1] + two * (cells > self.cell_two)
+        start, size = self.per_slot * (cells >> 16) + guesses_below, shares[0] + shares[1] + shares[2]
+        (unexpected,) = (size == 0).nonzero()
+        rest_from, per_id = self._rest(unexpected)
+        start[unexpected], size[unexpected] = rest_from + per_id * ids[unexpected], per_id
+
+        self.history.append(ids)
+        has_doubled = len(self.history).bit_count() == 1
+        if has_doubled or len(self.history) % self.steps_per_fit == 0:
             self._reweigh(shares, size)
-        self.history[self.step] = self.after_one[self.one_at] = self.after_two[self.two_at] = symbol
-        self.last, self.one_at, self.two_at = symbol, at, self.cell((self.last * 2531 + symbol) & self.hash_mask)
-        self.streak = (self.streak + self.streak + two_is_right.view(np.uint8)) & 3
-        self.n_symbols += is_new
-        self.n_counted += n_new
-        self.step += 1
-        return start + self.per_new_id * new_id, size
+        if has_doubled and len(self.history) < _LANE_IDS:
+            self._recount()
+        return start, size
+
+    def _rest(self, lanes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the even shares begin in some lanes, and how large they are."""
+        rest_from = self.rest_from[lanes]
+        return rest_from, (_TOTAL - rest_from) // self.vocabulary_size
 
     def _reweigh(self, shares: Sequence[np.ndarray], size: np.ndarray) -> None:
-        """Move each weight toward its prediction's part in the interval, as online expectation-maximisation does."""
-        scale = np.int64(self.shared_weight << _SHARE_BITS) // size
-        for stored, weight, share in zip(self.weight_sets, self.weights, shares):
-            earned = (share * scale >> _SHARE_BITS).astype(np.int32) + _LEAST_WEIGHT
-            stored[self.set_at] = weight + ((earned - weight) >> _LEARNING_SHIFT)
+        """Move each weight toward its prediction's part in the intervals, as expectation-maximisation does."""
+        n_ids = np.bincount(self.sets, minlength=_WEIGHT_SETS)
+        to_share = _TOTAL - len(shares) * _LEAST_WEIGHT - self.vocabulary_size
+        for weights, share in zip(self.weight_sets, shares):
+            parts = np.bincount(self.sets, (share << 8) // size, _WEIGHT_SETS).astype(np.int64)
+            earned = (parts * to_share >> 8) + n_ids * _LEAST_WEIGHT
+            weights[:] = (weights * _INERTIA + earned) // (_INERTIA + n_ids)
 
     def _recount(self) -> None:
-        for symbols in np.array_split(self.history[self.last_recount : self.step], 16):
-            np.add.at(self.times_seen, self.cell(symbols).ravel(), np.uint16(1))
-        self.last_recount, self.next_recount = self.step, self.step + min(self.step, 1024)
-        n_in_use = int(self.n_symbols.max()) + self.next_recount - self.step
-        counts = np.maximum(self.times_seen.reshape(-1, len(self.blocks))[:n_in_use], 1).astype(np.int32)
-        below = np.zeros(len(self.blocks), np.int32)
-        for cells, own in zip(self.counts.reshape(-1, len(self.blocks)), counts):
-            np.add(below, own << 16, out=cells)
-            below += own
-        self.n_counted = self.counts.take(self.cell(self.n_symbols)) & 0xFFFF
-        if self.symbol_at.size:
-            self._fill_slots(counts[: self.n_symbols.max()].T.copy())
-
-    def _fill_slots(self, counts: np.ndarray) -> None:
-        """Give each block's symbols, in order, a slot for each time that they count."""
-        tables = self.symbol_at.reshape(len(self.blocks), -1)
-        symbols = np.arange(tables.shape[1], dtype=np.uint16)
-        for table, own, n_symbols, n_counted in zip(tables, counts, self.n_symbols.tolist(), self.n_counted.tolist()):
-            table[:n_counted] = symbols[:n_symbols].repeat(own[:n_symbols])
-            table[n_counted:] = symbols[n_symbols:][: len(table) - n_counted]
-
-
-class _Encoder:
-    """Narrows one interval per block and shifts out its settled digits. Carries are added in at the end."""
-
-    def __init__(self, n_blocks: int, n_steps: int):
-        self.low, self.range = np.zeros(n_blocks, np.int64), np.full(n_blocks, 1 << _RANGE_BITS)
-        self.digits, self.next = np.zeros((n_steps + 2) * n_blocks, np.int64), np.arange(n_blocks)
+        """A rare id may get no slot."""
+        ids, counts = np.unique(np.concatenate(self.history), return_counts=True)
+        ends = counts.cumsum() * _COUNT_SLOTS // counts.sum()
+        n_slots = np.diff(ends, prepend=0)
+        self.cells[ids], self.id_in_slot = (ends - n_slots) << 16 | n_slots, ids.repeat(n_slots)
+
+
+class _Ranges:
+    """Each lane's range, as the ``unit`` of which it holds ``_TOTAL``. Both ends narrow it alike."""
+
+    def __init__(self, n_lanes: int):
+        self.unit = np.full(n_lanes, _TOTAL, np.int64)
+
+    def narrow(self, size: np.ndarray) -> np.ndarray:
+        """Keep ``size`` units. Returns the lanes whose range became so small that they move on by a digit."""
+        ranges = self.unit * size
+        self.unit = ranges >> _DIGIT_BITS
+        (lanes,) = (self.unit == 0).nonzero()
+        self.unit[lanes] = _at(ranges, lanes)
+        return lanes
+
+
+class _Encoder(_Ranges):
+    """A lane's code is the sum of its intervals' starts. Adding them from the last digit up settles all carries."""
+
+    def __init__(self, n_lanes: int):
+        super().__init__(n_lanes)
+        self._steps: list[tuple[np.ndarray, np.ndarray]] = []
 
     def write(self, start: np.ndarray, size: np.ndarray) -> None:
-        unit = self.range >> _PRECISION
-        self.low += unit * start
-        self.range = unit * size
-        (narrow,) = (self.range < _NARROW).nonzero()
-        self.range[narrow] <<= _DIGIT_BITS
-        self._shift(narrow)
-
-    def finish(self) -> list[bytes]:
-        n_blocks, payloads = len(self.low), []
-        for _ in range(2):
-            self._shift(np.arange(n_blocks))
-        lengths = (self.next // n_blocks).tolist()
-        for digits, length in zip(self.digits.reshape(-1, n_blocks)[: max(lengths)].T.copy(), lengths):
-            parts = digits[:length], digits[:length] >> _DIGIT_BITS
-            plain, carries = (int.from_bytes(part.astype(">u4").tobytes()) for part in parts)
-            payloads.append((plain + (carries << _DIGIT_BITS)).to_bytes(4 * length))
-        return payloads
-
-    def _shift(self, blocks: np.ndarray) -> None:
-        low, at = self.low[blocks], self.next[blocks]
-        self.digits[at] = low >> (_RANGE_BITS - _DIGIT_BITS)
-        self.low[blocks], self.next[blocks] = (low & (_NARROW - 1)) << _DIGIT_BITS, at + len(self.low)
-
-
-class _Decoder:
-    """Follows the encoder's intervals, keeping how far above their low end each block's coded number lies."""
-
-    def __init__(self, payloads: Sequence[bytes]):
-        # Shifted right so that the first two digits together are as wide as the range.
-        spare = 2 * _DIGIT_BITS - _RANGE_BITS
-        aligned = [(int.from_bytes(data) >> spare).to_bytes(len(data) + -len(data) % 4) for data in payloads]
-        self.digits = np.frombuffer(b"".join([*aligned, bytes(8)]), ">u4").astype(np.uint32)
-        first = np.cumsum([0, *map(len, aligned[:-1])]) // 4
-        self.above = self.digits[first].astype(np.int64) << _DIGIT_BITS | self.digits[first + 1]
-        self.range, self.next = np.full(len(payloads), 1 << _RANGE_BITS), first + 2
+        self._steps.append((self.unit * start, self.narrow(size)))
+
+    def finish(self) -> bytes:
+        """The digits of all lanes, three bytes each, in the order in which the decoder needs them."""
+        code, digits = np.zeros_like(self.unit), []
+        for skipped, lanes in reversed(self._steps):
+            digits.append(_at(code, lanes))
+            code[lanes] = digits[-1] >> _DIGIT_BITS
+            code += skipped
+        ordered = np.concatenate([code >> _DIGIT_BITS, code, *reversed(digits)], dtype="<u4", casting="unsafe")
+        return np.ndarray(len(ordered), "V3", ordered, strides=4).tobytes()
+
+
+class _Decoder(_Ranges):
+    """Follows the encoder's intervals, keeping how far above their low end each lane's code lies."""
+
+    def __init__(self, n_lanes: int, payload: bytes):
+        super().__init__(n_lanes)
+        self._digits = np.ndarray(len(payload) // 3, "<u4", payload + b"\0", strides=3) & np.int64(_TOTAL - 1)
+        self._above = self._read(n_lanes) << _DIGIT_BITS | self._read(n_lanes)
 
     def peek(self) -> np.ndarray:
-        """The mask matters only for damaged data, which must run on to fail its checksum."""
-        self.unit = self.range >> _PRECISION
-        return (self.above // self.unit).astype(np.int32) & (_TOTAL - 1)
+        """The unit that each code lies in. With numbers of 48 bits, a float quotient has the exact whole part."""
+        return (self._above / self.unit).astype(np.uint32)
 
     def consume(self, start: np.ndarray, size: np.ndarray) -> None:
-        self.above -= self.unit * start
-        self.range = self.unit * size
-        (narrow,) = (self.range < _NARROW).nonzero()
-        at = self.next[narrow]
-        self.range[narrow] <<= _DIGIT_BITS
-        self.above[narrow] = self.above[narrow] << _DIGIT_BITS | self.digits.take(at, mode="clip")
-        self.next[narrow] = at + 1
+        self._above -= self.unit * start
+        lanes = self.narrow(size)
+        self._above[lanes] = _at(self._above, lanes) << _DIGIT_BITS | self._read(len(lanes))
+        if (self._above >> _DIGIT_BITS >= self.unit).any():
+            raise CorruptData("a block's code lies outside its range")
+
+    def _read(self, n_digits: int) -> np.ndarray:
+        if n_digits > len(self._digits):
+            raise CorruptData("a block ends too early")
+        digits, self._digits = self._digits[:n_digits], self._digits[n_digits:]
+        return digits

@@ -4,7 +4,7 @@ A folder holds ``part-*.tok`` files, whose names sort in document order, and a P
 written last and gives each file's ``start``, the number of ids before it. A file is a row of segments of whole
 documents. All numbers are little-endian::
 
-    header     "RTK1", then u32 each: vocabulary size, ids per block, number of documents, number of blocks
+    header     "RTK2", then u32 each: vocabulary size, ids per block, number of documents, number of blocks
     documents  for each: i64 doc_id, u8 whether it has one, u32 number of ids
     blocks     for each: u32 number of ids, u32 their CRC-32, u32 size of the payload
     checksum   u32 CRC-32 of all the above
@@ -32,19 +32,19 @@ from tokenizers.pre_tokenizers import ByteLevel
 from rowtide.filesystem import Folder, escape_glob
 from rowtide.llm.arrays import cut_bytes, distinct, lists, offsets_of, raw_bytes, regroup, slices
 from rowtide.llm.corpus import DOC_ID, texts
-from rowtide.llm.range_coder import Block, Codec, CorruptData
+from rowtide.llm.range_coder import DEFAULT_BLOCK_IDS, Block, Codec, CorruptData
 from rowtide.llm.storage import create_file, new_folder, open_file, part_name
 from rowtide.llm.tasks import bounded, map_partitions
 from rowtide.llm.token_ids import flat_ids, id_column, id_type
 from rowtide.llm.word_cache import WordCache
 from rowtide.operators.rows import extend, pick
 
-_MAGIC = b"RTK1"
+_MAGIC = b"RTK2"
 _HEADER = struct.Struct("<4s4I")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_ids", "<u4")])
 _BLOCK = np.dtype([("n_ids", "<u4"), ("crc32", "<u4"), ("n_bytes", "<u4")])
 
-_BLOCKS_PER_SEGMENT = 2048
+_IDS_PER_SEGMENT = 7_500_000
 _IDS_PER_BATCH = 1 << 20
 _WORDS_PER_TOKENIZER_CALL = 256
 _CUT_BEFORE = np.isin(np.arange(256), list(b' \n!"#$%&()*,-.:;?'))
@@ -107,7 +107,7 @@ class TextEncoder:
 
 
 def write_token_files(
-    documents: DataFrame, path: str, encoder: TextEncoder, *, end_id: int = 0, block_ids: int = 4096
+    documents: DataFrame, path: str, encoder: TextEncoder, *, end_id: int = 0, block_ids: int = DEFAULT_BLOCK_IDS
 ) -> None:
     """Encode every text, append ``end_id`` to it, and write the ids to a new folder.
 
@@ -125,7 +125,7 @@ def write_token_files(
     _write(texts(documents), encoded, path, Codec(max(encoder.vocabulary_size, end_id + 1), block_ids))
 
 
-def write_id_files(encoded: DataFrame, path: str, vocabulary_size: int, *, block_ids: int = 4096) -> None:
+def write_id_files(encoded: DataFrame, path: str, vocabulary_size: int, *, block_ids: int = DEFAULT_BLOCK_IDS) -> None:
     """Write ``(doc_id, ids)`` rows from any tokenizer as they are. Ids may be arrays or packed; null is none."""
 
     def flattened(batches):
@@ -170,7 +170,7 @@ def _write(
         name, n_documents, n_tokens, n_bytes = part_name(".tok"), 0, 0, 0
         with create_file(folder, name) as stream:
             documents = to_ids(itertools.chain([first], batches))
-            for table, ids in _segments(documents, _BLOCKS_PER_SEGMENT * codec.block_ids):
+            for table, ids in _segments(documents, _IDS_PER_SEGMENT):
                 n_bytes += stream.write(_segment_bytes(table, codec.compress(ids), codec))
                 n_documents, n_tokens = n_documents + len(table), n_tokens + len(ids)
         yield [name], [n_documents], [n_tokens], [n_bytes]
@@ -191,7 +191,7 @@ def _document_table(doc_ids: pa.Array, n_ids: np.ndarray) -> np.ndarray:
 
 
 def _segments(batches: Iterable[_Documents], n_ids: int) -> Iterator[_Documents]:
-    """Gather documents until they have about ``n_ids``, which gives the coder enough blocks to work on in step."""
+    """Gather documents until they have about ``n_ids``, so that most of a segment's blocks are full."""
     held, size = [], 0
     for batch in itertools.chain(batches, [None]):
         if batch is not None:

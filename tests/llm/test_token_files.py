@@ -1,3 +1,4 @@
+import contextlib
 import itertools
 import zlib
 from collections import Counter
@@ -48,6 +49,20 @@ def test_blocks_round_trip_together_and_alone(vocabulary_size, block_ids, n_ids,
     assert codec.decompress(blocks[1:2]).tolist() == ids[block_ids : 2 * block_ids].tolist()
 
 
+@pytest.mark.parametrize("vocabulary_size", [1, 50_000, 2**22])
+def test_a_block_of_many_lanes_round_trips(vocabulary_size):
+    random, n_ids = np.random.default_rng(0), 100_003
+    skewed, uniform, periodic = -random.zipf(1.2, n_ids), random.integers(0, 2**22, n_ids), np.arange(n_ids) % 7
+    ids, codec = np.concatenate((skewed, uniform, periodic)) % vocabulary_size, Codec(vocabulary_size)
+    assert np.array_equal(codec.decompress(codec.compress(ids)), ids)
+
+
+def test_the_bytes_of_a_block_stay_the_same_so_that_stored_files_stay_readable():
+    positions = np.arange(200_000)
+    (block,) = Codec(50_000).compress(positions**2 // 7 % 1009 % (positions % 11 + 2) * 4001)
+    assert (len(block.payload), zlib.crc32(block.payload)) == (82_887, 0x70163BD1)
+
+
 def test_each_order_of_context_saves_bits():
     random = np.random.default_rng(0)
     by_pairs = [1, 1]
@@ -68,6 +83,16 @@ def test_a_damaged_block_fails_its_checksum():
             codec.decompress([block._replace(payload=payload)])
 
 
+def test_a_flipped_bit_never_gives_other_ids():
+    codec, random = Codec(1000), np.random.default_rng(0)
+    (block,) = codec.compress(ids := random.zipf(1.3, 300) % 1000)
+    # The damage is made up for the test. The last bits of a lane are spare, so flipping them may go unnoticed.
+    for bit in random.choice(8 * len(block.payload), 100).tolist():
+        payload = (int.from_bytes(block.payload) ^ 1 << bit).to_bytes(len(block.payload))
+        with contextlib.suppress(CorruptData):
+            assert np.array_equal(codec.decompress([block._replace(payload=payload)]), ids)
+
+
 @settings(deadline=None, database=None, max_examples=200)
 @given(pieces=st.lists(st.sampled_from([*"aé×1 \n\t,.!'s\xa0\u2003\x85漢", " ", "<|endoftext|>"]), max_size=25))
 def test_cutting_texts_into_words_changes_no_id(encoder, library_ids, pieces):

@@ -36,6 +36,19 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def steps_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each value less the one before it. At every offset this starts again from zero."""
+    steps, firsts = np.diff(values, prepend=0), offsets[offsets < len(values)]
+    steps[firsts] = values[firsts]
+    return steps
+
+
+def sums_within(steps: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The inverse of ``steps_within``."""
+    sums = offsets_of(steps)
+    return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
+
+
 def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in any of the half-open ranges."""
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:size] > 0
@@ -69,9 +82,10 @@ def logistic(logits):
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def raw_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column without nulls, and each value's offset in them."""
     wide = values.cast(pa.large_binary())
+    wide = wide.combine_chunks() if isinstance(wide, pa.ChunkedArray) else wide
     offsets = np.frombuffer(wide.buffers()[1], np.int64, len(wide) + 1, 8 * wide.offset)
     return np.frombuffer(wide.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from rowtide.llm import golomb
-from rowtide.llm.arrays import at_most_twice, offsets_of
+from rowtide.llm.arrays import at_most_twice
 from rowtide.llm.corpus import DOC_ID, TEXT, TEXT_KEY, survivors
 from rowtide.llm.storage import locate, new_folder
 from rowtide.llm.tasks import map_groups, map_partitions
@@ -75,11 +75,9 @@ def _exchange(fingerprints: DataFrame, bits: int) -> DataFrame:
         yield np.full(len(owners), TaskContext.get().partitionId()), owners, packets
 
     def answer(received):
-        packets = received["packet"].to_pylist()
-        sent = [golomb.decode(packet) for packet in packets]
-        _, which, counts = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
-        bitmaps = golomb.bitmaps(counts[which] > 1, offsets_of([len(keys) for keys in sent]))
-        return received["sender"].to_numpy(), received["owner"].to_numpy(), packets, bitmaps
+        keys, offsets = golomb.decode(received["packet"])
+        _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        return *(column.combine_chunks() for column in received.columns), golomb.bitmaps(counts[which] > 1, offsets)
 
     schema = "sender int, owner long, packet binary"
     return map_groups(map_partitions(fingerprints, send, schema), "owner", answer, f"{schema}, bitmap binary")
@@ -107,7 +105,8 @@ def _cleared(mailbox: str, bits: int) -> np.ndarray:
     file_system, path = locate(mailbox)
     cleared = [np.array([np.iinfo(np.int64).max])]
     if file_system.get_file_info(path).type != FileType.NotFound:
-        for answer in pq.read_table(path, filesystem=file_system, use_threads=False).to_pylist():
-            keys = golomb.decode(answer["packet"]) | answer["owner"] << bits
-            cleared.append(keys[~golomb.flags_of(answer["bitmap"], len(keys))])
+        answers = pq.read_table(path, filesystem=file_system, use_threads=False)
+        in_range, offsets = golomb.decode(answers["packet"])
+        keys = np.repeat(answers["owner"].to_numpy(), np.diff(offsets)) << bits | in_range
+        cleared.append(keys[~golomb.flags_of(answers["bitmap"], offsets)])
     return np.sort(np.concatenate(cleared))

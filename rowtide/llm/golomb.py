@@ -1,54 +1,91 @@
-"""Golomb-Rice coding of sorted hashes, and the packets in which tasks send them to the owners of hash ranges."""
+"""Golomb-Rice coding of sorted hashes, and the packets in which tasks send them to the owners of hash ranges.
+
+The larger the corpus, the more owners there are and the fewer hashes a packet has. So every function here works on
+a whole column of packets at once, and what a hash costs does not depend on how many share its packet.
+"""
 
 from __future__ import annotations
 
 import math
-import struct
 
 import numpy as np
+import pyarrow as pa
 
-from rowtide.llm.arrays import run_bounds
+from rowtide.llm.arrays import cut_bytes, offsets_of, ranges, raw_bytes, run_bounds, steps_within, sums_within
 
-_HEADER = struct.Struct("<IB")
+_HEADER = np.dtype([("count", "<u4"), ("width", "u1")])
+_WIDEST = 56
+"""A remainder of this many bits lies within eight bytes, at whichever bit it starts."""
 
 
-def encode(values: np.ndarray) -> bytes:
-    """Code ascending, non-negative integers by their gaps, at about 1.5 bits more than the mean gap has.
+def encode(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A packet for each run of ascending, non-negative integers, at about 1.5 bits more than the mean gap has.
 
-    Each gap is divided by a power of two. The remainders come first, in that many bits each, then the quotients
-    in unary; keeping the two apart lets both be coded for all values at once.
+    Each gap is divided by a power of two. After its header a packet has the remainders, in that many bits each,
+    and from the next whole byte on the quotients in unary.
     """
-    if not len(values):
-        return _HEADER.pack(0, 0)
-    gaps = np.diff(values.astype("<i8"), prepend=0)
-    width = round(math.log2(max(1, math.log(2) * values[-1] / len(values))))
+    counts, gaps = np.diff(offsets), steps_within(values.astype("<i8"), offsets)
+    width = min(_WIDEST, round(math.log2(max(1, math.log(2) * gaps.mean())))) if len(gaps) else 0
+    unary_ends = offsets_of((gaps >> width) + 1)
+    n_bits = np.full(len(counts), 8 * _HEADER.itemsize), counts * width, np.diff(unary_ends[offsets])
+    parts = offsets_of(_whole_bytes(np.stack(n_bits, axis=1).ravel()))
+    packet_at, remainders_at, unary_at = parts[::3], parts[1::3], parts[2::3]
+
+    bits = np.zeros(8 * parts[-1], np.uint8)
+    stretches = np.stack((n_bits[0], n_bits[1], 8 * (packet_at[1:] - remainders_at) - n_bits[1]), axis=1)
+    in_remainder = np.tile([False, True, False], len(counts)).repeat(stretches.ravel())
     remainders = np.unpackbits(gaps.view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
-    stops = np.cumsum((gaps >> width) + 1) - 1
-    unary = np.zeros(stops[-1] + 1, np.uint8)
-    unary[stops] = 1
-    return _HEADER.pack(len(values), width) + np.packbits(np.concatenate((remainders.ravel(), unary))).tobytes()
+    bits[in_remainder] = remainders.ravel()
+    bits[(8 * unary_at - unary_ends[offsets[:-1]]).repeat(counts) + unary_ends[1:] - 1] = 1
+
+    data, headers = np.packbits(bits, bitorder="little"), np.empty(len(counts), _HEADER)
+    headers["count"], headers["width"] = counts, width
+    data[_header_bytes(packet_at)] = headers.view(np.uint8)
+    return cut_bytes(data, packet_at)
+
+
+def decode(coded: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all packets, and the offset of each packet among them."""
+    data, packet_at = raw_bytes(coded)
+    headers = data[_header_bytes(packet_at)].view(_HEADER)
+    counts, widths = headers["count"].astype(np.int64), headers["width"].astype(np.int64)
+    offsets, remainders_at = offsets_of(counts), packet_at[:-1] + _HEADER.itemsize
+    place, width = ranges(np.zeros_like(counts), counts), widths.repeat(counts)
 
+    first_bit = 8 * remainders_at.repeat(counts) + place * width
+    from_each_byte = np.ndarray(len(data) + 1, "<i8", np.pad(data, (0, 8)), strides=1)
+    remainders = from_each_byte[first_bit >> 3] >> (first_bit & 7) & (1 << width) - 1
 
-def decode(coded: bytes) -> np.ndarray:
-    count, width = _HEADER.unpack_from(coded)
-    bits = np.unpackbits(np.frombuffer(coded, np.uint8, offset=_HEADER.size))
-    padded = np.zeros((count, 64), np.uint8)
-    padded[:, :width] = bits[: count * width].reshape(count, width)
-    quotients = np.diff(np.flatnonzero(bits[count * width :]), prepend=-1) - 1
-    return np.cumsum((quotients << width) | np.packbits(padded.ravel(), bitorder="little").view("<i8"))
+    unary_at = remainders_at + _whole_bytes(counts * widths)
+    unary_sizes = packet_at[1:] - unary_at
+    stops = np.flatnonzero(np.unpackbits(data[ranges(unary_at, unary_sizes)], bitorder="little").view(bool))
+    quotients_so_far = stops - 8 * offsets_of(unary_sizes)[:-1].repeat(counts) - place
+    return (quotients_so_far << width) + sums_within(remainders, offsets), offsets
 
 
-def packets(keys: np.ndarray, bits: int) -> tuple[np.ndarray, list[bytes]]:
+def packets(keys: np.ndarray, bits: int) -> tuple[np.ndarray, pa.Array]:
     """Deal ascending keys to owners, who each have a range of ``2**bits``. Returns the owners and their packets."""
     bounds = run_bounds(keys >> bits)
-    in_range = keys & ((1 << bits) - 1)
-    return keys[bounds[:-1]] >> bits, [encode(in_range[start:stop]) for start, stop in zip(bounds, bounds[1:])]
+    return keys[bounds[:-1]] >> bits, encode(keys & ((1 << bits) - 1), bounds)
 
 
-def bitmaps(flags: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+def bitmaps(flags: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One bit per key, for each of the packets that start at ``offsets``."""
-    return [np.packbits(flags[start:stop]).tobytes() for start, stop in zip(offsets, offsets[1:])]
+    bitmap_at = offsets_of(_whole_bytes(np.diff(offsets)))
+    bits = np.zeros(8 * bitmap_at[-1], bool)
+    bits[ranges(8 * bitmap_at[:-1], np.diff(offsets))] = flags
+    return cut_bytes(np.packbits(bits), bitmap_at)
+
+
+def flags_of(answers: pa.Array | pa.ChunkedArray, offsets: np.ndarray) -> np.ndarray:
+    """The flags that ``bitmaps`` was given."""
+    data, bitmap_at = raw_bytes(answers)
+    return np.unpackbits(data).view(bool)[ranges(8 * bitmap_at[:-1], np.diff(offsets))]
+
+
+def _whole_bytes(n_bits: np.ndarray) -> np.ndarray:
+    return (n_bits + 7) // 8
 
 
-def flags_of(bitmap: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(bitmap, np.uint8), count=count).view(bool)
+def _header_bytes(packet_at: np.ndarray) -> np.ndarray:
+    return np.add.outer(packet_at[:-1], np.arange(_HEADER.itemsize)).ravel()

@@ -22,10 +22,9 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 
-from rowtide.llm import golomb
+from rowtide.llm import golomb, varints
 from rowtide.llm.arrays import (
     Words,
     at_most_twice,
@@ -125,19 +124,18 @@ class _Search:
         blocks = np.repeat(group.words.first[:-1], n_blocks) + self.block * ranges(np.zeros_like(n_blocks), n_blocks)
         index_owners, index = golomb.packets(distinct(keys[blocks]), _ANCHOR_BITS)
         probe_owners, probes = golomb.packets(at_most_twice(keys[group.words.windows(self.block)]), _ANCHOR_BITS)
-        is_index = np.arange(len(index) + len(probes)) < len(index)
-        return np.full(len(is_index), group.number), np.append(index_owners, probe_owners), is_index, index + probes
+        owners, packets = np.append(index_owners, probe_owners), pa.concat_arrays([index, probes])
+        return np.full(len(owners), group.number), owners, np.arange(len(owners)) < len(index), packets
 
     def probe_index(self, received: pa.Table):
         """A probe hits if it is a block somewhere and occurs in more than one place."""
-        index = [golomb.decode(packet) for packet in received.filter(received["is_index"])["packet"].to_pylist()]
+        index = golomb.decode(received.filter(received["is_index"])["packet"])[0]
         senders = received.filter(pc.invert(received["is_index"]))
-        probes = [golomb.decode(packet) for packet in senders["packet"].to_pylist()]
-        keys = np.concatenate(probes)
+        keys, offsets = golomb.decode(senders["packet"])
         ordered = np.sort(keys)
         repeated = distinct(ordered[1:][ordered[1:] == ordered[:-1]])
-        anchors = repeated[positions_in(repeated, np.concatenate([keys[:0], *index])) >= 0]
-        bitmaps = golomb.bitmaps(positions_in(keys, anchors) >= 0, offsets_of([len(sent) for sent in probes]))
+        anchors = repeated[positions_in(repeated, index) >= 0]
+        bitmaps = golomb.bitmaps(positions_in(keys, anchors) >= 0, offsets)
         return senders["group"].to_numpy(), senders["owner"].to_numpy(), bitmaps
 
     def widen_hits(self, group: _Group, answers: pa.Table):
@@ -145,32 +143,30 @@ class _Search:
         sites = group.words.windows(self.block)
         keys = self._anchor_keys(group)[sites]
         probes = at_most_twice(keys)
-        bitmaps, sizes = answers.sort_by("owner")["bitmap"].to_pylist(), np.diff(run_bounds(probes >> _ANCHOR_BITS))
-        is_hit = np.concatenate([np.zeros(0, bool), *map(golomb.flags_of, bitmaps, sizes)])
+        is_hit = golomb.flags_of(answers.sort_by("owner")["bitmap"], run_bounds(probes >> _ANCHOR_BITS))
         hits = sites[positions_in(keys, probes[is_hit]) >= 0]
 
         starts = group.words.windows(self.window)
         starts = starts[covered(np.maximum(hits - self.block + 1, 0), hits + 1, len(group.words))[starts]]
         hashes = group.hashes(self.window)
         starts = starts[np.sort(np.unique(hashes[starts], return_index=True)[1])]
-        owners, packets = _deal(hashes[starts] % self.n_groups, hashes[starts], starts, group.ids_at(starts))
+        in_range, owners = np.divmod(hashes[starts], self.n_groups)
+        owners, packets = varints.packets(owners, in_range, starts, group.ids_at(starts))
         return np.full(len(owners), group.number), owners, packets
 
     def name_sources(self, received: pa.Table):
         """Tell each sender the id and place of the earliest holder of each of its windows."""
         received = received.sort_by("group")
-        sent = [_unpack(packet, 3) for packet in received["packet"].to_pylist()]
-        senders = np.repeat(received["group"].to_numpy(), [columns.shape[1] for columns in sent])
-        hashes, starts, ids = np.concatenate(sent, axis=1)
+        (hashes, starts, ids), offsets = varints.decode(received["packet"], 3)
+        senders = np.repeat(received["group"].to_numpy(), np.diff(offsets))
         order = np.lexsort((ids, hashes))
         bounds, earliest = run_bounds(hashes[order]), np.empty_like(order)
         earliest[order] = np.repeat(order[bounds[:-1]], np.diff(bounds))
-        return _deal(senders, starts, ids[earliest], senders[earliest], starts[earliest] - starts)
+        return varints.packets(senders, starts, ids[earliest], senders[earliest], starts[earliest] - starts)
 
     def chain_repeats(self, group: _Group, answers: pa.Table):
         """Chain the windows that have an earlier source into repeats, and cut those at the source's pages."""
-        answered = [np.zeros((4, 0), np.int64), *(_unpack(packet, 4) for packet in answers["packet"].to_pylist())]
-        asked_at, source_ids, source_groups, shifts = np.concatenate(answered, axis=1)
+        asked_at, source_ids, source_groups, shifts = varints.decode(answers["packet"], 4)[0]
         hashes, at = group.hashes(self.window), group.words.windows(self.window)
         answer = positions_in(hashes[at], hashes[asked_at])
         at, answer = at[answer >= 0], answer[answer >= 0]
@@ -219,18 +215,3 @@ class _Search:
         is_needed[stretches[1:] - 1] = True
         needed = distinct(np.searchsorted(chains, np.flatnonzero(is_needed), "right") - 1)
         return chains[needed], chains[needed + 1] - 1
-
-
-def _deal(receivers: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """One packet per receiver. Columns are differenced and laid out by byte, which leaves zstd mostly zeros."""
-    order = np.argsort(receivers, kind="stable")
-    bounds, compressor, packets = run_bounds(receivers[order]), zstandard.ZstdCompressor(), []
-    for start, stop in zip(bounds, bounds[1:]):
-        steps = np.diff(np.array([column[order[start:stop]] for column in columns], "<i8"), prepend=0)
-        packets.append(compressor.compress(steps.view(np.uint8).reshape(len(columns), -1, 8).swapaxes(1, 2).tobytes()))
-    return receivers[order[bounds[:-1]]], packets
-
-
-def _unpack(packet: bytes, n_columns: int) -> np.ndarray:
-    by_byte = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(n_columns, 8, -1)
-    return np.ascontiguousarray(by_byte.swapaxes(1, 2)).view("<i8").reshape(n_columns, -1).cumsum(axis=1)

@@ -25,12 +25,14 @@ def verdicts(rows):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 2**62) | st.integers(0, 9)))
 def test_golomb_codes_round_trip(values):
-    assert golomb.decode(golomb.encode(np.sort(np.array(values, np.int64)))).tolist() == sorted(values)
+    packet = golomb.encode(np.sort(np.array(values, np.int64)), np.array([0, len(values)]))
+    assert golomb.decode(packet)[0].tolist() == sorted(values)
 
 
 def test_a_fingerprint_costs_little_more_than_its_gap():
     values = np.sort(np.random.default_rng(0).integers(0, 10_000 << 10, 10_000))
-    assert 8 * len(golomb.encode(values)) / len(values) < 11.7
+    (packet,) = golomb.encode(values, np.array([0, len(values)])).to_pylist()
+    assert 8 * len(packet) / len(values) < 11.7
 
 
 def test_odd_rows(odd):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.sql import ident
-from rowtide.operators.rows import aggregate, pick
+from rowtide.functions.sql import ident, idents
+from rowtide.operators.rows import aggregate, extend, pick
 from rowtide.settings import broadcast_keys
 from rowtide.workspace import measured, written
 
@@ -29,6 +31,22 @@ def labelled(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return texts(documents).join(broadcast_if_few(agreed, seen["n"]), "doc_id")
 
 
+def even_groups(documents: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
+    """The ``texts`` with a ``group`` of about ``group_bytes``, and the number of groups: at least one per core.
+
+    A row's group is the same in every pass and attempt. It comes from a hash of the row, so if the repeats of one
+    row would fill more than a group, all rows are first stored with a serial number that tells them apart.
+    """
+    rows = texts(documents)
+    sizes = pick(rows, key="xxhash64(doc_id, text)", n_bytes="octet_length(text) + 16L")
+    repeats = aggregate(sizes, ["key"], total="sum(n_bytes)", n_rows="count(*)")
+    n_bytes, is_crowded = repeats.selectExpr("sum(total)", f"bool_or(n_rows > 1 AND total > {group_bytes})").first()
+    if is_crowded:
+        rows = written(extend(rows, serial="monotonically_increasing_id()"))
+    n_groups = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil((n_bytes or 0) / group_bytes))
+    return pick(rows, "doc_id", "text", group=f"pmod(xxhash64({idents(rows.columns)}), {n_groups})"), n_groups
+
+
 def survivors(documents: DataFrame, verdicts: DataFrame, *, once: bool = False) -> DataFrame:
     """The documents, with all their columns, whose ``(doc_id, text_key, kept)`` verdict keeps them.
 

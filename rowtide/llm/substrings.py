@@ -17,8 +17,6 @@ of hash ranges, and each says a thing once however often it holds it, so a popul
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,9 +36,9 @@ from rowtide.llm.arrays import (
     run_bounds,
     scramble,
 )
-from rowtide.llm.corpus import texts
+from rowtide.llm.corpus import even_groups
 from rowtide.llm.tasks import map_cogroups, map_groups
-from rowtide.operators.rows import aggregate, extend
+from rowtide.operators.rows import aggregate
 
 _ANCHOR_BITS = 30
 _PAGE_WORDS = 128
@@ -60,11 +58,8 @@ def remove_repeats(documents: DataFrame, *, window_words: int = 50, group_bytes:
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    rows = texts(documents)
-    n_bytes = rows.selectExpr("coalesce(sum(octet_length(text) + 16), 0)").first()[0]
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    search = _Search(window_words, n_groups=max(n_cores, math.ceil(n_bytes / group_bytes)))
-    groups = extend(rows, group=f"pmod(xxhash64(doc_id, text), {search.n_groups})")
+    groups, n_groups = even_groups(documents, group_bytes)
+    search = _Search(window_words, n_groups)
 
     def beside_texts(messages: DataFrame, step, schema: str) -> DataFrame:
         return map_cogroups(groups, messages, "group", lambda held, received: step(_Group(held), received), schema)

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from rowtide.llm import plans, plans_sql
+from rowtide.llm.corpus import even_groups
 from rowtide.llm.substrings import remove_repeats
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
@@ -40,6 +41,14 @@ def test_a_repeat_is_found_although_the_first_holder_of_its_blocks_lacks_it(spar
     assert removed == {1: [], 2: [], 3: [(2, 60)]}
 
 
+def test_rows_that_repeat_for_a_third_of_the_table_are_spread_over_the_groups(spark):
+    rows = [(key, prose(key, 60)) for key in range(100)] + [(None, prose(3, 60)), (-1, prose(4, 60))] * 100
+    corpus, group_bytes = documents(spark, rows), 8000
+    groups, _ = even_groups(corpus, group_bytes)
+    assert max(bag(groups, "group").values()) < 50
+    assert bag(remove_repeats(corpus, group_bytes=group_bytes), *COLUMNS) == Counter(without_repeats(rows, 50))
+
+
 def test_an_empty_table_gives_no_rows(nothing):
     assert not bag(remove_repeats(nothing))
 

@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 import tiktoken
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from rowtide.llm.arrays import KeepsMemos, Memo, cut_bytes, offsets_of, raw_bytes, regroup, run_bounds
@@ -140,9 +141,10 @@ def encode(
         return _encoded([_Split(*row, splitter.pre_tokenise(row[1])) for row in rows], shared.value, packed)
 
     def cut(batch):
-        chunks = []
+        # With this salt, no more repeats of a row meet in one task than one partition held.
+        chunks, salt = [], TaskContext.get().partitionId()
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            digest, starts = xxhash.xxh3_128_digest(text), range(0, len(text) - overlap_chars, chunk_chars)
+            digest, starts = xxhash.xxh3_128_digest(text, salt), range(0, len(text) - overlap_chars, chunk_chars)
             chunks += [(doc_id, digest, start, start == starts[-1], text[start : start + span]) for start in starts]
         return list(zip(*chunks))
 

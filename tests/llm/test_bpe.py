@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from rowtide.llm import bpe, plans
-from tests.llm.corpora import ODD_ROWS, bag, documents, stored
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, stored
+from tests.support import settings as session_settings
 
 
 @pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"\p{N}{1,3}|\P{N}+"])
@@ -32,6 +33,16 @@ def test_characters_from_all_of_unicode_split_as_in_tiktoken(spark, vocabulary,
     assert bag(encoded) == {(1, len(tiktoken_ids(text)), tuple(tiktoken_ids(text))): 1}
 
 
+def test_the_repeats_of_a_long_row_are_stitched_by_several_tasks(spark, vocabulary, tiktoken_ids):
+    text = prose(1, 100)
+    repeats = spark.range(0, 48, 1, 6).selectExpr("bigint(NULL) AS doc_id", f"'{text}' AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        encoded = bpe.encode(repeats, vocabulary, chunk_chars=97, overlap_chars=9)
+        per_task = bag(encoded.selectExpr("spark_partition_id()", "ids"))
+    assert {ids for _, ids in per_task} == {tuple(tiktoken_ids(text))}
+    assert per_task.total() == 48 and max(per_task.values()) <= 24
+
+
 def test_decoding_keeps_half_characters_and_refuses_unknown_ids(spark, vocabulary):
     given = [(1, [vocabulary.ranks[b"\xc3"]]), (2, None), (3, [10**6])]
     rows = spark.createDataFrame(given, "doc_id long, ids array<int>")

@@ -6,6 +6,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.llm import bpe, plans
@@ -13,7 +15,8 @@ from rowtide.llm.decontamination import drop_contaminated
 from rowtide.llm.exact_dedup import drop_exact_duplicates
 from rowtide.llm.quality import drop_low_quality
 from rowtide.llm.simhash import drop_near_duplicates
-from rowtide.workspace import written
+from rowtide.llm.storage import written_once
+from rowtide.workspace import scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +54,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared Parquet and read by the next."""
-    docs = plans.table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written to shared Parquet and read by the next.
+
+    The results go to a folder per stage under ``output``, by default a new one in the shared folder. A run that is
+    given the ``output`` of an earlier one carries on after its last finished stage, so give each corpus its own.
+    """
+    docs, output = plans.table(spark, sf_dir, "documents"), output or scratch_path(spark, "pipeline")
+    for name, stage in STAGES:
+        docs = written_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
     return docs

@@ -1,19 +1,19 @@
-"""Reading and writing binary files from inside tasks, as streams."""
+"""Outputs that count only once they are whole: binary files that tasks stream, and the tables of a long job."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.filesystem import Folder
+from rowtide.filesystem import Folder, escape_glob
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -24,6 +24,19 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return folder.uri()
 
 
+def written_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table that an earlier run finished under ``path``. Only if there is none is it computed.
+
+    Every attempt has a folder of its own, so what a failed one left is neither read nor removed.
+    """
+    folder = Folder(spark, path)
+    finished = [marker.partition("/")[0] for marker in folder.glob("attempt-*/_SUCCESS")]
+    table = f"{folder.path}/{min(finished, default=f'attempt-{uuid.uuid4().hex}')}"
+    if not finished:
+        compute().write.parquet(table)
+    return spark.read.parquet(escape_glob(table))
+
+
 def locate(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for an address in Hadoop's spelling."""
     return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@"))

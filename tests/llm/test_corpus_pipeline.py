@@ -1,6 +1,8 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from rowtide.llm.plans import table
@@ -41,6 +43,24 @@ def test_odd_rows_pass_through_every_stage(spark, odd, sample_folder):
     assert bag(corpus_pipeline.STAGES[-1][1](spark, docs, sample_folder), "doc_id") == bag(docs, "doc_id") != {}
 
 
+def test_a_second_run_carries_on_after_the_last_finished_stage(spark, sample_folder, tmp_path, monkeypatch):
+    output, started = str(tmp_path / "stages [1]"), []
+
+    def run(**conditions):
+        def stage(name):
+            return lambda _, docs, __: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in conditions])
+        return corpus_pipeline.run(spark, sample_folder, output=output)
+
+    with pytest.raises(PySparkException, match="made up"):
+        run(long="n_chars > 500", short="raise_error('a failure that is made up for the test') IS NULL")
+    kept = run(long="n_chars > 500", short="n_chars < 900")
+    assert started == ["long", "short", "short"]
+    sizes = stored(sample_folder, "documents", "doc_id", "n_chars")
+    assert bag(kept, "doc_id", "n_chars") == Counter(row for row in sizes if 500 < row[1] < 900) != {}
+
+
 def test_an_empty_corpus_gives_no_rows(spark, sample_folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_schema(f"{sample_folder}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")

@@ -20,7 +20,6 @@ from rowtide.llm.arrays import (
     Words,
     cut_bytes,
     distinct,
-    hashes_of,
     logistic,
     raw_bytes,
 )
@@ -37,6 +36,7 @@ _IS_LETTER = ~np.isin(np.arange(256), list(NOT_ALPHANUMERIC))
 # Before any evidence, one word in this many is taken to be abusive, and this share of its documents to be toxic.
 _WORDS_PER_TERM = 2000
 _TERM_PRECISION = 0.95
+_LEAST_SUPPORT = 2
 _LEAST_BELIEF = 0.2
 _SUREST = 0.999
 
@@ -109,24 +109,23 @@ def learn_lexicon(
     labels: DataFrame,
     *,
     label: str = "toxic",
-    least_share: float = 0.001,
     n_terms: int = 1000,
     n_innocent: int = 100_000,
 ) -> Lexicon:
     """Learn abusive terms, in any language, from all documents that ``labels`` marks with 1 (toxic) or 0.
 
-    Candidates are the ``n_terms`` commonest words that occur mostly in toxic documents, and in at least two and
-    ``least_share`` of them. A candidate is believed as far as it, or it with its misspellings, is too lopsided for
+    Candidates are the ``n_terms`` commonest words that occur mostly in toxic texts, and in at least two. Copies of a
+    text count once per label. A candidate is believed as far as it, or it with its misspellings, is too lopsided for
     chance. The ``n_innocent`` commonest look-alikes from clean documents are exempted, and the rarest ones show how
     far an unseen look-alike can be trusted. These two bounds are the size of the model.
     Null and contradictory labels count as none. Unless both classes occur, the lexicon is empty.
     """
-    examples = labelled(documents, labels, label)
-    n_examples, n_toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if not 0 < n_toxic < n_examples:
+    counted = written(_word_counts(labelled(documents, labels, label).select("text", "label").distinct()))
+    n_toxic, n_clean = counted.where("word = ''").selectExpr("sum(support)", "sum(n_clean)").first()
+    if not (n_toxic and n_clean):
         return Lexicon({})
-    base_rate, vocabulary = n_toxic / n_examples, written(_word_counts(examples))
-    lopsided = vocabulary.where(f"support >= {max(2, math.ceil(least_share * n_toxic))} AND n_toxic > n_clean")
+    base_rate, vocabulary = n_toxic / (n_toxic + n_clean), counted.where("word != ''")
+    lopsided = vocabulary.where(f"support >= {_LEAST_SUPPORT} AND support > n_clean")
     candidates = [row.word for row in lopsided.orderBy(F.desc("support"), "word").take(n_terms)]
     near = written(_look_alikes(vocabulary, Trie({term: len(_likeness(term)) - 1 for term in candidates})))
     rings = aggregate(
@@ -231,34 +230,20 @@ def _matches(batch: pa.Array, lexicon: Lexicon, context: Context) -> tuple[np.nd
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """Each word's numbers of toxic and clean documents, and its ``support``: the toxic ones that are not copies.
-
-    In copies a word has the same neighbours, so those are hashed to 64 bits, of which copies set only one.
-    """
+    """Each word's numbers of toxic texts, its ``support``, and of clean ones. The empty word is in every text."""
 
     def count(batch):
         words = _read(batch["text"])[0]
-        coded, text_of = words.array().dictionary_encode(), words.text_numbers()
-        which, is_toxic = coded.indices.to_numpy(), batch["label"].to_numpy() == 1
-        pairs = distinct(text_of << 32 | which)
+        coded, is_toxic = words.array().dictionary_encode(), batch["label"].to_numpy() == 1
+        pairs = distinct(words.text_numbers() << 32 | coded.indices.to_numpy())
         by_class = np.bincount(2 * (pairs & 0xFFFFFFFF) + is_toxic[pairs >> 32], minlength=2 * len(coded.dictionary))
-        hashes, in_one_text = hashes_of(coded.dictionary)[which], text_of[1:] == text_of[:-1]
-        neighbours, settings = np.zeros_like(hashes), np.zeros(len(coded.dictionary), np.uint64)
-        neighbours[1:] += hashes[:-1] * in_one_text
-        neighbours[:-1] += (hashes[1:] >> 6) * in_one_text
-        np.bitwise_or.at(settings, which[is_toxic[text_of]], 1 << (neighbours[is_toxic[text_of]] & 63))
+        by_class = np.concatenate((by_class, np.bincount(is_toxic, minlength=2)))
         spellings = pc.ascii_rtrim(coded.dictionary.cast(pa.string()), " ")
-        return spellings, by_class[1::2], by_class[::2], settings.view(np.int64)
+        return pa.concat_arrays([spellings, pa.array([""])]), by_class[1::2], by_class[::2]
 
-    partial = map_texts(examples, count, "word string, n_toxic long, n_clean long, settings long")
-    totals = aggregate(
-        partial.where(f"char_length(word) <= {LONGEST_TERM}"),
-        ["word"],
-        n_toxic="sum(n_toxic)",
-        n_clean="sum(n_clean)",
-        n_settings="bit_count(bit_or(settings))",
-    )
-    return extend(totals, support="if(n_settings < 48, least(n_toxic, n_settings), n_toxic)")
+    partial = map_texts(examples, count, "word string, support long, n_clean long")
+    short = partial.where(f"char_length(word) <= {LONGEST_TERM}")
+    return aggregate(short, ["word"], support="sum(support)", n_clean="sum(n_clean)")
 
 
 def _look_alikes(vocabulary: DataFrame, trie: Trie) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from rowtide.llm import plans
 from rowtide.llm.levenshtein import Trie
-from rowtide.llm.toxicity import Lexicon, ToxicityModel, score_toxicity, train_toxicity
+from rowtide.llm.toxicity import Lexicon, ToxicityModel, learn_lexicon, score_toxicity, train_toxicity
 from tests.llm.brute_force import edit_distance
 from tests.llm.corpora import ODD_ROWS, bag, documents, labels, prose, stored
 
@@ -20,6 +20,11 @@ def scores(*texts):
     return MODEL.assess(pa.array(texts))[0].tolist()
 
 
+def examples(spark, toxic, clean):
+    rows = list(enumerate(toxic + clean))
+    return documents(spark, rows), labels(spark, "toxic", [(key, int(key < len(toxic))) for key, _ in rows])
+
+
 @settings(deadline=None, database=None)
 @given(
     st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 3)), st.lists(st.text("abéz", max_size=8))
@@ -56,6 +61,18 @@ def test_terms_are_learned_from_odd_rows_but_not_from_copies(spark, odd):
     assert bag(score_toxicity(documents(spark, ODD_ROWS + toxic), model), "doc_id", "score") == alone
 
 
+def test_a_term_is_learned_from_one_fixed_phrase_in_different_texts(spark):
+    toxic, clean = [f"{n} what a blorfing day" for n in range(12)], [f"{n} what a day" for n in range(120)]
+    assert list(learn_lexicon(*examples(spark, toxic, clean)).chances) == ["blorfing"]
+
+
+def test_copies_do_not_change_the_lexicon(spark):
+    toxic, clean = [f"{n} blorfing {n + 1}" for n in range(5)] + ["go away"], [f"{n} day" for n in range(120)]
+    once = learn_lexicon(*examples(spark, toxic, clean + ["on blorfing"]))
+    copied = learn_lexicon(*examples(spark, toxic + ["go away"] * 6000, clean + ["on blorfing"] * 50))
+    assert list(once.chances) == ["blorfing"] and copied.chances == once.chances
+
+
 def test_empty_tables(spark, odd, nothing):
     untaught = train_toxicity(nothing, labels(spark, "toxic", []))
     assert not bag(score_toxicity(nothing, untaught))

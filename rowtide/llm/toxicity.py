@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import (
@@ -23,11 +23,11 @@ from rowtide.llm.arrays import (
     logistic,
     raw_bytes,
 )
-from rowtide.llm.corpus import TEXT_KEY, labelled, texts
+from rowtide.llm.corpus import TEXT_KEY, broadcast_if_few, labelled, texts
 from rowtide.llm.levenshtein import LONGEST_TERM, Trie
 from rowtide.llm.tasks import map_partitions, map_texts
-from rowtide.operators.rows import aggregate, extend, pick
-from rowtide.workspace import written
+from rowtide.operators.rows import aggregate, extend, pick, union
+from rowtide.workspace import measured, written
 
 _QUOTATION_MARKS = r"«[ \x{A0}]?|[ \x{A0}]?»|[“”„‘’]"
 _OTHER_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
@@ -84,6 +84,21 @@ class Lexicon(KeepsMemos):
         return Memo(best_matches, max_bytes=16 << 20)
 
 
+@dataclass(frozen=True)
+class StoredLexicon:
+    """A ``Lexicon`` too large for one broadcast. Its ``terms``, a table of ``(term, chances)``, are searched in parts.
+
+    The table lies in the shared folder and belongs to the session that learned it.
+    """
+
+    terms: DataFrame
+    n_passes: int
+    common_innocent: Sequence[str]
+
+    def parts(self) -> Iterator[Lexicon]:
+        return (Lexicon(dict(part), self.common_innocent) for part in _parts(self.terms, self.n_passes))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A text's evidence is minus the log chance that none of its matched words is abuse, each in its worst context.
@@ -92,16 +107,17 @@ class ToxicityModel:
     matter, and even odds score 0.5.
     """
 
-    lexicon: Lexicon
+    lexicon: Lexicon | StoredLexicon
     context: Context = Context()
     weights: tuple[float, float, float] = (-2 * math.log(math.log(2)), 2.0, 0.0)
 
     def assess(self, batch: pa.Array) -> tuple[np.ndarray, ...]:
-        evidence, n_words, *counts = _matches(batch, self.lexicon, self.context)
-        (bias, per_evidence, per_length), matched, scores = self.weights, evidence > 0, np.zeros(len(batch))
-        logits = bias + per_evidence * np.log(evidence[matched]) + per_length * np.log(n_words[matched])
-        scores[matched] = logistic(logits)
-        return scores, evidence, n_words, *counts
+        """Each text's score and evidence, and its numbers of words, of matches and of quoted matches."""
+        if isinstance(self.lexicon, StoredLexicon):
+            raise TypeError("a stored lexicon is searched by Spark: use score_toxicity")
+        n_words, text_of, _, *found = _matches(batch, self.lexicon, self.context)
+        evidence, *counts = (np.bincount(text_of, own, len(batch)).astype(own.dtype) for own in found)
+        return _scores(evidence, n_words, self.weights), evidence, n_words, *counts
 
 
 def learn_lexicon(
@@ -109,16 +125,18 @@ def learn_lexicon(
     labels: DataFrame,
     *,
     label: str = "toxic",
-    n_terms: int = 1000,
+    terms_per_pass: int = 20_000,
     n_innocent: int = 100_000,
-) -> Lexicon:
+) -> Lexicon | StoredLexicon:
     """Learn abusive terms, in any language, from all documents that ``labels`` marks with 1 (toxic) or 0.
 
-    Candidates are the ``n_terms`` commonest words that occur mostly in toxic texts, and in at least two. Copies of a
-    text count once per label. A candidate is believed as far as it, or it with its misspellings, is too lopsided for
-    chance. The ``n_innocent`` commonest look-alikes from clean documents are exempted, and the rarest ones show how
-    far an unseen look-alike can be trusted. These two bounds are the size of the model.
+    Candidates are all words that occur mostly in toxic texts, and in at least two. Copies of a text count once per
+    label. A candidate is believed as far as it, or it with its misspellings, is too lopsided for chance. The
+    ``n_innocent`` commonest look-alikes from clean texts are exempted, and the rarest ones show how far an unseen
+    look-alike can be trusted.
     Null and contradictory labels count as none. Unless both classes occur, the lexicon is empty.
+
+    About ``terms_per_pass`` terms are broadcast at a time. More take several passes, which changes no score.
     """
     counted = written(_word_counts(labelled(documents, labels, label).select("text", "label").distinct()))
     n_toxic, n_clean = counted.where("word = ''").selectExpr("sum(support)", "sum(n_clean)").first()
@@ -126,24 +144,15 @@ def learn_lexicon(
         return Lexicon({})
     base_rate, vocabulary = n_toxic / (n_toxic + n_clean), counted.where("word != ''")
     lopsided = vocabulary.where(f"support >= {_LEAST_SUPPORT} AND support > n_clean")
-    candidates = [row.word for row in lopsided.orderBy(F.desc("support"), "word").take(n_terms)]
-    near = written(_look_alikes(vocabulary, Trie({term: len(_likeness(term)) - 1 for term in candidates})))
-    rings = aggregate(
-        near,
-        ["term", "edits"],
-        support="sum(support)",
-        n_clean="sum(n_clean)",
-        n_rare="count_if(support + n_clean = 1)",
-        n_rare_toxic="count_if(support = 1 AND n_clean = 0)",
-    )
-    counts = {term: np.zeros((len(_likeness(term)), 4)) for term in candidates}
-    for term, edits, *ring in rings.collect():
-        counts[term][edits] = ring
-    chances = {term: _chances(term, ring_counts, base_rate) for term, ring_counts in counts.items()}
+    candidates = _parts(pick(lopsided, term="word"), 1 + lopsided.count() // terms_per_pass)
+    tries = (Trie({row.term: len(_likeness(row.term)) - 1 for row in part}) for part in candidates)
+    near = union(written(_look_alikes(vocabulary, trie)) for trie in tries)
+    terms, seen = measured(written, _believed(near, base_rate), n="count(*)")
     # Words seen once stay suspects, so that training texts meet about as many stray matches as new texts will.
     innocent = near.where("n_clean >= greatest(support, 2)").select("word", "n_clean").distinct()
     commonest = innocent.orderBy(F.desc("n_clean"), "word").limit(n_innocent).toArrow()["word"].to_pylist()
-    return Lexicon({term: own for term, own in chances.items() if own}, commonest)
+    lexicon = StoredLexicon(terms, 1 + seen["n"] // terms_per_pass, commonest)
+    return next(lexicon.parts()) if lexicon.n_passes == 1 else lexicon
 
 
 def train_toxicity(
@@ -154,7 +163,8 @@ def train_toxicity(
     That curve is fitted to a histogram of two logarithms, whose size does not grow with the corpus.
     """
     untuned = ToxicityModel(learn_lexicon(documents, labels, label=label, **lexicon_options), context)
-    matched = _assessed(labelled(documents, labels, label).drop("doc_id"), untuned, "label int").where("evidence > 0")
+    examples = pick(labelled(documents, labels, label), "doc_id", "label", "text", text_key=TEXT_KEY)
+    matched = _assessed(examples, untuned, "doc_id long, label int, text_key long").where("evidence > 0")
     cells = pick(matched, "label", evidence="round(ln(evidence), 1)", n_words="round(ln(n_words), 1)")
     histogram = np.array(sorted(aggregate(cells, cells.columns, n="count(*)").collect()), float).reshape(-1, 4)
     return replace(untuned, weights=_fit_logistic(*histogram.T, prior=np.array(untuned.weights)))
@@ -171,14 +181,56 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _assessed(rows: DataFrame, model: ToxicityModel, other_columns: str) -> DataFrame:
+    schema = f"{other_columns}, score double, evidence double, n_words long, n_matches long, n_quoted long"
+    if isinstance(model.lexicon, StoredLexicon):
+        return _assessed_in_passes(rows, model, other_columns, schema)
     shared = rows.sparkSession.sparkContext.broadcast(model)
     return map_texts(
-        rows,
-        lambda batch: (*batch.drop_columns("text").columns, *shared.value.assess(batch["text"])),
-        f"{other_columns}, score double, evidence double, n_words long, n_matches long, n_quoted long",
+        rows, lambda batch: (*batch.drop_columns("text").columns, *shared.value.assess(batch["text"])), schema
     )
 
 
+def _assessed_in_passes(rows: DataFrame, model: ToxicityModel, other_columns: str, schema: str) -> DataFrame:
+    """A word may match in several parts of the lexicon. It counts once, with its best match."""
+    lexicon, weights, measures = model.lexicon, model.weights, ("evidence", "n_matches", "n_quoted")
+
+    def count_words(batch):
+        return *batch.drop_columns("text").columns, _read(batch["text"])[0].counts
+
+    def score(batches):
+        for batch in batches:
+            *others, n_words = batch.drop_columns(measures).columns
+            evidence, *counts = (batch[name].fill_null(0).to_numpy() for name in measures)
+            yield *others, _scores(evidence, n_words.to_numpy(), weights), evidence, n_words, *counts
+
+    found = union(written(_matched_words(rows, part, model.context)) for part in lexicon.parts())
+    best = aggregate(found, ["doc_id", "text_key", "word"], **{name: f"max({name})" for name in measures})
+    totals = aggregate(best, ["doc_id", "text_key"], **{name: f"sum({name})" for name in measures})
+    totals, seen = measured(written, totals, n="count(*)")
+    lengths = map_texts(rows, count_words, f"{other_columns}, n_words long")
+    same_row = lengths["doc_id"].eqNullSafe(totals["doc_id"]) & (lengths["text_key"] == totals["text_key"])
+    joined = lengths.join(broadcast_if_few(totals, seen["n"]), same_row, "left")
+    return map_partitions(joined.drop(totals["doc_id"], totals["text_key"]), score, schema)
+
+
+def _matched_words(rows: DataFrame, lexicon: Lexicon, context: Context) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(lexicon)
+
+    def search(batch):
+        _, text_of, *found = _matches(batch["text"], shared.value, context)
+        return batch["doc_id"].take(text_of), batch["text_key"].take(text_of), *found
+
+    schema = "doc_id long, text_key long, word string, evidence double, n_matches long, n_quoted long"
+    return map_texts(rows, search, schema)
+
+
+def _scores(evidence: np.ndarray, n_words: np.ndarray, weights: Sequence[float]) -> np.ndarray:
+    (bias, per_evidence, per_length), matched, scores = weights, evidence > 0, np.zeros(len(evidence))
+    logits = bias + per_evidence * np.log(evidence[matched]) + per_length * np.log(n_words[matched])
+    scores[matched] = logistic(logits)
+    return scores
+
+
 def _read(batch: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """Lower-case words, and the numbers of those that open a quotation and of those that close one."""
     plain = pc.replace_substring_regex(pc.utf8_lower(batch), _QUOTATION_MARKS, '"')
@@ -198,7 +250,10 @@ def _read(batch: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _matches(batch: pa.Array, lexicon: Lexicon, context: Context) -> tuple[np.ndarray, ...]:
-    """Each text's evidence, and its numbers of words, of matches and of quoted matches."""
+    """Each text's number of words, and then columns with a row for each spelling that is matched in a text.
+
+    They hold the text's number, the spelling, its evidence, and its numbers of matches and of quoted matches.
+    """
     words, opening, closing = _read(batch)
     coded = words.array().dictionary_encode()
     which = coded.indices.to_numpy()
@@ -225,8 +280,10 @@ def _matches(batch: pa.Array, lexicon: Lexicon, context: Context) -> tuple[np.nd
     worst = np.zeros(len(spellings))
     np.maximum.at(worst, spelling_of, odds)
     # Multiples of a power of two add up exactly, so the sum does not depend on what else is in the batch.
-    evidence = np.bincount(spellings >> 32, np.round(4096 * np.log1p(worst)) / 4096, len(batch))
-    return evidence, words.counts, *(np.bincount(own, minlength=len(batch)) for own in (text_of, text_of[is_quoted]))
+    evidence = np.round(4096 * np.log1p(worst)) / 4096
+    counts = (np.bincount(own, minlength=len(spellings)) for own in (spelling_of, spelling_of[is_quoted]))
+    spelled = pc.ascii_rtrim(coded.dictionary.take(spellings & 0xFFFFFFFF).cast(pa.string()), " ")
+    return words.counts, spellings >> 32, spelled, evidence, *counts
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
@@ -246,16 +303,46 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return aggregate(short, ["word"], support="sum(support)", n_clean="sum(n_clean)")
 
 
+def _parts(terms: DataFrame, n_parts: int) -> Iterator[list[Row]]:
+    return (terms.where(f"pmod(xxhash64(term), {n_parts}) = {part}").collect() for part in range(n_parts))
+
+
 def _look_alikes(vocabulary: DataFrame, trie: Trie) -> DataFrame:
+    shared = vocabulary.sparkSession.sparkContext.broadcast(trie)
+
     def search(batches):
         for batch in batches:
-            words, terms, edits = trie.search(batch["word"].to_numpy(zero_copy_only=False))
-            yield *batch.take(words).columns, [trie.terms[term] for term in terms], edits
+            words, terms, edits = shared.value.search(batch["word"].to_numpy(zero_copy_only=False))
+            yield *batch.take(words).columns, pa.array(shared.value.terms, pa.string()).take(terms), edits
 
     schema = "word string, support long, n_clean long, term string, edits int"
     return map_partitions(vocabulary.select("word", "support", "n_clean"), search, schema)
 
 
+def _believed(near: DataFrame, base_rate: float) -> DataFrame:
+    """``term`` and ``chances`` of every candidate that the counts of its look-alikes bear out."""
+
+    def judge(batches):
+        for batch in batches:
+            chances = []
+            for term, own in zip(batch["term"].to_pylist(), map(np.array, batch["rings"].to_pylist())):
+                counts = np.zeros((len(_likeness(term)), 4))
+                counts[own[:, 0]] = own[:, 1:]
+                chances.append(_chances(term, counts, base_rate))
+            yield batch["term"], chances
+
+    rings = aggregate(
+        near,
+        ["term", "edits"],
+        support="sum(support)",
+        n_clean="sum(n_clean)",
+        n_rare="count_if(support + n_clean = 1)",
+        n_rare_toxic="count_if(support = 1 AND n_clean = 0)",
+    )
+    by_term = aggregate(rings, ["term"], rings="collect_list(array(edits, support, n_clean, n_rare, n_rare_toxic))")
+    return map_partitions(by_term, judge, "term string, chances array<double>").where("size(chances) > 0")
+
+
 def _likeness(term: str) -> list[float]:
     """How likely a word at each tolerated distance means the term. Longer terms tolerate more."""
     n_edits = (len(term) >= 4) + (len(term) >= 6)

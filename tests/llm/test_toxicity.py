@@ -73,6 +73,25 @@ def test_copies_do_not_change_the_lexicon(spark):
     assert list(once.chances) == ["blorfing"] and copied.chances == once.chances
 
 
+def test_rare_terms_are_kept_beside_many_common_ones(spark):
+    common = [f"blorf{n}" for n in range(1100)]
+    toxic = [f" {n} ".join(common) for n in range(9)] + [f"{n} zarg" for n in range(5)]
+    lexicon = learn_lexicon(*examples(spark, toxic, [f"{n % 10} {n} day" for n in range(200)]))
+    assert set(lexicon.chances) == {*common, "zarg"}
+    assert ToxicityModel(lexicon).assess(pa.array(["you zarg"]))[0] >= 0.5
+
+
+def test_several_passes_give_the_scores_of_one(spark):
+    terms = [f"blorf{ending}" for ending in ("ing", "ang", "ung", "ed", "er", "ers")]
+    toxic = [f"{n} {term}" for extra, term in enumerate(terms) for n in range(5 + extra)]
+    given = examples(spark, toxic, [f"{n % 10} {n} day" for n in range(300)])
+    whole, in_parts = train_toxicity(*given), train_toxicity(*given, terms_per_pass=3)
+    assert in_parts.lexicon.n_passes == 3 and in_parts.weights == whole.weights
+    insults = ['you blorfng, he said "blorfng"', " ".join(terms), "blorfer", "blorfer"]
+    rows = documents(spark, ODD_ROWS + [(key, text) for key in (None, 20) for text in insults])
+    assert bag(score_toxicity(rows, in_parts)) == bag(score_toxicity(rows, whole))
+
+
 def test_empty_tables(spark, odd, nothing):
     untaught = train_toxicity(nothing, labels(spark, "toxic", []))
     assert not bag(score_toxicity(nothing, untaught))

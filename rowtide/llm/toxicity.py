@@ -27,6 +27,7 @@ from rowtide.llm.corpus import TEXT_KEY, broadcast_if_few, labelled, texts
 from rowtide.llm.levenshtein import LONGEST_TERM, Trie
 from rowtide.llm.tasks import map_partitions, map_texts
 from rowtide.operators.rows import aggregate, extend, pick, union
+from rowtide.settings import broadcast_keys
 from rowtide.workspace import measured, written
 
 _QUOTATION_MARKS = r"«[ \x{A0}]?|[ \x{A0}]?»|[“”„‘’]"
@@ -88,12 +89,14 @@ class Lexicon(KeepsMemos):
 class StoredLexicon:
     """A ``Lexicon`` too large for one broadcast. Its ``terms``, a table of ``(term, chances)``, are searched in parts.
 
-    The table lies in the shared folder and belongs to the session that learned it.
+    Tasks skip the ``common_innocent`` words themselves. If there are more, ``innocent`` lists every such ``word``,
+    and a join takes their matches out. The tables lie in the shared folder and belong to the session that made them.
     """
 
     terms: DataFrame
     n_passes: int
     common_innocent: Sequence[str]
+    innocent: DataFrame | None
 
     def parts(self) -> Iterator[Lexicon]:
         return (Lexicon(dict(part), self.common_innocent) for part in _parts(self.terms, self.n_passes))
@@ -121,22 +124,18 @@ class ToxicityModel:
 
 
 def learn_lexicon(
-    documents: DataFrame,
-    labels: DataFrame,
-    *,
-    label: str = "toxic",
-    terms_per_pass: int = 20_000,
-    n_innocent: int = 100_000,
+    documents: DataFrame, labels: DataFrame, *, label: str = "toxic", terms_per_pass: int = 20_000
 ) -> Lexicon | StoredLexicon:
     """Learn abusive terms, in any language, from all documents that ``labels`` marks with 1 (toxic) or 0.
 
     Candidates are all words that occur mostly in toxic texts, and in at least two. Copies of a text count once per
-    label. A candidate is believed as far as it, or it with its misspellings, is too lopsided for chance. The
-    ``n_innocent`` commonest look-alikes from clean texts are exempted, and the rarest ones show how far an unseen
-    look-alike can be trusted.
+    label. A candidate is believed as far as it, or it with its misspellings, is too lopsided for chance. All
+    look-alikes that the labels show to be clean are exempted, and the rarest ones show how far an unseen look-alike
+    can be trusted.
     Null and contradictory labels count as none. Unless both classes occur, the lexicon is empty.
 
-    About ``terms_per_pass`` terms are broadcast at a time. More take several passes, which changes no score.
+    About ``terms_per_pass`` terms and ``spark.rowtide.broadcastKeys`` exempted words are broadcast at a time. With
+    more of either, the result is a ``StoredLexicon``, which gives the same scores.
     """
     counted = written(_word_counts(labelled(documents, labels, label).select("text", "label").distinct()))
     n_toxic, n_clean = counted.where("word = ''").selectExpr("sum(support)", "sum(n_clean)").first()
@@ -149,10 +148,14 @@ def learn_lexicon(
     near = union(written(_look_alikes(vocabulary, trie)) for trie in tries)
     terms, seen = measured(written, _believed(near, base_rate), n="count(*)")
     # Words seen once stay suspects, so that training texts meet about as many stray matches as new texts will.
-    innocent = near.where("n_clean >= greatest(support, 2)").select("word", "n_clean").distinct()
-    commonest = innocent.orderBy(F.desc("n_clean"), "word").limit(n_innocent).toArrow()["word"].to_pylist()
-    lexicon = StoredLexicon(terms, 1 + seen["n"] // terms_per_pass, commonest)
-    return next(lexicon.parts()) if lexicon.n_passes == 1 else lexicon
+    clean = near.where("n_clean >= greatest(support, 2)")
+    innocent = clean.join(broadcast_if_few(terms.select("term"), seen["n"]), "term", "semi")
+    innocent, exempted = measured(written, innocent.select("word", "n_clean").distinct(), n="count(*)")
+    n_common = min(exempted["n"], broadcast_keys(documents.sparkSession))
+    common = innocent.orderBy(F.desc("n_clean"), "word").limit(n_common).toArrow()["word"].to_pylist()
+    n_passes, all_common = 1 + seen["n"] // terms_per_pass, n_common == exempted["n"]
+    lexicon = StoredLexicon(terms, n_passes, common, None if all_common else innocent.select("word"))
+    return next(lexicon.parts()) if n_passes == 1 and all_common else lexicon
 
 
 def train_toxicity(
@@ -204,6 +207,8 @@ def _assessed_in_passes(rows: DataFrame, model: ToxicityModel, other_columns: st
             yield *others, _scores(evidence, n_words.to_numpy(), weights), evidence, n_words, *counts
 
     found = union(written(_matched_words(rows, part, model.context)) for part in lexicon.parts())
+    if lexicon.innocent is not None:
+        found = found.join(lexicon.innocent, "word", "anti")
     best = aggregate(found, ["doc_id", "text_key", "word"], **{name: f"max({name})" for name in measures})
     totals = aggregate(best, ["doc_id", "text_key"], **{name: f"sum({name})" for name in measures})
     totals, seen = measured(written, totals, n="count(*)")

@@ -3,12 +3,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.llm import plans
 from rowtide.llm.levenshtein import Trie
 from rowtide.llm.toxicity import Lexicon, ToxicityModel, learn_lexicon, score_toxicity, train_toxicity
+from tests import support
 from tests.llm.brute_force import edit_distance
 from tests.llm.corpora import ODD_ROWS, bag, documents, labels, prose, stored
 
@@ -92,6 +94,16 @@ def test_several_passes_give_the_scores_of_one(spark):
     assert bag(score_toxicity(rows, in_parts)) == bag(score_toxicity(rows, whole))
 
 
+@pytest.mark.parametrize("options", [{}, {"spark.rowtide.broadcastKeys": "20"}], ids=["broadcast", "joined"])
+def test_every_clean_look_alike_is_exempted(spark, options):
+    letters = [chr(0x4E00 + n) for n in range(320)]
+    clean = [f"{n} " + " ".join(f"blorfi{first}{last}" for last in letters) for first in letters for n in range(2)]
+    rows, given = examples(spark, [f"{n} blorfing" for n in range(12)], clean)
+    with support.settings(spark, options):
+        scored = score_toxicity(rows, train_toxicity(rows, given))
+        assert bag(scored, "n_matches", "predicted") == {(1, 1): 12, (0, 0): len(clean)}
+
+
 def test_empty_tables(spark, odd, nothing):
     untaught = train_toxicity(nothing, labels(spark, "toxic", []))
     assert not bag(score_toxicity(nothing, untaught))

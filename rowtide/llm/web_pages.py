@@ -37,6 +37,9 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 # Four bytes of zstd can stand for 128 KB, so a step overshoots a size limit by at most 16 MB.
 _ZSTD_BYTES_PER_STEP = 512
+# The rest of a step is copied at the end of each member, so steps keep a body of many members from taking long.
+_GZIP_BYTES_PER_STEP = 16 << 10
+_GZIP_MAGIC = b"\x1f\x8b"
 
 
 class Response(NamedTuple):
@@ -83,15 +86,10 @@ def decompress(payload: bytes, coding: str, max_bytes: int) -> bytes:
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content coding {coding}")
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-        inflater = zlib.decompressobj(window_bits)
         try:
-            content = inflater.decompress(payload, max_bytes + 1)
+            return _inflate(payload, window_bits, max_bytes)
         except zlib.error:
             continue
-        if len(content) > max_bytes:
-            raise ValueError(f"the payload inflates to over {max_bytes} bytes")
-        if inflater.eof:
-            return content
     raise ValueError(f"damaged {coding} data")
 
 
@@ -131,6 +129,23 @@ def read_page(markup: str) -> Page:
     return Page("\n".join(filter(None, lines)), title, links, metas)
 
 
+def _inflate(payload: bytes, window_bits: int, max_bytes: int) -> bytes:
+    """The first stream and every gzip member after it. Bytes outside them, such as padding, are not content."""
+    member, content, at = zlib.decompressobj(window_bits), bytearray(), 0
+    while step := payload[at : at + _GZIP_BYTES_PER_STEP]:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS) if member.eof else member
+        content += member.decompress(step, max_bytes + 1 - len(content))
+        at += len(step) - len(member.unused_data)
+        if len(content) > max_bytes:
+            raise ValueError(f"the payload inflates to over {max_bytes} bytes")
+        if member.eof and not _GZIP_MAGIC.startswith(payload[at : at + 2]):
+            if (at := payload.find(_GZIP_MAGIC, at)) < 0:
+                break
+    if not member.eof:
+        raise zlib.error("the last member is cut off")
+    return bytes(content)
+
+
 def _decompress_zstd(payload: bytes, max_bytes: int) -> bytes:
     decompressor, content, at = zstandard.ZstdDecompressor(), bytearray(), 0
     frame = decompressor.decompressobj()

@@ -118,6 +118,21 @@ def test_zstd_payloads_are_inflated_whole_or_refused():
             decompress(damaged, "zstd", len(whole))
 
 
+def test_gzip_payloads_are_inflated_whole_or_refused():
+    parts = [prose(1, 20_000).encode(), b"", prose(2, 3000).encode()]
+    members, whole = list(map(gzip.compress, parts)), b"".join(parts)
+    packed = b"".join(members)
+    for intact in (packed, b"\0\0\0".join(members), packed + b"\r\n"):
+        assert decompress(intact, "gzip", len(whole)) == whole
+    for stream in (zlib.compress(whole), zlib.compress(whole, wbits=-zlib.MAX_WBITS)):
+        assert decompress(stream, "deflate", len(whole)) == whole
+    with pytest.raises(ValueError, match="inflates to over"):
+        decompress(packed, "gzip", len(whole) - 1)
+    for damaged in (packed[:-1], packed[: len(members[0]) + 1], packed[:-8] + bytes(8)):
+        with pytest.raises(ValueError, match="damaged"):
+            decompress(damaged, "gzip", len(whole))
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert not bag(build_derivatives(frame(spark, [])))
     write_derivatives(frame(spark, []), path := str(tmp_path / "none"))
